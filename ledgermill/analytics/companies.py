@@ -128,7 +128,9 @@ def free_cash_flow(staging: DataFrame, assumptions: Assumptions = Assumptions())
     return (
         years.withColumns(flows)
         .where("investment IS NOT NULL")
-        .selectExpr(*YEAR_KEY, *flows, "round(C_IS_EBITDA - tax - working_capital_change - investment, 2) AS free_cash_flow")
+        .selectExpr(
+            *YEAR_KEY, *flows, "round(C_IS_EBITDA - tax - working_capital_change - investment, 2) AS free_cash_flow"
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.analytics.sectors import SECTOR_YEAR, trading_years
@@ -55,20 +55,22 @@ def peer_percentiles(staging: DataFrame) -> DataFrame:
     scale = ["measure", "peer_group", "year"]
     readings = checkpointed(trading_years(staging, ["C_IS_EBITDA_Margin"])).selectExpr(
         *YEAR_KEY,
+        "sector",
         "stack(3, 'sales', sector, C_IS_Sales, 'margin', sector, C_IS_EBITDA_Margin, 'market', '', C_IS_Sales)"
         " AS (measure, peer_group, value)",
     )
     levels = in_order(readings.groupBy(*scale, "value").count(), scale, ["value"], cumulate=["count"])
-    percentiles = levels.selectExpr(*scale, "value", "total_count AS peers", "running_count / total_count AS percentile")
+    percentiles = levels.selectExpr(
+        *scale, "value", "total_count AS peers", "running_count / total_count AS percentile"
+    )
 
-    def reading(measure: str, column: str, name: str):
+    def reading(measure: str, column: str, name: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column))).alias(name)
 
     return (
         salted_join(readings, percentiles, [*scale, "value"], "SIREN")
-        .groupBy(*YEAR_KEY)
+        .groupBy(*YEAR_KEY, "sector")
         .agg(
-            reading("sales", "peer_group", "sector"),
             reading("sales", "peers", "peers"),
             *(reading(measure, "percentile", f"{measure}_percentile") for measure in ("sales", "margin", "market")),
         )

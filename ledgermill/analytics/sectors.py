@@ -18,6 +18,7 @@ from ledgermill.functions.metrics import RATIOS
 from ledgermill.operators.clipping import sigma_clip
 from ledgermill.operators.ordering import exact_quantiles, in_order
 from ledgermill.plans.financials import company_years
+from ledgermill.workspace import checkpointed
 
 SECTOR_YEAR = ["sector", "year"]
 
@@ -68,7 +69,7 @@ def sector_concentration(staging: DataFrame) -> DataFrame:
 def sector_benchmarks(staging: DataFrame) -> DataFrame:
     """Exact quartiles of the seven financial ratios for each sector and year."""
     years = company_years(staging, columns=["code_activite", *RATIOS]).withColumn("sector", sector())
-    values = years.where("sector IS NOT NULL").unpivot(SECTOR_YEAR, list(RATIOS), "ratio", "value")
+    values = checkpointed(years.where("sector IS NOT NULL")).unpivot(SECTOR_YEAR, list(RATIOS), "ratio", "value")
     return exact_quantiles(values, [*SECTOR_YEAR, "ratio"], "value", QUARTILES).withColumnRenamed("count", "companies")
 
 

@@ -66,7 +66,7 @@ def in_thousands(column: str) -> str:
 
 def decimal_number(text: str) -> str:
     """A text expression as a number; null unless it is a plain decimal between optional spaces."""
-    return rf"if({text} RLIKE r'^ *{DECIMAL_PATTERN} *\z', double({text}), NULL)"
+    return rf"if({text} <> '' AND {text} RLIKE r'^ *{DECIMAL_PATTERN} *\z', double({text}), NULL)"
 
 
 def select_amounts(table: DataFrame, keep: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,6 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -100,10 +99,22 @@ RATIOS = tuple(name for name, formula in RETURNS.items() if formula.startswith("
 
 @dataclass(frozen=True)
 class Assumptions:
-    """The two business assumptions in the formulas."""
+    """What the formulas take as given.
+
+    A ratio with a divisor of 0 is null, which keeps averages usable. With ``ieee_division`` it is infinite
+    or NaN instead, as in plain floating-point arithmetic.
+    """
 
     tax_rate: float = 0.28
     cash_weeks: float = 4
+    ieee_division: bool = False
+
+    def formula(self, metric: str) -> str:
+        """A metric's formula under these assumptions."""
+        formula = FORMULAS[metric].format(tax_rate=self.tax_rate, cash_weeks=self.cash_weeks)
+        if self.ieee_division:
+            return re.sub(r"try_divide\((\w+), \w+\)", r"coalesce(\g<0>, \1 * double('Infinity'))", formula)
+        return formula
 
 
 @cache
@@ -113,9 +124,16 @@ def _operands(metric: str) -> frozenset[str]:
     return frozenset(direct).union(*(_operands(word) for word in direct if word in FORMULAS))
 
 
-@cache
-def _depth(metric: str) -> int:
-    return 1 + max((_depth(operand) for operand in _operands(metric) if operand in FORMULAS), default=0)
+def _is_basic(name: str) -> bool:
+    """Whether this is a metric that adds up accounts only."""
+    return name in FORMULAS and _operands(name).isdisjoint(FORMULAS)
+
+
+def _spelt_out(name: str, assumptions: Assumptions) -> str:
+    """A metric in terms of accounts and basic metrics; any other word as it is."""
+    if name not in FORMULAS or _is_basic(name):
+        return name
+    return "(" + re.sub(r"\w+", lambda word: _spelt_out(word[0], assumptions), assumptions.formula(name)) + ")"
 
 
 def _with_operands(columns: Iterable[str]) -> set[str]:
@@ -136,16 +154,17 @@ def missing_codes(available: Iterable[str], metrics: Iterable[str] = METRICS) ->
 def with_metrics(
     accounts: DataFrame, metrics: Iterable[str] = METRICS, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
-    """Add metrics to a table of zero-filled ``_XX`` amounts. A ratio is null when its divisor is 0.
+    """Add metrics to a table of zero-filled ``_XX`` amounts.
 
-    Metrics are added in dependency layers, so each is worked out once per row. Nothing is shuffled.
+    It takes two projections, the sums of accounts and then all that builds on them, since every further one
+    would copy the whole wide row again. Nothing is shuffled.
     """
     metrics = list(metrics)
-    needed = sorted((name for name in FORMULAS if name in _with_operands(metrics)), key=_depth)
+    needed = _with_operands(metrics)
+    basic = [name for name in FORMULAS if name in needed and _is_basic(name)]
+    derived = (f"{_spelt_out(name, assumptions)} AS {name}" for name in metrics if name not in basic)
     absent = [published_name(key) for key in missing_codes(published_keys(accounts), metrics)]
     if absent:
         accounts = accounts.selectExpr("*", *(f"0D AS {name}" for name in absent))
-    for _, layer in groupby(needed, key=_depth):
-        formulas = (f"{FORMULAS[name].format_map(vars(assumptions))} AS {name}" for name in layer)
-        accounts = accounts.selectExpr("*", *formulas)
-    return accounts.drop(*absent, *(name for name in needed if name not in metrics))
+    accounts = accounts.selectExpr("*", *(f"{FORMULAS[name]} AS {name}" for name in basic)).selectExpr("*", *derived)
+    return accounts.drop(*absent, *(name for name in basic if name not in metrics))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.keys import CLOSING, PERIOD_KEY, sector
 from ledgermill.operators.joins import salted_join
 from ledgermill.operators.ordering import in_order
-from ledgermill.operators.selection import best_per_closing, keep_first
+from ledgermill.operators.selection import best_per_closing, one_copy
 from ledgermill.plans.financials import filing_contenders
 from ledgermill.workspace import checkpointed
 
@@ -59,7 +59,7 @@ def _signals(staging: DataFrame) -> DataFrame:
         {"sector": F.coalesce(sector(), F.lit("none")), "C_IS_Sales": F.nullifzero("C_IS_Sales")}
     )
     signals = f"array({', '.join(SIGNALS.values())}) AS signals"
-    return keep_first(filings.selectExpr("filing_id", *PERIOD_KEY, "code_rank", "sector", signals), ["filing_id"], ["filing_id"])
+    return one_copy(filings.selectExpr("filing_id", *PERIOD_KEY, "code_rank", "sector", signals), "filing_id")
 
 
 def _usual_signals(filings: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +34,10 @@ def loss_examples(staging: DataFrame) -> DataFrame:
     """Every company-year with ``features`` from that year and earlier ones, and ``next_year_loss`` if known."""
     columns = ["_DI", "BS_Passif", "BS_Equity", "BS_Debt", "C_IS_EBIT_Margin", "C_IS_EBITDA_Margin"]
     years = company_years(staging, columns=columns).selectExpr(
-        "*", "greatest(abs(BS_Passif), 1D) AS size", "double(_DI < 0) AS is_loss", "tanh(5 * _DI / size) AS return_on_assets"
+        "*",
+        "greatest(abs(BS_Passif), 1D) AS size",
+        "double(_DI < 0) AS is_loss",
+        "tanh(5 * _DI / size) AS return_on_assets",
     )
     so_far = Window.partitionBy("SIREN").orderBy("year")
     past = years.withColumns(
@@ -50,27 +53,26 @@ def loss_examples(staging: DataFrame) -> DataFrame:
     return past.select(*YEAR_KEY, "next_year_loss", array_to_vector(features).alias("features"))
 
 
-def fit_loss_model(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit on the examples whose outcome is known.
+def fit_loss_model(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit on the examples whose outcome is known. Reweighted least squares needs only a handful of passes.
 
     One blank example of each outcome is added, so that the fit is defined even if the data shows only one.
     """
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_SIGNALS)))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
     labelled = examples.where("next_year_loss IS NOT NULL").selectExpr("double(next_year_loss) AS label", "features")
-    return LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled.union(prior))
+    return GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(labelled.union(prior))
 
 
-def with_loss_probability(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_loss_probability(examples: DataFrame, model: GeneralizedLinearRegressionModel) -> DataFrame:
     """Replace the features of ``loss_examples`` by ``loss_probability``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("loss_probability")
-    return model.transform(examples).select(*YEAR_KEY, "next_year_loss", probability)
+    return model.transform(examples).selectExpr(*YEAR_KEY, "next_year_loss", "prediction AS loss_probability")
 
 
 def predict_next_year_loss(staging: DataFrame, model_path: str, last_training_year: int = 2020) -> DataFrame:
     """Fit on the years up to ``last_training_year``, save the model, and score all later years.
 
-    ``LogisticRegressionModel.load`` gets the model back.
+    ``GeneralizedLinearRegressionModel.load`` gets the model back.
     """
     examples = checkpointed(loss_examples(staging))
     model = fit_loss_model(examples.where(F.col("year") <= last_training_year))

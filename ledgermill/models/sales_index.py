@@ -46,7 +46,9 @@ def like_for_like_index(staging: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("year").over(company)).alias("years_filed"),
     )
     # Companies that filed for the same years contribute alike, so they are added up before the years are paired.
-    patterns = rows.groupBy(*SECTOR_YEAR, "years_filed").agg(F.count("*").alias("companies"), F.sum("excess").alias("excess"))
+    patterns = rows.groupBy(*SECTOR_YEAR, "years_filed").agg(
+        F.count("*").alias("companies"), F.sum("excess").alias("excess")
+    )
     terms = (
         patterns.withColumn("other_year", F.explode("years_filed"))
         .groupBy(*SECTOR_YEAR, "other_year")

@@ -14,7 +14,9 @@ from ledgermill.workspace import checkpointed
 
 
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    profile = F.struct(*PROFILE)
+    if not profiles.agg(F.min(profile) < F.max(profile)).first()[0]:
+        # K-means needs two different points.
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points).transform(points)
@@ -26,8 +28,12 @@ def company_segments(staging: DataFrame, centres_path: str, segments: int = 8, s
     Those centres are written to ``centres_path`` with the number of ``companies`` in each.
     """
     assigned = _assign(checkpointed(company_profiles(staging)), segments, seed)
-    means = assigned.groupBy("segment").agg(F.count("*").alias("companies"), *(F.avg(name).alias(name) for name in PROFILE))
+    means = assigned.groupBy("segment").agg(
+        F.count("*").alias("companies"), *(F.avg(name).alias(name) for name in PROFILE)
+    )
     centres = replace_table(means, centres_path).select("segment", F.struct(*PROFILE).alias("centre"))
     squares = " + ".join(f"pow({name} - centre.{name}, 2)" for name in PROFILE)
     # There is one centre per segment, whatever the size of the data.
-    return assigned.join(F.broadcast(centres), "segment").selectExpr(*YEAR_KEY, "segment", f"sqrt({squares}) AS distance")
+    return assigned.join(F.broadcast(centres), "segment").selectExpr(
+        *YEAR_KEY, "segment", f"sqrt({squares}) AS distance"
+    )

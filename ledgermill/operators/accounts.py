@@ -1,6 +1,8 @@
 """From parsed filings to a verdict, to form lines, and to one wide row of accounts.
 
-The mapping is compiled into lookups on each filing's own array of lines, so no form line is ever shuffled.
+For the ingest, the mapping is compiled into lookups on each filing's own array of lines, so no form line is
+ever shuffled. A stored table of form lines can also be mapped by a join and a pivot, which applies a changed
+mapping to past filings without parsing them again.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import DECIMAL_PATTERN, select_amounts, staged_name
 from ledgermill.functions.keys import IDENTITY_COLUMNS
 from ledgermill.functions.text import literal
+from ledgermill.operators.selection import keep_first
 from ledgermill.sources.filings import CELLS
 from ledgermill.sources.mapping import CodeMapping, MappedAccount
 
@@ -45,17 +48,26 @@ def has_bad_amount() -> Column:
     return cells.rlike(rf"\x01(?! *{DECIMAL_PATTERN} *(?:\x01|\z))")
 
 
+def has_statement() -> Column:
+    """Whether a filing has one of the statement pages."""
+    return F.arrays_overlap("pages", F.lit(list(STATEMENT_PAGES))).eqNullSafe(True)
+
+
+def net_result(mapping: CodeMapping) -> Column:
+    """A filing's net result as filed; null if it has no such line."""
+    return F.expr(_amount(mapping.net_result))
+
+
 def filing_status(mapping: CodeMapping) -> Column:
     """``accepted``, or the first reason to turn a parsed filing away.
 
     A net result of 0 marks an empty shell and is refused; a filing that states none at all is accepted.
     """
-    has_statement = F.arrays_overlap("pages", F.lit(list(STATEMENT_PAGES))).eqNullSafe(True)
     return (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
         .when(has_bad_amount(), "bad_amount")
-        .when(~has_statement, "no_statement")
-        .when(F.expr(_amount(mapping.net_result)) == 0, "zero_result")
+        .when(~has_statement(), "no_statement")
+        .when(net_result(mapping) == 0, "zero_result")
         .otherwise(ACCEPTED)
     )
 
@@ -70,25 +82,40 @@ def readable_filings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNull() & ~has_bad_amount())
 
 
-def wide_accounts(
-    parsed: DataFrame, mapping: CodeMapping, keep: Sequence[str], identity: Sequence[str] = IDENTITY_COLUMNS
-) -> DataFrame:
+def identity_columns() -> list[str]:
+    """SQL for the identity columns of staging."""
+    return [f"{identity_field(name)} AS {name}" for name in IDENTITY_COLUMNS]
+
+
+def wide_accounts(parsed: DataFrame, mapping: CodeMapping, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, the identity fields, and one ``amt_`` column per mapped account, as filed."""
-    fields = [f"{identity_field(name)} AS {name}" for name in identity]
     amounts = {staged_name(account.key): _amount(account) for account in mapping.accounts}
-    return select_amounts(parsed, [*keep, *fields], amounts)
+    return select_amounts(parsed, [*keep, *identity_columns()], amounts)
+
+
+def written_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per form line, numbered in document order, with its cells as written."""
+    lines = parsed.select(*keep, F.posexplode("lines").alias("position", "line"))
+    names = ("position + 1 AS line_number", "line.page AS page_number", "line.code AS line_code")
+    return lines.selectExpr(*keep, *names, *(f"line.{cell}" for cell in CELLS))
 
 
 def form_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per form line of each readable filing, numbered in document order. Blank cells are 0."""
-    return (
-        readable_filings(parsed)
-        .select(*keep, F.posexplode("lines").alias("position", "line"))
-        .selectExpr(
-            *keep,
-            "position + 1 AS line_number",
-            "line.page AS page_number",
-            "line.code AS line_code",
-            *(f"coalesce(try_cast(line.{cell} AS DOUBLE), 0D) AS {cell}" for cell in CELLS),
-        )
-    )
+    """The form lines of the readable filings, with their cells as numbers. Blank cells are 0."""
+    numbers = {cell: F.coalesce(F.col(cell).try_cast("double"), F.lit(0.0)) for cell in CELLS}
+    return written_lines(readable_filings(parsed), keep).withColumns(numbers)
+
+
+def mapped_lines(lines: DataFrame, mapping: CodeMapping, filing: Sequence[str]) -> DataFrame:
+    """Of ``form_lines``, each one that feeds an account, with its ``account_key``, ``col_number`` and ``amount``."""
+    rows = ", ".join(f"({literal(key)}, {literal(line_code)}, {cell})" for key, line_code, cell in mapping.accounts)
+    accounts = lines.sparkSession.sql(f"VALUES {rows} AS mapping(account_key, line_code, col_number)")
+    # The size of a mapping is checked when it is loaded.
+    feeding = keep_first(lines.join(F.broadcast(accounts), "line_code"), [*filing, "account_key"], ["line_number"])
+    return feeding.withColumn("amount", F.element_at(F.array(*CELLS), F.col("col_number")))
+
+
+def pivot_mapped_lines(mapped: DataFrame, mapping: CodeMapping, filing: Sequence[str]) -> DataFrame:
+    """From ``mapped_lines`` to one row per filing, with the ``amt_`` columns of ``wide_accounts``."""
+    wide = mapped.groupBy(*filing).pivot("account_key", mapping.keys).max("amount")
+    return wide.toDF(*filing, *map(staged_name, mapping.keys))

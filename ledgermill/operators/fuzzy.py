@@ -46,5 +46,5 @@ def near_matches(probes: DataFrame, known: DataFrame, block: str, probe_text: st
     candidates = _signatures(probes, block, probe_text, MAX_EDITS).join(
         _signatures(known, block, known_text, 0).hint("merge"), ["signature", block]
     )
-    distance = F.levenshtein(probe_text, known_text, MAX_EDITS)
-    return candidates.select(block, probe_text, known_text, distance.alias("distance")).where("distance >= 0").distinct()
+    distance = F.levenshtein(probe_text, known_text, MAX_EDITS).alias("distance")
+    return candidates.select(block, probe_text, known_text, distance).where("distance >= 0").distinct()

@@ -1,4 +1,8 @@
-"""Joins that stay safe when one side grows or one key is hot."""
+"""Joins that stay safe when one side grows or one key is hot.
+
+The salted joins ask for a sort-merge. Left to itself, Spark would broadcast on an estimate that counts an
+array or a long text as a few bytes.
+"""
 
 from __future__ import annotations
 
@@ -24,15 +28,17 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which any one key may hold most of ``rows``.
 
     The rows of a key are salted by ``spread_by``, and ``other`` is copied only to the salts that occur, so
     ordinary keys are not multiplied. ``rows`` is read twice.
     """
     salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, "salt").distinct().join(other, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(other.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def with_group_summary(
@@ -50,4 +56,4 @@ def with_group_summary(
     )
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: function(name).over(group) for name, (function, _) in summaries.items()})
-    return salted.join(whole, [*keys, "salt"]).drop("salt")
+    return salted.join(whole.hint("merge"), [*keys, "salt"]).drop("salt")

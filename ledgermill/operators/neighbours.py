@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.ordering import in_order
 from ledgermill.workers import ship_with_tasks
+from ledgermill.workspace import checkpointed
 
 ship_with_tasks(__name__)
 
@@ -27,8 +28,11 @@ def _along_curves(points: DataFrame, features: Sequence[str], curves: int) -> Da
         f"bigint((({name} + 1) / 2 + curve / {curves}) * {1 << (bits - 1)}) AS cell_{axis}"
         for axis, name in enumerate(features)
     )
-    level = " + ".join(f"getbit(cell_{axis}, bit) * {1 << axis}" for axis in range(len(features)))
-    interleaved = f"aggregate(sequence({bits - 1}, 0), 0L, (z, bit) -> shiftleft(z, {len(features)}) + {level})"
+    axes = len(features)
+    interleaved = " | ".join(
+        "(" + " | ".join(f"shiftleft(cell_{axis} & {1 << bit}, {bit * (axes - 1) + axis})" for bit in range(bits)) + ")"
+        for axis in range(axes)
+    )
     shifted = points.selectExpr("*", f"explode(sequence(0, {curves - 1})) AS curve").selectExpr("*", *cells)
     return shifted.selectExpr(*points.columns, "curve", f"{interleaved} AS z")
 
@@ -44,11 +48,13 @@ def _search_block(block: pa.Table, features: Sequence[str], count: int) -> pa.Ta
     nearest = np.argpartition(remoteness, count - 1, axis=1)[:, :count].ravel()
     own = np.repeat(np.arange(len(places)), count)
     distance = np.linalg.norm(places[own] - places[nearest], axis=1)
-    return pa.table({"point": block["point"].take(own), "neighbour": block["point"].take(nearest), "distance": distance})
+    return pa.table(
+        {"point": block["point"].take(own), "neighbour": block["point"].take(nearest), "distance": distance}
+    )
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, features: Sequence[str], count: int, *, curves: int = 5, block_rows: int = 512
+    points: DataFrame, key: str, features: Sequence[str], count: int, *, curves: int = 5, block_rows: int = 256
 ) -> DataFrame:
     """For each point, ``count`` near others: ``place``, ``neighbour`` and their true Euclidean ``distance``.
 
@@ -59,7 +65,7 @@ def nearest_neighbours(
         return _search_block(block, features, count)
 
     key_type = points.schema[key].dataType.simpleString()
-    on_curves = _along_curves(points.select(F.col(key).alias("point"), *features), features, curves)
+    on_curves = _along_curves(checkpointed(points.select(F.col(key).alias("point"), *features)), features, curves)
     lined_up = in_order(on_curves, ["curve"], ["z", *features, "point"])
     block = f"(position - 1) * greatest(group_rows div {block_rows}, 1) div group_rows AS block"
     found = (

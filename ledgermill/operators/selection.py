@@ -34,6 +34,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
+def one_copy(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows with the same key are copies. Only the key is compared, however wide they are."""
+    return keep_first(rows, [key], [key])
+
+
 def lineage(rows: DataFrame) -> list[str]:
     """The lineage columns that this table has."""
     return [name for name in LINEAGE_COLUMNS if name in rows.columns]

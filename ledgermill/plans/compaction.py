@@ -9,9 +9,9 @@ from ledgermill import storage
 from ledgermill.functions.amounts import staged_keys, staged_name
 from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS, IDENTITY_COLUMNS
 from ledgermill.functions.text import quoted
-from ledgermill.operators.selection import keep_first, lineage, read_order
+from ledgermill.operators.selection import lineage, one_copy
 from ledgermill.sinks.parquet import append_staging
-from ledgermill.workspace import cached, checkpointed
+from ledgermill.workspace import checkpointed
 
 
 def content_digest(staging: DataFrame) -> Column:
@@ -34,13 +34,17 @@ def compact(staging: DataFrame, new_staging_path: str) -> DataFrame:
         raise FileExistsError(f"Compacted staging needs a new folder, and {new_staging_path} exists")
     origin = lineage(staging)
     listed = [*origin, "siren", CLOSING, *DELIVERY_COLUMNS]
-    with cached(staging.withColumn("content", content_digest(staging))) as rows:
-        append_staging(keep_first(rows, ["content"], read_order(rows)).drop("content"), new_staging_path)
-        deliveries = rows.groupBy("content", *listed).agg(F.count("*").alias("copies"))
-        first_read = F.struct(*(part for name in origin for part in (F.isnull(name), F.col(name))))
-        filings = deliveries.groupBy("content").agg(
-            F.min_by(F.struct(*listed), first_read).alias("kept"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("deliveries"),
-        )
-        return checkpointed(filings.select("kept.*", "copies", "deliveries"))
+    first_read = F.struct(*(part for name in origin for part in (F.isnull(name), F.col(name))))
+    deliveries = staging.groupBy(content_digest(staging).alias("content"), *listed).count()
+    filings = deliveries.groupBy("content").agg(
+        F.min_by(F.struct(*listed), first_read).alias("first"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("deliveries"),
+    )
+    kept = checkpointed(filings.select("first.*", "copies", "deliveries"))
+
+    # One key for all lineage columns, nulls included, lets one shuffle drop the copies and serve the join.
+    key = F.to_json(F.struct(*origin)).alias("origin")
+    rows = one_copy(staging.select("*", key), "origin").join(kept.select(key), "origin", "left_semi")
+    append_staging(rows.drop("origin"), new_staging_path)
+    return kept

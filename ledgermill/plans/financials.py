@@ -162,5 +162,5 @@ def full_table(
     both the contest for the year and the order of the output.
     """
     finalists = _finalists(staging, extract, None).repartitionByRange(*YEAR_KEY)
-    winners = best_per_year(finalists).sortWithinPartitions(*YEAR_KEY)
-    return with_metrics(winners, assumptions=assumptions).selectExpr(*map(quoted, published_columns(staging, extract)))
+    winners = with_metrics(best_per_year(finalists).sortWithinPartitions(*YEAR_KEY), assumptions=assumptions)
+    return winners.selectExpr(*map(quoted, published_columns(staging, extract)))

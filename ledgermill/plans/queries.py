@@ -17,6 +17,7 @@ from ledgermill.plans import job
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.financials import best_filing_report, filing_metrics, full_table
 from ledgermill.plans.ingest import examine, quarantine, read_quarantine, rejects_among
+from ledgermill.plans.trial import job_settings, published
 from ledgermill.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from ledgermill.sinks.parquet import replace_table
 from ledgermill.sinks.sql_table import SqlTable, embedded_database
@@ -34,25 +35,6 @@ FILING_HEADLINES = (*_KEY, *_FILING, "denomination", "_1A", "_DI", "C_IS_Sales",
 MERGED_HEADLINES = (*_KEY, "_AS", "_CO", "_DI", *_FIGURES, *_HEALTH)
 
 
-def job_settings(spark: SparkSession, data_dir: str) -> job.JobSettings:
-    """Settings that run the job on a data folder's whole landing area, with new and empty outputs."""
-    folder = new_folder(spark, "job")
-    return job.JobSettings(
-        mapping_path=tables.path(data_dir, "code_mapping"),
-        landing_table=tables.path(data_dir, "delivery_files"),
-        archive_folder="/",
-        staging_path=f"{folder}/staging",
-        output_path=f"{folder}/financials",
-        rejects_path=f"{folder}/rejects",
-    )
-
-
-def published(spark: SparkSession, staging: DataFrame | None, extract: DataFrame | None) -> DataFrame:
-    """Publish one or both sources to a new folder, and return the full table as stored."""
-    folder = new_folder(spark, "release")
-    return job.publish(staging, extract, f"{folder}/financials", f"{folder}/rejects").table
-
-
 def ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every accepted filing of the delivery archives, with its origin and delivery month."""
     staging = job.ingest_deliveries(spark, job_settings(spark, data_dir))
@@ -78,7 +60,8 @@ def company_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per company and year from the extract alone, with all metrics."""
-    return published(spark, None, tables.extract(spark, data_dir)).select(*_KEY, "_CO", "_DI", "_YP", *_FIGURES, *_HEALTH)
+    table = published(spark, None, tables.extract(spark, data_dir))
+    return table.select(*_KEY, "_CO", "_DI", "_YP", *_FIGURES, *_HEALTH)
 
 
 def export_bulk_csv(spark: SparkSession, data_dir: str) -> DataFrame:

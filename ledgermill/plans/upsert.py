@@ -11,7 +11,7 @@ from ledgermill.operators.joins import broadcast_if_small
 from ledgermill.operators.selection import EXTRACT, FILING, keep_first, read_order, year_order
 from ledgermill.plans.financials import filing_contenders, union_contenders
 from ledgermill.sinks.batch_table import BatchTable
-from ledgermill.workspace import cached
+from ledgermill.workspace import checkpointed
 
 
 def _finalists(contenders: DataFrame) -> DataFrame:
@@ -63,11 +63,12 @@ class CurrentFinancials:
         if self.stored.has_batch(batch):
             return
         marks = {"is_new": True, "is_published": False, "first_batch": batch, "last_batch": batch}
-        with cached(_finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))) as field:
-            if self.stored.is_started():
-                rivals = self.stored.read(only=broadcast_if_small(field.select(*YEAR_KEY)))
-                field = union_contenders(field, rivals.drop(*METRICS).withColumn("is_new", F.lit(False)))
-            self.stored.store_changes(with_metrics(_decide(field, batch), assumptions=self.assumptions), batch)
+        field = _finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))
+        if self.stored.is_started():
+            touched = broadcast_if_small(checkpointed(contenders.select(*YEAR_KEY).distinct()))
+            rivals = self.stored.read(only=touched).drop(*METRICS).withColumn("is_new", F.lit(False))
+            field = union_contenders(field, rivals)
+        self.stored.store_changes(with_metrics(_decide(field, batch), assumptions=self.assumptions), batch)
 
     def read(self) -> DataFrame:
         """One row per company and year: all published columns, the row's lineage, and three more.

@@ -57,7 +57,9 @@ def mapping_coverage(documents: DataFrame, mapping_table: DataFrame) -> DataFram
     )
     # One entry with a size per filled cell, and one without per code that the document fills.
     once_per_code = "transform(array_distinct(filled.code), code -> struct(code, double(NULL) AS size))"
-    entries = columns.selectExpr("position + 1 AS col_number", f"inline(concat(filled, {once_per_code})) AS (line_code, size)")
+    entries = columns.selectExpr(
+        "position + 1 AS col_number", f"inline(concat(filled, {once_per_code})) AS (line_code, size)"
+    )
     usage = entries.groupBy("line_code", "col_number").agg(
         F.count("size").alias("filled_lines"),
         F.count_if(F.isnull("size")).alias("documents"),

@@ -7,12 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.amounts import finite, finite_or_zero, in_thousands, staged_keys, staged_name
+from ledgermill.functions.amounts import finite, finite_or_zero, in_thousands, select_amounts, staged_keys, staged_name
 from ledgermill.functions.keys import CLOSING, PERIOD_KEY, YEAR_KEY, calendar_year, code_rank, company_id
 from ledgermill.functions.text import literal, quoted
 from ledgermill.operators.joins import salted_join, with_group_summary
 from ledgermill.operators.ordering import in_order
-from ledgermill.operators.selection import FILING, best_per_closing, has_key, keep_first, usable_filings, year_order
+from ledgermill.operators.selection import (
+    FILING,
+    best_per_closing,
+    has_key,
+    keep_first,
+    one_copy,
+    usable_filings,
+    year_order,
+)
 from ledgermill.plans.compaction import content_digest
 from ledgermill.plans.financials import best_filings
 from ledgermill.workspace import checkpointed
@@ -88,7 +96,9 @@ def filing_corrections(staging: DataFrame) -> DataFrame:
     keys = sorted(staged_keys(staging))
     filings = usable_filings(staging).select(*PERIOD_KEY, "delivered_at", "filing_id").distinct()
     successions = in_order(filings, PERIOD_KEY, ["delivered_at", "filing_id"], previous=["filing_id"])
-    amounts = keep_first(staging.selectExpr("filing_id", _amount_array(keys)), ["filing_id"], ["filing_id"])
+    amounts = one_copy(staging.selectExpr("filing_id", _amount_array(keys)), "filing_id")
+    # Spark takes an array for a few bytes, and would otherwise broadcast this table while it is far from small.
+    amounts = amounts.hint("merge")
     changed = f"filter(array({', '.join(map(literal, keys))}), (key, at) -> new[at] <> old[at]) AS changed"
     sales, result = keys.index("FL"), keys.index("DI")
     return (
@@ -113,18 +123,20 @@ def copied_accounts(staging: DataFrame, min_filled: int = 10) -> DataFrame:
 
     Filings with fewer than ``min_filled`` non-zero amounts are left out, as they may agree by chance.
     """
-    filings = usable_filings(staging).selectExpr(
-        *PERIOD_KEY, "filing_id", f"explode(array({_amount_array(staged_keys(staging))})) AS amounts"
+    amounts = {name: f"if({quoted(name)} = 0, NULL, {finite(name)})" for name in map(staged_name, staged_keys(staging))}
+    filings = select_amounts(usable_filings(staging), [*PERIOD_KEY, "filing_id"], amounts)
+    # JSON leaves nulls out, so the text lists just the filled accounts, each with one colon.
+    listings = filings.selectExpr(
+        *PERIOD_KEY, "filing_id", f"explode(array(to_json(struct({', '.join(map(quoted, amounts))})))) AS listing"
     )
-    digests = filings.where(f"size(array_remove(amounts, 0D)) >= {min_filled}").selectExpr(
-        *PERIOD_KEY, "filing_id", "unhex(sha2(string(amounts), 256)) AS accounts"
+    digests = listings.where(f"regexp_count(listing, ':') >= {min_filled}").selectExpr(
+        *PERIOD_KEY, "filing_id", "unhex(sha2(listing, 256)) AS accounts"
     )
     holders = digests.groupBy("accounts", *PERIOD_KEY).agg(
         F.min("filing_id").alias("first_filing"), F.count_distinct("filing_id").alias("filings")
     )
-    groups = with_group_summary(
-        checkpointed(holders), ["accounts", CLOSING], "SIREN", group_id=(F.min, "first_filing"), companies=(F.sum, F.lit(1))
-    )
+    summaries = {"group_id": (F.min, "first_filing"), "companies": (F.sum, F.lit(1))}
+    groups = with_group_summary(checkpointed(holders), ["accounts", CLOSING], "SIREN", **summaries)
     return groups.where("companies > 1").select("group_id", *PERIOD_KEY, "companies", "filings")
 
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.amounts import finite, published_keys, published_name, staged_keys, staged_name
+from ledgermill.functions.amounts import (
+    finite,
+    published_keys,
+    published_name,
+    select_amounts,
+    staged_keys,
+    staged_name,
+)
 from ledgermill.functions.keys import YEAR_KEY
 from ledgermill.functions.text import comparable, literal, quoted
 from ledgermill.operators.fuzzy import near_matches
@@ -31,7 +38,8 @@ def _side_by_side(staging: DataFrame, extract: DataFrame, columns: Sequence[str]
 
 def source_conflicts(staging: DataFrame, extract: DataFrame, columns: Sequence[str] = CONFLICT_COLUMNS) -> DataFrame:
     """Both versions of every company-year that both sources supply, sorted, and which of them ``wins``."""
-    versions = _side_by_side(staging, extract, columns, "inner").unpivot(YEAR_KEY, [EXTRACT, FILING], "source", "figures")
+    pairs = _side_by_side(staging, extract, columns, "inner")
+    versions = pairs.unpivot(YEAR_KEY, [EXTRACT, FILING], "source", "figures")
     wins = (F.col("source") == EXTRACT).alias("wins")
     return versions.select(*_REPORT_ORDER, "figures.*", wins).orderBy(*_REPORT_ORDER)
 
@@ -68,22 +76,29 @@ def source_reconciliation(
     )
 
 
-def _fill_counts(table: DataFrame, row_id: str, keys: Sequence[str], column: Callable[[str], str], label: str) -> DataFrame:
-    """Per account, the distinct rows that fill it and those where it is not 0. One byte per cell is shuffled."""
-    amounts = ", ".join(quoted(column(key)) for key in keys)
-    flags = table.selectExpr(row_id, f"transform(array({amounts}), amount -> {finite('amount')} <> 0) AS nonzero")
-    cells = flags.distinct().select(F.posexplode("nonzero").alias("position", "nonzero")).where("nonzero IS NOT NULL")
-    accounts = table.sparkSession.sql(f"SELECT posexplode(array({', '.join(map(literal, keys))})) AS (position, account_key)")
+def _nonzero_flags(table: DataFrame, row_id: str, columns: Iterable[str]) -> DataFrame:
+    """Per row, an array that tells of each amount whether it is not 0, with null if it is not filled."""
+    tests = {name: f"{finite(name)} <> 0" for name in columns}
+    return select_amounts(table, [row_id], tests).selectExpr(row_id, f"array({', '.join(map(quoted, tests))}) AS flags")
+
+
+def _fill_counts(flags: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    cells = flags.selectExpr("posexplode(flags) AS (position, nonzero)").where("nonzero IS NOT NULL")
     counts = cells.groupBy("position").agg(
         F.count("*").alias(f"{label}_filled"), F.count_if("nonzero").alias(f"{label}_nonzero")
     )
+    names = ", ".join(map(literal, keys))
+    accounts = flags.sparkSession.sql(f"SELECT posexplode(array({names})) AS (position, account_key)")
     return accounts.join(counts, "position", "left").drop("position").fillna(0)
 
 
 def missing_code_report(staging: DataFrame, extract: DataFrame) -> DataFrame:
     """For each account, how often each source fills it (null if it has no column), and if the merge keeps it."""
-    staged = _fill_counts(staging, "filing_id", staged_keys(staging), staged_name, "staged")
-    supplied = _fill_counts(extract.where("status = 'ok'"), "line_id", published_keys(extract), published_name, "extract")
+    filed_keys, supplied_keys = staged_keys(staging), published_keys(extract)
+    # Copies of a staged row are dropped once it has shrunk to one byte per account.
+    filings = _nonzero_flags(staging, "filing_id", map(staged_name, filed_keys)).distinct()
+    lines = _nonzero_flags(extract.where("status = 'ok'"), "line_id", map(published_name, supplied_keys))
+    staged, supplied = _fill_counts(filings, filed_keys, "staged"), _fill_counts(lines, supplied_keys, "extract")
     in_both = F.col("staged_filled").isNotNull() & F.col("extract_filled").isNotNull()
     return staged.join(supplied, "account_key", "full").withColumn("kept_in_merge", in_both)
 
@@ -122,13 +137,9 @@ def missing_year_gaps(staging: DataFrame, extract: DataFrame) -> DataFrame:
     years = company_years(staging, columns=["source"]).union(company_years(None, extract, columns=["source"]))
     # The extract's row comes first within a year, so a filed year's own is counted and then taken off.
     history = Window.partitionBy("SIREN").orderBy("year", "source")
-    supplied = F.count_if(F.col("source") == EXTRACT)
-    marked = years.withColumns(
-        {
-            "supplied_through": supplied.over(history),
-            "supplied_before": supplied.over(history) - F.lag("year").over(history).eqNullSafe(F.col("year")).cast("int"),
-        }
-    )
+    supplied = F.count_if(F.col("source") == EXTRACT).over(history)
+    own = F.lag("year").over(history).eqNullSafe(F.col("year")).cast("int")
+    marked = years.withColumns({"supplied_through": supplied, "supplied_before": supplied - own})
     gaps = marked.where(F.col("source") == FILING).select(
         "SIREN",
         (F.lag("year").over(history) + 1).alias("first_missing"),

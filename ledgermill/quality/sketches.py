@@ -55,7 +55,9 @@ def account_quantiles(staging: DataFrame) -> DataFrame:
         {"closing_year": calendar_year().try_cast("int"), "merge_group": _merge_group()}
     )
     # Sketching the columns side by side and unpivoting the sketches spares a row per filing and account.
-    sketches = ", ".join(f"{literal(key)}, kll_sketch_agg_double({quoted(staged_name(key))}, {KLL_SIZE})" for key in keys)
+    sketches = ", ".join(
+        f"{literal(key)}, kll_sketch_agg_double({quoted(staged_name(key))}, {KLL_SIZE})" for key in keys
+    )
     merged = (
         winners.groupBy("closing_year", "merge_group")
         .agg(F.expr(f"map({sketches})").alias("sketches"))
@@ -83,8 +85,9 @@ def heavy_filers(staging: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = ids.groupBy("merge_group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(SIREN, {tracked})").alias("sketch")
     )
-    whole = partial.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-    return (
-        whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (SIREN, estimated_rows)", "total_rows")
-        .where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+    # Grouping by a constant keeps tasks without rows from sending a sketch, which Spark cannot serialise.
+    whole = partial.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (SIREN, estimated_rows)"
+    return whole.selectExpr(leaders, "total_rows").where(F.col("estimated_rows") * one_in >= F.col("total_rows"))

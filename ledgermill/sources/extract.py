@@ -6,7 +6,7 @@ import csv
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import decimal_number, published_name
@@ -22,6 +22,8 @@ POSTCODE_HEADING = "PC Code postal"
 # The most fields that Spark's CSV parser takes in one record.
 MAX_FIELDS = 20_480
 
+_CORRUPT = "corrupt_record"
+
 # Complete fields, then one that opens a quote and never closes it. The CSV parser lets this pass.
 _UNCLOSED_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
@@ -65,13 +67,18 @@ class ExtractLayout:
     @property
     def record_schema(self) -> str:
         """Every field as text, named by position, so that no leading zero is lost to type inference."""
-        return ", ".join([*(f"field_{at} string" for at in range(len(self.headings))), "_corrupt_record string"])
+        return ", ".join([*(f"field_{at} string" for at in range(len(self.headings))), f"{_CORRUPT} string"])
+
+    def as_array(self, record: str) -> Column:
+        """The fields of a parsed record, given as SQL, in an array; null if it has too few or too many."""
+        fields = ", ".join(f"parsed.field_{at}" for at in range(len(self.headings)))
+        return F.expr(f"transform(array({record}), parsed -> if(parsed.{_CORRUPT} IS NULL, array({fields}), NULL))[0]")
 
     def text(self, heading: str) -> str:
         """SQL for a trimmed text field of ``record``; null if it is empty or the extract lacks it."""
         if heading not in self.headings:
             return "string(NULL)"
-        return f"nullif(trim(record.field_{self.headings.index(heading)}), '')"
+        return f"nullif(trim(record[{self.headings.index(heading)}]), '')"
 
 
 def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
@@ -87,7 +94,7 @@ def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
         "year",
         f"{layout.text(NAME_HEADING)} AS company_name",
         f"{layout.text(POSTCODE_HEADING)} AS postcode",
-        *(f"{decimal_number(f'record.field_{at}')} AS {quoted(published_name(key))}" for key, at in layout.accounts),
+        *(f"{decimal_number(f'record[{at}]')} AS {quoted(published_name(key))}" for key, at in layout.accounts),
     )
 
 
@@ -99,11 +106,12 @@ def parse_extract(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     null, and does not cost the line its other values.
     """
     line = F.col("csv_line")
-    complete = (line != "") & ~(line.contains('"') & line.rlike(_UNCLOSED_QUOTE))
-    options = {"escape": '"', "columnNameOfCorruptRecord": "_corrupt_record"}
-    parsed = F.array(F.from_csv(line, layout.record_schema, options))
-    # As a generator the parse runs once; as a plain column it would be copied into each later filter.
-    record = F.explode_outer(F.filter(parsed, lambda fields: fields["_corrupt_record"].isNull() & complete))
+    options = f"""map('escape', '"', 'columnNameOfCorruptRecord', '{_CORRUPT}')"""
+    parsed = layout.as_array(f"from_csv(csv_line, '{layout.record_schema}', {options})")
+    # Few lines hold a quote, and the others are split several times faster than they are parsed.
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(~line.rlike(_UNCLOSED_QUOTE), parsed)
+    # As a generator this runs once; as a plain column it would be copied into each later filter.
+    record = F.explode_outer(F.filter(F.array(fields), lambda found: F.array_size(found) == len(layout.headings)))
     return _typed(lines.select("line_id", record.alias("record")), layout)
 
 
@@ -122,15 +130,10 @@ def read_extract_file(spark: SparkSession, path: str, *, multiline: bool = False
         lines = text.selectExpr(_PLACE_IN_FILE, "value AS csv_line")
         return parse_extract(lines.where(F.col("csv_line") != first.value), layout)
     fields = spark.read.csv(
-        path,
-        schema=layout.record_schema,
-        header=True,
-        escape='"',
-        multiLine=True,
-        columnNameOfCorruptRecord="_corrupt_record",
+        path, layout.record_schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord=_CORRUPT
     )
-    record = "explode_outer(filter(array(struct(*)), fields -> fields._corrupt_record IS NULL)) AS record"
-    return _typed(fields.selectExpr(_PLACE_IN_FILE, record), layout)
+    record = F.explode(F.array(layout.as_array("struct(*)")))
+    return _typed(fields.select(F.expr(_PLACE_IN_FILE), record.alias("record")), layout)
 
 
 def unusable_lines(extract: DataFrame) -> DataFrame:

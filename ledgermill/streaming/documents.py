@@ -34,12 +34,16 @@ def start_new_documents(documents: DataFrame, output_path: str, progress: Progre
     RocksDB. Spark's streaming deduplication has no step before its shuffle, so copies are first thinned out
     within each task, or a text that is resent endlessly would swamp one partition.
     """
-    digested = documents.selectExpr("*", "sha2(xml_text, 256) AS sha256", "bigint(octet_length(xml_text)) AS size_bytes")
+    digested = documents.selectExpr(
+        "*", "sha2(xml_text, 256) AS sha256", "bigint(octet_length(xml_text)) AS size_bytes"
+    )
     first_seen = digested.mapInArrow(_drop_nearby_copies, digested.schema).dropDuplicates(["sha256"])
     return progress.writer(first_seen).format("parquet").start(output_path)
 
 
-def start_delivery_monitor(documents: DataFrame, mapping: CodeMapping, table_path: str, progress: Progress) -> StreamingQuery:
+def start_delivery_monitor(
+    documents: DataFrame, mapping: CodeMapping, table_path: str, progress: Progress
+) -> StreamingQuery:
     """Keep weekly counts of documents by status in a stored table; see ``read_weekly_counts``.
 
     A late document counts in the week it was delivered. The state is a few rows per week, so none is dropped.
@@ -54,7 +58,9 @@ def start_delivery_monitor(documents: DataFrame, mapping: CodeMapping, table_pat
 
     def store(weeks: DataFrame, batch_id: int) -> None:
         share = F.col("documents") / F.sum("documents").over(Window.partitionBy("week_start"))
-        BatchTable(weeks.sparkSession, table_path, _WEEKLY_KEY).store_snapshot(weeks.withColumn("share", share), batch_id)
+        BatchTable(weeks.sparkSession, table_path, _WEEKLY_KEY).store_snapshot(
+            weeks.withColumn("share", share), batch_id
+        )
 
     return progress.writer(counts).outputMode("complete").foreachBatch(store).start()
 

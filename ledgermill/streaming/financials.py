@@ -10,7 +10,9 @@ from ledgermill.plans.upsert import CurrentFinancials
 from ledgermill.streaming.progress import Progress
 
 
-def start_financials(filings: DataFrame, extract: DataFrame | None, table_path: str, progress: Progress) -> StreamingQuery:
+def start_financials(
+    filings: DataFrame, extract: DataFrame | None, table_path: str, progress: Progress
+) -> StreamingQuery:
     """Merge a stream of staged filings, and optionally one of parsed extract lines, into a stored table.
 
     The table is the job's only state, so there is no watermark and no row is ever too late to count. Read it
