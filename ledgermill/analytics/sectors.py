@@ -7,7 +7,6 @@ before the shuffle, and ranks and quantiles go through ``operators.ordering``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,14 +15,13 @@ from ledgermill.analytics.companies import years_ago
 from ledgermill.functions.keys import region, sector
 from ledgermill.functions.metrics import RATIOS
 from ledgermill.operators.clipping import sigma_clip
-from ledgermill.operators.ordering import exact_quantiles, in_order
+from ledgermill.operators.ordering import in_order
+from ledgermill.operators.quantiles import QUARTILES, exact_quantiles
 from ledgermill.plans.financials import company_years
 from ledgermill.workspace import checkpointed
 
 SECTOR_YEAR = ["sector", "year"]
 
-QUARTILES = {"lower_quartile": Fraction(1, 4), "median": Fraction(1, 2), "upper_quartile": Fraction(3, 4)}
-
 
 def trading_years(staging: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The company-years that have a ``sector`` and positive ``C_IS_Sales``, with any further columns."""

@@ -7,12 +7,13 @@ errors that are sought do not widen the yardstick.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.keys import CLOSING, PERIOD_KEY, sector
-from ledgermill.operators.joins import salted_join
+from ledgermill.operators.joins import broadcast_if_small, salted_join
 from ledgermill.operators.ordering import in_order
+from ledgermill.operators.quantiles import QUARTILES, histogram_quantiles
 from ledgermill.operators.selection import best_per_closing, one_copy
 from ledgermill.plans.financials import filing_contenders
 from ledgermill.workspace import checkpointed
@@ -48,17 +49,24 @@ _NEIGHBOURING_CLOSINGS = 3
 # No spread counts as narrower than two points of a share, or rounding would look like an anomaly.
 _LEAST_SPREAD = 0.02
 
+# Signals are measured in steps of half a point. As asinh bounds their range, their histogram is bounded too.
+_STEPS = 200
+
 # For a normal distribution: the interquartile range and the median absolute deviation, in standard deviations.
 _QUARTILE_RANGE = 1.349
 _MEDIAN_DEVIATION = 0.6745
 
 
+def _in_steps(reading: str) -> str:
+    return f"rint({reading} * {_STEPS}) / {_STEPS}"
+
+
 def _signals(staging: DataFrame) -> DataFrame:
     columns = ["code_activite", "BS_Passif", *SHARES_OF_TOTAL.values(), *SHARES_OF_SALES.values()]
     filings = filing_contenders(staging, columns).withColumns(
         {"sector": F.coalesce(sector(), F.lit("none")), "C_IS_Sales": F.nullifzero("C_IS_Sales")}
     )
-    signals = f"array({', '.join(SIGNALS.values())}) AS signals"
+    signals = f"array({', '.join(map(_in_steps, SIGNALS.values()))}) AS signals"
     return one_copy(filings.selectExpr("filing_id", *PERIOD_KEY, "code_rank", "sector", signals), "filing_id")
 
 
@@ -76,15 +84,27 @@ def _usual_signals(filings: DataFrame) -> DataFrame:
 
 
 def _sector_norms(filings: DataFrame) -> DataFrame:
-    def norm(at: int) -> str:
-        quartiles = f"percentile_approx(signals[{at}], array(0.25, 0.5, 0.75), 1000)"
-        typical_shift = f"percentile_approx(abs(shifts[{at}]), 0.5, 1000)"
-        return f"""struct(
-            {quartiles}[1] AS median,
-            greatest(({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_RANGE}, {_LEAST_SPREAD}) AS spread,
-            greatest({typical_shift} / {_MEDIAN_DEVIATION}, {_LEAST_SPREAD}) AS shift_spread)"""
-
-    return filings.groupBy("sector").agg(F.expr(f"array({', '.join(map(norm, range(len(SIGNALS))))}) AS norms"))
+    """Per sector, an array with the median, the spread and the usual shift of each signal."""
+    readings = filings.selectExpr(
+        "sector", "posexplode(arrays_zip(signals, shifts)) AS (signal, pair)"
+    ).selectExpr("sector", "signal", "stack(2, false, pair.signals, true, abs(pair.shifts)) AS (is_shift, reading)")
+    scale = ["sector", "signal", "is_shift"]
+    histogram = readings.dropna().groupBy(*scale, F.expr(_in_steps("reading")).alias("step")).count()
+
+    def spread(is_shift: str, width: str) -> Column:
+        return F.expr(f"greatest(max({width}) FILTER (WHERE {is_shift}), {_LEAST_SPREAD}D)")
+
+    norms = (
+        histogram_quantiles(histogram, scale, "step", QUARTILES)
+        .groupBy("sector", "signal")
+        .agg(
+            F.expr("max(median) FILTER (WHERE NOT is_shift)").alias("median"),
+            spread("NOT is_shift", f"(upper_quartile - lower_quartile) / {_QUARTILE_RANGE}").alias("spread"),
+            spread("is_shift", f"median / {_MEDIAN_DEVIATION}").alias("shift_spread"),
+        )
+    )
+    in_signal_order = F.sort_array(F.collect_list(F.struct("signal", "median", "spread", "shift_spread")))
+    return norms.groupBy("sector").agg(in_signal_order.alias("norms"))
 
 
 def _root_mean_square(deviations: str) -> str:
@@ -102,7 +122,7 @@ def filing_anomaly_scores(staging: DataFrame) -> DataFrame:
     with_history = salted_join(filings, _usual_signals(filings), PERIOD_KEY, "filing_id")
     shifts = F.expr("zip_with(signals, usual, (signal, habit) -> signal - habit)")
     shifted = checkpointed(with_history.withColumn("shifts", shifts).drop("usual", "code_rank"))
-    deviations = salted_join(shifted, _sector_norms(shifted), ["sector"], "filing_id").selectExpr(
+    deviations = shifted.join(broadcast_if_small(checkpointed(_sector_norms(shifted))), "sector").selectExpr(
         "*",
         "zip_with(signals, norms, (signal, norm) -> abs(signal - norm.median) / norm.spread) AS from_sector",
         "zip_with(shifts, norms, (shift, norm) -> abs(shift) / norm.shift_spread) AS from_history",

@@ -17,11 +17,11 @@ SALTS = 1024
 _BYTES_PER_VALUE = 16
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of keys and mark it for broadcast if it fits ``limit`` bytes; else it is shuffled."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_VALUE * len(keys.columns)
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= limit else keys
+def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table and mark it for broadcast if it fits ``limit`` bytes; else a join shuffles it."""
+    as_text = F.struct(*table.columns).cast("string")
+    size = table.agg(F.sum(F.octet_length(as_text) + _BYTES_PER_VALUE * len(table.columns))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table.hint("merge")
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _search_block(block: pa.Table, features: Sequence[str], count: int) -> pa.Ta
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, features: Sequence[str], count: int, *, curves: int = 5, block_rows: int = 256
+    points: DataFrame, key: str, features: Sequence[str], count: int, *, curves: int = 3, block_rows: int = 512
 ) -> DataFrame:
     """For each point, ``count`` near others: ``place``, ``neighbour`` and their true Euclidean ``distance``.
 

@@ -8,21 +8,16 @@ carries has at most two rows per partition, however much data there is, and is b
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import broadcast_if_small
 from ledgermill.workspace import checkpointed
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
-# Histogram buckets per unit of log(1 + |value|). The range of a double then allows under 400,000 buckets.
-_BUCKET_RESOLUTION = 256
-
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Range borders come from a sample, so the slices are fixed by a checkpoint before anything relies on them."""
@@ -93,40 +88,13 @@ def in_order(
         local[lowest] = F.min(name).over(before)
         corrected[lowest] = F.least(lowest, f"carry.min_{name}")
 
+    # Each slice gets a task of its own. Hashing would put several on some tasks and leave others idle.
+    slices = (sliced.agg(F.max("slice")).first()[0] or 0) + 1
     return (
-        sliced.withColumns(local)
+        sliced.repartitionById(slices, "slice")
+        .withColumns(local)
         .join(F.broadcast(_carries(sliced, cumulate, previous, least)), ["group", "slice"], "left")
         .withColumns(corrected)
         .withColumnsRenamed({"running_one": "position", "total_one": "group_rows"})
         .drop("group", "slice", "sequence", "one", "carry")
     )
-
-
-def quantile_place(count: str, share: Fraction) -> Column:
-    """The place of a quantile among ``count`` values: the share of the count, rounded up in whole numbers."""
-    return F.expr(f"({count} * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-
-
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, the ``count`` of non-null values and the named quantiles, never interpolated.
-
-    A histogram tells which bucket each quantile lies in, so only the values of those buckets are shuffled and
-    sorted. ``rows`` is read twice, and its keys must not be null.
-    """
-    bucket = F.expr(f"bigint(sign({value}) * log1p(abs({value})) * {_BUCKET_RESOLUTION})")
-    values = rows.where(F.col(value).isNotNull()).withColumn("bucket", bucket)
-    group = Window.partitionBy(*keys)
-    histogram = values.groupBy(*keys, "bucket").agg(F.count("*").alias("size"))
-    histogram = histogram.withColumns(
-        {"count": F.sum("size").over(group), "below": F.sum("size").over(group.orderBy("bucket")) - F.col("size")}
-    )
-    places = {name: quantile_place("count", share) - F.col("below") for name, share in shares.items()}
-    targets = histogram.withColumns(places).unpivot(
-        [*keys, "bucket", "size", "count"], list(shares), "quantile", "place"
-    )
-    targets = broadcast_if_small(checkpointed(targets.where("place BETWEEN 1 AND size")))
-
-    levels = values.join(targets, [*keys, "bucket"]).groupBy(*keys, "quantile", "place", "count", value)
-    levels = in_order(levels.agg(F.count("*").alias("ties")), [*keys, "quantile"], [value], cumulate=["ties"])
-    reached = levels.where("running_ties >= place").groupBy(*keys, "count")
-    return reached.agg(*(F.min(F.when(F.col("quantile") == name, F.col(value))).alias(name) for name in shares))

@@ -13,7 +13,7 @@ from ledgermill.sinks.parquet import append_staging
 from ledgermill.sources.archives import BAD_ARCHIVE, unpack
 from ledgermill.sources.filings import parse_filings
 from ledgermill.sources.mapping import CodeMapping
-from ledgermill.workspace import cached
+from ledgermill.workspace import checkpointed
 
 _ORIGIN_SCHEMA = ", ".join(f"{name} string" for name in ORIGIN_COLUMNS)
 _DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
@@ -72,12 +72,12 @@ def ingest(
     that the outputs hold already are left out, so an ingest that stopped at any point can be repeated.
     """
     outcome = wide_accounts(examine(archives, mapping), mapping, [*ORIGIN_COLUMNS, "status"])
-    with cached(outcome.withColumns(delivery_period())) as examined:
-        counts = dict(examined.groupBy("status").count().collect())
-        if ACCEPTED in counts:
-            filings = examined.where(F.col("status") == ACCEPTED).drop("status")
-            append_staging(_not_yet_in(filings, staging_path) if skip_known else filings, staging_path)
-        if counts.keys() - {ACCEPTED}:
-            rejects = rejects_among(examined)
-            quarantine(_not_yet_in(rejects, rejects_path) if skip_known else rejects, rejects_path)
+    examined = checkpointed(outcome.withColumns(delivery_period()))
+    counts = dict(examined.groupBy("status").count().collect())
+    if ACCEPTED in counts:
+        filings = examined.where(F.col("status") == ACCEPTED).drop("status")
+        append_staging(_not_yet_in(filings, staging_path) if skip_known else filings, staging_path)
+    if counts.keys() - {ACCEPTED}:
+        rejects = rejects_among(examined)
+        quarantine(_not_yet_in(rejects, rejects_path) if skip_known else rejects, rejects_path)
     return counts

@@ -6,8 +6,6 @@ headline columns as read back from there.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.functions import metrics
@@ -79,7 +77,7 @@ def load_sql_table(spark: SparkSession, data_dir: str, url: str | None = None) -
     Without a JDBC ``url`` the database is an embedded one that only this process sees.
     """
     table = full_table(tables.staging(spark, data_dir), tables.extract(spark, data_dir))
-    target = SqlTable(url or embedded_database(spark, uuid.uuid4().hex))
+    target = SqlTable(url) if url else SqlTable(embedded_database(spark), connections=4)
     target.create(spark, table.schema)
     target.load(table)
     figures = ("_AS", "_BY", "_DI", "_DO", "C_IS_Sales", "C_IS_EBITDA", "BS_Actif")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.keys import DELIVERY_COLUMNS, ORIGIN_COLUMNS, PERIOD_KEY, closing_date, delivery_period
 from ledgermill.operators.joins import with_group_summary
-from ledgermill.operators.ordering import in_order, quantile_place
+from ledgermill.operators.ordering import in_order
+from ledgermill.operators.quantiles import histogram_quantiles
 from ledgermill.operators.selection import usable_filings
 from ledgermill.sources.archives import unpack
 from ledgermill.sources.landing import is_archive
@@ -88,24 +89,14 @@ def filing_delays(staging: DataFrame) -> DataFrame:
     they come from a histogram of days, whose size the calendar bounds.
     """
     periods = usable_filings(staging).groupBy(*PERIOD_KEY).agg(F.min("delivered_at").alias("first_delivery"))
-    delay = F.greatest(F.datediff(F.to_date("first_delivery"), closing_date()), F.lit(-1))
-    histogram = periods.groupBy(F.year(closing_date()).alias("closing_year"), delay.alias("delay")).count()
-
-    def periods_where(test: Column) -> Column:
-        return F.sum(F.when(test, F.col("count")).otherwise(0))
-
-    def quantile(share: Fraction) -> Column:
-        return F.min(F.when(possible & (F.col("so_far") >= quantile_place("in_year", share)), F.col("delay")))
-
-    year = Window.partitionBy("closing_year")
-    possible = F.col("delay") >= 0
-    cumulated = histogram.withColumns(
-        {"so_far": periods_where(possible).over(year.orderBy("delay")), "in_year": periods_where(possible).over(year)}
+    delay = F.datediff(F.to_date("first_delivery"), closing_date())
+    histogram = checkpointed(
+        periods.groupBy(F.year(closing_date()).alias("closing_year"), delay.alias("delay")).count()
     )
-    return cumulated.groupBy("closing_year").agg(
-        periods_where(possible).alias("periods"),
-        periods_where(~possible).alias("impossible"),
-        periods_where(F.col("delay").between(0, 365)).alias("within_year"),
-        quantile(Fraction(1, 2)).alias("median_days"),
-        quantile(Fraction(9, 10)).alias("p90_days"),
+    tests = {"periods": "delay >= 0", "impossible": "delay < 0", "within_year": "delay BETWEEN 0 AND 365"}
+    counts = histogram.groupBy("closing_year").agg(
+        *(F.expr(f"sum(if({test}, count, 0))").alias(name) for name, test in tests.items())
     )
+    shares = {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)}
+    quantiles = histogram_quantiles(histogram.where("delay >= 0"), ["closing_year"], "delay", shares)
+    return counts.join(quantiles, "closing_year", "left")

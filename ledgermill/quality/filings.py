@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import finite, finite_or_zero, in_thousands, select_amounts, staged_keys, staged_name
-from ledgermill.functions.keys import CLOSING, PERIOD_KEY, YEAR_KEY, calendar_year, code_rank, company_id
+from ledgermill.functions.keys import CLOSING, PERIOD_KEY, YEAR_KEY, calendar_year, closing_date, code_rank, company_id
 from ledgermill.functions.text import literal, quoted
 from ledgermill.operators.joins import salted_join, with_group_summary
 from ledgermill.operators.ordering import in_order
@@ -140,6 +140,45 @@ def copied_accounts(staging: DataFrame, min_filled: int = 10) -> DataFrame:
     return groups.where("companies > 1").select("group_id", *PERIOD_KEY, "companies", "filings")
 
 
+def period_chain_breaks(staging: DataFrame) -> DataFrame:
+    """Authoritative filings whose stated previous closing is not the company's last one in staging.
+
+    A later date points to a ``missing_period`` that can be asked for, also inside a year or before a change
+    of closing date. An earlier one means ``overlap``: the period covers accounts that are staged already.
+    """
+    stated = "date_cloture_precedente"
+    known = F.lag(CLOSING).over(Window.partitionBy("SIREN").orderBy(CLOSING))
+    chained = best_filings(staging, [], [stated]).withColumn("known_previous", known)
+    return chained.where(closing_date(stated).isNotNull() & (F.col(stated) != F.col("known_previous"))).selectExpr(
+        "filing_id",
+        *PERIOD_KEY,
+        f"{stated} AS stated_previous",
+        "known_previous",
+        f"if({stated} > known_previous, 'missing_period', 'overlap') AS problem",
+    )
+
+
+def invalid_company_ids(staging: DataFrame) -> DataFrame:
+    """Ids that cannot be a company's, and so split its history, with the id that was probably meant.
+
+    An id has nine digits, the last a Luhn check digit. Fourteen digits name an establishment and start with
+    its company's id. ``suggestion_filings`` counts what is staged under the suggested id.
+    """
+    ids = checkpointed(usable_filings(staging).groupBy("SIREN").agg(F.count_distinct("filing_id").alias("filings")))
+    digits = (f"try_cast(substr(SIREN, {place}, 1) AS INT) * {2 - place % 2}" for place in range(1, 9))
+    luhn_sum = " + ".join(f"{weighted} div 10 + {weighted} % 10" for weighted in digits)
+    faulty = ids.selectExpr(
+        "*",
+        rf"""CASE WHEN SIREN RLIKE r'^[0-9]{{9}}\z' THEN concat(left(SIREN, 8), pmod(-({luhn_sum}), 10))
+                 WHEN SIREN RLIKE r'^[0-9]{{14}}\z' THEN left(SIREN, 9) END AS suggestion""",
+        """CASE WHEN suggestion IS NULL THEN 'malformed' WHEN length(SIREN) = 14 THEN 'establishment_id'
+                WHEN suggestion <> SIREN THEN 'bad_check_digit' END AS problem""",
+    ).where("problem IS NOT NULL")
+    return faulty.join(ids.toDF("suggestion", "known"), "suggestion", "left").selectExpr(
+        "SIREN", "problem", "filings", "suggestion", "coalesce(known, 0) AS suggestion_filings"
+    )
+
+
 def unit_error_suspects(staging: DataFrame, factor: float = 100, min_filings: int = 3) -> DataFrame:
     """Filings whose balance-sheet total is ``factor`` times above or below the company's median.
 

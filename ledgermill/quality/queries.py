@@ -82,6 +82,21 @@ def unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return filings.unit_error_suspects(tables.staging(spark, data_dir))
 
 
+def period_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings whose stated previous closing points to a missing or an overlapping period."""
+    return filings.period_chain_breaks(tables.staging(spark, data_dir))
+
+
+def invalid_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company ids with a wrong length or check digit, and the id that was probably meant."""
+    return filings.invalid_company_ids(tables.staging(spark, data_dir))
+
+
+def extract_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows that seem to be in currency units, and so inflate the merged table."""
+    return reconciliation.extract_unit_errors(*tables.both_sources(spark, data_dir))
+
+
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both versions of every company-year that the filings and the extract each supply."""
     return reconciliation.source_conflicts(*tables.both_sources(spark, data_dir))

@@ -2,6 +2,18 @@
 
 from ledgermill.plans.queries_sql import BOTH_TABLES, CONTENT_TABLE, FILING_TABLES
 
+DELIVERY_INVENTORY = """
+WITH files AS (
+    SELECT *, string_split(regexp_extract(file_path, '(?s)Bilans_Donnees_Saisies/(.*)', 1), '/') AS parts
+    FROM delivery_files)
+SELECT f.file_path,
+    CASE right(f.file_path, 4) WHEN '.zip' THEN 'archive' WHEN '.md5' THEN 'checksum' ELSE 'other' END AS kind,
+    CASE WHEN len(f.parts) > 3 THEN f.parts[2] END AS delivery_year,
+    CASE WHEN len(f.parts) > 3 THEN f.parts[3] END AS delivery_month,
+    octet_length(f.file_bytes) AS size_bytes, min(f.file_path) OVER (PARTITION BY f.file_bytes) AS first_copy,
+    starts_with(lower(checksum.file_bytes::VARCHAR), md5(f.file_bytes)) AS checksum_ok
+FROM files f LEFT JOIN files checksum ON checksum.file_path = f.file_path || '.md5'"""
+
 DELIVERY_GAPS = """
 WITH days AS (SELECT delivered_at::DATE AS day, count(DISTINCT filing_id) AS filings FROM staged_filings GROUP BY ALL),
 neighbours AS (
@@ -91,6 +103,34 @@ FROM totals
 JOIN (SELECT SIREN, median(amt_ee) AS usual_total FROM totals GROUP BY SIREN HAVING count(*) >= 3) USING (SIREN)
 WHERE amt_ee >= 100 * usual_total OR 100 * amt_ee <= usual_total"""
 
+PERIOD_CHAIN_BREAKS = f"""WITH {FILING_TABLES}
+SELECT own.filing_id, own.SIREN, own.date_cloture_exercice, own.date_cloture_precedente AS stated_previous,
+    past.date_cloture_exercice AS known_previous,
+    CASE WHEN stated_previous < known_previous THEN 'overlap' ELSE 'missing_period' END AS problem
+FROM best own ASOF JOIN best past ON past.SIREN = own.SIREN AND past.date_cloture_exercice < own.date_cloture_exercice
+WHERE stated_previous <> known_previous AND regexp_full_match(stated_previous, '[0-9]{{8}}')
+    AND year(try_strptime(stated_previous, '%Y%m%d')) > 0"""
+
+INVALID_COMPANY_IDS = f"""WITH {FILING_TABLES},
+ids AS (SELECT SIREN, count(*) AS filings FROM usable GROUP BY SIREN),
+endings AS (
+    SELECT SIREN, SIREN[:8] || unnest(range(10)) AS trial FROM ids WHERE regexp_full_match(SIREN, '[0-9]{{9}}')),
+suggestions AS (
+    SELECT SIREN, trial AS suggestion, 'bad_check_digit' AS problem
+    FROM (SELECT *, unnest(range(1, 10)) AS place FROM endings) GROUP BY SIREN, trial
+    HAVING sum(try_cast(if(place % 2 = 1, trial, translate(trial, '0123456789', '0246813579'))[place] AS INT)) % 10 = 0
+    UNION ALL
+    SELECT SIREN, SIREN[:9], 'establishment_id' FROM ids WHERE regexp_full_match(SIREN, '[0-9]{{14}}'))
+SELECT own.SIREN, coalesce(problem, 'malformed') AS problem, own.filings, suggestion,
+    coalesce(meant.filings, 0) AS suggestion_filings
+FROM ids own LEFT JOIN suggestions USING (SIREN) LEFT JOIN ids meant ON meant.SIREN = suggestion
+WHERE suggestion IS DISTINCT FROM own.SIREN"""
+
+EXTRACT_UNIT_ERRORS = f"""WITH {BOTH_TABLES}
+SELECT SIREN, year, f._EE AS filed_total, e._EE AS extract_total, e._EE / nullif(f._EE, 0) AS factor,
+    e._FL - f._FL AS excess_sales
+FROM company_financials f JOIN extract_financials e USING (SIREN, year) WHERE factor BETWEEN 500 AND 2000"""
+
 SOURCE_CONFLICTS = f"""WITH {BOTH_TABLES}
 SELECT SIREN, year, source, _DI, C_IS_Sales, C_IS_EBITDA, BS_Actif, C_BS_Net_Debt, source = 'extract' AS wins
 FROM (SELECT * FROM extract_financials UNION ALL BY NAME SELECT * FROM company_financials)

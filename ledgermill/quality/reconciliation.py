@@ -76,6 +76,21 @@ def source_reconciliation(
     )
 
 
+def extract_unit_errors(staging: DataFrame, extract: DataFrame) -> DataFrame:
+    """Extract rows whose balance-sheet total is 500 to 2,000 times the filing's, so probably in currency units.
+
+    The extract wins the merge, so each of these is published a thousand times too large.
+    """
+    pairs = _side_by_side(staging, extract, ["BS_Passif", "C_IS_Sales"], "inner").selectExpr(
+        *YEAR_KEY,
+        f"{FILING}.BS_Passif AS filed_total",
+        f"{EXTRACT}.BS_Passif AS extract_total",
+        "try_divide(extract_total, filed_total) AS factor",
+        f"{EXTRACT}.C_IS_Sales - {FILING}.C_IS_Sales AS excess_sales",
+    )
+    return pairs.where("factor BETWEEN 500 AND 2000")
+
+
 def _nonzero_flags(table: DataFrame, row_id: str, columns: Iterable[str]) -> DataFrame:
     """Per row, an array that tells of each amount whether it is not 0, with null if it is not filled."""
     tests = {name: f"{finite(name)} <> 0" for name in columns}

@@ -15,11 +15,13 @@ TUNING = {
     ),
 }
 
+# Settings that cannot change once Spark runs. The second has Spark clear checkpoints that are no longer in use.
+STARTUP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session without a web UI. ``settings``, and whatever ``spark-submit`` sets, override the tuning."""
-    builder = SparkSession.builder.appName("ledgermill")
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    """Start a session. ``settings``, and whatever ``spark-submit`` sets, take precedence over the tuning."""
+    spark = SparkSession.builder.appName("ledgermill").config(map={**STARTUP, **(settings or {})}).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

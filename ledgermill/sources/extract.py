@@ -42,7 +42,7 @@ class ExtractLayout:
     def __post_init__(self) -> None:
         if absent := [heading for heading in (ID_HEADING, YEAR_HEADING) if heading not in self.headings]:
             raise ValueError(f"The extract has no heading {' and no heading '.join(absent)}")
-        codes = [key.upper() for key, _ in self.accounts]
+        codes = [key for key, _ in self.accounts]
         if repeated := sorted({code for code in codes if codes.count(code) > 1}):
             raise ValueError(f"Several headings of the extract give the code {', '.join(repeated)}")
 
@@ -62,7 +62,8 @@ class ExtractLayout:
         1 in them are not taken for codes, so the extract never supplies account 1A.
         """
         words = (heading.split(" ")[0] for heading in self.headings)
-        return [(word, at) for at, word in enumerate(words) if len(word) == 2 and word != "PC" and "1" not in word]
+        codes = ((word, at) for at, word in enumerate(words) if len(word) == 2)
+        return [(code.upper(), at) for code, at in codes if code != "PC" and "1" not in code]
 
     @property
     def record_schema(self) -> str:

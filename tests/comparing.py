@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-SQL_TABLES = ("staged_filings", "extract_lines", "extract_header", "code_mapping", "filing_documents")
+SQL_TABLES = ("staged_filings", "extract_lines", "extract_header", "delivery_files")
 
 
 def table_rows(data_dir: str | Path, name: str) -> list[dict]:

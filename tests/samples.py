@@ -155,6 +155,7 @@ def _odd_filings(keys: list[str], chance: random.Random) -> list[dict]:
             code_type_bilan=pick(["C", "C", "K", "S", "B", "A", "c", "C ", None]),
             code_motif=pick(["00", "00", "01", "1A", "06", "1a", None]),
             duree_exercice=pick(["12"] * 6 + ["6", "01", "24", "25", "00", "012", " 6", "12 mois", "12\n", None]),
+            date_cloture_precedente=pick([f"{int(closing[:4]) - 1}1231"] * 4 + ["00000000", None]),
             code_activite=pick(["9001Z"] * 5 + ["90.02", "47", "4", "", None]),
             code_postal=pick(["75001", "75001", "75002", "", None]),
             denomination=pick(NAMES),

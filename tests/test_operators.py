@@ -19,7 +19,8 @@ from ledgermill.operators.components import connected_components
 from ledgermill.operators.fuzzy import near_matches
 from ledgermill.operators.joins import salted_join, with_group_summary
 from ledgermill.operators.neighbours import nearest_neighbours
-from ledgermill.operators.ordering import exact_quantiles, in_order
+from ledgermill.operators.ordering import in_order
+from ledgermill.operators.quantiles import exact_quantiles
 from ledgermill.sources import tables
 from tests.by_hand import edit_distance
 from tests.comparing import assert_rows

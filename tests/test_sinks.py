@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -61,7 +60,7 @@ def test_a_half_done_sql_load_is_completed_without_doubles(spark):
     ids = ["000000001", "124999999", "125000000", "999999999", "12345678901234", "A", "\t7"]
     rows = [(siren, "2020", None if at else 1.5) for at, siren in enumerate(ids)]
     table = spark.createDataFrame(rows, "SIREN string, year string, _AS double")
-    target = SqlTable(embedded_database(spark, uuid.uuid4().hex))
+    target = SqlTable(embedded_database(spark))
     with pytest.raises(Py4JJavaError, match="does not exist"):
         target.load(table)
 
