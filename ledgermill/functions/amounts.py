@@ -69,14 +69,19 @@ def decimal_number(text: str) -> str:
     return rf"if({text} <> '' AND {text} RLIKE r'^ *{DECIMAL_PATTERN} *\z', double({text}), NULL)"
 
 
-def select_amounts(table: DataFrame, keep: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
-    """Select ``keep`` and one column per entry of ``amounts``, a name and its expression.
+def unfused(value: str) -> str:
+    """The same value, in a form that has Spark generate the projection around it by itself.
 
-    Fused with the scan, a few dozen such expressions make a generated method so long that the JVM only
-    interprets it, at a third of the speed. Passing one value through a higher-order function has Spark
-    generate the projection by itself, in small methods.
+    Fused with their neighbours, a few dozen amount expressions make one generated method so long that the
+    JVM only interprets it, at a third of the speed. A projection that holds a higher-order function is not
+    fused, and is split into small methods.
     """
+    return f"transform(array({value}), same -> same)[0]"
+
+
+def select_amounts(table: DataFrame, keep: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    """Select ``keep`` and one column per entry of ``amounts``, a name and its expression."""
     values = list(amounts.values())
     if len(values) > _FUSABLE_AMOUNTS:
-        values[0] = f"transform(array({values[0]}), value -> value)[0]"
+        values[0] = unfused(values[0])
     return table.selectExpr(*keep, *(f"{value} AS {quoted(name)}" for name, value in zip(amounts, values)))

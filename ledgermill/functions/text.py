@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ def quoted(name: str) -> str:
 
 
 def literal(value: str) -> str:
-    """A text as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL string literal. Braces are escaped too, or Spark would substitute ``${name}``."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'"
 
 
 def comparable(text: Column | str) -> Column:

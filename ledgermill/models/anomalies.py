@@ -37,11 +37,10 @@ SHARES_OF_SALES = {
     "margin": "C_IS_EBITDA",
 }
 
-# asinh leaves ordinary shares as they are and damps wild ones. Sales of 0 mean no income statement, not a signal.
 SIGNALS = {
-    **{name: f"asinh(try_divide({metric}, BS_Passif))" for name, metric in SHARES_OF_TOTAL.items()},
-    **{name: f"asinh({metric} / C_IS_Sales)" for name, metric in SHARES_OF_SALES.items()},
-    "size": "asinh(BS_Passif)",
+    **{name: f"try_divide({metric}, BS_Passif)" for name, metric in SHARES_OF_TOTAL.items()},
+    **{name: f"try_divide({metric}, C_IS_Sales)" for name, metric in SHARES_OF_SALES.items()},
+    "size": "BS_Passif",
 }
 
 _NEIGHBOURING_CLOSINGS = 3
@@ -49,7 +48,7 @@ _NEIGHBOURING_CLOSINGS = 3
 # No spread counts as narrower than two points of a share, or rounding would look like an anomaly.
 _LEAST_SPREAD = 0.02
 
-# Signals are measured in steps of half a point. As asinh bounds their range, their histogram is bounded too.
+# Signals are measured in steps of half a point. As damping bounds their range, their histogram is bounded too.
 _STEPS = 200
 
 # For a normal distribution: the interquartile range and the median absolute deviation, in standard deviations.
@@ -63,10 +62,13 @@ def _in_steps(reading: str) -> str:
 
 def _signals(staging: DataFrame) -> DataFrame:
     columns = ["code_activite", "BS_Passif", *SHARES_OF_TOTAL.values(), *SHARES_OF_SALES.values()]
+    # Sales of 0 mean that there is no income statement, which is no anomaly.
     filings = filing_contenders(staging, columns).withColumns(
         {"sector": F.coalesce(sector(), F.lit("none")), "C_IS_Sales": F.nullifzero("C_IS_Sales")}
     )
-    signals = f"array({', '.join(map(_in_steps, SIGNALS.values()))}) AS signals"
+    # asinh leaves ordinary shares as they are and damps wild ones. Spark's loses all precision far below zero.
+    damped = _in_steps("sign(raw) * asinh(abs(raw))")
+    signals = f"transform(array({', '.join(SIGNALS.values())}), raw -> {damped}) AS signals"
     return one_copy(filings.selectExpr("filing_id", *PERIOD_KEY, "code_rank", "sector", signals), "filing_id")
 
 

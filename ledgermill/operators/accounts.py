@@ -17,7 +17,7 @@ from ledgermill.functions.keys import IDENTITY_COLUMNS
 from ledgermill.functions.text import literal
 from ledgermill.operators.selection import keep_first
 from ledgermill.sources.filings import CELLS
-from ledgermill.sources.mapping import CodeMapping, MappedAccount
+from ledgermill.sources.mapping import CodeMapping
 
 ACCEPTED = "accepted"
 
@@ -25,9 +25,18 @@ ACCEPTED = "accepted"
 STATEMENT_PAGES = ("02", "03")
 
 
+def _first_with_code(values: str, code: str) -> str:
+    return f"get({values}, int(array_position(lines.code, {literal(code)})) - 1)"
+
+
 def first_line(code: str) -> str:
     """SQL for a filing's first form line with this code; null if it has none."""
-    return f"get(lines, int(array_position(lines.code, {literal(code)})) - 1)"
+    return _first_with_code("lines", code)
+
+
+def cell_amount(cell: str) -> str:
+    """SQL for a cell of a readable filing as a number. A blank cell is 0."""
+    return f"coalesce(try_cast({cell} AS DOUBLE), 0D)"
 
 
 def identity_field(name: str) -> str:
@@ -35,12 +44,6 @@ def identity_field(name: str) -> str:
     return f"nullif(try_element_at(identity, {literal(name)}), '')"
 
 
-def _amount(account: MappedAccount) -> str:
-    """Null without the line, and 0 if the line is there but leaves the cell blank."""
-    line = first_line(account.line_code)
-    return f"if({line} IS NULL, NULL, coalesce(try_cast({line}.m{account.cell} AS DOUBLE), 0D))"
-
-
 def has_bad_amount() -> Column:
     """Whether any cell of a filing is filled with something other than a decimal number."""
     # One search over all cells, each led by a control character that XML cannot hold.
@@ -55,7 +58,8 @@ def has_statement() -> Column:
 
 def net_result(mapping: CodeMapping) -> Column:
     """A filing's net result as filed; null if it has no such line."""
-    return F.expr(_amount(mapping.net_result))
+    line = first_line(mapping.net_result.line_code)
+    return F.expr(f"if({line} IS NULL, NULL, {cell_amount(f'{line}.m{mapping.net_result.cell}')})")
 
 
 def filing_status(mapping: CodeMapping) -> Column:
@@ -88,9 +92,10 @@ def identity_columns() -> list[str]:
 
 
 def wide_accounts(parsed: DataFrame, mapping: CodeMapping, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns, the identity fields, and one ``amt_`` column per mapped account, as filed."""
-    amounts = {staged_name(account.key): _amount(account) for account in mapping.accounts}
-    return select_amounts(parsed, [*keep, *identity_columns()], amounts)
+    """The ``keep`` columns, the identity fields, and one ``amt_`` column per account; null without its line."""
+    numbers = parsed.selectExpr("*", *(f"transform(lines.{m}, cell -> {cell_amount('cell')}) AS {m}" for m in CELLS))
+    amounts = {staged_name(key): _first_with_code(f"m{cell}", line_code) for key, line_code, cell in mapping.accounts}
+    return select_amounts(numbers, [*keep, *identity_columns()], amounts)
 
 
 def written_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -102,7 +107,7 @@ def written_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def form_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The form lines of the readable filings, with their cells as numbers. Blank cells are 0."""
-    numbers = {cell: F.coalesce(F.col(cell).try_cast("double"), F.lit(0.0)) for cell in CELLS}
+    numbers = {cell: F.expr(cell_amount(cell)) for cell in CELLS}
     return written_lines(readable_filings(parsed), keep).withColumns(numbers)
 
 

@@ -215,10 +215,10 @@ def conform_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each usable extract line, the metrics that rest on accounts which the extract lacks and counts as 0."""
-    lines = financials.extract_contenders(tables.extract(spark, data_dir))
-    supplied = amounts.published_keys(lines)
+    extract = tables.extract(spark, data_dir)
+    supplied = amounts.published_keys(extract)
     affected = [name for name in metrics.METRICS if metrics.missing_codes(supplied, [name])]
-    return metrics.with_metrics(lines, affected).select("line_id", *affected)
+    return financials.extract_contenders(extract, affected).select("line_id", *affected)
 
 
 def earnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,21 +50,24 @@ class CurrentFinancials:
         self.stored = BatchTable(spark, path, YEAR_KEY)
         self.assumptions = assumptions
 
-    def merge_filings(self, staged: DataFrame, batch: int) -> None:
+    def merge_filings(self, staged: DataFrame, batch: int | None = None) -> None:
         """Merge a batch of staged rows."""
         self.merge(filing_contenders(staged), batch)
 
-    def merge(self, contenders: DataFrame, batch: int) -> None:
+    def merge(self, contenders: DataFrame, batch: int | None = None) -> None:
         """Merge a batch of contenders, writing only the years that it changes.
 
-        Batch numbers must rise. A number that is stored already is skipped, so after a stop it is safe to
-        feed any batch again.
+        Rows that were merged before change nothing, so after a stop it is safe to feed any batch again.
+        Giving batches rising numbers saves that work, as a number that is stored already is skipped.
         """
-        if self.stored.has_batch(batch):
+        next_batch = self.stored.next_batch()
+        if batch is None:
+            batch = next_batch
+        elif batch < next_batch:
             return
         marks = {"is_new": True, "is_published": False, "first_batch": batch, "last_batch": batch}
         field = _finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))
-        if self.stored.is_started():
+        if next_batch > 0:
             touched = broadcast_if_small(checkpointed(contenders.select(*YEAR_KEY).distinct()))
             rivals = self.stored.read(only=touched).drop(*METRICS).withColumn("is_new", F.lit(False))
             field = union_contenders(field, rivals)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.keys import CLOSING, PERIOD_KEY, company_id
-from ledgermill.operators.accounts import accepted_filings, filing_status, first_line, identity_field, readable_filings
+from ledgermill.operators.accounts import (
+    accepted_filings,
+    cell_amount,
+    filing_status,
+    first_line,
+    identity_field,
+    readable_filings,
+)
 from ledgermill.operators.joins import salted_join
 from ledgermill.plans.financials import best_filings
 from ledgermill.sources.filings import CELLS, parse_filings
@@ -46,15 +53,12 @@ def mapping_coverage(documents: DataFrame, mapping_table: DataFrame) -> DataFram
 
     Each document lists its distinct codes itself, so counting documents needs no shuffle of form lines.
     """
-    columns = readable_filings(parse_filings(documents, [])).selectExpr(
-        "posexplode(array({})) AS (position, filled)".format(
-            ", ".join(
-                f"filter(transform(lines, line -> struct(line.code, abs(try_cast(line.{cell} AS DOUBLE)) AS size)),"
-                " cell -> cell.code IS NOT NULL AND cell.size > 0)"
-                for cell in CELLS
-            )
-        )
+    sizes = (
+        f"transform(lines, line -> struct(line.code, abs({cell_amount(f'line.{cell}')}) AS size))" for cell in CELLS
     )
+    filled = ", ".join(f"filter({cells}, cell -> cell.code IS NOT NULL AND cell.size > 0)" for cells in sizes)
+    readable = readable_filings(parse_filings(documents, []))
+    columns = readable.selectExpr(f"posexplode(array({filled})) AS (position, filled)")
     # One entry with a size per filled cell, and one without per code that the document fills.
     once_per_code = "transform(array_distinct(filled.code), code -> struct(code, double(NULL) AS size))"
     entries = columns.selectExpr(
@@ -75,7 +79,7 @@ def mapping_coverage(documents: DataFrame, mapping_table: DataFrame) -> DataFram
 
 def asset_line_checks(documents: DataFrame) -> DataFrame:
     """Asset lines whose stated net is not gross less write-downs. Each document is checked in place."""
-    gross, written_down, stated_net = (f"coalesce(try_cast(line.{cell} AS DOUBLE), 0D)" for cell in CELLS[:3])
+    gross, written_down, stated_net = (cell_amount(f"line.{cell}") for cell in CELLS[:3])
     checked = f"""
         transform(lines, (line, position) -> if(line.page = '01', struct(
             position + 1 AS line_number, line.code AS line_code, {gross} AS gross, {written_down} AS written_down,

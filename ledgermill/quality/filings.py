@@ -165,8 +165,8 @@ def invalid_company_ids(staging: DataFrame) -> DataFrame:
     its company's id. ``suggestion_filings`` counts what is staged under the suggested id.
     """
     ids = checkpointed(usable_filings(staging).groupBy("SIREN").agg(F.count_distinct("filing_id").alias("filings")))
-    digits = (f"try_cast(substr(SIREN, {place}, 1) AS INT) * {2 - place % 2}" for place in range(1, 9))
-    luhn_sum = " + ".join(f"{weighted} div 10 + {weighted} % 10" for weighted in digits)
+    weighted = "transform(sequence(1, 8), place -> int(substr(SIREN, place, 1)) * (2 - place % 2))"
+    luhn_sum = f"aggregate({weighted}, 0L, (total, term) -> total + term div 10 + term % 10)"
     faulty = ids.selectExpr(
         "*",
         rf"""CASE WHEN SIREN RLIKE r'^[0-9]{{9}}\z' THEN concat(left(SIREN, 8), pmod(-({luhn_sum}), 10))

@@ -98,7 +98,8 @@ def _nonzero_flags(table: DataFrame, row_id: str, columns: Iterable[str]) -> Dat
 
 
 def _fill_counts(flags: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    cells = flags.selectExpr("posexplode(flags) AS (position, nonzero)").where("nonzero IS NOT NULL")
+    # A plain explode would have Spark build each array a second time, just to see that it is not empty.
+    cells = flags.selectExpr("posexplode_outer(flags) AS (position, nonzero)").where("nonzero IS NOT NULL")
     counts = cells.groupBy("position").agg(
         F.count("*").alias(f"{label}_filled"), F.count_if("nonzero").alias(f"{label}_nonzero")
     )

@@ -42,13 +42,9 @@ class BatchTable:
         start = max((at for at, folder in enumerate(one_per_batch) if folder.is_snapshot), default=0)
         return one_per_batch[start:]
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch is stored already. Batches are stored in rising order."""
-        return any(folder.batch >= batch for folder in self._live_folders())
-
-    def is_started(self) -> bool:
-        """Whether any batch is stored."""
-        return bool(self._live_folders())
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have: 0 at first, then one more than the last stored."""
+        return max((folder.batch + 1 for folder in self._live_folders()), default=0)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose key is in ``only``."""

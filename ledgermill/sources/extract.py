@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.amounts import decimal_number, published_name
+from ledgermill.functions.amounts import decimal_number, published_name, unfused
 from ledgermill.functions.keys import company_id
 from ledgermill.functions.text import quoted
 
@@ -92,10 +92,10 @@ def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
         "line_id",
         "status",
         "SIREN",
-        "year",
+        f"{unfused('year')} AS year",
         f"{layout.text(NAME_HEADING)} AS company_name",
         f"{layout.text(POSTCODE_HEADING)} AS postcode",
-        *(f"{decimal_number(f'record[{at}]')} AS {quoted(published_name(key))}" for key, at in layout.accounts),
+        *(f"{decimal_number(f'get(record, {at})')} AS {quoted(published_name(key))}" for key, at in layout.accounts),
     )
 
 

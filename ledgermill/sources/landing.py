@@ -1,7 +1,8 @@
 """The landing area, where deliveries arrive, as rows of ``file_path``, ``modified_at`` and ``file_bytes``.
 
 It is either a real folder tree or a *packed* table with one row per file, which is the cheaper way to keep
-millions of small files. Spark does not list files that are empty or whose name starts with ``_`` or ``.``.
+millions of small files. Spark does not list files that are empty or whose name starts with ``_`` or ``.``,
+and cannot open one with a colon in its name.
 """
 
 from __future__ import annotations

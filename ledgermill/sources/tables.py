@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill import storage
 from ledgermill.sources.extract import ExtractLayout, parse_extract
 from ledgermill.sources.landing import find_archives
 from ledgermill.sources.mapping import CodeMapping, read_mapping
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -26,7 +29,10 @@ def staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose XML filings: ``document_id``, ``member_name``, ``delivered_at`` and ``xml_text``."""
-    return read(spark, data_dir, "filing_documents")
+    table, cores = read(spark, data_dir, "filing_documents"), spark.sparkContext.defaultParallelism
+    # XML compresses well and parses slowly, so a table too small to give every core a split is dealt out.
+    is_small = storage.size_bytes(spark, path(data_dir, "filing_documents")) < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores, "document_id") if is_small else table
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:

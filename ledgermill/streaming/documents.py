@@ -56,11 +56,10 @@ def start_delivery_monitor(
         .agg(F.count("*").alias("documents"), F.sum("size_bytes").alias("total_bytes"))
     )
 
-    def store(weeks: DataFrame, batch_id: int) -> None:
+    def store(weeks: DataFrame, _: int) -> None:
         share = F.col("documents") / F.sum("documents").over(Window.partitionBy("week_start"))
-        BatchTable(weeks.sparkSession, table_path, _WEEKLY_KEY).store_snapshot(
-            weeks.withColumn("share", share), batch_id
-        )
+        table = BatchTable(weeks.sparkSession, table_path, _WEEKLY_KEY)
+        table.store_snapshot(weeks.withColumn("share", share), table.next_batch())
 
     return progress.writer(counts).outputMode("complete").foreachBatch(store).start()
 

@@ -16,13 +16,13 @@ def start_financials(
     """Merge a stream of staged filings, and optionally one of parsed extract lines, into a stored table.
 
     The table is the job's only state, so there is no watermark and no row is ever too late to count. Read it
-    with ``CurrentFinancials``, also while the job runs.
+    with ``CurrentFinancials``, also while the job runs, or fill it with history that way before the start.
     """
     contenders = filing_contenders(filings)
     if extract is not None:
         contenders = union_contenders(contenders, extract_contenders(extract))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        CurrentFinancials(batch.sparkSession, table_path).merge(batch, batch_id)
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        CurrentFinancials(batch.sparkSession, table_path).merge(batch)
 
     return progress.writer(contenders).foreachBatch(merge_batch).start()

@@ -128,7 +128,7 @@ def odd_files() -> dict[str, bytes]:
     return {
         f"{MONTH_FOLDER}/sound.zip": sound,
         f"{MONTH_FOLDER}/sound.zip.md5": hashlib.md5(sound).hexdigest().upper().encode() + b"  sound.zip",
-        f"{MONTH_FOLDER}/extra/it's 100% a+copy.zip": sound,
+        f"{MONTH_FOLDER}/extra/it's 100% a+copy ${{spark.master}}.zip": sound,
         f"{MONTH_FOLDER}/documents.zip": delivery(*odd_documents()),
         f"{MONTH_FOLDER}/mixed.zip": mixed,
         f"{MONTH_FOLDER}/mixed.zip.md5": b"\xffshort",

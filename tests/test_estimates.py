@@ -54,6 +54,16 @@ def test_company_counts_from_sketches(many_companies):
     assert sketches.companies_between(monthly, "2021-04", "2022-01") == pytest.approx(len(in_range), rel=0.03)
 
 
+def test_company_counts_skip_rows_without_a_key(spark, odd_dir):
+    exact = run_sql(
+        f"""WITH {FILING_TABLES}
+        SELECT u.delivery_year, u.delivery_month, count(*) AS staged_rows, count(DISTINCT u.SIREN) AS companies
+        FROM usable u JOIN staged_filings USING (filing_id) GROUP BY ALL""",
+        odd_dir,
+    )
+    assert_rows(quality.approx_company_counts(spark, odd_dir).drop("companies_so_far"), exact)
+
+
 def test_heavy_filers_are_all_found(spark, odd_dir, many_companies):
     for table in (many_companies, tables.staging(spark, odd_dir)):
         ids = table.select("siren").toPandas()["siren"].dropna().str.strip(" ")
@@ -190,6 +200,21 @@ def test_a_keying_error_rises_to_the_top_of_the_anomalies(staging):
     assert found["main_signal"][chosen] == "personnel"
 
 
+@pytest.mark.parametrize(
+    ("query", "is_sound"),
+    [
+        (models.estimate_missing_sales, "estimated_sales > 0 AND estimated_sales < double('Infinity')"),
+        (models.predict_next_year_loss, "loss_probability BETWEEN 0 AND 1"),
+        (models.infer_missing_sector, "predicted_sector IS NOT NULL"),
+        (models.company_segments, "segment BETWEEN 0 AND 7 AND distance BETWEEN 0 AND 5"),
+        (models.filing_anomaly_scores, "score >= 0 AND score < double('Infinity') AND main_signal IS NOT NULL"),
+    ],
+    ids=["sales", "losses", "sectors", "segments", "anomalies"],
+)
+def test_odd_inputs_give_sound_outputs(spark, odd_dir, query, is_sound):
+    assert_rows(query(spark, odd_dir).selectExpr(is_sound).distinct(), [(True,)])
+
+
 @pytest.mark.parametrize("filings", [0, 1])
 def test_models_cope_with_nothing_to_learn_from(staging_of, tmp_path, filings):
     staging = staging_of(*[filing(1, "1", "20221231", FL=5000.0, EE=4000.0, code_activite="10")] * filings)

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from ledgermill.functions.amounts import published_keys
+from ledgermill.plans import steps
 from ledgermill.plans.financials import company_years
-from ledgermill.plans.queries_sql import FILING_TABLES, READ_EXTRACT
+from ledgermill.plans.queries_sql import EXTRACT_TABLES, FILING_TABLES, READ_EXTRACT
 from ledgermill.quality import queries as quality
 from ledgermill.sources.extract import ExtractLayout, read_extract_file
 from tests.by_hand import edit_distance
@@ -25,6 +27,15 @@ def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     assert_rows(extract, [sound, ("bad_key", "000000012", *[None] * 5), *[("bad_record", *[None] * 6)] * 3])
 
 
+def test_every_amount_heading_gives_a_column(spark, odd_dir):
+    extract = steps.normalize_headers(spark, odd_dir)
+    keys = published_keys(extract)
+    assert len(keys) == 102
+    assert not {"1A", "PC"} & set(keys)
+    rows = run_sql(f"WITH {EXTRACT_TABLES} FROM extract_rows", odd_dir)
+    assert_rows(extract, [row | {f"_{key}": (row["amounts"] or {}).get(key) for key in keys} for row in rows])
+
+
 def test_quoted_line_breaks_need_the_multiline_switch(spark, tmp_path):
     (tmp_path / "extract.csv").write_text(f'{HEADER}\n12,2020,5,,,7,"Two\nlines"\n1,2020\n', "utf-8")
     extract = read_extract_file(spark, f"{tmp_path}/extract.csv", multiline=True)

@@ -60,7 +60,7 @@ def test_the_published_table_is_whole_and_sorted(spark, odd_dir, tmp_path):
     parts = sorted((tmp_path / "financials").glob("part-*"))
     keys = [tuple(row.values()) for part in parts for row in pq.read_table(part, columns=YEAR_KEY).to_pylist()]
     assert len(parts) > 1
-    assert keys == sorted(keys)
+    assert keys == sorted(keys) == steps.sort_financials(spark, odd_dir).select(*YEAR_KEY).collect()
     unusable = sql_rows("staged_filings ANTI JOIN usable USING (filing_id)", ["filing_id"], odd_dir)
     assert_rows(spark.read.parquet(f"{tmp_path}/rejects/filings").select("filing_id"), unusable)
 
@@ -141,7 +141,9 @@ def test_runs_with_different_columns_read_as_one_table(spark, staging_of, tmp_pa
 
 
 def test_staging_survives_a_round_trip(spark, sample_dir):
-    assert_rows(steps.write_staging(spark, sample_dir), table_rows(sample_dir, "staged_filings"))
+    rows = table_rows(sample_dir, "staged_filings")
+    assert_rows(steps.scan_staging(spark, sample_dir), rows)
+    assert_rows(steps.write_staging(spark, sample_dir), rows)
 
 
 def test_compacted_staging_publishes_the_same_table(spark, odd_dir, tmp_path):

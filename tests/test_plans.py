@@ -37,7 +37,7 @@ def test_an_analysis_reads_only_the_accounts_behind_its_metrics(spark, sample_di
 
 
 def test_xml_is_parsed_once_and_mapped_without_a_shuffle(spark, sample_dir, mapping):
-    parsed = parse_filings(tables.documents(spark, sample_dir), ["document_id"])
+    parsed = parse_filings(tables.read(spark, sample_dir, "filing_documents"), ["document_id"])
     accounts = wide_accounts(accepted_filings(parsed, mapping), mapping, ["document_id"]).where("document_id > 7")
     assert (nodes(accounts, "ArrowEvalPython"), nodes(accounts, "Exchange")) == (1, 0)
     assert "GreaterThan(document_id,7)" in plan_of(accounts)

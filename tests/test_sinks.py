@@ -75,13 +75,13 @@ def test_a_batch_table_shows_the_last_whole_batch_of_each_key(spark, tmp_path):
         return spark.createDataFrame(list(pairs), "key string, value int")
 
     table = BatchTable(spark, str(tmp_path), ["key"], batches_per_snapshot=2)
-    assert not table.is_started()
+    assert table.next_batch() == 0
     table.store_changes(rows(("a", 1), ("a", 2), ("b", 3)), 0)
     table.store_changes(rows(("a", 4)), 1)
     # A made-up leftover of a batch that stopped half-way.
     (tmp_path / "changes-00000002-stopped").mkdir()
     (tmp_path / "changes-00000002-stopped/part-0.parquet").write_bytes(b"PAR1")
-    assert [table.has_batch(batch) for batch in range(3)] == [True, True, False]
+    assert table.next_batch() == 2
     assert_rows(table.read(), [("a", 4), ("b", 3)])
 
     table.store_changes(rows(("c", 5)), 2)
