@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--staging-path", required=True, help="staging folder, which is added to")
     run.add_argument("--output-path", required=True, help="published table, which is replaced")
     run.add_argument("--rejects-path", required=True, help="folder for what is set aside")
+    run.add_argument("--extra-identity", nargs="+", default=(), metavar="FIELD", help="more identity fields to keep")
     run.add_argument("--merge", action="store_true", help="merge the extract into the published table")
     run.add_argument("--extract-file", help="the CSV extract, with a header row")
     run.add_argument("--multiline-extract", action="store_true", help="its quoted fields hold line breaks")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import DECIMAL_PATTERN, select_amounts, staged_name
 from ledgermill.functions.keys import IDENTITY_COLUMNS
-from ledgermill.functions.text import literal
+from ledgermill.functions.text import literal, quoted
 from ledgermill.operators.selection import keep_first
 from ledgermill.sources.filings import CELLS
 from ledgermill.sources.mapping import CodeMapping
@@ -86,16 +86,16 @@ def readable_filings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNull() & ~has_bad_amount())
 
 
-def identity_columns() -> list[str]:
-    """SQL for the identity columns of staging."""
-    return [f"{identity_field(name)} AS {name}" for name in IDENTITY_COLUMNS]
+def identity_columns(fields: Sequence[str] = IDENTITY_COLUMNS) -> list[str]:
+    """SQL for one column per identity field."""
+    return [f"{identity_field(name)} AS {quoted(name)}" for name in fields]
 
 
 def wide_accounts(parsed: DataFrame, mapping: CodeMapping, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, the identity fields, and one ``amt_`` column per account; null without its line."""
     numbers = parsed.selectExpr("*", *(f"transform(lines.{m}, cell -> {cell_amount('cell')}) AS {m}" for m in CELLS))
     amounts = {staged_name(key): _first_with_code(f"m{cell}", line_code) for key, line_code, cell in mapping.accounts}
-    return select_amounts(numbers, [*keep, *identity_columns()], amounts)
+    return select_amounts(numbers, [*keep, *identity_columns(mapping.identity)], amounts)
 
 
 def written_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.amounts import STAGED_PREFIX
 from ledgermill.functions.keys import (
     CLOSING,
+    DELIVERY_COLUMNS,
     ORIGIN_COLUMNS,
     PERIOD_KEY,
     YEAR_KEY,
@@ -44,6 +46,12 @@ def lineage(rows: DataFrame) -> list[str]:
     return [name for name in LINEAGE_COLUMNS if name in rows.columns]
 
 
+def identity_of(staging: DataFrame) -> list[str]:
+    """The identity columns of staging: all that are neither amounts nor about where and when a row came."""
+    others = {*LINEAGE_COLUMNS, *DELIVERY_COLUMNS, "delivered_at"}
+    return [name for name in staging.columns if name not in others and not name.startswith(STAGED_PREFIX)]
+
+
 def read_order(rows: DataFrame) -> list[Column]:
     """Rows read earlier sort first: numbered filings, then archive members by their origin."""
     return [F.asc_nulls_last(name) for name in lineage(rows)]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermill import storage
 from ledgermill.functions.amounts import staged_keys, staged_name
-from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS, IDENTITY_COLUMNS
+from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS
 from ledgermill.functions.text import quoted
-from ledgermill.operators.selection import lineage, one_copy
+from ledgermill.operators.selection import identity_of, lineage, one_copy
 from ledgermill.sinks.parquet import append_staging
 from ledgermill.workspace import checkpointed
 
@@ -20,7 +20,7 @@ def content_digest(staging: DataFrame) -> Column:
     Text counts exactly as it is, null differs from 0, and NaN equals NaN.
     """
     amounts = (f"{quoted(staged_name(key))} + 0D AS {quoted(key)}" for key in staged_keys(staging))
-    content = F.expr(f"struct({', '.join([*IDENTITY_COLUMNS, *amounts])})")
+    content = F.expr(f"struct({', '.join([*map(quoted, identity_of(staging)), *amounts])})")
     return F.unhex(F.sha2(F.to_json(content), 256))
 
 

@@ -29,7 +29,6 @@ from ledgermill.functions.keys import (
     CLOSING,
     ENTRY_CODES,
     FORM_TYPES,
-    IDENTITY_COLUMNS,
     PERIOD_KEY,
     YEAR_KEY,
     calendar_year,
@@ -37,9 +36,19 @@ from ledgermill.functions.keys import (
 )
 from ledgermill.functions.metrics import METRICS, Assumptions, codes_behind, with_metrics
 from ledgermill.functions.text import quoted
-from ledgermill.operators.selection import EXTRACT, FILING, best_per_closing, best_per_year, lineage, usable_filings
+from ledgermill.operators.selection import (
+    EXTRACT,
+    FILING,
+    best_per_closing,
+    best_per_year,
+    identity_of,
+    lineage,
+    usable_filings,
+)
+
 
-_DETAILS = IDENTITY_COLUMNS[1:]
+def _details(staging: DataFrame) -> list[str]:
+    return [name for name in identity_of(staging) if name != "siren"]
 
 
 def _known_codes() -> dict[str, Column]:
@@ -55,6 +64,7 @@ def _wanted(keys: list[str], columns: Sequence[str] | None) -> list[str]:
 
 
 def _narrowed(contenders: DataFrame, columns: Sequence[str] | None, contest: list[str]) -> DataFrame:
+    """The contenders with just ``columns`` and what the contests go by, or whole if no columns are named."""
     if "_FL" not in contenders.columns:
         contenders = contenders.withColumn("_FL", F.lit(0.0))
     if columns is None:
@@ -94,8 +104,7 @@ def best_filing_report(staging: DataFrame, keys: Sequence[str] = ("FL", "DI", "E
 
 def filing_contenders(staging: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every usable staged row as a contender. Row by row, so it also takes a stream."""
-    details = [name for name in _DETAILS if name in staging.columns]
-    keep = ["SIREN", *details, "code_rank", *lineage(staging)]
+    keep = ["SIREN", *map(quoted, _details(staging)), "code_rank", *lineage(staging)]
     contenders = scaled_accounts(usable_filings(staging), keep, None if columns is None else ["_FL", *columns])
     contenders = contenders.withColumns(_known_codes() | {"year": calendar_year(), "source": F.lit(FILING)})
     return _narrowed(contenders, columns, [CLOSING, "code_rank"])
@@ -123,8 +132,7 @@ def published_columns(staging: DataFrame | None, extract: DataFrame | None = Non
     """The columns of the full table, in order. With both sources, only what both have remains."""
     layouts = []
     if staging is not None:
-        details = [name for name in _DETAILS if name in staging.columns]
-        layouts.append([*details, *map(published_name, staged_keys(staging))])
+        layouts.append([*_details(staging), *map(published_name, staged_keys(staging))])
     if extract is not None:
         layouts.append([published_name(key) for key in published_keys(extract)])
     return ["SIREN", *(name for name in layouts[0] if name in layouts[-1]), *METRICS, "year", "source"]

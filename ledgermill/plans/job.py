@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ class JobSettings:
 
     The input is ``archive_folder``, or else the one ``archive_file``. If the landing area is kept as a
     packed table, ``landing_table`` names it and the two inputs are paths inside it. Rejects go to the
-    folders ``archives``, ``filings`` and ``extract`` under ``rejects_path``.
+    folders ``archives``, ``filings`` and ``extract`` under ``rejects_path``. ``extra_identity`` names fields
+    of the filings to stage and publish besides the usual ones.
     """
 
     mapping_path: str
@@ -42,6 +44,7 @@ class JobSettings:
     extract_file: str | None = None
     multiline_extract: bool = False
     merge: bool = False
+    extra_identity: Sequence[str] = ()
     assumptions: Assumptions = Assumptions()
 
     def __post_init__(self) -> None:
@@ -80,7 +83,7 @@ def publish(
 
 def ingest_deliveries(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """Add the deliveries to staging, and return all of staging as it then is."""
-    mapping = read_mapping(spark, settings.mapping_path)
+    mapping = read_mapping(spark, settings.mapping_path).with_identity(settings.extra_identity)
     packed = spark.read.parquet(settings.landing_table) if settings.landing_table else None
     archives = find_archives(spark, settings.archive_folder, settings.archive_file, packed=packed)
     counts = ingest(archives, mapping, settings.staging_path, f"{settings.rejects_path}/archives")

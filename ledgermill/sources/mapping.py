@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.functions.keys import IDENTITY_COLUMNS
 from ledgermill.sources.filings import CELLS
 
 NET_RESULT = "DI"
@@ -26,9 +28,10 @@ class MappedAccount(NamedTuple):
 
 @dataclass(frozen=True)
 class CodeMapping:
-    """A checked mapping. It decides the amount columns of staging, in this order."""
+    """A checked mapping. It decides the amount and identity columns of staging, in this order."""
 
     accounts: tuple[MappedAccount, ...]
+    identity: tuple[str, ...] = IDENTITY_COLUMNS
 
     def __post_init__(self) -> None:
         if any(not account.key or account.line_code is None for account in self.accounts):
@@ -48,6 +51,10 @@ class CodeMapping:
             raise ValueError(f"The mapping has more than {MAX_ACCOUNTS} rows")
         return cls(tuple(MappedAccount(*row) for row in rows))
 
+    def with_identity(self, fields: Iterable[str]) -> CodeMapping:
+        """The same mapping, also passing on these identity fields."""
+        return CodeMapping(self.accounts, tuple(dict.fromkeys([*self.identity, *fields])))
+
     @property
     def keys(self) -> list[str]:
         """The account keys."""

@@ -14,9 +14,12 @@ from ledgermill.plans import job, steps
 from ledgermill.plans import queries as plans
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.financials import full_table
+from ledgermill.plans.numbering import with_filing_ids
 from ledgermill.plans.queries_sql import BOTH_TABLES, COMPANY_FINANCIALS
+from ledgermill.quality.filings import filing_fates
 from ledgermill.sinks.parquet import append_staging
 from ledgermill.sources import tables
+from ledgermill.sources.landing import read_landing
 from ledgermill.sources.staging import read_staging
 from tests import by_hand, samples
 from tests.comparing import assert_rows, run_sql, table_rows
@@ -115,6 +118,25 @@ def test_the_first_refresh_finds_everything_new(spark, settings):
     assert_rows(job.refresh(spark, settings).groupBy("change").count(), [("new", 3)])
 
 
+def test_further_identity_fields_reach_the_output(spark, settings, tmp_path):
+    text = accounts_xml("5", 1).replace("</identite>", "<code-devise>EUR</code-devise></identite>")
+    samples.write_files(tmp_path, {f"{MONTH_FOLDER}/c.zip": delivery(text)})
+    table = job.run(spark, replace(settings, extra_identity=["code-devise", "siren"])).table
+    assert_rows(table.selectExpr("int(SIREN)", "`code-devise`"), [(1, None), (2, None), (3, None), (5, "EUR")])
+
+
+def test_numbered_filings_can_be_audited(spark, settings, staging_of):
+    append_staging(staging_of(*EARLIER_FILINGS), settings.staging_path)
+    still_landed = read_landing(spark, settings.archive_folder).where("file_path LIKE '%a.zip'")
+    staging = with_filing_ids(job.ingest_deliveries(spark, settings), still_landed)
+    fates = {"published": {9: None, 11: None, 13: None}, "outranked": {8: 11, 10: 9, 14: 11}, "bad_key": {12: None}}
+    expected = [(filing_id, fate, winner) for fate, filings in fates.items() for filing_id, winner in filings.items()]
+    assert_rows(filing_fates(staging).select("filing_id", "fate", "lost_to"), expected)
+    assert_rows(
+        staging.where("delivered_at = '2024-08-01' OR delivered_at IS NULL").select("filing_id"), [(13,), (14,)]
+    )
+
+
 def test_merging_needs_an_extract(settings):
     with pytest.raises(ValueError, match="needs an extract"):
         replace(settings, merge=True, extract_file=None)
