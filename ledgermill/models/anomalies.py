@@ -87,9 +87,10 @@ def _usual_signals(filings: DataFrame) -> DataFrame:
 
 def _sector_norms(filings: DataFrame) -> DataFrame:
     """Per sector, an array with the median, the spread and the usual shift of each signal."""
-    readings = filings.selectExpr(
-        "sector", "posexplode(arrays_zip(signals, shifts)) AS (signal, pair)"
-    ).selectExpr("sector", "signal", "stack(2, false, pair.signals, true, abs(pair.shifts)) AS (is_shift, reading)")
+    pairs = filings.selectExpr("sector", "posexplode(arrays_zip(signals, shifts)) AS (signal, pair)")
+    readings = pairs.selectExpr(
+        "sector", "signal", "stack(2, false, pair.signals, true, abs(pair.shifts)) AS (is_shift, reading)"
+    )
     scale = ["sector", "signal", "is_shift"]
     histogram = readings.dropna().groupBy(*scale, F.expr(_in_steps("reading")).alias("step")).count()
 

@@ -15,12 +15,18 @@ TUNING = {
     ),
 }
 
-# Settings that cannot change once Spark runs. The second has Spark clear checkpoints that are no longer in use.
-STARTUP = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+# Settings that cannot change once Spark runs.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Spark clears its own checkpoints once they are out of use, which matters for a stream that never ends.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Room for the generated classes of a whole job, so that the next batch does not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings``, and whatever ``spark-submit`` sets, take precedence over the tuning."""
+    """Start a session. ``settings`` override everything here, and ``spark-submit`` overrides ``TUNING``."""
     spark = SparkSession.builder.appName("ledgermill").config(map={**STARTUP, **(settings or {})}).getOrCreate()
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:

@@ -26,7 +26,7 @@ class BatchTable:
 
     A folder counts once Spark has put its ``_SUCCESS`` marker there, so a batch is stored whole or not at
     all, and readers never see one in progress. A snapshot holds the whole table and spares readers every
-    folder before it. Nothing is ever removed; folders older than the last snapshot can be left to expire.
+    folder before it. No folder is ever changed or removed.
     """
 
     spark: SparkSession

@@ -28,6 +28,9 @@ BAD_ARCHIVE = "bad_archive"
 # Unpacked bytes that a task holds before handing them on.
 _BATCH_BYTES = 8 << 20
 
+# Spark cannot hold a longer value. Its ZIP counts as unreadable, so that it does not end the whole run.
+_MAX_ENTRY_BYTES = 2_000_000_000
+
 _SCHEMA = "file_path string, inner_name string, member_name string, content binary"
 _Entry = tuple[str, str, str, bytes | None]
 
@@ -50,18 +53,24 @@ def _names(archive: zipfile.ZipFile, suffix: str) -> list[str]:
     return [name for name in dict.fromkeys(archive.namelist()) if name.endswith(suffix)]
 
 
+def _read(archive: zipfile.ZipFile, name: str) -> bytes:
+    if archive.getinfo(name).file_size > _MAX_ENTRY_BYTES:
+        raise OverflowError(f"{name} is too large to unpack")
+    return archive.read(name)
+
+
 def _open_inner(file_path: str, inner_name: str, member_name: str, content: bytes | None) -> Iterable[_Entry]:
     if member_name or content is None:
         return [(file_path, inner_name, member_name, content)]
     try:
         inner = zipfile.ZipFile(io.BytesIO(content))
         names = _names(inner, ".xml")
-        members = ((file_path, inner_name, name, inner.read(name)) for name in names)
+        members = ((file_path, inner_name, name, _read(inner, name)) for name in names)
         if sum(entry.file_size for entry in inner.infolist()) <= _BATCH_BYTES:
             return list(members)
         # A damaged ZIP gives no members at all, so one too large to hold is read through once beforehand.
         for name in names:
-            inner.read(name)
+            _read(inner, name)
         return members
     except _UNREADABLE:
         return [(file_path, inner_name, "", None)]
@@ -75,7 +84,7 @@ def _open_outer(file_path: str, content: bytes, split_above: int) -> Iterator[_E
         return
     for inner_name in _names(outer, ".zip"):
         try:
-            inner = outer.read(inner_name)
+            inner = _read(outer, inner_name)
         except _UNREADABLE:
             inner = None
         if inner is not None and len(inner) > split_above:

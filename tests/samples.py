@@ -18,6 +18,9 @@ import pyarrow.parquet as pq
 
 MONTH_FOLDER = "landing/Bilans_Donnees_Saisies/flux/2024/08"
 
+# A made-up document that ends in mid-tag.
+CUT_OFF = "<bilans><bil"
+
 NAMES = (
     "Atelier Brun",
     " ATELIER \t brun ",

@@ -19,6 +19,7 @@ HEADER = "SIREN,Années de l'exercice,\"FL sales, net\",1A total,PC Code postal,
 
 
 def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
+    # Made-up lines: one is sound, and the others are broken on purpose.
     lines = [HEADER, '12,2020, 5 ,9,01000,n/a,"A ""B"", C\\"', "", "12,20,,,,,", '1,2020,,,,,"open', "1,2020"]
     (tmp_path / "extract.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     extract = read_extract_file(spark, f"{tmp_path}/extract.csv").drop("line_id")

@@ -25,7 +25,7 @@ from ledgermill.streaming.financials import start_financials
 from ledgermill.streaming.progress import Progress
 from tests import by_hand, samples
 from tests.comparing import assert_rows, table_rows
-from tests.samples import MONTH_FOLDER, accounts_xml, delivery, filing
+from tests.samples import CUT_OFF, MONTH_FOLDER, accounts_xml, delivery, filing
 
 
 def arrive(table, half: int, inbox: str):
@@ -77,7 +77,7 @@ def test_archives_are_staged_once_despite_a_crash_and_an_old_file(spark, mapping
         raise InterruptedError("between staging and quarantine")
 
     samples.write_files(
-        tmp_path, {f"{MONTH_FOLDER}/a.zip": delivery(accounts_xml("1", 1), "<cut"), "landing/a.txt": b"x"}
+        tmp_path, {f"{MONTH_FOLDER}/a.zip": delivery(accounts_xml("1", 1), CUT_OFF), "landing/a.txt": b"x"}
     )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="between staging"):
         patch.setattr(ingest_module, "quarantine", crash)

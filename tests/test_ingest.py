@@ -123,6 +123,15 @@ def test_an_inner_zip_too_large_to_hold_is_whole_or_rejected(spark):
     assert_rows(counts, [("sound.zip", 5, 5), ("damaged.zip", 1, 0)])
 
 
+def test_a_member_beyond_any_size_costs_only_its_own_zip(spark):
+    # The directory entry is forged on purpose, to claim three billion bytes.
+    inner = samples.zip_of(("a.xml", samples.xml()))
+    size_field = inner.index(b"PK\x01\x02") + 24
+    forged = inner[:size_field] + (3_000_000_000).to_bytes(4, "little") + inner[size_field + 4 :]
+    members = unpack(one_archive(spark, samples.zip_of(("forged.zip", forged), ("sound.zip", inner))))
+    assert_rows(members.select("inner_name", "member_name"), [("forged.zip", ""), ("sound.zip", "a.xml")])
+
+
 @pytest.mark.parametrize(
     ("accounts", "message"),
     [

@@ -23,7 +23,7 @@ from ledgermill.sources.landing import read_landing
 from ledgermill.sources.staging import read_staging
 from tests import by_hand, samples
 from tests.comparing import assert_rows, run_sql, table_rows
-from tests.samples import MONTH_FOLDER, accounts_xml, delivery, filing
+from tests.samples import CUT_OFF, MONTH_FOLDER, accounts_xml, delivery, filing
 
 EARLIER_FILINGS = (filing(9, "1", FL=1000.0), filing(8, "2", FL=2000.0, code_motif="06"))
 
@@ -40,7 +40,7 @@ def settings(tmp_path, sample_dir) -> job.JobSettings:
         tmp_path,
         {
             f"{MONTH_FOLDER}/a.zip": delivery(accounts_xml("1", 5000), accounts_xml("2", 6000), accounts_xml("", 1)),
-            f"{MONTH_FOLDER}/b.zip": delivery(accounts_xml("3", 7000), accounts_xml("2", 8000), "<cut"),
+            f"{MONTH_FOLDER}/b.zip": delivery(accounts_xml("3", 7000), accounts_xml("2", 8000), CUT_OFF),
             "extract.csv": "SIREN,Années de l'exercice,FL sales,YP staff\n3,2020,1,9\n4,2020,2,9\n,2020,3,9\n".encode(),
         },
     )
