@@ -56,14 +56,18 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("ledgermill").setLevel(logging.INFO)
-    spark = build_session()
-    if options.pop("command") == "run":
-        job.run(spark, job.JobSettings(**options))
-    else:
-        replace_table(_queries()[options["name"]](spark, options["data_dir"]), options["output_path"])
+    if options.pop("command") == "query":
+        replace_table(_queries()[options["name"]](build_session(), options["data_dir"]), options["output_path"])
+        return
+    try:
+        settings = job.JobSettings(**options)
+    except ValueError as error:
+        parser.error(str(error))
+    job.run(build_session(), settings)
 
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ class JobSettings:
     def __post_init__(self) -> None:
         if self.merge and self.extract_file is None:
             raise ValueError("Merging needs an extract file")
+        if self.archive_folder is None and self.archive_file is None:
+            raise ValueError("Name an archive folder or one archive")
+        landing = self.landing_table or self.archive_folder or self.archive_file
+        for path in filter(None, (landing, self.mapping_path, self.extract_file, self.staging_path, self.rejects_path)):
+            if PurePosixPath(path).is_relative_to(self.output_path):
+                raise ValueError(f"The output is replaced on every run, so it cannot hold {path}")
 
 
 @dataclass(frozen=True)

@@ -22,10 +22,9 @@ POSTCODE_HEADING = "PC Code postal"
 # The most fields that Spark's CSV parser takes in one record.
 MAX_FIELDS = 20_480
 
-_CORRUPT = "corrupt_record"
-
-# Complete fields, then one that opens a quote and never closes it. The CSV parser lets this pass.
-_UNCLOSED_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# A quoted text, in which quotes are doubled, and a whole field with the comma after it.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf'((?:{_QUOTED}|(?!"))[^,]*+),'
 
 # Where a record lies in a file or a folder of files. It sorts in file order however the files are split.
 _PLACE_IN_FILE = (
@@ -65,16 +64,6 @@ class ExtractLayout:
         codes = ((word, at) for at, word in enumerate(words) if len(word) == 2)
         return [(code.upper(), at) for code, at in codes if code != "PC" and "1" not in code]
 
-    @property
-    def record_schema(self) -> str:
-        """Every field as text, named by position, so that no leading zero is lost to type inference."""
-        return ", ".join([*(f"field_{at} string" for at in range(len(self.headings))), f"{_CORRUPT} string"])
-
-    def as_array(self, record: str) -> Column:
-        """The fields of a parsed record, given as SQL, in an array; null if it has too few or too many."""
-        fields = ", ".join(f"parsed.field_{at}" for at in range(len(self.headings)))
-        return F.expr(f"transform(array({record}), parsed -> if(parsed.{_CORRUPT} IS NULL, array({fields}), NULL))[0]")
-
     def text(self, heading: str) -> str:
         """SQL for a trimmed text field of ``record``; null if it is empty or the extract lacks it."""
         if heading not in self.headings:
@@ -82,6 +71,21 @@ class ExtractLayout:
         return f"nullif(trim(record[{self.headings.index(heading)}]), '')"
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a line; null if a quote is never closed.
+
+    ``from_csv`` lets such a line pass, and after a line with a NUL character it can misread the next one.
+    """
+    ended = F.concat(line, F.lit(","))
+    with_quotes = F.transform(F.regexp_extract_all(ended, F.lit(_FIELD), 1), _unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(ended.rlike(rf"^(?:{_FIELD})*+\z"), with_quotes)
+
+
 def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
     siren = company_id(F.expr(layout.text(ID_HEADING)))
     year = F.regexp_substr(F.expr(layout.text(YEAR_HEADING)), F.lit(r"^[0-9]{4}\z"))
@@ -106,14 +110,9 @@ def parse_extract(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     null; ``bad_key`` without an id or a four-digit year; else ``ok``. An amount that is no plain decimal is
     null, and does not cost the line its other values.
     """
-    line = F.col("csv_line")
-    options = f"""map('escape', '"', 'columnNameOfCorruptRecord', '{_CORRUPT}')"""
-    parsed = layout.as_array(f"from_csv(csv_line, '{layout.record_schema}', {options})")
-    # Few lines hold a quote, and the others are split several times faster than they are parsed.
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(~line.rlike(_UNCLOSED_QUOTE), parsed)
+    whole = F.filter(F.array(_fields(F.col("csv_line"))), lambda fields: F.array_size(fields) == len(layout.headings))
     # As a generator this runs once; as a plain column it would be copied into each later filter.
-    record = F.explode_outer(F.filter(F.array(fields), lambda found: F.array_size(found) == len(layout.headings)))
-    return _typed(lines.select("line_id", record.alias("record")), layout)
+    return _typed(lines.select("line_id", F.explode_outer(whole).alias("record")), layout)
 
 
 def read_extract_file(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -130,11 +129,11 @@ def read_extract_file(spark: SparkSession, path: str, *, multiline: bool = False
     if not multiline:
         lines = text.selectExpr(_PLACE_IN_FILE, "value AS csv_line")
         return parse_extract(lines.where(F.col("csv_line") != first.value), layout)
-    fields = spark.read.csv(
-        path, layout.record_schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord=_CORRUPT
-    )
-    record = F.explode(F.array(layout.as_array("struct(*)")))
-    return _typed(fields.select(F.expr(_PLACE_IN_FILE), record.alias("record")), layout)
+    names = [f"field_{at}" for at in range(len(layout.headings))]
+    schema = ", ".join(f"{name} string" for name in [*names, "corrupt"])
+    fields = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord="corrupt")
+    record = f"explode(array(if(corrupt IS NULL, array({', '.join(names)}), NULL))) AS record"
+    return _typed(fields.selectExpr(_PLACE_IN_FILE, record), layout)
 
 
 def unusable_lines(extract: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import pytest
 
 from ledgermill.analytics import queries as analytics
 from ledgermill.analytics import queries_sql as analytics_sql
+from ledgermill.analytics.peers import comparable_companies
 from ledgermill.plans import queries as plans
 from ledgermill.plans import queries_sql as plans_sql
 from ledgermill.plans import steps, steps_sql
 from ledgermill.quality import queries as quality
 from ledgermill.quality import queries_sql as quality_sql
+from ledgermill.sources import tables
 from tests.comparing import assert_matches_sql
 
 CASES = [
@@ -26,3 +28,9 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("levels_per_block", [2, 13])
+def test_comparable_companies_are_found_across_block_borders(spark, sample_dir, levels_per_block):
+    found = comparable_companies(tables.staging(spark, sample_dir), levels_per_block=levels_per_block)
+    assert_matches_sql(found, analytics_sql.COMPARABLE_COMPANIES, sample_dir)

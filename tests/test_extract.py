@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
 import re
 
 import pytest
@@ -11,7 +14,7 @@ from ledgermill.plans import steps
 from ledgermill.plans.financials import company_years
 from ledgermill.plans.queries_sql import EXTRACT_TABLES, FILING_TABLES, READ_EXTRACT
 from ledgermill.quality import queries as quality
-from ledgermill.sources.extract import ExtractLayout, read_extract_file
+from ledgermill.sources.extract import ExtractLayout, parse_extract, read_extract_file
 from tests.by_hand import edit_distance
 from tests.comparing import assert_rows, run_sql
 
@@ -28,6 +31,26 @@ def test_a_file_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     assert_rows(extract, [sound, ("bad_key", "000000012", *[None] * 5), *[("bad_record", *[None] * 6)] * 3])
 
 
+def test_no_field_and_no_broken_line_disturbs_another(spark):
+    # Made-up lines of awkward characters: every second one is sound, and the others are noise.
+    chance, lines, expected = random.Random(5), [], []
+    for line_id in range(0, 6000, 2):
+        noise, name, postcode = ("".join(chance.choices('"\\, a\n\r\0\uffff', k=chance.randrange(6))) for _ in range(3))
+        text = io.StringIO()
+        csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow([1, name, 2020, postcode])
+        lines += [(line_id, text.getvalue().removesuffix("\r\n")), (line_id + 1, noise)]
+        expected.append((line_id, name.strip(" ") or None, postcode.strip(" ") or None))
+    layout = ExtractLayout(("SIREN", "Raison sociale", "Années de l'exercice", "PC Code postal"))
+    extract = parse_extract(spark.createDataFrame(lines, "line_id bigint, csv_line string"), layout)
+    assert_rows(extract.where("status = 'ok'").select("line_id", "company_name", "postcode"), expected)
+
+
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    layout = ExtractLayout(("SIREN", "Années de l'exercice", "Raison sociale"))
+    lines = spark.createDataFrame([(1, '1,2020,"' + 'a,""' * 200_000 + '"')], "line_id bigint, csv_line string")
+    assert_rows(parse_extract(lines, layout).selectExpr("status", "length(company_name)"), [("ok", 600_000)])
+
+
 def test_every_amount_heading_gives_a_column(spark, odd_dir):
     extract = steps.normalize_headers(spark, odd_dir)
     keys = published_keys(extract)

@@ -137,9 +137,14 @@ def test_numbered_filings_can_be_audited(spark, settings, staging_of):
     )
 
 
-def test_merging_needs_an_extract(settings):
+def test_settings_that_cannot_work_are_refused(settings, tmp_path):
     with pytest.raises(ValueError, match="needs an extract"):
         replace(settings, merge=True, extract_file=None)
+    with pytest.raises(ValueError, match="Name an archive"):
+        replace(settings, archive_folder=None)
+    for output_path in (f"{settings.staging_path}/", str(tmp_path)):
+        with pytest.raises(ValueError, match="replaced on every run"):
+            replace(settings, output_path=output_path)
 
 
 def test_the_command_line_takes_a_profile(spark, settings, sample_dir, tmp_path):
