@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
+BITMAP_WORDS = 1 << 20
 SALTS = 1024
 
 _BYTES_PER_VALUE = 16
@@ -24,6 +25,20 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     return F.broadcast(table) if size <= limit else table.hint("merge")
 
 
+def possibly_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
+    """All rows whose key occurs in ``other``, and those of a few keys more, without shuffling ``rows``.
+
+    The keys of ``other`` are hashed into a bitmap of 64-bit words, so at most ``words`` short rows are
+    broadcast however large it is. Each million keys lets about 1.5% of the other keys through.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = other.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill import storage
 from ledgermill.functions.keys import DELIVERY_COLUMNS, ORIGIN_COLUMNS, delivery_period
 from ledgermill.operators.accounts import ACCEPTED, filing_status, wide_accounts
-from ledgermill.operators.joins import broadcast_if_small
+from ledgermill.operators.joins import possibly_in
 from ledgermill.sinks.parquet import append_staging
 from ledgermill.sources.archives import BAD_ARCHIVE, unpack
 from ledgermill.sources.filings import parse_filings
@@ -57,8 +57,7 @@ def _not_yet_in(rows: DataFrame, path: str) -> DataFrame:
     if "delivery_year" in rows.columns:
         month = F.concat_ws("/", *DELIVERY_COLUMNS)
         stored = stored.where(month.between(*rows.agg(F.min(month), F.max(month)).first()))
-    files = broadcast_if_small(rows.select("file_path").distinct())
-    known = stored.join(files, "file_path", "left_semi").select(*ORIGIN_COLUMNS)
+    known = possibly_in(stored.select(*ORIGIN_COLUMNS), rows, ["file_path"])
     return rows if known.isEmpty() else rows.join(known, list(ORIGIN_COLUMNS), "left_anti")
 
 

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.keys import CLOSING, YEAR_KEY
 from ledgermill.functions.metrics import METRICS, Assumptions, with_metrics
-from ledgermill.operators.joins import broadcast_if_small
 from ledgermill.operators.selection import EXTRACT, FILING, keep_first, read_order, year_order
 from ledgermill.plans.financials import filing_contenders, union_contenders
 from ledgermill.sinks.batch_table import BatchTable
-from ledgermill.workspace import checkpointed
 
 
 def _finalists(contenders: DataFrame) -> DataFrame:
@@ -68,8 +66,7 @@ class CurrentFinancials:
         marks = {"is_new": True, "is_published": False, "first_batch": batch, "last_batch": batch}
         field = _finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))
         if next_batch > 0:
-            touched = broadcast_if_small(checkpointed(contenders.select(*YEAR_KEY).distinct()))
-            rivals = self.stored.read(only=touched).drop(*METRICS).withColumn("is_new", F.lit(False))
+            rivals = self.stored.read(covering=contenders).drop(*METRICS).withColumn("is_new", F.lit(False))
             field = union_contenders(field, rivals)
         self.stored.store_changes(with_metrics(_decide(field, batch), assumptions=self.assumptions), batch)
 

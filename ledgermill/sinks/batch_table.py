@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill import storage
+from ledgermill.operators.joins import possibly_in
 
 
 class _Folder(NamedTuple):
@@ -46,14 +47,14 @@ class BatchTable:
         """The lowest number that a new batch may have: 0 at first, then one more than the last stored."""
         return max((folder.batch + 1 for folder in self._live_folders()), default=0)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key is in ``only``."""
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``covering``, those of its keys and of few others."""
         paths = [folder.path for folder in self._live_folders()]
         if not paths:
             raise FileNotFoundError(f"No batch is stored at {self.path}")
         versions = self.spark.read.parquet(*paths, mergeSchema=True)
-        if only is not None:
-            versions = versions.join(only, list(self.keys), "left_semi")
+        if covering is not None:
+            versions = possibly_in(versions, covering, self.keys)
         if len(paths) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("stored_in_batch")))
             versions = versions.withColumn("age", age).where("age = 1").drop("age")

@@ -17,7 +17,7 @@ from ledgermill.analytics.sectors import trading_years
 from ledgermill.operators.clipping import sigma_clip
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.fuzzy import near_matches
-from ledgermill.operators.joins import salted_join, with_group_summary
+from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
 from ledgermill.operators.neighbours import nearest_neighbours
 from ledgermill.operators.ordering import in_order
 from ledgermill.operators.quantiles import exact_quantiles
@@ -79,6 +79,13 @@ def test_salting_changes_no_result_and_spreads_the_hot_key(spark, skewed):
     assert max(largest_task(summarised), largest_task(joined)) < 1000
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 5000), (256, 1000), (1 << 20, 720)])
+def test_a_bitmap_filter_loses_no_match(skewed, words, most_kept):
+    kept = {row.id for row in possibly_in(skewed, skewed.where("id % 7 = 0"), ["id", "key"], words).collect()}
+    assert kept >= set(range(0, 5000, 7))
+    assert len(kept) <= most_kept
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     chance = random.Random(1)
     shuffled = chance.sample(range(1000, 1100), 100)

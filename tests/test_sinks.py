@@ -88,7 +88,7 @@ def test_a_batch_table_shows_the_last_whole_batch_of_each_key(spark, tmp_path):
     assert all("/snapshot-00000002" in name for name in table.read().inputFiles())
     table.store_changes(rows(("b", 6)), 3)
     assert_rows(table.read(), [("a", 4), ("b", 6), ("c", 5)])
-    assert_rows(table.read(only=rows(("b", 0)).select("key")), [("b", 6)])
+    assert_rows(table.read(covering=rows(("b", 0)).select("key")), [("b", 6)])
 
 
 def test_a_cluster_must_name_its_shared_folder():
