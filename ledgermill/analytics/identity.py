@@ -31,6 +31,6 @@ def company_identity_clusters(staging: DataFrame) -> DataFrame:
     return (
         uses.select("SIREN")
         .distinct()
-        .join(sized.unionByName(roots), "SIREN", "left")
+        .join(sized.unionByName(roots).hint("merge"), "SIREN", "left")
         .selectExpr("SIREN", "coalesce(component, SIREN) AS cluster_id", "coalesce(others, 0) + 1 AS cluster_size")
     )

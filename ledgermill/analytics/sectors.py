@@ -45,7 +45,8 @@ def sector_leaders(staging: DataFrame, top: int = 10) -> DataFrame:
         "C_IS_Sales / total_C_IS_Sales AS market_share",
     )
     year_before = ranked.selectExpr("SIREN", "sector", "year + 1 AS year", "int(position) AS previous_place")
-    return leaders.join(year_before, ["SIREN", *SECTOR_YEAR], "left").select(*leaders.columns, "previous_place")
+    followed = leaders.join(year_before.hint("merge"), ["SIREN", *SECTOR_YEAR], "left")
+    return followed.select(*leaders.columns, "previous_place")
 
 
 def sector_concentration(staging: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joins that stay safe when one side grows or one key is hot.
 
-The salted joins ask for a sort-merge. Left to itself, Spark would broadcast on an estimate that counts an
-array or a long text as a few bytes.
+Here and throughout the library, a join of two growing tables asks for a sort-merge. Left to itself, Spark
+would broadcast one on an estimate that can be a hundred times too low, as it counts an array or a long text as
+a few bytes.
 """
 
 from __future__ import annotations

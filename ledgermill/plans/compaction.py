@@ -45,6 +45,6 @@ def compact(staging: DataFrame, new_staging_path: str) -> DataFrame:
 
     # One key for all lineage columns, nulls included, lets one shuffle drop the copies and serve the join.
     key = F.to_json(F.struct(*origin)).alias("origin")
-    rows = one_copy(staging.select("*", key), "origin").join(kept.select(key), "origin", "left_semi")
-    append_staging(rows.drop("origin"), new_staging_path)
+    rows = one_copy(staging.select("*", key), "origin")
+    append_staging(rows.join(kept.select(key).hint("merge"), "origin", "left_semi").drop("origin"), new_staging_path)
     return kept

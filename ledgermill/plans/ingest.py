@@ -58,7 +58,7 @@ def _not_yet_in(rows: DataFrame, path: str) -> DataFrame:
         month = F.concat_ws("/", *DELIVERY_COLUMNS)
         stored = stored.where(month.between(*rows.agg(F.min(month), F.max(month)).first()))
     known = possibly_in(stored.select(*ORIGIN_COLUMNS), rows, ["file_path"])
-    return rows if known.isEmpty() else rows.join(known, list(ORIGIN_COLUMNS), "left_anti")
+    return rows if known.isEmpty() else rows.join(known.hint("merge"), list(ORIGIN_COLUMNS), "left_anti")
 
 
 def ingest(

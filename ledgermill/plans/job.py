@@ -135,5 +135,5 @@ def release_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
 
     old = winners(earlier, ["C_IS_Sales"]).withColumnsRenamed({"C_IS_Sales": "old_sales", "filing": "old_filing"})
     change = "CASE WHEN old_filing IS NULL THEN 'new' WHEN old_filing = filing THEN 'kept' ELSE 'replaced' END"
-    paired = winners(current, shown).join(old, YEAR_KEY, "left")
+    paired = winners(current, shown).join(old.hint("merge"), YEAR_KEY, "left")
     return paired.selectExpr(*YEAR_KEY, *shown, "old_sales", f"{change} AS change")

@@ -25,7 +25,6 @@ def with_filing_ids(staging: DataFrame, landing: DataFrame) -> DataFrame:
     ids = ids.select(*ORIGIN_COLUMNS, (F.col("position") + highest).alias("filing_id"))
     stamps = salted_join(ids, landing.select("file_path", "modified_at"), ["file_path"], "filing_id", "left")
     month_start = F.concat_ws("-", "delivery_year", "delivery_month", F.lit("01")).try_cast("timestamp_ntz")
-    numbered = fresh.join(stamps, list(ORIGIN_COLUMNS)).withColumn(
-        "delivered_at", F.coalesce("modified_at", month_start)
-    )
-    return staging.where("filing_id IS NOT NULL").unionByName(numbered.drop("modified_at"), allowMissingColumns=True)
+    numbered = fresh.join(stamps.hint("merge"), list(ORIGIN_COLUMNS))
+    dated = numbered.withColumn("delivered_at", F.coalesce("modified_at", month_start)).drop("modified_at")
+    return staging.where("filing_id IS NOT NULL").unionByName(dated, allowMissingColumns=True)

@@ -32,7 +32,8 @@ class ResumableIngest:
         return storage.read_or_empty(spark, self.ledger_path, "file_path string, run_number int")
 
     def _next_step(self, archives: DataFrame) -> list[str]:
-        pending = archives.select("file_path").join(self.ledger(archives.sparkSession), "file_path", "left_anti")
+        finished = self.ledger(archives.sparkSession).hint("merge")
+        pending = archives.select("file_path").join(finished, "file_path", "left_anti")
         return [row.file_path for row in pending.orderBy("file_path").take(self.archives_per_step)]
 
     def run(self, archives: DataFrame) -> int:

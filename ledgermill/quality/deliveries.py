@@ -42,7 +42,7 @@ def delivery_inventory(landing: DataFrame) -> DataFrame:
         f"left(file_path, length(file_path) - {len(CHECKSUM_SUFFIX)}) AS file_path", "stated_md5"
     )
     copies = with_group_summary(files.drop("stated_md5"), ["sha256"], "file_path", first_copy=(F.min, "file_path"))
-    return copies.join(checksums, "file_path", "left").selectExpr(
+    return copies.join(checksums.hint("merge"), "file_path", "left").selectExpr(
         "file_path", "kind", *DELIVERY_COLUMNS, "size_bytes", "first_copy", "md5 = stated_md5 AS checksum_ok"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import finite, finite_or_zero, in_thousands, select_amounts, staged_keys, staged_name
 from ledgermill.functions.keys import CLOSING, PERIOD_KEY, YEAR_KEY, calendar_year, closing_date, code_rank, company_id
 from ledgermill.functions.text import literal, quoted
-from ledgermill.operators.joins import salted_join, with_group_summary
+from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
 from ledgermill.operators.ordering import in_order
 from ledgermill.operators.selection import (
     FILING,
@@ -62,7 +62,8 @@ def filing_fates(staging: DataFrame) -> DataFrame:
         WHEN closing_winner <> filing_id THEN struct('outranked' AS fate, closing_winner AS lost_to)
         WHEN year_winner <> filing_id THEN struct('other_closing' AS fate, year_winner AS lost_to)
         ELSE struct('published' AS fate, bigint(NULL) AS lost_to) END"""
-    judged = salted_join(filings, winners, PERIOD_KEY, "filing_id", "left").join(duplicates, "filing_id", "left")
+    judged = salted_join(filings, winners, PERIOD_KEY, "filing_id", "left")
+    judged = judged.join(duplicates.hint("merge"), "filing_id", "left")
     return judged.withColumn("verdict", F.expr(verdict)).select("filing_id", *YEAR_KEY, "verdict.*")
 
 
@@ -118,13 +119,21 @@ def filing_corrections(staging: DataFrame) -> DataFrame:
     )
 
 
+def _with_shared_headlines(filings: DataFrame) -> DataFrame:
+    """At least the filings whose date, sales, result and total another company has too. Only they can be copies."""
+    headlines = ", ".join(finite_or_zero(staged_name(key)) for key in ("FL", "DI", "EE"))
+    marked = filings.selectExpr("*", f"xxhash64({CLOSING}, {headlines}) AS headlines")
+    holders = marked.groupBy("headlines").agg(F.count_distinct("SIREN").alias("companies"))
+    return possibly_in(marked, holders.where("companies > 1"), ["headlines"])
+
+
 def copied_accounts(staging: DataFrame, min_filled: int = 10) -> DataFrame:
     """Identical accounts filed under different company ids, which would count one business twice.
 
     Filings with fewer than ``min_filled`` non-zero amounts are left out, as they may agree by chance.
     """
     amounts = {name: f"if({quoted(name)} = 0, NULL, {finite(name)})" for name in map(staged_name, staged_keys(staging))}
-    filings = select_amounts(usable_filings(staging), [*PERIOD_KEY, "filing_id"], amounts)
+    filings = select_amounts(_with_shared_headlines(usable_filings(staging)), [*PERIOD_KEY, "filing_id"], amounts)
     # JSON leaves nulls out, so the text lists just the filled accounts, each with one colon.
     listings = filings.selectExpr(
         *PERIOD_KEY, "filing_id", f"explode(array(to_json(struct({', '.join(map(quoted, amounts))})))) AS listing"
@@ -174,7 +183,7 @@ def invalid_company_ids(staging: DataFrame) -> DataFrame:
         """CASE WHEN suggestion IS NULL THEN 'malformed' WHEN length(SIREN) = 14 THEN 'establishment_id'
                 WHEN suggestion <> SIREN THEN 'bad_check_digit' END AS problem""",
     ).where("problem IS NOT NULL")
-    return faulty.join(ids.toDF("suggestion", "known"), "suggestion", "left").selectExpr(
+    return faulty.join(ids.toDF("suggestion", "known").hint("merge"), "suggestion", "left").selectExpr(
         "SIREN", "problem", "filings", "suggestion", "coalesce(known, 0) AS suggestion_filings"
     )
 

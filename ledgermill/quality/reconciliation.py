@@ -33,7 +33,7 @@ def _side_by_side(staging: DataFrame, extract: DataFrame, columns: Sequence[str]
     """Per company and year, each source's columns in a struct named after the source."""
     filed = year_winners(staging, columns=columns).select(*YEAR_KEY, F.struct(*columns).alias(FILING))
     supplied = year_winners(None, extract, columns=columns).select(*YEAR_KEY, F.struct(*columns).alias(EXTRACT))
-    return filed.join(supplied, YEAR_KEY, how)
+    return filed.join(supplied.hint("merge"), YEAR_KEY, how)
 
 
 def source_conflicts(staging: DataFrame, extract: DataFrame, columns: Sequence[str] = CONFLICT_COLUMNS) -> DataFrame:

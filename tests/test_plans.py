@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from ledgermill.analytics.companies import loss_streaks
 from ledgermill.operators.accounts import accepted_filings, wide_accounts
 from ledgermill.operators.joins import broadcast_if_small
@@ -59,6 +61,20 @@ def test_the_conflict_preview_sorts_no_whole_table(spark, sample_dir):
     assert "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.delivery_inventory,
+        quality.filing_fates,
+        quality.source_conflicts,
+        quality.invalid_company_ids,
+        quality.comparative_restatements,
+    ],
+)
+def test_a_growing_table_is_not_broadcast_while_it_happens_to_be_small(spark, sample_dir, query):
+    assert nodes(query(spark, sample_dir), "BroadcastExchange") == 0
+
+
 def test_keys_are_broadcast_only_while_they_are_small(spark):
     rows, keys = spark.range(10**9), spark.range(10**7).where("id < 100")
     assert nodes(rows.join(broadcast_if_small(keys), "id"), "BroadcastHashJoin") == 1
