@@ -58,8 +58,8 @@ def test_every_awkward_value_survives_a_bulk_export(spark, tmp_path):
 
 def test_a_half_done_sql_load_is_completed_without_doubles(spark):
     ids = ["000000001", "124999999", "125000000", "999999999", "12345678901234", "A", "\t7"]
-    rows = [(siren, "2020", None if at else 1.5) for at, siren in enumerate(ids)]
-    table = spark.createDataFrame(rows, "SIREN string, year string, _AS double")
+    rows = [(siren, "2020", None if at else 1.5, "é" * 5000 if at else None) for at, siren in enumerate(ids)]
+    table = spark.createDataFrame(rows, "SIREN string, year string, _AS double, denomination string")
     target = SqlTable(embedded_database(spark))
     with pytest.raises(Py4JJavaError, match="does not exist"):
         target.load(table)
@@ -92,12 +92,13 @@ def test_a_batch_table_shows_the_last_whole_batch_of_each_key(spark, tmp_path):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def session(**settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    def session(master="yarn", **settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     chosen = []
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session())
     assert shared_folder(session(**{"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    assert chosen == ["hdfs:///shared/"]
+    local = shared_folder(session("local[2]"))
+    assert chosen == ["hdfs:///shared/", local]
