@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.amounts import published_keys, published_name
 from ledgermill.functions.keys import CLOSING, YEAR_KEY
 from ledgermill.functions.metrics import METRICS, Assumptions, with_metrics
+from ledgermill.functions.text import quoted
 from ledgermill.operators.selection import EXTRACT, FILING, keep_first, read_order, year_order
 from ledgermill.plans.financials import filing_contenders, union_contenders
 from ledgermill.sinks.batch_table import BatchTable
@@ -15,8 +17,10 @@ from ledgermill.sinks.batch_table import BatchTable
 def _finalists(contenders: DataFrame) -> DataFrame:
     """The best filing of each closing date and the best extract line of each year; the stored one on a tie."""
     extract_sales = F.when(F.col("source") == EXTRACT, F.col("_FL"))
-    order = ["code_rank", extract_sales.desc(), *read_order(contenders), "is_new"]
-    return keep_first(contenders, [*YEAR_KEY, "source", CLOSING], order)
+    order = [extract_sales.desc(), *read_order(contenders), "is_new"]
+    if CLOSING not in contenders.columns:
+        return keep_first(contenders, YEAR_KEY, order)
+    return keep_first(contenders, [*YEAR_KEY, "source", CLOSING], ["code_rank", *order])
 
 
 def _decide(finalists: DataFrame, batch: int) -> DataFrame:
@@ -67,7 +71,9 @@ class CurrentFinancials:
         field = _finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))
         if next_batch > 0:
             rivals = self.stored.read(covering=contenders).drop(*METRICS).withColumn("is_new", F.lit(False))
-            field = union_contenders(field, rivals)
+            # A row that was stored before an account first appeared has a null there.
+            amounts = [quoted(published_name(key)) for key in published_keys(rivals)]
+            field = union_contenders(field, rivals.fillna(0.0, amounts))
         self.stored.store_changes(with_metrics(_decide(field, batch), assumptions=self.assumptions), batch)
 
     def read(self) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgermill.plans import ingest as ingest_module
-from ledgermill.plans.financials import full_table
+from ledgermill.plans.financials import extract_contenders, full_table
 from ledgermill.plans.ingest import read_quarantine
 from ledgermill.plans.upsert import CurrentFinancials
 from ledgermill.sources import tables
-from ledgermill.sources.extract import parse_extract
+from ledgermill.sources.extract import ExtractLayout, parse_extract
 from ledgermill.sources.landing import stream_landing
 from ledgermill.sources.staging import read_staging
 from ledgermill.streaming.archives import start_ingest
@@ -58,6 +58,17 @@ def test_a_correction_can_hand_the_year_to_another_closing(spark, staging_of, tm
     assert_rows(shown(), [(2, 5, 1, 2), (3, 1, 1, 1), (6, 0, 2, 2)])
 
 
+def test_the_sources_can_be_merged_in_separate_batches(spark, staging_of, tmp_path):
+    layout = ExtractLayout(("SIREN", "Années de l'exercice", "FL sales", "CO assets"))
+    lines = spark.createDataFrame([(1, "1,2020,5,70"), (2, "1,2020,4,60")], "line_id bigint, csv_line string")
+    table = CurrentFinancials(spark, str(tmp_path))
+    table.merge(extract_contenders(parse_extract(lines, layout)))
+    table.merge_filings(staging_of(filing(1, "2", FL=3000.0, CO=9000.0)))
+    table.merge_filings(staging_of(filing(2, "1", FL=8000.0)))
+    found = table.read().select("source", "C_IS_Sales", "BS_Actif", "filing_sales")
+    assert_rows(found, [("extract", 5, 70, 8), ("filing", 3, 9, 3)])
+
+
 def test_two_streams_end_in_the_merged_table(spark, odd_dir, tmp_path):
     staging, lines = tables.staging(spark, odd_dir), tables.read(spark, odd_dir, "extract_lines")
     for half in (1, 0):
