@@ -19,11 +19,14 @@ SALTS = 1024
 _BYTES_PER_VALUE = 16
 
 
+def _measured_bytes(table: DataFrame) -> int:
+    as_text = F.struct(*table.columns).cast("string")
+    return table.agg(F.sum(F.octet_length(as_text) + _BYTES_PER_VALUE * len(table.columns))).first()[0] or 0
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a table and mark it for broadcast if it fits ``limit`` bytes; else a join shuffles it."""
-    as_text = F.struct(*table.columns).cast("string")
-    size = table.agg(F.sum(F.octet_length(as_text) + _BYTES_PER_VALUE * len(table.columns))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table.hint("merge")
+    return F.broadcast(table) if _measured_bytes(table) <= limit else table.hint("merge")
 
 
 def possibly_in(rows: DataFrame, other: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS) -> DataFrame:
@@ -57,6 +60,15 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left join that broadcasts ``table`` if it measures at most ``limit`` bytes, and is salted beyond that."""
+    if _measured_bytes(table) <= limit:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, keys, spread_by, "left")
+
+
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **summaries: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
