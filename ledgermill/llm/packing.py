@@ -64,8 +64,8 @@ def _encode(encoder: Callable[[], TextEncoder], end_id: int, texts: Ragged) -> p
 
 def _in_ranges(documents: DataFrame, ranges: int) -> DataFrame:
     """Add each row's ``range``. The borders are fixed here, so that counting and cutting see the same ranges."""
-    quantiles = documents.approxQuantile("place", [step / ranges for step in range(1, ranges)], 0.1 / ranges)
-    borders = [-np.inf, *sorted(set(quantiles) or {0.0}), np.inf]
+    quantiles = documents.approxQuantile("place", [step / ranges for step in range(ranges)], 0.1 / ranges)
+    borders = [-np.inf, *sorted(set(quantiles[1:]) or {0.0}), np.inf]
     ranged = Bucketizer(splits=borders, inputCol="place", outputCol="range").transform(documents)
     return ranged.withColumn("range", F.col("range").cast("int"))
 
