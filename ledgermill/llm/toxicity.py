@@ -1,8 +1,9 @@
 """A linear classifier on character n-grams, each scaled by its naive Bayes log-count ratio.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). The ratios come from counts over all labelled documents.
-The n-grams that tell the classes apart become the features of a logistic regression, in which the scaling lets
-weak evidence be shrunk harder than strong evidence. Scoring is a projection: nothing is shuffled.
+After Wang and Manning, "Baselines and Bigrams" (2012). Within a document, an n-gram that occurs c times counts as
+log2(1 + c), and the ratios come from these counts over all labelled documents. The n-grams that tell the classes
+apart become the features of a logistic regression, in which the scaling lets weak evidence be shrunk harder than
+strong evidence. Scoring is a projection: nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ ORDERS = range(3, 7)
 _SLOT_BITS = 22
 _SLOTS = 1 << _SLOT_BITS
 _SLICE_BYTES = 1 << 16
-# A G statistic that an n-gram unrelated to the label reaches once in a thousand.
+# The G statistic that is significant at one in a thousand.
 _LEAST_EVIDENCE = 10.83
+_ENTRY = np.dtype([("feature", "<u4"), ("value", "<f4")])
 _ASCII_SIGNS_TO_SPACE = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
 
 
@@ -39,8 +41,8 @@ def _characters(texts: Ragged) -> Ragged:
     return Ragged(np.frombuffer("".join(cleaned).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, cleaned))))
 
 
-def _slots(texts: Ragged, wanted: np.ndarray | None = None) -> Ragged:
-    """The distinct hash slots of each text's n-grams in ascending order, or only those marked as ``wanted``."""
+def _ngrams(texts: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """The distinct hash slots of each text's n-grams, or only the ``wanted`` ones, and their damped counts."""
     characters = _characters(texts)
     owners, rolling, found = characters.owners, np.zeros(len(characters.values) + 1, np.uint32), []
     for order in range(1, ORDERS.stop):
@@ -53,8 +55,10 @@ def _slots(texts: Ragged, wanted: np.ndarray | None = None) -> Ragged:
                 keep &= wanted.take(slots)
             found.append(owners[: len(slots)][keep] << _SLOT_BITS | slots[keep])
     keys = np.sort(np.concatenate(found))
-    keys = keys[run_starts(keys)]
-    return Ragged(keys & (_SLOTS - 1), np.searchsorted(keys, np.arange(len(texts) + 1) << _SLOT_BITS))
+    firsts = np.flatnonzero(run_starts(keys))
+    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _SLOT_BITS)
+    return Ragged(keys & (_SLOTS - 1), offsets), np.log2(1 + counts.astype("f4"))
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class NgramFeatures:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, most: int) -> NgramFeatures:
-        """Choose by the G statistic, given the numbers of clean and of toxic documents in each slot."""
+        """Choose by the G statistic, given the counts of each slot in clean and in toxic documents."""
         slots = np.flatnonzero(counts.sum(axis=0) > 1)
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         seen = counts[:, slots]
@@ -83,10 +87,13 @@ class NgramFeatures:
         wanted[self.slots] = True
         return wanted
 
-    def present(self, texts: Ragged) -> Ragged:
-        """The numbers of the features that each text has."""
-        found = _slots(texts, self._wanted)
-        return Ragged(np.searchsorted(self.slots, found.values).astype("u4"), found.offsets)
+    def vectors(self, texts: Ragged) -> Ragged:
+        """Each text's sparse vector of counts times ratios, as entries of ``feature`` and ``value``."""
+        found, counts = _ngrams(texts, self._wanted)
+        entries = np.empty(len(counts), _ENTRY)
+        entries["feature"] = np.searchsorted(self.slots, found.values)
+        entries["value"] = counts * self.ratios[entries["feature"]]
+        return Ragged(entries, found.offsets)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -95,35 +102,36 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic regression whose input is the ratio of each feature that a text has, and 0 for the others."""
+    """A logistic regression on the vectors of its ``features``."""
 
     features: NgramFeatures
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, present: Ragged) -> np.ndarray:
-        """That of being toxic, given the features of each text."""
-        effects = (self.weights * self.features.ratios)[present.values]
-        return _sigmoid(np.bincount(present.owners, effects, len(present)) + self.bias)
+    def probabilities(self, vectors: Ragged) -> np.ndarray:
+        """That of each text being toxic."""
+        effects = self.weights[vectors.values["feature"]] * vectors.values["value"]
+        return _sigmoid(np.bincount(vectors.owners, effects, len(vectors)) + self.bias)
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros((2, _SLOTS), np.uint32)
+    counts = np.zeros((2, _SLOTS), "f4")
     for batch in batches:
         for label, of_label in enumerate(counts):
             texts = Ragged.from_binary(batch["text"].filter(batch["label"].to_numpy() == label))
             for part in texts.slices(_SLICE_BYTES):
-                np.add.at(of_label, _slots(part).values, np.uint32(1))
+                slots, of_part = _ngrams(part)
+                np.add.at(of_label, slots.values, of_part)
     return counts.ravel()
 
 
-def _train(features: NgramFeatures, present: Ragged, labels: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+def _train(features: NgramFeatures, vectors: Ragged, labels: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
     prior = (labels.sum() + 1) / (len(labels) + 3)
     model = ToxicityModel(features, np.zeros(len(features.slots)), np.log([prior / (1 - prior)]))
-    optimiser, owners = Adam([model.weights, model.bias]), present.owners
+    optimiser, owners, entries = Adam([model.weights, model.bias]), vectors.owners, vectors.values
     for step in range(steps):
-        errors = model.probabilities(present) - labels
-        of_weights = np.bincount(present.values, errors[owners], len(model.weights)) * features.ratios
+        errors = model.probabilities(vectors) - labels
+        of_weights = np.bincount(entries["feature"], errors[owners] * entries["value"], len(model.weights))
         optimiser.step([of_weights + penalty * model.weights, errors.sum()], 0.1 * (1 - step / steps))
     return model
 
@@ -133,7 +141,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     sample_size: int = 20_000,
     features: int = 4096,
-    penalty: float = 10.0,
+    penalty: float = 3.0,
     steps: int = 200,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
@@ -147,10 +155,10 @@ def fit_toxicity_model(
     labelled = checkpointed(candidates.join(marks.hint("merge"), "doc_id").select("text", "label"))
     counts = sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, _SLOTS)
     chosen = NgramFeatures.from_counts(counts, features)
-    features_of = text_function(lambda texts: chosen.present(texts).to_binary(), "binary", _SLICE_BYTES)
-    sample = balanced_sample(labelled, features_of("text"), sample_size)
-    present = Ragged.from_rows([np.frombuffer(row.example, "u4") for row in sample], "i8")
-    return _train(chosen, present, np.array([row.label for row in sample]), penalty, steps)
+    vector_of = text_function(lambda texts: chosen.vectors(texts).to_binary(), "binary", _SLICE_BYTES)
+    sample = balanced_sample(labelled, vector_of("text"), sample_size)
+    vectors = Ragged.from_rows([np.frombuffer(row.example, _ENTRY) for row in sample], _ENTRY)
+    return _train(chosen, vectors, np.array([row.label for row in sample]), penalty, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -161,7 +169,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """
 
     def predict(texts: Ragged) -> pa.Array:
-        return pa.array(model.probabilities(model.features.present(texts)))
+        return pa.array(model.probabilities(model.features.vectors(texts)))
 
     scored = documents.withColumn("score", text_function(predict, "double", _SLICE_BYTES)("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
