@@ -43,9 +43,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-path", required=True, help="published table, which is replaced")
     run.add_argument("--rejects-path", required=True, help="folder for what is set aside")
     run.add_argument("--extra-identity", nargs="+", default=(), metavar="FIELD", help="more identity fields to keep")
+    run.add_argument("--all-identity", action="store_true", help="keep every identity field that a filing has")
     run.add_argument("--merge", action="store_true", help="merge the extract into the published table")
-    run.add_argument("--extract-file", help="the CSV extract, with a header row")
-    run.add_argument("--multiline-extract", action="store_true", help="its quoted fields hold line breaks")
+    run.add_argument("--extract-file", help="the CSV extract: a file with a header row, or a folder of them")
+    run.add_argument("--versioned-output", action="store_true", help="publish to a new folder inside the output path")
+    run.add_argument("--kept-releases", type=int, metavar="N", help="report all earlier releases but N as expired")
 
     query = commands.add_parser("query", help="write a report, an analysis or a step of the job to Parquet")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="one of: %(choices)s")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.keys import CLOSING, YEAR_KEY, calendar_year, closing_month, fiscal_year
 from ledgermill.functions.metrics import Assumptions
-from ledgermill.operators.ordering import in_order
 from ledgermill.operators.selection import best_per_closing, keep_first, year_order
 from ledgermill.plans.financials import best_filings, company_years, filing_contenders
 
@@ -160,34 +159,3 @@ def size_transitions(staging: DataFrame, extract: DataFrame) -> DataFrame:
     counts = moves.groupBy("year", "from_class", "to_class").agg(F.count("*").alias("companies"))
     starters = F.sum("companies").over(Window.partitionBy("year", "from_class"))
     return counts.withColumn("share", F.col("companies") / starters)
-
-
-def acquisition_screen(
-    staging: DataFrame,
-    sales_range: tuple[float, float] = (2_000, 50_000),
-    min_margin: float = 0.1,
-    max_debt_to_ebitda: float = 3,
-    steady_years: int = 3,
-) -> DataFrame:
-    """Leads for a buyer: mid-sized companies with modest debt and a good margin in each of their last years.
-
-    ``place`` ranks them by the most recent accounts, then the highest mean EBITDA.
-    """
-    shown = ["denomination", "code_activite", "C_IS_Sales", "C_IS_EBITDA", "C_BS_Net_Debt", "C_BS_Adj_ROCE"]
-    sales, ebitda = F.col("C_IS_Sales"), F.col("C_IS_EBITDA")
-    recent = _history().rangeBetween(1 - steady_years, 0)
-    judged = company_years(staging, columns=shown).withColumns(
-        {
-            "good_years": F.count_if((sales > 0) & (F.try_divide(ebitda, sales) >= min_margin)).over(recent),
-            "mean_ebitda": F.avg(ebitda).over(recent),
-            "is_latest": F.lead("year").over(_history()).isNull(),
-        }
-    )
-    leads = judged.where(
-        F.col("is_latest")
-        & (F.col("good_years") == steady_years)
-        & sales.between(*sales_range)
-        & (F.col("C_BS_Net_Debt") <= ebitda * max_debt_to_ebitda)
-    ).select(*YEAR_KEY, *shown, "mean_ebitda")
-    ranked = in_order(leads, [], [F.desc("year"), F.desc("mean_ebitda"), "SIREN"])
-    return ranked.select(*leads.columns, F.col("position").alias("place"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.analytics import companies, identity, peers, sectors
+from ledgermill.analytics import companies, identity, peers, screening, sectors
 from ledgermill.sources import tables
 
 
@@ -45,7 +45,12 @@ def size_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steadily profitable mid-sized companies with modest debt, ranked as leads."""
-    return companies.acquisition_screen(tables.staging(spark, data_dir))
+    return screening.acquisition_screen(tables.staging(spark, data_dir))
+
+
+def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leads that the screen would have given at each past year end, and how each fared."""
+    return screening.screen_backtest(tables.staging(spark, data_dir))
 
 
 def comparable_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,29 @@ SELECT SIREN, year, denomination, code_activite, C_IS_Sales, C_IS_EBITDA, C_BS_N
 FROM latest JOIN steady USING (SIREN)
 WHERE C_IS_Sales BETWEEN 2000 AND 50000 AND C_BS_Net_Debt <= 3 * C_IS_EBITDA"""
 
+SCREEN_BACKTEST = f"""WITH {_YEAR_TABLES},
+closings AS (
+    SELECT * FROM usable JOIN (SELECT DISTINCT year(delivered_at)::INT AS cutoff_year FROM staged_filings)
+        ON year(delivered_at) <= cutoff_year
+    QUALIFY row_number() OVER (
+        PARTITION BY cutoff_year, SIREN, date_cloture_exercice ORDER BY type_rank, entry_rank, filing_id) = 1),
+releases AS (
+    SELECT * REPLACE (year::INT AS year) FROM closings
+    QUALIFY row_number() OVER (PARTITION BY cutoff_year, SIREN, year ORDER BY _FL DESC, date_cloture_exercice) = 1),
+latest AS (SELECT * FROM releases QUALIFY year = max(year) OVER (PARTITION BY cutoff_year, SIREN)),
+steady AS (
+    SELECT cutoff_year, SIREN, avg(y.C_IS_EBITDA) AS mean_ebitda FROM releases y JOIN latest USING (cutoff_year, SIREN)
+    WHERE y.year >= latest.year - 2 AND y.C_IS_Sales > 0 AND y.C_IS_EBITDA * 10 >= y.C_IS_Sales
+    GROUP BY ALL HAVING count(*) = 3)
+SELECT cutoff_year, l.SIREN, l.year,
+    row_number() OVER (PARTITION BY cutoff_year ORDER BY l.year DESC, mean_ebitda DESC, l.SIREN) AS place,
+    l.C_IS_Sales, l.C_IS_EBITDA, later.C_IS_Sales AS later_sales, later.C_IS_EBITDA AS later_ebitda,
+    CASE WHEN later_sales IS NULL THEN 'absent' WHEN later_sales <= 0 THEN 'no_sales'
+         WHEN 10 * later_ebitda >= later_sales THEN 'held' ELSE 'slipped' END AS outcome
+FROM latest l JOIN steady USING (cutoff_year, SIREN)
+LEFT JOIN years later ON later.SIREN = l.SIREN AND later.year = cutoff_year + 1
+WHERE l.C_IS_Sales BETWEEN 2000 AND 50000 AND l.C_BS_Net_Debt <= 3 * l.C_IS_EBITDA"""
+
 COMPARABLE_COMPANIES = f"""WITH {_YEAR_TABLES}
 SELECT own.SIREN, own.year,
     row_number() OVER (

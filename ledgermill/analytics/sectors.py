@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.analytics.companies import years_ago
 from ledgermill.functions.keys import region, sector
-from ledgermill.functions.metrics import RATIOS
+from ledgermill.functions.metrics import RATIOS, Assumptions
 from ledgermill.operators.clipping import sigma_clip
+from ledgermill.operators.joins import broadcast_if_small, look_up
 from ledgermill.operators.ordering import in_order
 from ledgermill.operators.quantiles import QUARTILES, exact_quantiles
 from ledgermill.plans.financials import company_years
@@ -34,19 +35,35 @@ def _largest_first(years: DataFrame) -> DataFrame:
 
 
 def sector_leaders(staging: DataFrame, top: int = 10) -> DataFrame:
-    """The largest companies of each sector and year, with their market share and their place a year before."""
-    ranked = _largest_first(trading_years(staging, ["denomination"]))
-    leaders = ranked.where(F.col("position") <= top).selectExpr(
-        *SECTOR_YEAR,
-        "int(position) AS place",
-        "SIREN",
-        "denomination",
-        "C_IS_Sales",
-        "C_IS_Sales / total_C_IS_Sales AS market_share",
+    """The largest companies of each sector and year, with their market share and their place a year before.
+
+    Nobody else is ranked. A leader's earlier place is found by counting the rows that were not behind it.
+    """
+    years = checkpointed(trading_years(staging, ["denomination"]))
+    place = F.row_number().over(Window.partitionBy(*SECTOR_YEAR).orderBy(F.desc("C_IS_Sales"), "SIREN"))
+    leaders = checkpointed(years.withColumn("place", place).where(F.col("place") <= top))
+    totals = years.groupBy(*SECTOR_YEAR).agg(F.sum("C_IS_Sales").alias("total"))
+
+    company_year, standing = ["SIREN", *SECTOR_YEAR], F.struct((-F.col("C_IS_Sales")).alias("behind"), "SIREN")
+    year_before = broadcast_if_small(leaders.selectExpr("SIREN", "sector", "year - 1 AS year"))
+    earlier = years.join(year_before, company_year, "left_semi")
+    marks = checkpointed(earlier.groupBy(*SECTOR_YEAR).agg(F.collect_list(standing).alias("marks")))
+    passed = F.explode(F.filter("marks", lambda mark: standing <= mark)["SIREN"]).alias("leader")
+    ahead = look_up(years.drop("denomination"), marks, SECTOR_YEAR, "SIREN").select(*SECTOR_YEAR, passed)
+    places = ahead.groupBy("leader", "sector", F.col("year") + 1).count().toDF(*company_year, "previous_place")
+    return (
+        leaders.join(totals.hint("merge"), SECTOR_YEAR)
+        .join(places.hint("merge"), company_year, "left")
+        .selectExpr(
+            *SECTOR_YEAR,
+            "place",
+            "SIREN",
+            "denomination",
+            "C_IS_Sales",
+            "C_IS_Sales / total AS market_share",
+            "int(previous_place) AS previous_place",
+        )
     )
-    year_before = ranked.selectExpr("SIREN", "sector", "year + 1 AS year", "int(position) AS previous_place")
-    followed = leaders.join(year_before.hint("merge"), ["SIREN", *SECTOR_YEAR], "left")
-    return followed.select(*leaders.columns, "previous_place")
 
 
 def sector_concentration(staging: DataFrame) -> DataFrame:
@@ -65,10 +82,11 @@ def sector_concentration(staging: DataFrame) -> DataFrame:
     )
 
 
-def sector_benchmarks(staging: DataFrame) -> DataFrame:
+def sector_benchmarks(staging: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
     """Exact quartiles of the seven financial ratios for each sector and year."""
-    years = company_years(staging, columns=["code_activite", *RATIOS]).withColumn("sector", sector())
-    values = checkpointed(years.where("sector IS NOT NULL")).unpivot(SECTOR_YEAR, list(RATIOS), "ratio", "value")
+    years = company_years(staging, columns=["code_activite", *RATIOS], assumptions=assumptions)
+    placed = checkpointed(years.withColumn("sector", sector()).where("sector IS NOT NULL"))
+    values = placed.unpivot(SECTOR_YEAR, list(RATIOS), "ratio", "value")
     return exact_quantiles(values, [*SECTOR_YEAR, "ratio"], "value", QUARTILES).withColumnRenamed("count", "companies")
 
 

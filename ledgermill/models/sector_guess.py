@@ -31,9 +31,6 @@ INPUTS = (
     "C_BS_PPE_Gross",
 )
 
-# A sector is two characters; more than this many means that the column holds something else.
-MAX_SECTORS = 20_000
-
 # A sector's variance is drawn towards this one with the weight of a few companies, which steadies small sectors.
 _PRIOR_VARIANCE = 0.005
 _PRIOR_COMPANIES = 3
@@ -69,9 +66,8 @@ def infer_missing_sector(staging: DataFrame) -> DataFrame:
     companies = checkpointed(latest.select("SIREN", sector().alias("stated_sector"), F.expr(shares).alias("features")))
     moments = (F.array(*(F.sum(F.col("features")[at] ** power) for at in range(len(INPUTS)))) for power in (1, 2))
     model = companies.dropna().groupBy("stated_sector").agg(F.count("*"), *moments)
-    fitted = model.orderBy("stated_sector").take(MAX_SECTORS + 1)
-    if len(fitted) > MAX_SECTORS:
-        raise ValueError(f"The activity codes give more than {MAX_SECTORS} sectors")
+    # A sector is two characters, so their number does not follow that of the companies.
+    fitted = sorted(model.collect())
     sectors = [(name, count, np.array(sums), np.array(squares)) for name, count, sums, squares in fitted]
 
     @F.arrow_udf("string")

@@ -1,8 +1,7 @@
 """From parsed filings to a verdict, to form lines, and to one wide row of accounts.
 
 For the ingest, the mapping is compiled into lookups on each filing's own array of lines, so no form line is
-ever shuffled. A stored table of form lines can also be mapped by a join and a pivot, which applies a changed
-mapping to past filings without parsing them again.
+ever shuffled. The same accounts can be had as a long table that shows the line behind each.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import DECIMAL_PATTERN, select_amounts, staged_name
 from ledgermill.functions.keys import IDENTITY_COLUMNS
 from ledgermill.functions.text import literal, quoted
-from ledgermill.operators.selection import keep_first
 from ledgermill.sources.filings import CELLS
 from ledgermill.sources.mapping import CodeMapping
 
@@ -111,13 +109,20 @@ def form_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     return written_lines(readable_filings(parsed), keep).withColumns(numbers)
 
 
-def mapped_lines(lines: DataFrame, mapping: CodeMapping, filing: Sequence[str]) -> DataFrame:
-    """Of ``form_lines``, each one that feeds an account, with its ``account_key``, ``col_number`` and ``amount``."""
-    rows = ", ".join(f"({literal(key)}, {literal(line_code)}, {cell})" for key, line_code, cell in mapping.accounts)
-    accounts = lines.sparkSession.sql(f"VALUES {rows} AS mapping(account_key, line_code, col_number)")
-    # The size of a mapping is checked when it is loaded.
-    feeding = keep_first(lines.join(F.broadcast(accounts), "line_code"), [*filing, "account_key"], ["line_number"])
-    return feeding.withColumn("amount", F.element_at(F.array(*CELLS), F.col("col_number")))
+def mapped_lines(parsed: DataFrame, mapping: CodeMapping, filing: Sequence[str]) -> DataFrame:
+    """A row for each readable filing and account, with its first form line and ``amount``; null without a line.
+
+    This left join of the mapping to each filing's own lines needs no shuffle.
+    """
+    accounts = ", ".join(f"({literal(key)}, {literal(line_code)}, {cell})" for key, line_code, cell in mapping.accounts)
+    cells = (f"if(line IS NULL, NULL, {cell_amount(f'line.{cell}')}) AS {cell}" for cell in CELLS)
+    return (
+        parsed.selectExpr(*filing, "lines", f"inline(array({accounts})) AS (account_key, line_code, col_number)")
+        .selectExpr("*", "nullif(int(array_position(lines.code, line_code)), 0) AS line_number")
+        .selectExpr("*", "get(lines, line_number - 1) AS line")
+        .selectExpr("* EXCEPT (lines, line)", "line.page AS page_number", *cells)
+        .withColumn("amount", F.element_at(F.array(*CELLS), F.col("col_number")))
+    )
 
 
 def pivot_mapped_lines(mapped: DataFrame, mapping: CodeMapping, filing: Sequence[str]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Cut a text into eight segments. Two edits touch at most two of them, so a text within reach repeats the other
 six word for word, merely shifted by what the edits added or removed. Both sides emit a hash of those six
-segments for each choice of the two, and only texts that share a hash are compared. Because a hash covers
-three quarters of a text, a common word at either end does not make candidates.
+segments for each choice of the two, and only texts that share a hash are compared.
+
+Many texts share a hash if they have three quarters in common. Such a crowd is cut again, on the two segments that
+differ, which are within two edits whenever the texts are. So it falls apart and no match is lost.
 """
 
 from __future__ import annotations
@@ -11,40 +13,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
+from ledgermill.workspace import checkpointed
+
 MAX_EDITS = 2
+CROWD = 16
 _SEGMENTS = 8
 
 
-def _signatures(texts: DataFrame, block: str, text: str, max_shift: int) -> DataFrame:
-    """One row per pair of edited segments and per way in which they may have grown or shrunk."""
+def _signatures(texts: DataFrame, max_shift: int) -> DataFrame:
+    """One row per pair of edited segments of ``part`` and per way in which they may have grown or shrunk.
+
+    Its ``signature`` now also covers the other segments, and its ``part`` is these two.
+    """
     spare = f"({max_shift} - abs(first_shift))"
     cuts = (
-        texts.selectExpr(block, text, f"explode(sequence(0, {_SEGMENTS - 2})) AS first_cut")
+        texts.selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS first_cut")
         .selectExpr("*", f"explode(sequence(first_cut + 1, {_SEGMENTS - 1})) AS second_cut")
         .selectExpr("*", f"explode(sequence(-{max_shift}, {max_shift})) AS first_shift")
         .selectExpr("*", f"explode(sequence(-{spare}, {spare})) AS second_shift")
-        .selectExpr("*", f"length({text}) - first_shift - second_shift AS plain_length")
+        .selectExpr("*", "length(part) - first_shift - second_shift AS plain_length")
         .where("plain_length > 0")
     )
 
     def border(segment: str) -> str:
         return f"int(({segment}) * plain_length div {_SEGMENTS})"
 
-    middle_start = border("first_cut + 1")
-    head = f"left({text}, {border('first_cut')})"
-    middle = f"substr({text}, {middle_start} + first_shift + 1, {border('second_cut')} - {middle_start})"
-    tail = f"substr({text}, {border('second_cut + 1')} + first_shift + second_shift + 1)"
-    signature = f"xxhash64({block}, plain_length, first_cut, second_cut, {head}, {middle}, {tail})"
-    return cuts.selectExpr(block, text, f"{signature} AS signature")
+    def between(start: str, end: str) -> str:
+        return f"substr(part, {start} + 1, {end} - ({start}))"
 
+    head_end, middle_start = border("first_cut"), f"{border('first_cut + 1')} + first_shift"
+    middle_end = f"{border('second_cut')} + first_shift"
+    tail_start = f"{border('second_cut + 1')} + first_shift + second_shift"
+    same = f"left(part, {head_end}), {between(middle_start, middle_end)}, substr(part, {tail_start} + 1)"
+    return cuts.selectExpr(
+        "block",
+        "text",
+        f"xxhash64(signature, plain_length, first_cut, second_cut, {same}) AS signature",
+        f"concat({between(head_end, middle_start)}, {between(middle_end, tail_start)}) AS part",
+    )
 
-def near_matches(probes: DataFrame, known: DataFrame, block: str, probe_text: str, known_text: str) -> DataFrame:
+
+def candidate_pairs(probes: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The ``probe`` and known ``text`` of every pair worth comparing, from two tables of ``block`` and ``text``."""
+    uncut = ("block", "text", "xxhash64(block) AS signature", "text AS part")
+    probes, known = probes.selectExpr(*uncut), possibly_in(known, probes, ["block"]).selectExpr(*uncut)
+    pairs = None
+    while True:
+        probes = checkpointed(_signatures(probes, MAX_EDITS).distinct())
+        asked_for = possibly_in(_signatures(known, 0), probes, ["signature"])
+        sized = with_group_summary(asked_for, ["signature"], "text", texts=(F.sum, F.lit(1)))
+        sized = checkpointed(sized.withColumn("crowded", (F.col("texts") > crowd) & (F.length("part") > MAX_EDITS)))
+        seekers = possibly_in(probes, sized, ["signature"])
+        settled = sized.where("NOT crowded").select("signature", "block", "text")
+        met = salted_join(seekers.withColumnRenamed("text", "probe"), settled, ["signature", "block"], "probe")
+        pairs = met if pairs is None else pairs.union(met)
+        known = sized.where("crowded")
+        if known.isEmpty():
+            return pairs.select("block", "probe", "text")
+        probes = possibly_in(probes, known, ["signature"])
+
+
+def near_matches(
+    probes: DataFrame, known: DataFrame, block: str, probe_text: str, known_text: str, crowd: int = CROWD
+) -> DataFrame:
     """Every pair of a probe and a known text in the same ``block`` within two edits, with its ``distance``.
 
     Give each side distinct, non-empty texts. The probes should be the smaller side, as they try the shifts.
     """
-    candidates = _signatures(probes, block, probe_text, MAX_EDITS).join(
-        _signatures(known, block, known_text, 0).hint("merge"), ["signature", block]
-    )
-    distance = F.levenshtein(probe_text, known_text, MAX_EDITS).alias("distance")
-    return candidates.select(block, probe_text, known_text, distance).where("distance >= 0").distinct()
+    sides = (probes.select(block, probe_text), known.select(block, known_text))
+    pairs = candidate_pairs(*(side.toDF("block", "text") for side in sides), crowd)
+    matches = pairs.withColumn("distance", F.levenshtein("probe", "text", MAX_EDITS)).where("distance >= 0")
+    return matches.distinct().toDF(block, probe_text, known_text, "distance")

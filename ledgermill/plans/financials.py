@@ -63,14 +63,16 @@ def _wanted(keys: list[str], columns: Sequence[str] | None) -> list[str]:
     return [key for key in keys if key in needed]
 
 
-def _narrowed(contenders: DataFrame, columns: Sequence[str] | None, contest: list[str]) -> DataFrame:
+def _narrowed(
+    contenders: DataFrame, columns: Sequence[str] | None, contest: list[str], assumptions: Assumptions
+) -> DataFrame:
     """The contenders with just ``columns`` and what the contests go by, or whole if no columns are named."""
     if "_FL" not in contenders.columns:
         contenders = contenders.withColumn("_FL", F.lit(0.0))
     if columns is None:
         return contenders
     kept = dict.fromkeys([*YEAR_KEY, "source", "_FL", *contest, *lineage(contenders), *columns])
-    return with_metrics(contenders, [name for name in columns if name in METRICS]).selectExpr(*kept)
+    return with_metrics(contenders, [name for name in columns if name in METRICS], assumptions).selectExpr(*kept)
 
 
 def scaled_accounts(staging: DataFrame, keep: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -79,10 +81,10 @@ def scaled_accounts(staging: DataFrame, keep: Sequence[str], columns: Sequence[s
     return select_amounts(staging, keep, {published_name(key): in_thousands(staged_name(key)) for key in keys})
 
 
-def filing_metrics(staging: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def filing_metrics(staging: DataFrame, metrics: Sequence[str], assumptions: Assumptions = Assumptions()) -> DataFrame:
     """The given metrics for every staged filing, usable or not. Copies of a row count once."""
     accounts = scaled_accounts(staging, ["filing_id"], metrics)
-    return with_metrics(accounts, metrics).selectExpr("filing_id", *metrics).distinct()
+    return with_metrics(accounts, metrics, assumptions).selectExpr("filing_id", *metrics).distinct()
 
 
 def best_filings(staging: DataFrame, keys: Sequence[str], details: Sequence[str] = ()) -> DataFrame:
@@ -102,20 +104,24 @@ def best_filing_report(staging: DataFrame, keys: Sequence[str] = ("FL", "DI", "E
     return winners.select("*", "winner.*").select(*PERIOD_KEY, "filing_id", *_known_codes(), "candidates", *amounts)
 
 
-def filing_contenders(staging: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def filing_contenders(
+    staging: DataFrame, columns: Sequence[str] | None = None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
     """Every usable staged row as a contender. Row by row, so it also takes a stream."""
     keep = ["SIREN", *map(quoted, _details(staging)), "code_rank", *lineage(staging)]
     contenders = scaled_accounts(usable_filings(staging), keep, None if columns is None else ["_FL", *columns])
     contenders = contenders.withColumns(_known_codes() | {"year": calendar_year(), "source": F.lit(FILING)})
-    return _narrowed(contenders, columns, [CLOSING, "code_rank"])
+    return _narrowed(contenders, columns, [CLOSING, "code_rank"], assumptions)
 
 
-def extract_contenders(extract: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def extract_contenders(
+    extract: DataFrame, columns: Sequence[str] | None = None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
     """Every usable extract line as a contender; its amounts are in thousands already."""
     keys = _wanted(published_keys(extract), None if columns is None else ["_FL", *columns])
     amounts = {name: finite_or_zero(name) for name in map(published_name, keys)}
     keep = [*YEAR_KEY, f"'{EXTRACT}' AS source", "line_id"]
-    return _narrowed(select_amounts(extract.where(F.col("status") == "ok"), keep, amounts), columns, [])
+    return _narrowed(select_amounts(extract.where(F.col("status") == "ok"), keep, amounts), columns, [], assumptions)
 
 
 def union_contenders(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -138,29 +144,50 @@ def published_columns(staging: DataFrame | None, extract: DataFrame | None = Non
     return ["SIREN", *(name for name in layouts[0] if name in layouts[-1]), *METRICS, "year", "source"]
 
 
-def _finalists(staging: DataFrame | None, extract: DataFrame | None, columns: Sequence[str] | None) -> DataFrame:
+def _finalists(
+    staging: DataFrame | None, extract: DataFrame | None, columns: Sequence[str] | None, assumptions: Assumptions
+) -> DataFrame:
     """At most one row per closing date and one extract line for each company and year."""
     if staging is None:
-        return best_per_year(extract_contenders(extract, columns))
-    closings = best_per_closing(filing_contenders(staging, columns))
-    return closings if extract is None else union_contenders(closings, _finalists(None, extract, columns))
+        return best_per_year(extract_contenders(extract, columns, assumptions))
+    closings = best_per_closing(filing_contenders(staging, columns, assumptions))
+    return closings if extract is None else union_contenders(closings, _finalists(None, extract, columns, assumptions))
 
 
-def year_winners(staging: DataFrame | None, extract: DataFrame | None = None, *, columns: Sequence[str]) -> DataFrame:
+def year_winners(
+    staging: DataFrame | None,
+    extract: DataFrame | None = None,
+    *,
+    columns: Sequence[str],
+    assumptions: Assumptions = Assumptions(),
+) -> DataFrame:
     """The key, source, lineage and chosen columns of the company-year table of one or both sources.
 
     A company has no more finalists than the calendar has days, so they are gathered by company. Windows and
     aggregates over a company's years then need no further shuffle.
     """
-    return best_per_year(_finalists(staging, extract, columns).repartition("SIREN"))
+    return best_per_year(_finalists(staging, extract, columns, assumptions).repartition("SIREN"))
 
 
-def company_years(staging: DataFrame | None, extract: DataFrame | None = None, *, columns: Sequence[str]) -> DataFrame:
+def company_years(
+    staging: DataFrame | None,
+    extract: DataFrame | None = None,
+    *,
+    columns: Sequence[str],
+    assumptions: Assumptions = Assumptions(),
+) -> DataFrame:
     """The table that analysis starts from: ``SIREN``, ``year`` as a number, and the chosen columns."""
-    winners = year_winners(staging, extract, columns=columns)
+    winners = year_winners(staging, extract, columns=columns, assumptions=assumptions)
     return winners.selectExpr("SIREN", "try_cast(year AS INT) AS year", *columns)
 
 
+def both_versions(staging: DataFrame, extract: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """The company-years of each source by itself, in no order, with the columns that the two share."""
+    filed = best_per_year(_finalists(staging, None, None, assumptions))
+    winners = union_contenders(filed, _finalists(None, extract, None, assumptions))
+    return with_metrics(winners, assumptions=assumptions).selectExpr(*map(quoted, published_columns(staging, extract)))
+
+
 def full_table(
     staging: DataFrame | None, extract: DataFrame | None = None, assumptions: Assumptions = Assumptions()
 ) -> DataFrame:
@@ -169,6 +196,6 @@ def full_table(
     A year has no more finalists than days, so they can be spread by key range. That one shuffle serves
     both the contest for the year and the order of the output.
     """
-    finalists = _finalists(staging, extract, None).repartitionByRange(*YEAR_KEY)
+    finalists = _finalists(staging, extract, None, assumptions).repartitionByRange(*YEAR_KEY)
     winners = with_metrics(best_per_year(finalists).sortWithinPartitions(*YEAR_KEY), assumptions=assumptions)
     return winners.selectExpr(*map(quoted, published_columns(staging, extract)))

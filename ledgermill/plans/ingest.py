@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ledgermill import storage
 from ledgermill.functions.keys import DELIVERY_COLUMNS, ORIGIN_COLUMNS, delivery_period
 from ledgermill.operators.accounts import ACCEPTED, filing_status, wide_accounts
+from ledgermill.operators.identity_fields import with_further_fields
 from ledgermill.operators.joins import possibly_in
 from ledgermill.sinks.parquet import append_staging
 from ledgermill.sources.archives import BAD_ARCHIVE, unpack
 from ledgermill.sources.filings import parse_filings
 from ledgermill.sources.mapping import CodeMapping
+from ledgermill.sources.staging import read_staging
 from ledgermill.workspace import checkpointed
 
 _ORIGIN_SCHEMA = ", ".join(f"{name} string" for name in ORIGIN_COLUMNS)
@@ -22,11 +24,13 @@ _DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
 def examine(archives: DataFrame, mapping: CodeMapping) -> DataFrame:
     """Unpack and parse: one row per member, or per ZIP that is refused whole, with its origin and ``status``."""
     misplaced = delivery_period()["delivery_year"].isNull()
-    # A misplaced archive goes on without its bytes, so it yields one row and is never opened.
-    members = unpack(archives.withColumn("file_bytes", F.when(misplaced, F.lit(b"")).otherwise(F.col("file_bytes"))))
+    members = unpack(archives, refused=misplaced)
     text = F.try_validate_utf8(F.col("content").cast("string"))
     refusal = (
-        F.when(misplaced, "bad_path").when(F.col("content").isNull(), BAD_ARCHIVE).when(text.isNull(), "bad_encoding")
+        F.when(misplaced, "bad_path")
+        .when(F.col("member_name") == "", BAD_ARCHIVE)
+        .when(F.col("content").isNull(), "too_large")
+        .when(text.isNull(), "bad_encoding")
     )
     texts = members.select(*ORIGIN_COLUMNS, refusal.alias("refusal"), text.alias("xml_text"))
     parsed = parse_filings(texts, [*ORIGIN_COLUMNS, "refusal"])
@@ -70,11 +74,15 @@ def ingest(
     that is delivered again is staged again, which changes no published figure. With ``skip_known``, members
     that the outputs hold already are left out, so an ingest that stopped at any point can be repeated.
     """
-    outcome = wide_accounts(examine(archives, mapping), mapping, [*ORIGIN_COLUMNS, "status"])
+    carried = [*ORIGIN_COLUMNS, "status", *(["identity"] if mapping.all_identity else [])]
+    outcome = wide_accounts(examine(archives, mapping), mapping, carried)
     examined = checkpointed(outcome.withColumns(delivery_period()))
     counts = dict(examined.groupBy("status").count().collect())
     if ACCEPTED in counts:
         filings = examined.where(F.col("status") == ACCEPTED).drop("status")
+        if mapping.all_identity:
+            staged_columns = read_staging(archives.sparkSession, staging_path).columns
+            filings = with_further_fields(filings, mapping.identity, staged_columns)
         append_staging(_not_yet_in(filings, staging_path) if skip_known else filings, staging_path)
     if counts.keys() - {ACCEPTED}:
         rejects = rejects_among(examined)

@@ -5,18 +5,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill import storage
 from ledgermill.functions.amounts import published_keys, staged_keys
 from ledgermill.functions.keys import CLOSING, YEAR_KEY
 from ledgermill.functions.metrics import Assumptions, missing_codes
-from ledgermill.operators.selection import EXTRACT, FILING, lineage, unusable_filings
+from ledgermill.operators.selection import EXTRACT, FILING, unusable_filings
+from ledgermill.plans.changes import changed_years
 from ledgermill.plans.financials import full_table, year_winners
 from ledgermill.plans.ingest import ingest
+from ledgermill.plans.retraction import Retraction, retraction_effects
 from ledgermill.sinks.parquet import replace_table
+from ledgermill.sinks.releases import ReleaseFolder
 from ledgermill.sources.extract import read_extract_file, unusable_lines
 from ledgermill.sources.landing import find_archives
 from ledgermill.sources.mapping import read_mapping
@@ -32,7 +38,10 @@ class JobSettings:
     The input is ``archive_folder``, or else the one ``archive_file``. If the landing area is kept as a
     packed table, ``landing_table`` names it and the two inputs are paths inside it. Rejects go to the
     folders ``archives``, ``filings`` and ``extract`` under ``rejects_path``. ``extra_identity`` names fields
-    of the filings to stage and publish besides the usual ones.
+    of the filings to stage and publish besides the usual ones, and ``all_identity`` takes all that they have.
+
+    The output is replaced by renaming, or with ``versioned_output`` is a ``ReleaseFolder``. Earlier releases stay
+    for a rollback; those beyond the last ``kept_releases`` of them are reported as expired.
     """
 
     mapping_path: str
@@ -43,9 +52,11 @@ class JobSettings:
     archive_file: str | None = None
     landing_table: str | None = None
     extract_file: str | None = None
-    multiline_extract: bool = False
     merge: bool = False
     extra_identity: Sequence[str] = ()
+    all_identity: bool = False
+    versioned_output: bool = False
+    kept_releases: int | None = None
     assumptions: Assumptions = Assumptions()
 
     def __post_init__(self) -> None:
@@ -61,10 +72,15 @@ class JobSettings:
 
 @dataclass(frozen=True)
 class Release:
-    """The published table as stored, and per source the account codes that had to count as 0."""
+    """The table as stored, per source the account codes that had to count as 0, and the earlier releases' paths."""
 
     table: DataFrame
     missing_codes: dict[str, list[str]]
+    earlier: Sequence[str]
+
+    def expired(self, kept: int) -> Sequence[str]:
+        """The earlier releases but the last ``kept``. Removing them is left to whoever owns the store."""
+        return self.earlier[: max(len(self.earlier) - kept, 0)]
 
 
 def publish(
@@ -73,6 +89,7 @@ def publish(
     output_path: str,
     rejects_path: str,
     assumptions: Assumptions = Assumptions(),
+    versioned: bool = False,
 ) -> Release:
     """Replace the output by the company-year table of one or both sources, and set unusable rows aside."""
     missing = {}
@@ -85,12 +102,17 @@ def publish(
     for source, codes in missing.items():
         if codes:
             log.warning("Source '%s' has no column for the accounts %s; they count as 0", source, ", ".join(codes))
-    return Release(replace_table(full_table(staging, extract, assumptions), output_path), missing)
+    table = full_table(staging, extract, assumptions)
+    if versioned:
+        folder = ReleaseFolder(table.sparkSession, output_path)
+        return Release(folder.publish(table), missing, folder.releases()[:-1])
+    stored = replace_table(table, output_path)
+    return Release(stored, missing, storage.replaced_versions(table.sparkSession, output_path))
 
 
 def ingest_deliveries(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """Add the deliveries to staging, and return all of staging as it then is."""
-    mapping = read_mapping(spark, settings.mapping_path).with_identity(settings.extra_identity)
+    mapping = read_mapping(spark, settings.mapping_path).with_identity(settings.extra_identity, settings.all_identity)
     packed = spark.read.parquet(settings.landing_table) if settings.landing_table else None
     archives = find_archives(spark, settings.archive_folder, settings.archive_file, packed=packed)
     counts = ingest(archives, mapping, settings.staging_path, f"{settings.rejects_path}/archives")
@@ -98,13 +120,23 @@ def ingest_deliveries(spark: SparkSession, settings: JobSettings) -> DataFrame:
     return read_staging(spark, settings.staging_path, mapping.keys)
 
 
+def _extract(spark: SparkSession, settings: JobSettings) -> DataFrame | None:
+    """Reading checks the headers, so a job does it first, and a wrong file stops it before staging changes."""
+    return read_extract_file(spark, settings.extract_file) if settings.merge else None
+
+
+def _release(settings: JobSettings, staging: DataFrame, extract: DataFrame | None) -> Release:
+    paths = (settings.output_path, settings.rejects_path)
+    release = publish(staging, extract, *paths, settings.assumptions, settings.versioned_output)
+    if settings.kept_releases is not None:
+        for path in release.expired(settings.kept_releases):
+            log.info("Expired release: %s", path)
+    return release
+
+
 def _ingest_and_publish(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, Release]:
-    # The extract's header is checked first, so that a wrong file stops the run before staging changes.
-    extract = None
-    if settings.merge:
-        extract = read_extract_file(spark, settings.extract_file, multiline=settings.multiline_extract)
-    staging = ingest_deliveries(spark, settings)
-    return staging, publish(staging, extract, settings.output_path, settings.rejects_path, settings.assumptions)
+    extract, staging = _extract(spark, settings), ingest_deliveries(spark, settings)
+    return staging, _release(settings, staging, extract)
 
 
 def run(spark: SparkSession, settings: JobSettings) -> Release:
@@ -113,27 +145,36 @@ def run(spark: SparkSession, settings: JobSettings) -> Release:
 
 
 def refresh(spark: SparkSession, settings: JobSettings, earlier: DataFrame | None = None) -> DataFrame:
-    """Run the job and tell how the filings' company-years changed since the ``earlier`` view of staging.
+    """Run the job and tell of each of the filings' company-years whether it is ``new``, ``replaced`` or ``kept``.
 
-    That is staging just before this run, unless given. A DataFrame keeps the file listing that it was
-    made with, so it goes on showing the old state while staging grows.
+    It is compared with the ``earlier`` view of staging, which is that just before this run unless given. A
+    DataFrame keeps the file listing that it was made with, so it goes on showing the old state while staging grows.
+    Old winners are worked out only for the companies in the files that were added.
     """
     if earlier is None:
         earlier = read_staging(spark, settings.staging_path)
-    return release_changes(earlier, _ingest_and_publish(spark, settings)[0])
-
-
-def release_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
-    """Per company-year of the ``current`` staging: ``new``, ``replaced`` by another filing, or ``kept``."""
+    staging, release = _ingest_and_publish(spark, settings)
+    added = map(unquote, set(staging.inputFiles()) - set(earlier.inputFiles()))
+    changes = changed_years(earlier, staging, spark.read.schema("siren string").parquet(*added), ["C_IS_Sales"])
     shown = [CLOSING, "_DI", "C_IS_Sales", "C_IS_EBITDA"]
-    origin = lineage(current)
+    # Where the extract wins, a merged release does not show the filing.
+    current = year_winners(staging, columns=shown) if settings.merge else release.table
+    return (
+        current.select(*YEAR_KEY, *shown)
+        .join(changes.hint("merge"), YEAR_KEY, "left")
+        .withColumn("old_sales", F.expr("if(change IS NULL, C_IS_Sales, old.C_IS_Sales)"))
+        .selectExpr(*YEAR_KEY, *shown, "old_sales", "coalesce(change, 'kept') AS change")
+    )
 
-    def winners(staging: DataFrame, columns: list[str]) -> DataFrame:
-        rows = year_winners(staging, columns=columns)
-        parts = (F.col(name) if name in rows.columns else F.lit(None) for name in origin)
-        return rows.select(*YEAR_KEY, *columns, F.array(*(part.cast("string") for part in parts)).alias("filing"))
 
-    old = winners(earlier, ["C_IS_Sales"]).withColumnsRenamed({"C_IS_Sales": "old_sales", "filing": "old_filing"})
-    change = "CASE WHEN old_filing IS NULL THEN 'new' WHEN old_filing = filing THEN 'kept' ELSE 'replaced' END"
-    paired = winners(current, shown).join(old.hint("merge"), YEAR_KEY, "left")
-    return paired.selectExpr(*YEAR_KEY, *shown, "old_sales", f"{change} AS change")
+def retract(spark: SparkSession, settings: JobSettings, first_day: date, last_day: date) -> DataFrame:
+    """Withdraw the deliveries of these days, publish again, and tell what became of each company-year.
+
+    The withdrawn rows go to the folder ``withdrawn`` under the rejects. Running it again changes nothing more.
+    """
+    extract, keys = _extract(spark, settings), read_mapping(spark, settings.mapping_path).keys
+    withdrawn = Retraction(settings.staging_path, f"{settings.rejects_path}/withdrawn", first_day, last_day).run(spark)
+    # A column that only withdrawn files had is still one of staging.
+    remaining = read_staging(spark, settings.staging_path, keys).unionByName(withdrawn.limit(0), True)
+    _release(settings, remaining, extract)
+    return retraction_effects(remaining, withdrawn)

@@ -6,12 +6,15 @@ headline columns as read back from there.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.functions import metrics
 from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS, ORIGIN_COLUMNS, YEAR_KEY
 from ledgermill.operators.accounts import accepted_filings, form_lines, wide_accounts
-from ledgermill.plans import job
+from ledgermill.operators.identity_fields import published_identity
+from ledgermill.plans import cleaning, job
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.financials import best_filing_report, filing_metrics, full_table
 from ledgermill.plans.ingest import examine, quarantine, read_quarantine, rejects_among
@@ -21,6 +24,7 @@ from ledgermill.sinks.parquet import replace_table
 from ledgermill.sinks.sql_table import SqlTable, embedded_database
 from ledgermill.sources import tables
 from ledgermill.sources.filings import parse_filings
+from ledgermill.sources.mapping import checked_mapping
 from ledgermill.workspace import new_folder
 
 _KEY = (*YEAR_KEY, "source")
@@ -56,6 +60,25 @@ def company_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, tables.staging(spark, data_dir), None).select(*FILING_HEADLINES)
 
 
+def publish_all_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job with every identity field that the filings have, and list the published values."""
+    settings = replace(job_settings(spark, data_dir), all_identity=True)
+    return published_identity(job.run(spark, settings).table)
+
+
+def cleaned_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the merged table with wrong ids and units repaired, and mark the rows that a repair touched."""
+    cleaned, folder = cleaning.clean_sources(*tables.both_sources(spark, data_dir)), new_folder(spark, "cleaned")
+    table = cleaning.publish_cleaned(cleaned, f"{folder}/financials", f"{folder}/records")
+    figures = ("_DI", "C_IS_Sales", "C_IS_EBITDA", "BS_Passif", "C_BS_Net_Debt", "C_IS_EBITDA_Margin", "C_BS_Adj_ROCE")
+    return cleaning.with_repair_marks(table, cleaned, figures)
+
+
+def load_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the code mapping, and show which staging column each of its rows feeds."""
+    return checked_mapping(tables.read(spark, data_dir, "code_mapping"))
+
+
 def extract_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one row per company and year from the extract alone, with all metrics."""
     table = published(spark, None, tables.extract(spark, data_dir))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import storage
-from ledgermill.functions.text import literal
+from ledgermill.operators.joins import possibly_in
+from ledgermill.operators.ordering import in_order
 from ledgermill.plans.ingest import ingest, read_quarantine
 from ledgermill.sources.mapping import CodeMapping
+from ledgermill.workspace import checkpointed, new_folder
 
 
 @dataclass(frozen=True)
@@ -31,24 +33,38 @@ class ResumableIngest:
         """The finished archives, each with the number of the run that finished it."""
         return storage.read_or_empty(spark, self.ledger_path, "file_path string, run_number int")
 
-    def _next_step(self, archives: DataFrame) -> list[str]:
-        finished = self.ledger(archives.sparkSession).hint("merge")
-        pending = archives.select("file_path").join(finished, "file_path", "left_anti")
-        return [row.file_path for row in pending.orderBy("file_path").take(self.archives_per_step)]
+    def _steps(self, pending: DataFrame) -> DataFrame:
+        """Give each path its ``step``. Archives that a stopped run has ``begun`` to store come first."""
+        staged, rejected = (
+            storage.read_or_empty(pending.sparkSession, path, "file_path string").select("file_path")
+            for path in (self.staging_path, self.rejects_path)
+        )
+        traces = possibly_in(staged.union(rejected), pending, ["file_path"]).distinct().withColumn("begun", F.lit(True))
+        marked = pending.join(traces.hint("merge"), "file_path", "left").fillna(False)
+        ordered = in_order(marked, [], [F.desc("begun"), "file_path"])
+        return ordered.selectExpr("file_path", "begun", f"(position - 1) div {self.archives_per_step} AS step")
 
     def run(self, archives: DataFrame) -> int:
-        """Ingest the archives that the ledger lacks, and return their number. With none, nothing is written."""
-        run_number = (self.ledger(archives.sparkSession).agg(F.max("run_number")).first()[0] or 0) + 1
-        finished = 0
-        while paths := self._next_step(archives):
-            # Unlike a join, these filters reach the file listing, so finished archives are not read again.
-            step = archives.where(F.col("file_path").between(paths[0], paths[-1]))
-            step = step.where(f"file_path IN ({', '.join(map(literal, paths))})")
-            ingest(step, self.mapping, self.staging_path, self.rejects_path, skip_known=True)
+        """Ingest the archives that the ledger lacks, and return their number. With none, no output is written.
+
+        The backlog is worked out once and written to the shared folder by step, so a step reads nothing but its own.
+        """
+        spark, ledger = archives.sparkSession, self.ledger(archives.sparkSession)
+        pending = checkpointed(archives.select("file_path").join(ledger.hint("merge"), "file_path", "left_anti"))
+        if pending.isEmpty():
+            return 0
+        run_number = (ledger.agg(F.max("run_number")).first()[0] or 0) + 1
+        backlog, folder = checkpointed(self._steps(pending)), new_folder(spark, "backlog")
+        count, begun = backlog.agg(F.count("*"), F.count_if("begun")).first()
+        if "file_bytes" in archives.columns:
+            backlog = possibly_in(archives, backlog, ["file_path"]).join(backlog.hint("merge"), "file_path")
+        backlog.write.partitionBy("step").parquet(folder)
+        for number, first in enumerate(range(0, count, self.archives_per_step)):
+            step = spark.read.parquet(f"{folder}/step={number}")
+            ingest(step, self.mapping, self.staging_path, self.rejects_path, skip_known=first < begun)
             entries = step.select("file_path", F.lit(run_number).alias("run_number"))
             entries.hint("rebalance").write.parquet(self.ledger_path, mode="append")
-            finished += len(paths)
-        return finished
+        return count
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Per finished archive: ``done`` or why it was refused whole, and its rows in staging and quarantine."""

@@ -43,9 +43,10 @@ def delivery_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many entries of each inner ZIP pass the name tests and go on as XML members."""
-    members = unpack(tables.archives(spark, data_dir)).where("content IS NOT NULL")
-    return members.groupBy("file_path", "inner_name").agg(F.count("*").alias("members"))
+    """How many entries of each readable inner ZIP pass the name tests and go on as XML members; 0 if none does."""
+    is_member = F.col("member_name") != ""
+    entries = unpack(tables.archives(spark, data_dir), mark_empty=True).where(is_member | F.col("content").isNotNull())
+    return entries.groupBy("file_path", "inner_name").agg(F.count_if(is_member).alias("members"))
 
 
 # From XML to accounts
@@ -80,9 +81,9 @@ def cast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form line behind each account of each readable document."""
-    lines = accounts.form_lines(_parsed(spark, data_dir), _DOCUMENT)
-    return accounts.mapped_lines(lines, tables.mapping(spark, data_dir), _DOCUMENT)
+    """Every account of each readable document, with the form line behind it if there is one."""
+    readable = accounts.readable_filings(_parsed(spark, data_dir))
+    return accounts.mapped_lines(readable, tables.mapping(spark, data_dir), _DOCUMENT)
 
 
 def select_mapped_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,10 +253,7 @@ def top_sales_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-years of both sources, one below the other, in the columns that they share."""
-    staging, extract = tables.both_sources(spark, data_dir)
-    shared = [quoted(name) for name in financials.published_columns(staging, extract)]
-    filed, supplied = financials.full_table(staging), financials.full_table(None, extract)
-    return filed.selectExpr(*shared).union(supplied.selectExpr(*shared))
+    return financials.both_versions(*tables.both_sources(spark, data_dir))
 
 
 def source_precedence(spark: SparkSession, data_dir: str) -> DataFrame:

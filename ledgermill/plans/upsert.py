@@ -27,8 +27,8 @@ def _decide(finalists: DataFrame, batch: int) -> DataFrame:
     """Hold the contest again for stored and new finalists, and keep the years in which a new one remains."""
     year = Window.partitionBy(*YEAR_KEY)
     # Both sides are down to one row per closing date, so one shuffle by year serves every window below.
-    field = finalists.repartition(*YEAR_KEY).withColumn("first_batch", F.min("first_batch").over(year))
-    field = _finalists(field)
+    first_batch = F.coalesce(F.min(F.when(~F.col("is_new"), F.col("first_batch"))).over(year), "first_batch")
+    field = _finalists(finalists.repartition(*YEAR_KEY).withColumn("first_batch", first_batch))
     wins = F.row_number().over(year.orderBy(*year_order(field))) == 1
     decided = field.withColumns(
         {
@@ -45,11 +45,14 @@ class CurrentFinancials:
     """A stored company-year table that equals a full rebuild over all the batches merged so far.
 
     Beside each published row it keeps the year's other finalists. They are needed because a better-coded
-    filing with lower sales can displace the winner and hand the year to another closing date.
+    filing with lower sales can displace the winner and hand the year to another closing date. Companies are dealt
+    into ``buckets``, and a batch reads only those of its own companies; choose about one per gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, path: str, assumptions: Assumptions = Assumptions()) -> None:
-        self.stored = BatchTable(spark, path, YEAR_KEY)
+    def __init__(
+        self, spark: SparkSession, path: str, assumptions: Assumptions = Assumptions(), buckets: int = 32
+    ) -> None:
+        self.stored = BatchTable(spark, path, YEAR_KEY, buckets)
         self.assumptions = assumptions
 
     def merge_filings(self, staged: DataFrame, batch: int | None = None) -> None:
@@ -60,16 +63,15 @@ class CurrentFinancials:
         """Merge a batch of contenders, writing only the years that it changes.
 
         Rows that were merged before change nothing, so after a stop it is safe to feed any batch again.
-        Giving batches rising numbers saves that work, as a number that is stored already is skipped.
+        Numbering the batches, in any order, saves that work, as a number that is stored already is skipped.
         """
-        next_batch = self.stored.next_batch()
         if batch is None:
-            batch = next_batch
-        elif batch < next_batch:
+            batch = self.stored.next_batch()
+        elif self.stored.has_batch(batch):
             return
         marks = {"is_new": True, "is_published": False, "first_batch": batch, "last_batch": batch}
         field = _finalists(contenders.withColumns({name: F.lit(mark) for name, mark in marks.items()}))
-        if next_batch > 0:
+        if not self.stored.is_empty():
             rivals = self.stored.read(covering=contenders).drop(*METRICS).withColumn("is_new", F.lit(False))
             # A row that was stored before an account first appeared has a null there.
             amounts = [quoted(published_name(key)) for key in published_keys(rivals)]

@@ -167,27 +167,6 @@ def period_chain_breaks(staging: DataFrame) -> DataFrame:
     )
 
 
-def invalid_company_ids(staging: DataFrame) -> DataFrame:
-    """Ids that cannot be a company's, and so split its history, with the id that was probably meant.
-
-    An id has nine digits, the last a Luhn check digit. Fourteen digits name an establishment and start with
-    its company's id. ``suggestion_filings`` counts what is staged under the suggested id.
-    """
-    ids = checkpointed(usable_filings(staging).groupBy("SIREN").agg(F.count_distinct("filing_id").alias("filings")))
-    weighted = "transform(sequence(1, 8), place -> int(substr(SIREN, place, 1)) * (2 - place % 2))"
-    luhn_sum = f"aggregate({weighted}, 0L, (total, term) -> total + term div 10 + term % 10)"
-    faulty = ids.selectExpr(
-        "*",
-        rf"""CASE WHEN SIREN RLIKE r'^[0-9]{{9}}\z' THEN concat(left(SIREN, 8), pmod(-({luhn_sum}), 10))
-                 WHEN SIREN RLIKE r'^[0-9]{{14}}\z' THEN left(SIREN, 9) END AS suggestion""",
-        """CASE WHEN suggestion IS NULL THEN 'malformed' WHEN length(SIREN) = 14 THEN 'establishment_id'
-                WHEN suggestion <> SIREN THEN 'bad_check_digit' END AS problem""",
-    ).where("problem IS NOT NULL")
-    return faulty.join(ids.toDF("suggestion", "known").hint("merge"), "suggestion", "left").selectExpr(
-        "SIREN", "problem", "filings", "suggestion", "coalesce(known, 0) AS suggestion_filings"
-    )
-
-
 def unit_error_suspects(staging: DataFrame, factor: float = 100, min_filings: int = 3) -> DataFrame:
     """Filings whose balance-sheet total is ``factor`` times above or below the company's median.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.quality import deliveries, documents, filings, reconciliation, sketches
+from ledgermill.quality import company_ids, deliveries, documents, filings, keying, reconciliation, sketches
 from ledgermill.sinks.parquet import replace_table
 from ledgermill.sources import tables
 from ledgermill.workspace import new_folder
@@ -88,8 +88,19 @@ def period_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company ids with a wrong length or check digit, and the id that was probably meant."""
-    return filings.invalid_company_ids(tables.staging(spark, data_dir))
+    """Company ids that are malformed, an establishment's or mistyped, and the id that was probably meant."""
+    return company_ids.invalid_company_ids(tables.staging(spark, data_dir))
+
+
+def reassign_agent_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real company behind each filing that an agent lodged under its own id."""
+    staging, extract = tables.both_sources(spark, data_dir)
+    return company_ids.reassign_agent_filings(staging, extract, company_ids.filing_agents(staging))
+
+
+def locate_keying_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings whose totals do not add up, with the one mistyped amount that would explain it."""
+    return keying.locate_keying_errors(tables.staging(spark, data_dir))
 
 
 def extract_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:

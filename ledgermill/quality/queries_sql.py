@@ -111,23 +111,74 @@ FROM best own ASOF JOIN best past ON past.SIREN = own.SIREN AND past.date_clotur
 WHERE stated_previous <> known_previous AND regexp_full_match(stated_previous, '[0-9]{{8}}')
     AND year(try_strptime(stated_previous, '%Y%m%d')) > 0"""
 
+_COMPARABLE = r"nullif(trim(regexp_replace(lower({}), '[\s\v]+', ' ', 'g'), ' '), '')"
+
 INVALID_COMPANY_IDS = f"""WITH {FILING_TABLES},
 ids AS (SELECT SIREN, count(*) AS filings FROM usable GROUP BY SIREN),
-endings AS (
-    SELECT SIREN, SIREN[:8] || unnest(range(10)) AS trial FROM ids WHERE regexp_full_match(SIREN, '[0-9]{{9}}')),
+identities AS (
+    SELECT DISTINCT SIREN, filings, code_postal,
+        {_COMPARABLE.format("denomination")} AS name, {_COMPARABLE.format("adresse")} AS address
+    FROM usable JOIN ids USING (SIREN) WHERE regexp_full_match(SIREN, '[0-9]{{9}}')),
 suggestions AS (
-    SELECT SIREN, trial AS suggestion, 'bad_check_digit' AS problem
-    FROM (SELECT *, unnest(range(1, 10)) AS place FROM endings) GROUP BY SIREN, trial
-    HAVING sum(try_cast(if(place % 2 = 1, trial, translate(trial, '0123456789', '0246813579'))[place] AS INT)) % 10 = 0
+    SELECT own.SIREN, first(twin.SIREN ORDER BY twin.filings DESC, twin.SIREN) AS suggested_siren, 'mistyped' AS problem
+    FROM identities own JOIN identities twin USING (name)
+    WHERE (own.address = twin.address OR own.code_postal = twin.code_postal) AND twin.filings > own.filings
+        AND levenshtein(own.SIREN, twin.SIREN) = 1
+    GROUP BY own.SIREN
     UNION ALL
     SELECT SIREN, SIREN[:9], 'establishment_id' FROM ids WHERE regexp_full_match(SIREN, '[0-9]{{14}}'))
-SELECT own.SIREN, coalesce(problem, 'malformed') AS problem, own.filings, suggestion,
+SELECT own.SIREN, coalesce(problem, 'malformed') AS problem, own.filings, suggested_siren,
     coalesce(meant.filings, 0) AS suggestion_filings
-FROM ids own LEFT JOIN suggestions USING (SIREN) LEFT JOIN ids meant ON meant.SIREN = suggestion
-WHERE suggestion IS DISTINCT FROM own.SIREN"""
+FROM ids own LEFT JOIN suggestions USING (SIREN) LEFT JOIN ids meant ON meant.SIREN = suggested_siren
+WHERE suggested_siren IS NOT NULL OR NOT regexp_full_match(own.SIREN, '[0-9]{{9}}')"""
+
+REASSIGN_AGENT_FILINGS = f"""WITH {BOTH_TABLES},
+filed AS (SELECT *, {_COMPARABLE.format("denomination")} AS name, nullif(code_postal, '') AS postcode FROM usable),
+agents AS (SELECT SIREN FROM filed GROUP BY SIREN HAVING count(DISTINCT name) >= 5),
+votes AS (
+    SELECT name, postcode, SIREN AS client, count(*) AS votes
+    FROM (SELECT SIREN, name, postcode FROM filed
+          UNION ALL SELECT SIREN, {_COMPARABLE.format("company_name")}, postcode FROM extract_rows WHERE status = 'ok')
+    WHERE regexp_full_match(SIREN, '[0-9]{{9}}') AND SIREN NOT IN (FROM agents) GROUP BY ALL)
+SELECT filing_id, SIREN AS agent_siren, date_cloture_exercice,
+    first(client ORDER BY votes DESC, client) AS client_siren, coalesce(max(votes), 0) AS witnesses,
+    count(client) AS candidate_ids
+FROM filed JOIN agents USING (SIREN) LEFT JOIN votes USING (name, postcode) GROUP BY ALL"""
+
+LOCATE_KEYING_ERRORS = """
+WITH equations(equation, total, parts) AS (VALUES
+    (1, 'CO', 'AA AB CX AF AH AJ AL AN AP AR AT AV AX CS CU BB BD BF BH BL BN BP BR BT BV BX BZ CB CD CF CH CW CM CN'),
+    (2, '1A', 'AC CQ AG AI AK AM AO AQ AS AU AW AY CT CV BC BE BG BI BM BO BQ BS BU BW BY CA CC CE CG CI'),
+    (3, 'CO', 'EE 1A'),
+    (4, 'EE', 'DL DO DR DS DT DU DV DW DX DY DZ EA EB ED'),
+    (5, 'FR', 'FL FM FN FO FP FQ'),
+    (6, 'GF', 'FS FT FU FV FW FX FY FZ GA GB GC GD GE')),
+terms AS (
+    SELECT equation, total AS account_key, -1 AS sign FROM equations
+    UNION ALL SELECT equation, unnest(string_split(parts, ' ')), 1 FROM equations),
+cells AS (
+    SELECT filing_id, upper(name[5:]) AS account_key, amount
+    FROM (UNPIVOT (SELECT DISTINCT filing_id, COLUMNS('^amt_') FROM staged_filings)
+          ON COLUMNS('^amt_') INTO NAME name VALUE amount)
+    WHERE isfinite(amount)),
+gaps AS (
+    SELECT filing_id, equation, sum(sign * amount) AS gap, max(abs(gap)) OVER (PARTITION BY filing_id) AS worst_gap
+    FROM cells JOIN terms USING (account_key) GROUP BY filing_id, equation QUALIFY worst_gap > 5000),
+trials AS (
+    SELECT *, unnest(['extra_digit', 'lost_digit', 'wrong_sign']) AS slip,
+        unnest([amount / 10, amount * 10, -amount]) AS suggested
+    FROM cells),
+cures AS (
+    SELECT filing_id, account_key, slip, amount, suggested, count(*) OVER (PARTITION BY filing_id) AS repairs
+    FROM trials JOIN gaps USING (filing_id) LEFT JOIN terms USING (equation, account_key)
+    GROUP BY filing_id, account_key, slip, amount, suggested
+    HAVING max(abs(gap + coalesce(sign, 0) * (suggested - amount))) <= 20)
+SELECT DISTINCT filing_id, worst_gap, coalesce(cures.repairs, 0)::INT AS repairs, sole.account_key, sole.slip,
+    sole.amount AS filed_amount, sole.suggested AS suggested_amount
+FROM gaps LEFT JOIN cures USING (filing_id) LEFT JOIN (FROM cures WHERE repairs = 1) sole USING (filing_id)"""
 
 EXTRACT_UNIT_ERRORS = f"""WITH {BOTH_TABLES}
-SELECT SIREN, year, f._EE AS filed_total, e._EE AS extract_total, e._EE / nullif(f._EE, 0) AS factor,
+SELECT SIREN, year, line_id, f._EE AS filed_total, e._EE AS extract_total, e._EE / nullif(f._EE, 0) AS factor,
     e._FL - f._FL AS excess_sales
 FROM company_financials f JOIN extract_financials e USING (SIREN, year) WHERE factor BETWEEN 500 AND 2000"""
 

@@ -30,9 +30,10 @@ _REPORT_ORDER = (*YEAR_KEY, "source")
 
 
 def _side_by_side(staging: DataFrame, extract: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    """Per company and year, each source's columns in a struct named after the source."""
+    """Per company and year, each source's columns in a struct named after the source, and the extract's line."""
     filed = year_winners(staging, columns=columns).select(*YEAR_KEY, F.struct(*columns).alias(FILING))
-    supplied = year_winners(None, extract, columns=columns).select(*YEAR_KEY, F.struct(*columns).alias(EXTRACT))
+    lines = year_winners(None, extract, columns=columns)
+    supplied = lines.select(*YEAR_KEY, "line_id", F.struct(*columns).alias(EXTRACT))
     return filed.join(supplied.hint("merge"), YEAR_KEY, how)
 
 
@@ -83,6 +84,7 @@ def extract_unit_errors(staging: DataFrame, extract: DataFrame) -> DataFrame:
     """
     pairs = _side_by_side(staging, extract, ["BS_Passif", "C_IS_Sales"], "inner").selectExpr(
         *YEAR_KEY,
+        "line_id",
         f"{FILING}.BS_Passif AS filed_total",
         f"{EXTRACT}.BS_Passif AS extract_total",
         "try_divide(extract_total, filed_total) AS factor",

@@ -1,75 +1,160 @@
-"""A keyed table on plain Parquet that is updated batch by batch, writing only the keys that changed."""
+"""A keyed table on plain Parquet that is updated batch by batch, touching only the buckets of the batch's keys."""
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill import storage
 from ledgermill.operators.joins import possibly_in
 
 
-class _Folder(NamedTuple):
-    batch: int
-    is_snapshot: bool
-    path: str
+@dataclass(frozen=True)
+class _Commit:
+    """One version of the table: the folders of each bucket, all columns, and the stored batches as ranges."""
+
+    buckets: int
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    columns: dict[str, dict] = field(default_factory=dict)
+    batches: list[list[int]] = field(default_factory=list)
+
+    @property
+    def name(self) -> str:
+        return f"commit-{self.version:012d}.json"
+
+    @property
+    def needs(self) -> set[str]:
+        return {self.name}.union(*self.folders.values())
+
+    def with_batch(self, batch: int) -> _Commit:
+        ranges: list[list[int]] = []
+        for first, last in sorted([*self.batches, [batch, batch]]):
+            if ranges and first <= ranges[-1][1] + 1:
+                ranges[-1][1] = max(ranges[-1][1], last)
+            else:
+                ranges.append([first, last])
+        return replace(self, version=self.version + 1, batches=ranges)
 
 
-@dataclass(frozen=True)
 class BatchTable:
-    """One folder per batch; the current rows of a key are those of the last batch that wrote the key.
+    """One folder per batch, split into buckets by the first key. A key's rows are those that were stored last.
 
-    A folder counts once Spark has put its ``_SUCCESS`` marker there, so a batch is stored whole or not at
-    all, and readers never see one in progress. A snapshot holds the whole table and spares readers every
-    folder before it. No folder is ever changed or removed.
+    A batch counts once a small commit file names its folders, so it is stored whole or not at all, and readers never
+    see one in progress. A bucket that has gathered more than ``compact_above`` folders is rewritten by itself.
+    The number of ``buckets`` is fixed by the first batch. There must be one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    batches_per_snapshot: int = 32
-
-    def _live_folders(self) -> list[_Folder]:
-        markers = storage.matching(self.spark, f"{self.path}/{{changes,snapshot}}-*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/(changes|snapshot)-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-        folders = sorted(_Folder(int(name[3]), name[2] == "snapshot", name[1]) for name in found if name)
-        one_per_batch = list({folder.batch: folder for folder in folders}.values())
-        start = max((at for at, folder in enumerate(one_per_batch) if folder.is_snapshot), default=0)
-        return one_per_batch[start:]
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 32, compact_above: int = 16
+    ) -> None:
+        self.spark, self.path, self.keys, self.compact_above = spark, path.rstrip("/"), keys, compact_above
+        self._known = _Commit(buckets)
+        self._written: set[str] = set()
+
+    def _names(self, pattern: str) -> list[str]:
+        """What matches a pattern inside the table's folder, relative to it and in order."""
+        found = storage.matching(self.spark, f"{self.path}/{pattern}")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+
+    def _load(self, name: str) -> _Commit:
+        return _Commit(**json.loads(storage.read_note(self.spark, f"{self.path}/{name}")))
+
+    def _latest(self) -> _Commit:
+        """The folder is listed only if another object has written to it."""
+        successor = replace(self._known, version=self._known.version + 1)
+        own, newer = (storage.exists(self.spark, f"{self.path}/{commit.name}") for commit in (self._known, successor))
+        if (newer or not own) and (names := self._names("commit-*.json")):
+            self._known = self._load(names[-1])
+        return self._known
+
+    def is_empty(self) -> bool:
+        """Whether no batch is stored yet."""
+        return not self._latest().batches
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the batch of this number is stored."""
+        return any(first <= batch <= last for first, last in self._latest().batches)
 
     def next_batch(self) -> int:
-        """The lowest number that a new batch may have: 0 at first, then one more than the last stored."""
-        return max((folder.batch + 1 for folder in self._live_folders()), default=0)
+        """0 at first, then one more than the highest number stored."""
+        return max((last + 1 for _, last in self._latest().batches), default=0)
 
-    def read(self, covering: DataFrame | None = None) -> DataFrame:
-        """The current rows. With ``covering``, those of its keys and of few others."""
-        paths = [folder.path for folder in self._live_folders()]
-        if not paths:
-            raise FileNotFoundError(f"No batch is stored at {self.path}")
-        versions = self.spark.read.parquet(*paths, mergeSchema=True)
+    def _bucket(self, commit: _Commit) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(commit.buckets)).cast("string").alias("bucket")
+
+    def _read(self, commit: _Commit, buckets: Iterable[str], covering: DataFrame | None = None) -> DataFrame:
+        chains = [commit.folders.get(bucket, []) for bucket in buckets]
+        schema = StructType.fromJson({"fields": list(commit.columns.values())})
+        paths = [f"{self.path}/{name}" for names in chains for name in names]
+        versions = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         if covering is not None:
             versions = possibly_in(versions, covering, self.keys)
-        if len(paths) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("stored_in_batch")))
+        if any(len(names) > 1 for names in chains):
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("stored_in_version")))
             versions = versions.withColumn("age", age).where("age = 1").drop("age")
-        return versions.drop("stored_in_batch")
+        return versions.drop("stored_in_version")
 
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        stamped = rows.withColumn("stored_in_batch", F.lit(batch).cast("bigint"))
-        stamped.write.parquet(f"{self.path}/{kind}-{batch:08d}-{uuid.uuid4().hex}")
+    def read(self, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``covering``, those of its keys and of few others, from their buckets alone."""
+        commit = self._latest()
+        if not commit.batches:
+            raise FileNotFoundError(f"No batch is stored at {self.path}")
+        if covering is None:
+            return self._read(commit, commit.folders)
+        touched = covering.select(self._bucket(commit)).distinct().collect()
+        return self._read(commit, [row.bucket for row in touched], covering)
+
+    def _write(self, rows: DataFrame, commit: _Commit, replacing: Iterable[str] = ()) -> _Commit:
+        name = f"rows-{commit.version:012d}-{uuid.uuid4().hex}"
+        stamped = rows.withColumn("stored_in_version", F.lit(commit.version).cast("bigint"))
+        dealt = stamped.select("*", self._bucket(commit)).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        written = self._names(f"{name}/bucket=*")
+        self._written.update([name, *written])
+        folders = {bucket: commit.folders[bucket] for bucket in commit.folders.keys() - set(replacing)}
+        for folder in written:
+            bucket = folder.rpartition("=")[2]
+            folders[bucket] = [*folders.get(bucket, []), folder]
+        columns = commit.columns | {column.name: column.jsonValue() for column in stamped.schema}
+        return replace(commit, folders=folders, columns=columns)
+
+    def _commit(self, commit: _Commit) -> None:
+        storage.write_note(self.spark, f"{self.path}/{commit.name}", json.dumps(asdict(commit)))
+        self._known = commit
+        self._written.add(commit.name)
 
     def store_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshot", batch)
+        commit = self._latest().with_batch(batch)
+        self._commit(self._write(rows, commit, replacing=commit.folders))
 
     def store_changes(self, rows: DataFrame, batch: int) -> None:
         """Replace all rows of the keys that occur in ``rows``, and leave the other keys as they are."""
-        self._write(rows, "changes", batch)
-        if len(self._live_folders()) > self.batches_per_snapshot:
-            self.store_snapshot(self.read(), batch)
+        commit = self._write(rows, self._latest().with_batch(batch))
+        if crowded := [bucket for bucket, names in commit.folders.items() if len(names) > self.compact_above]:
+            commit = self._write(self._read(commit, crowded), commit, replacing=crowded)
+        self._commit(commit)
+
+    def _unneeded(self, names: Iterable[str], versions: int) -> list[str]:
+        if versions < 1:
+            raise ValueError("The latest version is always needed")
+        needed = set().union(*(self._load(name).needs for name in self._names("commit-*.json")[-versions:]))
+        return sorted(set(names) - needed - {name.partition("/")[0] for name in needed})
+
+    def superseded(self, versions: int = 1) -> list[str]:
+        """The paths that none of the last ``versions`` versions needs. They can go while no batch is being written."""
+        names = [*self._names("{rows,commit}-*"), *self._names("rows-*/bucket=*")]
+        return [f"{self.path}/{name}" for name in self._unneeded(names, versions)]
+
+    def retire(self, versions: int = 1) -> None:
+        """Remove those superseded paths that this very object wrote. What earlier runs wrote is never removed."""
+        for name in self._unneeded(self._written, versions):
+            storage.remove_own(self.spark, f"{self.path}/{name}")
+            self._written.remove(name)

@@ -1,8 +1,9 @@
 """Unpacking deliveries, which are ZIPs of ZIPs of XML filings.
 
-A ZIP cannot be split, and one stock delivery may hold a large share of all filings. So the two levels are
-opened in two stages with a shuffle between them: inner ZIPs travel still compressed, and whatever follows
-is spread evenly over the cluster however uneven the deliveries are.
+One stock delivery may hold a large share of all filings. So only the directory of a landed archive is read in one
+place. Its entries are dealt out in ranges, and many tasks open the file to fetch them. Small inner ZIPs then travel
+still compressed and large ones member by member, so whatever follows is spread evenly over the cluster. Neither
+level is ever held in memory whole, unless the archive comes as a row of a packed table.
 """
 
 from __future__ import annotations
@@ -14,11 +15,17 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermill.functions.keys import ORIGIN_COLUMNS
+from ledgermill.task_files import open_seekable
 from ledgermill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,12 +34,14 @@ BAD_ARCHIVE = "bad_archive"
 
 # Unpacked bytes that a task holds before handing them on.
 _BATCH_BYTES = 8 << 20
+_LONGEST_SPARK_VALUE = 2**31 - 2**20
 
-# Spark cannot hold a longer value. Its ZIP counts as unreadable, so that it does not end the whole run.
-_MAX_ENTRY_BYTES = 2_000_000_000
-
-_SCHEMA = "file_path string, inner_name string, member_name string, content binary"
-_Entry = tuple[str, str, str, bytes | None]
+_MEMBERS = pa.schema(dict.fromkeys(ORIGIN_COLUMNS, pa.string()) | {"content": pa.binary()})
+_DIRECTORY = pa.schema({"file_path": pa.string(), "inner_name": pa.string(), "place": pa.list_(pa.int64())})
+# What it takes to read an entry without the directory, and the fixed part of the header before its data.
+_PLACE = ("header_offset", "compress_type", "compress_size", "file_size", "CRC")
+_LOCAL_HEADER = "<4s22xHH"
+_EMPTY_ZIP = b"PK\x05\x06" + bytes(18)
 
 # What zipfile and its codecs raise for truncated, corrupt, encrypted or unsupported data.
 _UNREADABLE = (
@@ -48,81 +57,141 @@ _UNREADABLE = (
 )
 
 
-def _names(archive: zipfile.ZipFile, suffix: str) -> list[str]:
-    """Each matching name once. Reading by name then gives the last entry that bears it."""
-    return [name for name in dict.fromkeys(archive.namelist()) if name.endswith(suffix)]
+def _entries(archive: zipfile.ZipFile, suffix: str) -> list[zipfile.ZipInfo]:
+    """The last entry of each matching name, in the order in which they lie in the file."""
+    named = {entry.filename: entry for entry in archive.infolist() if entry.filename.endswith(suffix)}
+    return sorted(named.values(), key=lambda entry: entry.header_offset)
 
 
-def _read(archive: zipfile.ZipFile, name: str) -> bytes:
-    if archive.getinfo(name).file_size > _MAX_ENTRY_BYTES:
-        raise OverflowError(f"{name} is too large to unpack")
-    return archive.read(name)
+def _true_size(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int:
+    with archive.open(entry) as stream:
+        return sum(map(len, iter(partial(stream.read, _BATCH_BYTES), b"")))
 
 
-def _open_inner(file_path: str, inner_name: str, member_name: str, content: bytes | None) -> Iterable[_Entry]:
-    if member_name or content is None:
-        return [(file_path, inner_name, member_name, content)]
-    try:
-        inner = zipfile.ZipFile(io.BytesIO(content))
-        names = _names(inner, ".xml")
-        members = ((file_path, inner_name, name, _read(inner, name)) for name in names)
-        if sum(entry.file_size for entry in inner.infolist()) <= _BATCH_BYTES:
-            return list(members)
-        # A damaged ZIP gives no members at all, so one too large to hold is read through once beforehand.
-        for name in names:
-            _read(inner, name)
-        return members
-    except _UNREADABLE:
-        return [(file_path, inner_name, "", None)]
+def _members(stream: IO[bytes]) -> Iterable[tuple[str, bytes | None]]:
+    """The names and contents in an inner ZIP. If it is damaged anywhere, this raises before giving any."""
+    inner = zipfile.ZipFile(stream)
+    entries = _entries(inner, ".xml")
+    if not entries:
+        return [("", _EMPTY_ZIP)]
+    if sum(entry.file_size for entry in entries) <= 8 * _BATCH_BYTES:
+        return [(entry.filename, inner.read(entry)) for entry in entries]
+    fits = [_true_size(inner, entry) <= _LONGEST_SPARK_VALUE for entry in entries]
+    return ((entry.filename, inner.read(entry) if fit else None) for entry, fit in zip(entries, fits))
 
 
-def _open_outer(file_path: str, content: bytes, split_above: int) -> Iterator[_Entry]:
+def _inner_rows(origin: tuple[str, str], open_inner: Callable[[], IO[bytes]], split_above: int) -> Iterator[tuple]:
+    """An inner ZIP as one row, or if it is larger than ``split_above`` as a row per member."""
     try:
-        outer = zipfile.ZipFile(io.BytesIO(content))
+        stream = open_inner()
+        head = stream.read(max(split_above, _BATCH_BYTES) + 1)
+        if len(head) <= split_above:
+            found = [("", head)]
+        else:
+            found = _members(io.BytesIO(head) if len(head) <= _BATCH_BYTES else stream)
     except _UNREADABLE:
-        yield file_path, "", "", None
-        return
-    for inner_name in _names(outer, ".zip"):
+        found = [("", None)]
+    return ((*origin, *member) for member in found)
+
+
+def _open_packed(split_above: int, archives: Iterable[tuple]) -> Iterator[tuple]:
+    for file_path, content in archives:
         try:
-            inner = _read(outer, inner_name)
+            outer = zipfile.ZipFile(io.BytesIO(content))
         except _UNREADABLE:
-            inner = None
-        if inner is not None and len(inner) > split_above:
-            yield from _open_inner(file_path, inner_name, "", inner)
+            yield file_path, "", "", None
+            continue
+        for entry in _entries(outer, ".zip"):
+            yield from _inner_rows((file_path, entry.filename), partial(outer.open, entry), split_above)
+
+
+def _read_directories(archives: Iterable[tuple]) -> Iterator[tuple]:
+    for file_path, is_refused in archives:
+        with io.BytesIO() if is_refused else open_seekable(file_path) as file:
+            try:
+                entries = _entries(zipfile.ZipFile(file), ".zip")
+            except _UNREADABLE:
+                yield file_path, "", None
+                continue
+        for entry in entries:
+            place = [getattr(entry, name) for name in _PLACE]
+            yield file_path, entry.filename, place if max(map(abs, place)) < 2**63 else None
+
+
+def _open_at(file: IO[bytes], place: list[int] | None) -> IO[bytes]:
+    if place is None:
+        raise zipfile.BadZipFile("The directory is unreadable")
+    entry = zipfile.ZipInfo()
+    for name, value in zip(_PLACE, place):
+        setattr(entry, name, value)
+    file.seek(entry.header_offset)
+    magic, *skipped = struct.unpack(_LOCAL_HEADER, file.read(struct.calcsize(_LOCAL_HEADER)))
+    if magic != b"PK\x03\x04":
+        raise zipfile.BadZipFile("No entry starts here")
+    file.seek(sum(skipped), io.SEEK_CUR)
+    return zipfile.ZipExtFile(file, "r", entry)
+
+
+def _fetch(split_above: int, places: Iterable[tuple]) -> Iterator[tuple]:
+    for file_path, entries in groupby(places, itemgetter(0)):
+        with open_seekable(file_path) as file:
+            for _, inner_name, place in entries:
+                yield from _inner_rows((file_path, inner_name), partial(_open_at, file, place), split_above)
+
+
+def _open_small(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for file_path, inner_name, member_name, content in rows:
+        if member_name or content is None:
+            yield file_path, inner_name, member_name, content
         else:
-            yield file_path, inner_name, "", inner
-
-
-def _as_batch(entries: list[_Entry]) -> pa.RecordBatch:
-    *origin, content = zip(*entries)
-    columns = [*(pa.array(names, pa.string()) for names in origin), pa.array(content, pa.binary())]
-    return pa.record_batch(columns, names=[*ORIGIN_COLUMNS, "content"])
-
-
-def _expand(open_row: Callable[..., Iterable[_Entry]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, held_bytes = [], 0
-    for batch in batches:
-        for row in zip(*batch.columns):
-            for entry in open_row(*(value.as_py() for value in row)):
-                held.append(entry)
-                held_bytes += sum(len(part) for part in entry if part)
-                if held_bytes >= _BATCH_BYTES:
-                    yield _as_batch(held)
-                    held, held_bytes = [], 0
-    if held:
-        yield _as_batch(held)
-
-
-def unpack(archives: DataFrame, split_above: int = 256 << 10) -> DataFrame:
+            yield from _inner_rows((file_path, inner_name), partial(io.BytesIO, content), split_above=-1)
+
+
+def _expanded(table: DataFrame, expand: Callable[[Iterable[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """Turn the rows of each partition into others, which are handed on in batches of bounded size."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for row in expand(tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns)):
+            size = sum(len(part) for part in row if part)
+            if held and held_bytes + size > _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*held)), schema)
+                held, held_bytes = [], 0
+            held.append(row)
+            held_bytes += size
+        if held:
+            yield pa.record_batch(list(zip(*held)), schema)
+
+    return table.mapInArrow(in_batches, from_arrow_schema(schema))
+
+
+def unpack(
+    archives: DataFrame,
+    *,
+    refused: Column | bool = False,
+    mark_empty: bool = False,
+    split_above: int = 256 << 10,
+    range_bytes: int = 8 << 20,
+) -> DataFrame:
     """One row per XML member: ``file_path``, ``inner_name``, ``member_name`` and its ``content``.
 
-    An unreadable outer or inner ZIP gives one row with null content and empty names below its level.
-    An inner ZIP of more than ``split_above`` bytes is shuffled member by member instead of in one piece.
+    An unreadable outer or inner ZIP gives one row with null content and empty names below its level, and so does a
+    ``refused`` archive, which is not opened. A member that unpacks to more than any Spark value can hold, 2 GiB,
+    has its name but null content. With ``mark_empty``, a sound inner ZIP without members gives a row that has
+    content but no member name.
+
+    An inner ZIP of more than ``split_above`` bytes is shuffled member by member, and a landed file is shared among
+    tasks in ranges of ``range_bytes``.
     """
-    open_outer = partial(_open_outer, split_above=split_above)
-    return (
-        archives.select("file_path", "file_bytes")
-        .mapInArrow(partial(_expand, open_outer), _SCHEMA)
-        .repartition(*ORIGIN_COLUMNS)
-        .mapInArrow(partial(_expand, _open_inner), _SCHEMA)
-    )
+    if "file_bytes" in archives.columns:
+        packed = archives.select("file_path", F.when(~F.lit(refused), F.col("file_bytes")).alias("file_bytes"))
+        inner = _expanded(packed, partial(_open_packed, split_above), _MEMBERS)
+    else:
+        # These rows are tiny but stand for much work, so the number of tasks is not left to their size.
+        tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        paths = archives.select("file_path", F.lit(refused).alias("refused")).repartition(tasks, "file_path")
+        places, offset = _expanded(paths, _read_directories, _DIRECTORY), F.get("place", 0)
+        ranges = places.repartition(tasks, "file_path", F.floor(offset / range_bytes))
+        inner = _expanded(ranges.sortWithinPartitions("file_path", offset), partial(_fetch, split_above), _MEMBERS)
+    members = _expanded(inner.repartition(*ORIGIN_COLUMNS), _open_small, _MEMBERS)
+    return members if mark_empty else members.where("member_name <> '' OR content IS NULL")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import decimal_number, published_name, unfused
 from ledgermill.functions.keys import company_id
 from ledgermill.functions.text import quoted
+from ledgermill.operators.joins import look_up
+from ledgermill.sources.csv_records import PLACE, ends_in_quotes, fields_of, read_lines, rejoin_records, without_return
+from ledgermill.workspace import checkpointed
 
 # The extract's headings for the fields that are not amounts.
 ID_HEADING = "SIREN"
@@ -19,18 +23,6 @@ YEAR_HEADING = "Années de l'exercice"
 NAME_HEADING = "Raison sociale"
 POSTCODE_HEADING = "PC Code postal"
 
-# The most fields that Spark's CSV parser takes in one record.
-MAX_FIELDS = 20_480
-
-# A quoted text, in which quotes are doubled, and a whole field with the comma after it.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf'((?:{_QUOTED}|(?!"))[^,]*+),'
-
-# Where a record lies in a file or a folder of files. It sorts in file order however the files are split.
-_PLACE_IN_FILE = (
-    "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS sequence) AS line_id"
-)
-
 
 @dataclass(frozen=True)
 class ExtractLayout:
@@ -48,9 +40,7 @@ class ExtractLayout:
     @classmethod
     def from_table(cls, header: DataFrame) -> ExtractLayout:
         """Load a table of ``field_number`` and ``heading``."""
-        fields = header.select("field_number", "heading").take(MAX_FIELDS + 1)
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"The extract has more than {MAX_FIELDS} fields")
+        fields = header.select("field_number", "heading").collect()
         return cls(tuple(heading for _, heading in sorted(fields)))
 
     @cached_property
@@ -64,6 +54,13 @@ class ExtractLayout:
         codes = ((word, at) for at, word in enumerate(words) if len(word) == 2)
         return [(code.upper(), at) for code, at in codes if code != "PC" and "1" not in code]
 
+    @cached_property
+    def places(self) -> dict[str, int]:
+        """The position of each field that is used, by its heading or, for an amount, its account key."""
+        named = (ID_HEADING, YEAR_HEADING, NAME_HEADING, POSTCODE_HEADING)
+        texts = {heading: self.headings.index(heading) for heading in named if heading in self.headings}
+        return texts | dict(self.accounts)
+
     def text(self, heading: str) -> str:
         """SQL for a trimmed text field of ``record``; null if it is empty or the extract lacks it."""
         if heading not in self.headings:
@@ -71,21 +68,6 @@ class ExtractLayout:
         return f"nullif(trim(record[{self.headings.index(heading)}]), '')"
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a line; null if a quote is never closed.
-
-    ``from_csv`` lets such a line pass, and after a line with a NUL character it can misread the next one.
-    """
-    ended = F.concat(line, F.lit(","))
-    with_quotes = F.transform(F.regexp_extract_all(ended, F.lit(_FIELD), 1), _unquoted)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(ended.rlike(rf"^(?:{_FIELD})*+\z"), with_quotes)
-
-
 def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
     siren = company_id(F.expr(layout.text(ID_HEADING)))
     year = F.regexp_substr(F.expr(layout.text(YEAR_HEADING)), F.lit(r"^[0-9]{4}\z"))
@@ -103,6 +85,15 @@ def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
     )
 
 
+def _record(text: Column, width: Column | int) -> Column:
+    """The fields of a record, or null unless there are ``width`` of them.
+
+    As a generator this runs once; as a plain column it would be copied into each later filter.
+    """
+    whole = F.filter(F.array(fields_of(text)), lambda fields: F.array_size(fields) == width)
+    return F.explode_outer(whole).alias("record")
+
+
 def parse_extract(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     """Turn rows of ``line_id`` and ``csv_line`` into typed columns; works on streams too.
 
@@ -110,30 +101,70 @@ def parse_extract(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     null; ``bad_key`` without an id or a four-digit year; else ``ok``. An amount that is no plain decimal is
     null, and does not cost the line its other values.
     """
-    whole = F.filter(F.array(_fields(F.col("csv_line"))), lambda fields: F.array_size(fields) == len(layout.headings))
-    # As a generator this runs once; as a plain column it would be copied into each later filter.
-    return _typed(lines.select("line_id", F.explode_outer(whole).alias("record")), layout)
+    return _typed(lines.select("line_id", _record(F.col("csv_line"), len(layout.headings))), layout)
+
+
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Per file, its first line as ``header`` if it can be one, and whether a quoted field ``has_breaks``."""
+    text = F.col("text")
+    # Grouping by the few lines that could be a header spares the sort that picking a text per file would take.
+    kinds = lines.groupBy("file_path", F.when(text.contains(YEAR_HEADING), without_return(text)).alias("header")).agg(
+        F.min(F.when(F.col("file_block_start") == 0, F.col("sequence"))).alias("first"),
+        F.max(ends_in_quotes(text)).alias("has_breaks"),
+    )
+    return kinds.groupBy("file_path").agg(
+        F.min_by("header", "first").alias("header"), F.max("has_breaks").alias("has_breaks")
+    )
 
 
-def read_extract_file(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def _layout_of(header: str) -> ExtractLayout:
+    return ExtractLayout(tuple(next(csv.reader([header]))))
+
+
+def _read_uneven_files(lines: DataFrame, files: DataFrame, headers: Iterable[str], id_heading: str | None) -> DataFrame:
+    """Join the lines that belong together, and bring each file's fields into one order."""
+    layouts = {header: _layout_of(header) for header in sorted(headers, key=lambda header: (-len(header), header))}
+    common = ExtractLayout(tuple(dict.fromkeys(name for layout in layouts.values() for name in layout.places)))
+    forms = [
+        (
+            header,
+            len(layout.headings),
+            [layout.places.get(name) for name in common.headings],
+            layout.headings.index(id_heading) if id_heading in layout.headings else None,
+        )
+        for header, layout in layouts.items()
+    ]
+    form_table = lines.sparkSession.createDataFrame(forms, "header string, width int, places array<int>, id_place int")
+    files = checkpointed(files.join(F.broadcast(form_table), "header"))
+    lines = look_up(lines, files.select("file_path", "has_breaks", "width"), ["file_path"], "sequence")
+    rejoined = rejoin_records(lines.where("has_breaks"))
+    records = lines.where("NOT has_breaks").select(rejoined.columns).union(rejoined)
+
+    text = without_return(F.col("text"))
+    described = look_up(records, files, ["file_path"], "sequence").where(text != F.col("header"))
+    split = described.select(*PLACE, "places", "id_place", _record(text, F.col("width")))
+    line_id = F.struct(*PLACE) if id_heading is None else F.get("record", "id_place").try_cast("bigint")
+    aligned = F.when(F.col("record").isNotNull(), F.array(F.transform("places", lambda at: F.get("record", at))))
+    return _typed(split.select(line_id, F.explode_outer(aligned)).toDF("line_id", "record"), common)
+
+
+def read_extract_file(spark: SparkSession, path: str, id_heading: str | None = None) -> DataFrame:
     """Read a CSV file with a header row, or a folder of them, into the columns of ``parse_extract``.
 
-    A line is a record, which lets any number of tasks share one file. Set ``multiline`` if quoted fields
-    hold line breaks; each file is then read by one task. ``line_id`` is the record's place in the files.
+    Each file is read by its own header, and an account that it lacks is null. Records end in LF or CRLF, and quoted
+    fields may hold either; only the files in which they do are shuffled. ``line_id`` is the number under
+    ``id_heading``, or without one the record's place in the files.
     """
-    text = spark.read.text(path)
-    first = text.where("_metadata.file_block_start = 0").first()
-    if first is None:
-        raise ValueError(f"The extract at {path} has no header row")
-    layout = ExtractLayout(tuple(next(csv.reader([first.value]))))
-    if not multiline:
-        lines = text.selectExpr(_PLACE_IN_FILE, "value AS csv_line")
-        return parse_extract(lines.where(F.col("csv_line") != first.value), layout)
-    names = [f"field_{at}" for at in range(len(layout.headings))]
-    schema = ", ".join(f"{name} string" for name in [*names, "corrupt"])
-    fields = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, columnNameOfCorruptRecord="corrupt")
-    record = f"explode(array(if(corrupt IS NULL, array({', '.join(names)}), NULL))) AS record"
-    return _typed(fields.selectExpr(_PLACE_IN_FILE, record), layout)
+    lines = read_lines(spark, path)
+    files = _file_headers(lines)
+    has_breaks = dict(files.groupBy("header").agg(F.max("has_breaks")).collect())
+    if not has_breaks or None in has_breaks:
+        raise ValueError(f"A file of the extract at {path} has no header row with the heading {YEAR_HEADING}")
+    if len(has_breaks) > 1 or any(has_breaks.values()) or id_heading is not None:
+        return _read_uneven_files(lines, files, has_breaks, id_heading)
+    (header,) = has_breaks
+    records = lines.select(F.struct(*PLACE).alias("line_id"), without_return(F.col("text")).alias("csv_line"))
+    return parse_extract(records.where(F.col("csv_line") != header), _layout_of(header))
 
 
 def unusable_lines(extract: DataFrame) -> DataFrame:

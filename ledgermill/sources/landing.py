@@ -1,16 +1,33 @@
-"""The landing area, where deliveries arrive, as rows of ``file_path``, ``modified_at`` and ``file_bytes``.
+"""The landing area, where deliveries arrive, as one row of ``file_path`` and ``modified_at`` per file.
 
-It is either a real folder tree or a *packed* table with one row per file, which is the cheaper way to keep
-millions of small files. Spark does not list files that are empty or whose name starts with ``_`` or ``.``,
-and cannot open one with a colon in its name.
+It is either a real folder tree, whose files tasks open by their path, or a *packed* table that also has their
+``file_bytes``. Packing is the cheaper way to keep millions of small files, while a real file may have any size.
+
+Folders are listed by tasks and not by Spark's file sources, which pass over empty files and over every name that
+starts with ``_`` or ``.``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from ledgermill import storage
+from ledgermill.task_files import locate, open_seekable
+from ledgermill.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_LISTING_SCHEMA = "file_path string, modified_ns long, is_folder boolean"
+
+# The first level of a tree with this many folders is dealt out over the cluster.
+_FAN_OUT = 16
 
 
 def is_archive() -> Column:
@@ -18,31 +35,79 @@ def is_archive() -> Column:
     return F.col("file_path").endswith(".zip")
 
 
-def _landed(files: DataFrame) -> DataFrame:
-    # Filters on the metadata path are applied to the listing, so skipped files are never opened.
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content AS file_bytes",
+def _children(path: str) -> pa.RecordBatch:
+    """What lies directly in a folder. A file lists itself."""
+    file_system, within = locate(path)
+    found = {path: file_system.get_file_info(within)}
+    if not found[path].is_file:
+        entries = file_system.get_file_info(fs.FileSelector(within, allow_not_found=True))
+        found = {f"{path.rstrip('/')}/{entry.base_name}": entry for entry in entries}
+    return pa.record_batch(
+        {
+            "file_path": pa.array(list(found), pa.string()),
+            "modified_ns": pa.array([entry.mtime_ns for entry in found.values()], pa.int64()),
+            "is_folder": pa.array([not entry.is_file for entry in found.values()], pa.bool_()),
+        }
     )
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under a folder at any depth, or one named file."""
-    return _landed(spark.read.load(path, format="binaryFile", recursiveFileLookup=True))
-
-
-def stream_landing(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a folder tree as they land. A file is picked up however old its timestamp is."""
-    files = spark.readStream.load(
-        folder,
-        format="binaryFile",
-        schema=_BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
+def _descend(enough_folders: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace folders by their contents, level by level, until there are none left or enough to hand on."""
+    while True:
+        folders = []
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            folders.append(batch.filter(batch["is_folder"]))
+        paths = [path for batch in folders for path in batch["file_path"].to_pylist()]
+        if not 0 < len(paths) < enough_folders:
+            yield from folders
+            return
+        batches = map(_children, paths)
+
+
+def _listed(occasions: DataFrame, path: str) -> DataFrame:
+    """All files under ``path``, once for each row of ``occasions``."""
+    spark = occasions.sparkSession
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"Nothing has landed at {path}")
+    root = storage.qualified(spark, path)
+
+    def from_the_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _descend(_FAN_OUT, (_children(root) for batch in batches for _ in range(len(batch))))
+
+    return (
+        occasions.mapInArrow(from_the_root, _LISTING_SCHEMA)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(partial(_descend, float("inf")), _LISTING_SCHEMA)
+        .selectExpr("file_path", "CAST(timestamp_micros(modified_ns div 1000) AS TIMESTAMP_NTZ) AS modified_at")
     )
-    return _landed(files)
+
+
+def list_landing(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under a folder at any depth, or one named file."""
+    return _listed(spark.range(0, 1, numPartitions=1), path)
+
+
+def _with_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, path in enumerate(batch["file_path"].to_pylist()):
+            with open_seekable(path) as file:
+                yield batch.slice(row, 1).append_column("file_bytes", pa.array([file.read()], pa.binary()))
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """A folder tree of small files as a packed table."""
+    schema = "file_path string, modified_at timestamp_ntz, file_bytes binary"
+    return list_landing(spark, path).mapInArrow(_with_contents, schema)
+
+
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder tree as they land, each once, however old its timestamp is.
+
+    Every trigger lists the tree, and the paths seen so far are Spark's state, spread over the executors.
+    """
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _listed(triggers, folder).dropDuplicates(["file_path"])
 
 
 def find_archives(
@@ -55,7 +120,7 @@ def find_archives(
     if folder is None and archive is None:
         raise ValueError("Name an archive folder or one archive")
     if packed is None:
-        files = read_landing(spark, archive if folder is None else folder)
+        files = list_landing(spark, archive if folder is None else folder)
     elif folder is None:
         files = packed.where(F.col("file_path") == archive)
     elif folder.rstrip("/"):

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.functions.amounts import STAGED_PREFIX
 from ledgermill.functions.keys import IDENTITY_COLUMNS
 from ledgermill.sources.filings import CELLS
 
@@ -28,10 +29,14 @@ class MappedAccount(NamedTuple):
 
 @dataclass(frozen=True)
 class CodeMapping:
-    """A checked mapping. It decides the amount and identity columns of staging, in this order."""
+    """A checked mapping. It decides the amount and identity columns of staging, in this order.
+
+    With ``all_identity``, every other identity field that the filings turn out to have is staged as well.
+    """
 
     accounts: tuple[MappedAccount, ...]
     identity: tuple[str, ...] = IDENTITY_COLUMNS
+    all_identity: bool = False
 
     def __post_init__(self) -> None:
         if any(not account.key or account.line_code is None for account in self.accounts):
@@ -51,9 +56,9 @@ class CodeMapping:
             raise ValueError(f"The mapping has more than {MAX_ACCOUNTS} rows")
         return cls(tuple(MappedAccount(*row) for row in rows))
 
-    def with_identity(self, fields: Iterable[str]) -> CodeMapping:
-        """The same mapping, also passing on these identity fields."""
-        return CodeMapping(self.accounts, tuple(dict.fromkeys([*self.identity, *fields])))
+    def with_identity(self, fields: Iterable[str], all_identity: bool = False) -> CodeMapping:
+        """The same mapping, also passing on these identity fields, or all."""
+        return CodeMapping(self.accounts, tuple(dict.fromkeys([*self.identity, *fields])), all_identity)
 
     @property
     def keys(self) -> list[str]:
@@ -66,6 +71,13 @@ class CodeMapping:
         return self.accounts[self.keys.index(NET_RESULT)]
 
 
+def checked_mapping(table: DataFrame) -> DataFrame:
+    """The rows of a mapping table with the staging column that each feeds. A faulty table is refused whole."""
+    CodeMapping.from_table(table)
+    amount_column = f"concat('{STAGED_PREFIX}', lower(account_key)) AS amount_column"
+    return table.selectExpr("account_key", "int(col_number) AS col_number", "starting_from", amount_column)
+
+
 def read_mapping(spark: SparkSession, path: str) -> CodeMapping:
     """Load the mapping from Parquet, or from a CSV file with a header row. ``key`` may stand for ``account_key``."""
     table = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +28,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -45,12 +39,41 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is free, making the folders above it."""
+    (file_system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what the caller itself has written during this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file at a free path, whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """What :func:`replacing` has kept of ``path``, oldest first."""
+    return sorted(matching(spark, f"{path.rstrip('/')}.before-*"))
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the path to write a new version of ``path`` to, and put it in place once it is complete.
@@ -63,7 +86,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     if not exists(spark, path):
         yield path
         return
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     yield f"{path}.next-{stamp}"
-    _rename(spark, path, f"{path}.before-{stamp}")
-    _rename(spark, f"{path}.next-{stamp}", path)
+    rename(spark, path, f"{path}.before-{stamp}")
+    rename(spark, f"{path}.next-{stamp}", path)

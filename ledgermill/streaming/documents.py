@@ -42,11 +42,12 @@ def start_new_documents(documents: DataFrame, output_path: str, progress: Progre
 
 
 def start_delivery_monitor(
-    documents: DataFrame, mapping: CodeMapping, table_path: str, progress: Progress
+    documents: DataFrame, mapping: CodeMapping, table_path: str, progress: Progress, kept_versions: int = 16
 ) -> StreamingQuery:
     """Keep weekly counts of documents by status in a stored table; see ``read_weekly_counts``.
 
     A late document counts in the week it was delivered. The state is a few rows per week, so none is dropped.
+    Of the versions of the table that this run writes, the last ``kept_versions`` stay.
     """
     week_start = F.trunc(F.to_date("delivered_at"), "week").alias("week_start")
     parsed = parse_filings(documents, [week_start, F.octet_length("xml_text").alias("size_bytes")])
@@ -55,11 +56,12 @@ def start_delivery_monitor(
         .groupBy(*_WEEKLY_KEY)
         .agg(F.count("*").alias("documents"), F.sum("size_bytes").alias("total_bytes"))
     )
+    table = BatchTable(documents.sparkSession, table_path, _WEEKLY_KEY, buckets=1)
 
     def store(weeks: DataFrame, _: int) -> None:
         share = F.col("documents") / F.sum("documents").over(Window.partitionBy("week_start"))
-        table = BatchTable(weeks.sparkSession, table_path, _WEEKLY_KEY)
         table.store_snapshot(weeks.withColumn("share", share), table.next_batch())
+        table.retire(kept_versions)
 
     return progress.writer(counts).outputMode("complete").foreachBatch(store).start()
 

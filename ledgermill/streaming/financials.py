@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.functions.metrics import Assumptions
 from ledgermill.plans.financials import extract_contenders, filing_contenders, union_contenders
 from ledgermill.plans.upsert import CurrentFinancials
 from ledgermill.streaming.progress import Progress
 
 
 def start_financials(
-    filings: DataFrame, extract: DataFrame | None, table_path: str, progress: Progress
+    filings: DataFrame,
+    extract: DataFrame | None,
+    table_path: str,
+    progress: Progress,
+    assumptions: Assumptions = Assumptions(),
+    kept_versions: int = 16,
 ) -> StreamingQuery:
     """Merge a stream of staged filings, and optionally one of parsed extract lines, into a stored table.
 
     The table is the job's only state, so there is no watermark and no row is ever too late to count. Read it
     with ``CurrentFinancials``, also while the job runs, or fill it with history that way before the start.
+    Of the files that this run writes, it removes those that the last ``kept_versions`` versions do not need.
     """
     contenders = filing_contenders(filings)
     if extract is not None:
         contenders = union_contenders(contenders, extract_contenders(extract))
+    table = CurrentFinancials(filings.sparkSession, table_path, assumptions)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        CurrentFinancials(batch.sparkSession, table_path).merge(batch)
+        table.merge(batch)
+        table.stored.retire(kept_versions)
 
     return progress.writer(contenders).foreachBatch(merge_batch).start()

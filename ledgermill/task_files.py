@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 
 from pyarrow import fs
@@ -21,3 +22,46 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), within
     file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
     return file_system, root.rstrip("/") + within
+
+
+class StorageFailure(Exception):
+    """The store did not deliver. Unlike an ``OSError``, no reader of a format takes this for damaged content."""
+
+
+class _RandomAccess(io.RawIOBase):
+    def __init__(self, path: str) -> None:
+        file_system, within = locate(path)
+        self._file = file_system.open_input_file(within)
+        self._size, self._place = self._file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if place < 0:
+            raise OSError("Seek before the start of the file")
+        self._place = place
+        return place
+
+    def readinto(self, buffer: memoryview) -> int:
+        start = min(self._place, self._size)
+        try:
+            data = self._file.read_at(min(len(buffer), self._size - start), start)
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file = None
+        super().close()
+
+
+def open_seekable(path: str) -> io.BufferedReader:
+    """Open a file of any size for buffered reading at any place."""
+    return io.BufferedReader(_RandomAccess(path), 1 << 20)

@@ -101,6 +101,21 @@ def delivery_folders(path: str) -> tuple[str | None, str | None]:
     return (folders[1], folders[2]) if len(folders) >= 3 else (None, None)
 
 
+def read_member(content: bytes | None, mapping: list[dict]) -> Filing:
+    """The verdict on what ``unpacked`` gave."""
+    try:
+        return Filing("bad_archive") if content is None else read_filing(content.decode(), mapping)
+    except UnicodeDecodeError:
+        return Filing("bad_encoding")
+
+
+def member_counts(file: dict) -> list[tuple[str, str, int]]:
+    """The number of members in each readable inner ZIP of a landed file."""
+    inner_zips = _entries(file["file_bytes"], ".zip") if file["file_path"].endswith(".zip") else None
+    members = {name: _entries(inner, ".xml") for name, inner in (inner_zips or {}).items()}
+    return [(file["file_path"], name, len(found)) for name, found in members.items() if found is not None]
+
+
 def ingested(data_dir: str) -> tuple[list[dict], list[dict]]:
     """The staged rows and the rejects of a data folder's landing area."""
     mapping, staged, rejects = table_rows(data_dir, "code_mapping"), [], []
@@ -111,10 +126,7 @@ def ingested(data_dir: str) -> tuple[list[dict], list[dict]]:
             continue
         for *names, content in unpacked(file):
             origin = dict(zip(("file_path", "inner_name", "member_name"), names))
-            try:
-                filing = Filing("bad_archive") if content is None else read_filing(content.decode(), mapping)
-            except UnicodeDecodeError:
-                filing = Filing("bad_encoding")
+            filing = read_member(content, mapping)
             if filing.status == "accepted":
                 staged.append(origin | filing.row | {"delivery_year": year, "delivery_month": month})
             else:

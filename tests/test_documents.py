@@ -48,12 +48,13 @@ def test_lookups_and_the_pivot_give_the_same_accounts(spark, odd_dir, filings):
         (row["document_id"], name[4:].upper(), amount)
         for row in rows
         for name, amount in row.items()
-        if name.startswith("amt_") and amount is not None
+        if name.startswith("amt_")
     ]
     assert_rows(steps.attach_identity(spark, odd_dir), rows)
     assert_rows(steps.select_mapped_cell(spark, odd_dir), cells)
-    mapped = {number for number, _, _ in cells}
-    assert_rows(steps.pivot_accounts(spark, odd_dir), [row for row in rows if row["document_id"] in mapped])
+    assert_rows(steps.pivot_accounts(spark, odd_dir), rows)
+    joined = steps.join_mapping(spark, odd_dir).selectExpr("document_id", "account_key", "line_number IS NULL")
+    assert_rows(joined, [(number, key, amount is None) for number, key, amount in cells])
 
 
 def test_steps_before_the_mapping(spark, odd_dir, filings):

@@ -60,22 +60,49 @@ def test_every_amount_heading_gives_a_column(spark, odd_dir):
     assert_rows(extract, [row | {f"_{key}": (row["amounts"] or {}).get(key) for key in keys} for row in rows])
 
 
-def test_quoted_line_breaks_need_the_multiline_switch(spark, tmp_path):
-    (tmp_path / "extract.csv").write_text(f'{HEADER}\n12,2020,5,,,7,"Two\nlines"\n1,2020\n', "utf-8")
-    extract = read_extract_file(spark, f"{tmp_path}/extract.csv", multiline=True)
-    assert_rows(extract.select("status", "company_name", "_DI"), [("ok", "Two\nlines", 7), ("bad_record", None, None)])
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_quoted_line_breaks_are_read_across_split_borders(spark, tmp_path, tiny_splits):
+    # Made-up names. One spans several splits and holds what look like records.
+    chance, text = random.Random(7), io.StringIO()
+    names = ["".join(chance.choices(['"', ",", "\n", "\r\n", "a"], k=chance.randint(1, 8))) for _ in range(600)]
+    names[300] = "9,2020,,,,,inside\n" * 200
+    csv.writer(text).writerows([number, 2020, name, "", "", number, name] for number, name in enumerate(names))
+    (tmp_path / "extract.csv").write_bytes(f"{HEADER}\n{text.getvalue()}".encode())
+    extract = read_extract_file(spark, f"{tmp_path}/extract.csv")
+    assert_rows(extract.select("status", "_DI", "company_name"), [("ok", *entry) for entry in enumerate(names)])
 
 
-def test_the_earlier_line_wins_a_tie_however_the_file_is_split(spark, tmp_path):
+def test_a_stray_quote_costs_no_other_line_its_row(spark, tmp_path):
+    # Made-up lines, of which the first and the fifth never close their quote.
+    lines = ['1,2020,,,,1,"open', '2,2020,,,,2,5" disk', '3,2020,,,,3,"two', 'lines"', '4,"2020', "5,2020,,,,5,x"]
+    (tmp_path / "extract.csv").write_text("\n".join([HEADER, *lines]), "utf-8")
+    extract = read_extract_file(spark, f"{tmp_path}/extract.csv").select("status", "_DI", "company_name")
+    sound = [("ok", 2, '5" disk'), ("ok", 3, "two\nlines"), ("ok", 5, "x")]
+    assert_rows(extract, sound + [("bad_record", None, None)] * 2)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SIREN,Années de l'exercice,FL sales,DI result\n1,2020,2000,20\n", "utf-8")
+    (tmp_path / "b.csv").write_text("DI net,FL gross,YP staff,Années de l'exercice,SIREN\n30,3000,7,2021,2", "utf-8")
+    extract = read_extract_file(spark, str(tmp_path)).select("year", "_FL", "_DI", "_YP")
+    assert_rows(extract, [("2020", 2000, 20, None), ("2021", 3000, 30, 7)])
+    (tmp_path / "c.csv").write_text("3,2020,1,1\n", "utf-8")
+    with pytest.raises(ValueError, match="no header row"):
+        read_extract_file(spark, str(tmp_path))
+
+
+def test_the_earlier_line_wins_a_tie_however_the_file_is_split(spark, tmp_path, tiny_splits):
     lines = [f"{number // 7},2020,5,,,{number}," for number in range(700)]
     (tmp_path / "extract.csv").write_text("\n".join([HEADER, *lines]), "utf-8")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    try:
-        extract = read_extract_file(spark, f"{tmp_path}/extract.csv")
-        assert extract.select("line_id.file_block_start").distinct().count() > 8
-        assert_rows(company_years(None, extract, columns=["_DI"]), [(f"{n:09d}", 2020, 7 * n) for n in range(100)])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    extract = read_extract_file(spark, f"{tmp_path}/extract.csv")
+    assert extract.select("line_id.file_block_start").distinct().count() > 8
+    assert_rows(company_years(None, extract, columns=["_DI"]), [(f"{n:09d}", 2020, 7 * n) for n in range(100)])
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgermill.functions.metrics import Assumptions
 from ledgermill.plans import ingest as ingest_module
 from ledgermill.plans.financials import extract_contenders, full_table
 from ledgermill.plans.ingest import read_quarantine
@@ -50,7 +51,7 @@ def test_a_correction_can_hand_the_year_to_another_closing(spark, staging_of, tm
     assert_rows(shown(), [(1, 9, 1, 1), (3, 1, 1, 1)])
 
     table.merge_filings(staging_of(filing(4, "1", "20201231", FL=2000.0), filing(5, "2", FL=7000.0), filing(6, "3")), 2)
-    (changes,) = tmp_path.glob("changes-00000002-*")
+    (changes,) = tmp_path.glob("rows-*02-*")
     assert_rows(spark.read.parquet(str(changes)).select("filing_id"), [(2,), (4,), (6,)])
 
     table.merge_filings(first, 1)
@@ -58,6 +59,20 @@ def test_a_correction_can_hand_the_year_to_another_closing(spark, staging_of, tm
     assert_rows(shown(), [(2, 5, 1, 2), (3, 1, 1, 1), (6, 0, 2, 2)])
 
 
+def test_batches_may_come_out_of_order_and_read_only_their_buckets(spark, sample_dir, tmp_path):
+    staging, table = tables.staging(spark, sample_dir), CurrentFinancials(spark, str(tmp_path), buckets=4)
+    for batch in (1, 3, 2):
+        table.merge_filings(staging.where(F.signum(F.year("delivered_at") - 2022) + 2 == batch), batch)
+    rebuilt = full_table(staging)
+    assert_rows(table.read().select(*rebuilt.columns), rebuilt.collect())
+
+    def buckets_read(rows) -> set[str]:
+        return {name.split("/")[-2] for name in rows.inputFiles()}
+
+    one_company = spark.createDataFrame([rebuilt.select("SIREN", "year").first()])
+    assert (len(buckets_read(table.stored.read(covering=one_company))), len(buckets_read(table.read()))) == (1, 4)
+
+
 def test_the_sources_can_be_merged_in_separate_batches(spark, staging_of, tmp_path):
     layout = ExtractLayout(("SIREN", "Années de l'exercice", "FL sales", "CO assets"))
     lines = spark.createDataFrame([(1, "1,2020,5,70"), (2, "1,2020,4,60")], "line_id bigint, csv_line string")
@@ -71,11 +86,12 @@ def test_the_sources_can_be_merged_in_separate_batches(spark, staging_of, tmp_pa
 
 def test_two_streams_end_in_the_merged_table(spark, odd_dir, tmp_path):
     staging, lines = tables.staging(spark, odd_dir), tables.read(spark, odd_dir, "extract_lines")
+    assumptions, progress = Assumptions(tax_rate=0.1, cash_weeks=9), Progress(f"{tmp_path}/progress")
     for half in (1, 0):
         extract = parse_extract(arrive(lines, half, f"{tmp_path}/lines"), tables.extract_layout(spark, odd_dir))
         filings = arrive(staging, half, f"{tmp_path}/filings")
-        start_financials(filings, extract, f"{tmp_path}/table", Progress(f"{tmp_path}/progress")).awaitTermination()
-    rebuilt = full_table(staging, tables.extract(spark, odd_dir))
+        start_financials(filings, extract, f"{tmp_path}/table", progress, assumptions).awaitTermination()
+    rebuilt = full_table(staging, tables.extract(spark, odd_dir), assumptions)
     assert_rows(CurrentFinancials(spark, f"{tmp_path}/table").read().select(*rebuilt.columns), rebuilt.collect())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import zipfile
 from collections import Counter
 from pathlib import Path
@@ -18,9 +19,11 @@ from ledgermill.plans.resume import ResumableIngest
 from ledgermill.quality import queries as quality
 from ledgermill.sources import tables
 from ledgermill.sources.archives import unpack
-from ledgermill.sources.landing import find_archives
+from ledgermill.sources.landing import find_archives, stream_landing
 from ledgermill.sources.mapping import CodeMapping, MappedAccount, read_mapping
 from ledgermill.sources.staging import read_staging
+from ledgermill.streaming.archives import start_ingest
+from ledgermill.streaming.progress import Progress
 from tests import by_hand, samples
 from tests.comparing import assert_rows, table_rows
 
@@ -37,8 +40,9 @@ def test_members_are_listed_with_size_and_digest(spark, odd_dir):
     entries = [entry for file in table_rows(odd_dir, "delivery_files") for entry in by_hand.unpacked(file)]
     members = [(*origin, len(data), hashlib.sha256(data).hexdigest()) for *origin, data in entries if data is not None]
     assert_rows(quality.unpack_archives(spark, odd_dir), members)
-    per_zip = Counter(member[:2] for member in members)
-    assert_rows(steps.filter_members(spark, odd_dir), [(*names, count) for names, count in per_zip.items()])
+    counts = [count for file in table_rows(odd_dir, "delivery_files") for count in by_hand.member_counts(file)]
+    assert any(count == 0 for _, _, count in counts)
+    assert_rows(steps.filter_members(spark, odd_dir), counts)
 
 
 def test_inventory_finds_copies_and_checks_digests(spark, odd_dir):
@@ -116,20 +120,73 @@ def test_one_large_archive_is_spread_over_all_tasks(spark, inner_zips):
 
 def test_an_inner_zip_too_large_to_hold_is_whole_or_rejected(spark):
     # The last member of the second ZIP is damaged on purpose.
-    members = [(f"{number}.xml", bytes(3 << 20)) for number in range(4)] + [("last.xml", "<intact/>")]
+    members = [(f"{number}.xml", bytes(17 << 20)) for number in range(4)] + [("last.xml", "<intact/>")]
     inner = samples.zip_of(*members, method=zipfile.ZIP_STORED)
     archive = samples.zip_of(("sound.zip", inner), ("damaged.zip", inner.replace(b"<intact/>", b"<broken/>")))
     counts = unpack(one_archive(spark, archive)).groupBy("inner_name").agg(F.count("*"), F.count("content"))
     assert_rows(counts, [("sound.zip", 5, 5), ("damaged.zip", 1, 0)])
 
 
-def test_a_member_beyond_any_size_costs_only_its_own_zip(spark):
+def test_a_declared_size_costs_no_member_its_row(spark):
     # The directory entry is forged on purpose, to claim three billion bytes.
-    inner = samples.zip_of(("a.xml", samples.xml()))
+    inner = samples.zip_of(("a.xml", samples.xml()), ("b.xml", samples.xml()))
     size_field = inner.index(b"PK\x01\x02") + 24
     forged = inner[:size_field] + (3_000_000_000).to_bytes(4, "little") + inner[size_field + 4 :]
-    members = unpack(one_archive(spark, samples.zip_of(("forged.zip", forged), ("sound.zip", inner))))
-    assert_rows(members.select("inner_name", "member_name"), [("forged.zip", ""), ("sound.zip", "a.xml")])
+    members = unpack(one_archive(spark, samples.zip_of(("forged.zip", forged))))
+    assert_rows(members.select("member_name", "content"), [(f"{name}.xml", samples.xml().encode()) for name in "ab"])
+
+
+def test_many_tasks_fetch_the_entries_of_one_landed_archive(spark, tmp_path):
+    inner = samples.zip_of(("a.xml", samples.xml()))
+    samples.write_files(tmp_path, {"stock.zip": samples.zip_of(*((f"{number}.zip", inner) for number in range(300)))})
+    members = unpack(find_archives(spark, archive=f"{tmp_path}/stock.zip"), range_bytes=1000)
+    assert_rows(members.select("inner_name", "member_name"), [(f"{number}.zip", "a.xml") for number in range(300)])
+
+
+def write_huge_archive(path: Path) -> None:
+    """A sparse file whose one inner ZIP has 2.2 GB of zeros between its two members."""
+
+    class Sparse(io.FileIO):
+        def write(self, data) -> int:
+            if len(data) < 1 << 20:
+                return super().write(data)
+            self.seek(len(data), io.SEEK_CUR)
+            return len(data)
+
+    with Sparse(path, "w") as file, zipfile.ZipFile(file, "w") as outer:
+        with outer.open("lot.zip", "w", force_zip64=True) as entry, zipfile.ZipFile(entry, "w") as inner:
+            inner.writestr("first.xml", samples.accounts_xml("5", 1))
+            with inner.open("padding.bin", "w", force_zip64=True) as padding:
+                for _ in range(66):
+                    padding.write(bytes(1 << 25))
+            inner.writestr("last.xml", samples.accounts_xml("6", 1))
+
+
+@pytest.fixture(scope="module")
+def awkward_landing(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    names = ["a.zip", "_b.zip", ".c.zip", "_late/d.zip", "12:30 [é] %20+.zip"]
+    files = {name: samples.delivery(samples.accounts_xml(str(number), 1)) for number, name in enumerate(names)}
+    files |= {"empty.zip": b""} | {f"day{number}/deeper/note.txt": b"" for number in range(20)}
+    samples.write_files(folder / samples.MONTH_FOLDER, files)
+    write_huge_archive(folder / samples.MONTH_FOLDER / "huge.zip")
+    assert (folder / samples.MONTH_FOLDER / "huge.zip").stat().st_size > 2**31
+    return f"{folder}/landing"
+
+
+@pytest.mark.parametrize("mode", ["batch", "resumed", "streaming"])
+def test_no_name_and_no_size_hides_an_archive(spark, mapping, awkward_landing, tmp_path, mode):
+    outputs = (f"{tmp_path}/staging", f"{tmp_path}/rejects")
+    if mode == "batch":
+        ingest(find_archives(spark, awkward_landing), mapping, *outputs)
+    elif mode == "resumed":
+        ResumableIngest(mapping, *outputs, f"{tmp_path}/ledger").run(find_archives(spark, awkward_landing))
+    else:
+        progress = Progress(f"{tmp_path}/progress")
+        start_ingest(stream_landing(spark, awkward_landing), mapping, *outputs, progress).awaitTermination()
+    assert_rows(read_staging(spark, outputs[0]).select("siren"), [(str(number),) for number in range(7)])
+    rejects = read_quarantine(spark, outputs[1]).selectExpr("substring_index(file_path, '/', -1)", "reason")
+    assert_rows(rejects, [("empty.zip", "bad_archive")])
 
 
 @pytest.mark.parametrize(
@@ -147,6 +204,12 @@ def test_a_faulty_mapping_is_refused(accounts, message):
         CodeMapping(tuple(MappedAccount(*account) for account in accounts))
 
 
+def test_the_mapping_table_names_its_staging_columns(spark, odd_dir):
+    rows = table_rows(odd_dir, "code_mapping")
+    expected = [row | {"amount_column": f"amt_{row['account_key'].lower()}"} for row in rows]
+    assert_rows(plans.load_mapping(spark, odd_dir), expected)
+
+
 def test_the_mapping_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "mapping.csv").write_text("key,col_number,starting_from\nDI,1,DI\n1A,2,CO\n")
     assert read_mapping(spark, f"{tmp_path}/mapping.csv").accounts == (("DI", "DI", 1), ("1A", "CO", 2))
@@ -192,10 +255,8 @@ def test_finished_archives_are_not_opened_again(spark, mapping, tmp_path):
     samples.write_files(
         tmp_path, {f"{samples.MONTH_FOLDER}/{name}.zip": samples.delivery(samples.xml()) for name in "ac"}
     )
-    # From here on, opening the large archive is an error.
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", len(large) - 1)
-    try:
-        assert work.run(find_archives(spark, f"{tmp_path}/landing")) == 2
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    # Spoilt on purpose: opening the finished archive again would give a reject.
+    samples.write_files(tmp_path, {f"{samples.MONTH_FOLDER}/b.zip": b"spoilt"})
+    assert work.run(find_archives(spark, f"{tmp_path}/landing")) == 2
+    assert read_quarantine(spark, work.rejects_path).isEmpty()
     assert read_staging(spark, work.staging_path).count() == 52

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermill import storage
 from ledgermill.__main__ import main
-from ledgermill.functions.keys import YEAR_KEY
+from ledgermill.functions.keys import IDENTITY_COLUMNS, YEAR_KEY
+from ledgermill.operators.identity_fields import published_identity
 from ledgermill.plans import job, steps
 from ledgermill.plans import queries as plans
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.financials import full_table
 from ledgermill.plans.numbering import with_filing_ids
 from ledgermill.plans.queries_sql import BOTH_TABLES, COMPANY_FINANCIALS
+from ledgermill.plans.retraction import Retraction
 from ledgermill.quality.filings import filing_fates
 from ledgermill.sinks.parquet import append_staging
+from ledgermill.sinks.releases import ReleaseFolder
 from ledgermill.sources import tables
 from ledgermill.sources.landing import read_landing
 from ledgermill.sources.staging import read_staging
@@ -125,6 +131,56 @@ def test_further_identity_fields_reach_the_output(spark, settings, tmp_path):
     assert_rows(table.selectExpr("int(SIREN)", "`code-devise`"), [(1, None), (2, None), (3, None), (5, "EUR")])
 
 
+def test_undeclared_identity_fields_overwrite_nothing(spark, settings, tmp_path):
+    def land(siren: str, fields: dict[str, str]) -> list[tuple]:
+        elements = "".join(f"<{name}>{value}</{name}>" for name, value in fields.items())
+        text = accounts_xml(siren, 4000).replace("</identite>", f"{elements}</identite>")
+        samples.write_files(tmp_path, {f"{MONTH_FOLDER}/{siren}.zip": delivery(text)})
+        return [(int(siren), name, value) for name, value in fields.items() if value]
+
+    names = "Devise devise a.b-c year SIREN status identity amt_fl _FL c_is_sales file_path Denomination".split()
+    expected = land("5", {name: f"{name}!" for name in names} | {"blank": ""})
+    job.run(spark, replace(settings, all_identity=True))
+    expected += land("6", {"DEVISE": "later", "devise": "again", "new": "field"})
+    table = job.run(spark, replace(settings, all_identity=True)).table
+    further = published_identity(table).where(~F.col("field_name").isin(*IDENTITY_COLUMNS))
+    assert_rows(further.selectExpr("int(SIREN)", "field_name", "field_value"), expected)
+    assert len(table.columns) == 173 + len(names) + 3
+    assert_rows(table.where("int(SIREN) = 5").select("year", "_FL", "C_IS_Sales"), [("2020", 4, 4)])
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+def test_earlier_releases_stay_and_expire_oldest_first(spark, staging_of, tmp_path, versioned):
+    output = f"{tmp_path}/financials"
+    for sales in (1000.0, 2000.0, 3000.0):
+        release = job.publish(staging_of(filing(1, FL=sales)), None, output, f"{tmp_path}/rejects", versioned=versioned)
+    latest = ReleaseFolder(spark, output).read() if versioned else spark.read.parquet(output)
+    assert [table.first()._FL for table in (*map(spark.read.parquet, release.earlier), latest)] == [1, 2, 3]
+    assert (release.expired(1), release.expired(5)) == (release.earlier[:1], [])
+
+
+@pytest.mark.parametrize("moves_made", [0, 2])
+def test_a_stopped_retraction_loses_and_doubles_nothing(spark, staging_of, tmp_path, monkeypatch, moves_made):
+    days = [datetime(2021, 5, 3), datetime(2021, 6, 13, 23), datetime(2021, 6, 14), datetime(2021, 7, 9, 23)]
+    staging, rename, moves = tmp_path / "staged rows", storage.rename, []
+    append_staging(staging_of(*(filing(number, delivered_at=day) for number, day in enumerate(days))), str(staging))
+    of_may = {path: path.stat().st_mtime_ns for path in staging.glob("*/delivery_month=05/*")}
+    retraction = Retraction(str(staging), f"{tmp_path}/withdrawn", date(2021, 6, 14), date(2021, 7, 9))
+
+    def stop_midway(*arguments):
+        if len(moves) > moves_made:
+            raise InterruptedError
+        moves.append(rename(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "rename", stop_midway)
+        retraction.run(spark)
+    for _ in range(2):
+        assert_rows(retraction.run(spark).select("filing_id", "delivery_month"), [(2, "06"), (3, "07")])
+        assert_rows(read_staging(spark, str(staging)).select("filing_id", "delivery_month"), [(0, "05"), (1, "06")])
+    assert {path: path.stat().st_mtime_ns for path in staging.glob("*/delivery_month=05/*")} == of_may
+
+
 def test_numbered_filings_can_be_audited(spark, settings, staging_of):
     append_staging(staging_of(*EARLIER_FILINGS), settings.staging_path)
     still_landed = read_landing(spark, settings.archive_folder).where("file_path LIKE '%a.zip'")

@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 from fractions import Fraction
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from ledgermill.analytics import queries as analytics
 from ledgermill.analytics.sectors import trading_years
 from ledgermill.operators.clipping import sigma_clip
 from ledgermill.operators.components import connected_components
-from ledgermill.operators.fuzzy import near_matches
+from ledgermill.operators.fuzzy import candidate_pairs, near_matches
 from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
 from ledgermill.operators.neighbours import nearest_neighbours
 from ledgermill.operators.ordering import in_order
@@ -96,7 +97,8 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert_rows(found, [(node, group[0]) for group in groups for node in group[1:]])
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 32])
+def test_no_pair_within_two_edits_is_missed(spark, crowd):
     chance = random.Random(2)
 
     def edited(text: str) -> str:
@@ -115,10 +117,21 @@ def test_no_pair_within_two_edits_is_missed(spark):
         "block",
         "probe",
         "known",
+        crowd,
     )
     assert_rows(found, expected)
 
 
+def test_names_with_a_long_common_prefix_make_few_candidates(spark):
+    chance = random.Random(4)
+    names = [f"societe civile immobiliere {''.join(chance.choices(ascii_lowercase, k=7))}" for _ in range(20_000)]
+    misspelt = {f"{name[:-1]}é": name for name in names[::10]}
+    sides = ([("75001", text) for text in texts] for texts in (misspelt, names))
+    pairs = candidate_pairs(*(spark.createDataFrame(side, "block string, text string") for side in sides)).collect()
+    assert {(pair.probe, pair.text) for pair in pairs} >= misspelt.items()
+    assert len(pairs) < 100 * len(misspelt)
+
+
 def test_neighbours_across_many_blocks_with_a_third_of_the_points_equal(spark):
     chance, axes = np.random.default_rng(3), list("abcde")
     clusters = chance.uniform(-0.8, 0.8, (10, 5))[chance.integers(10, size=8000)]

@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ledgermill.analytics import sectors
 from ledgermill.analytics.companies import loss_streaks
 from ledgermill.operators.accounts import accepted_filings, wide_accounts
 from ledgermill.operators.joins import broadcast_if_small
+from ledgermill.plans import queries as plans
+from ledgermill.plans import steps
 from ledgermill.plans.financials import company_years, full_table
 from ledgermill.plans.ingest import examine
 from ledgermill.quality import queries as quality
+from ledgermill.sinks.sql_table import SqlTable
 from ledgermill.sources import tables
 from ledgermill.sources.filings import parse_filings
+from ledgermill.workspace import checkpointed
 
 
 def plan_of(rows) -> str:
@@ -50,6 +56,31 @@ def test_archives_are_read_once_and_shuffled_once(spark, sample_dir, mapping):
     assert (nodes(examined, "Scan"), nodes(examined, "Exchange")) == (1, 1)
 
 
+@pytest.mark.parametrize("query", [quality.validate_filings, plans.list_form_lines, steps.join_mapping])
+def test_documents_are_not_shuffled_at_any_size(spark, data_root, query):
+    assert [nodes(query(spark, str(data_root / scale)), "Exchange") for scale in ("sf0.001", "sf0.1")] == [0, 0]
+
+
+def test_the_union_of_both_sources_is_not_sorted(spark, sample_dir):
+    assert "rangepartitioning" not in plan_of(steps.union_common_columns(spark, sample_dir))
+
+
+def test_sector_leaders_are_picked_before_the_shuffle_and_nobody_else_is_ranked(spark, sample_dir, monkeypatch):
+    stages = []
+    monkeypatch.setattr(sectors, "checkpointed", lambda rows: stages.append(plan_of(rows)) or checkpointed(rows))
+    leaders = sectors.sector_leaders(tables.staging(spark, sample_dir))
+    assert "row_number(), 10, Partial" in stages[1]
+    assert nodes(leaders, "Window") == 0 and "rangepartitioning" not in "".join([*stages, plan_of(leaders)])
+
+
+def test_a_sql_load_narrows_to_its_connections_only_at_the_end(spark, sample_dir, monkeypatch):
+    table, sent = full_table(tables.staging(spark, sample_dir)), []
+    monkeypatch.setattr(SqlTable, "read", lambda *_: table.limit(0))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *_, **__: sent.append(plan_of(writer._df)))
+    SqlTable("jdbc:derby:memory:unused", connections=3).load(table)
+    assert re.findall(r"partitioning\(.*, (\d+)\),", sent[0])[-1] == "3" and "Coalesce" not in sent[0]
+
+
 def test_an_extract_line_is_split_once(spark, sample_dir):
     years = company_years(None, tables.extract(spark, sample_dir), columns=["C_IS_Sales"])
     assert plan_of(years).count("split(csv_line") == 1

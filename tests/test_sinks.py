@@ -74,22 +74,31 @@ def test_a_batch_table_shows_the_last_whole_batch_of_each_key(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, value int")
 
-    table = BatchTable(spark, str(tmp_path), ["key"], batches_per_snapshot=2)
+    table = BatchTable(spark, str(tmp_path), ["key"], buckets=1, compact_above=2)
     assert table.next_batch() == 0
     table.store_changes(rows(("a", 1), ("a", 2), ("b", 3)), 0)
     table.store_changes(rows(("a", 4)), 1)
     # A made-up leftover of a batch that stopped half-way.
-    (tmp_path / "changes-00000002-stopped").mkdir()
-    (tmp_path / "changes-00000002-stopped/part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "rows-000000000003-stopped").mkdir()
+    (tmp_path / "rows-000000000003-stopped/part-0.parquet").write_bytes(b"PAR1")
     assert table.next_batch() == 2
     assert_rows(table.read(), [("a", 4), ("b", 3)])
 
     table.store_changes(rows(("c", 5)), 2)
-    assert all("/snapshot-00000002" in name for name in table.read().inputFiles())
+    assert len({name.split("/")[-3] for name in table.read().inputFiles()}) == 1
     table.store_changes(rows(("b", 6)), 3)
     assert_rows(table.read(), [("a", 4), ("b", 6), ("c", 5)])
     assert_rows(table.read(covering=rows(("b", 0)).select("key")), [("b", 6)])
 
+    written = set(tmp_path.rglob("*"))
+    reopened = BatchTable(spark, str(tmp_path), ["key"])
+    reopened.retire()
+    assert set(tmp_path.rglob("*")) == written
+    table.retire()
+    assert table.superseded() == [f"{tmp_path}/rows-000000000003-stopped"]
+    assert len(list(tmp_path.glob("rows-*"))) == 3
+    assert_rows(reopened.read(), [("a", 4), ("b", 6), ("c", 5)])
+
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master="yarn", **settings):
