@@ -59,6 +59,7 @@ class Element:
     link_chars: int = 0
     links: int = 0
     has_title: bool = False
+    has_story: bool = False
     content: list[str] = field(default_factory=list)
 
     @property
@@ -123,7 +124,9 @@ class Page:
             parent.chars += element.chars
             parent.link_chars += element.chars if element.tag == "a" else element.link_chars
             parent.links += element.links + (element.tag == "a")
+            element.has_story |= element.tag == "main" or element.tag == "article" and element.has_title
             parent.has_title |= element.has_title
+            parent.has_story |= element.has_story
         return element.tag
 
     def covered(self, elements: Iterable[Element]) -> list[bool]:

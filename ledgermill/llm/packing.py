@@ -122,3 +122,12 @@ def pack_along_curve(
     starts = offsets_of([totals.get(number, 0) for number in range(max(totals, default=0))])
     in_order = ranged.repartitionById(len(starts), "range").sortWithinPartitions("place", "doc_id", "ids")
     return in_order.mapInArrow(partial(_cut_range, starts, length), _PIECE_SCHEMA)
+
+
+def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 4096) -> DataFrame:
+    """One row per sequence: its ``ids``, filled up to ``length``, and the ``offsets`` at which its pieces start."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.rpad(joined, 4 * length, F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy("sequence_id").agg(parts)
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.offset").alias("offsets"))

@@ -35,9 +35,16 @@ _MAIN = re.compile(r"""role\s*=\s*["']?main|itemprop\s*=\s*["']?articleBody""",
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
+def _is_bulk(element: Element, page: Page) -> bool:
+    """Whether it holds most of the page's text outside links."""
+    return 2 * (element.chars - element.link_chars) > page.root.chars - page.root.link_chars
+
+
 def _is_clutter(element: Element, page: Page, in_content: bool) -> bool:
-    if element.tag in ("html", "body", "main") or element.has_title and 2 * element.chars > page.root.chars:
+    if element.tag in ("html", "body") or element.has_title and _is_bulk(element, page):
         return False
+    if element.has_story:
+        return element.tag in _CLUTTER_TAGS - {"form"}
     names = {element.tag}
     if element.attributes and (element.is_block or not in_content):
         names.update(word.lower() for word in _WORD.findall(" ".join(_NAMES.findall(element.attributes))))
@@ -50,14 +57,15 @@ def _is_clutter(element: Element, page: Page, in_content: bool) -> bool:
 def main_text(page: Page, frequent: Container[int] = (), constant: Container[int] = ()) -> str:
     """The text left without template and clutter, narrowed to the article where the markup names one.
 
-    Articles do share sentences. So prose, and all inside a named article, is template only if ``constant``.
+    Articles do share sentences. So prose, the bulk of a page, and all inside a named article are template only if
+    they are ``constant``.
     """
     articles = [element for element in page.elements if element.tag == "article"]
     mains = [element for element in page.elements if element.tag == "main" or _MAIN.search(element.attributes)]
     in_article, in_content = page.covered(articles), page.covered(articles + mains)
 
     def is_template(element: Element) -> bool:
-        guarded = element.tag in PROSE or in_article[element.start]
+        guarded = element.tag in PROSE or in_article[element.start] or _is_bulk(element, page)
         return element.is_block and element.subtree in (constant if guarded else frequent)
 
     deleted = page.covered(

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgermill.llm import elias_fano, queries
-from ledgermill.llm.packing import hilbert_keys, pack_along_curve
+from ledgermill.llm.packing import assemble_sequences, hilbert_keys, pack_along_curve
 from ledgermill.llm.ragged import Ragged
 from ledgermill.llm.token_files import Shard, read_token_files, write_token_files
 from ledgermill.llm.tokens import TextEncoder, WordMemo, tokenizer_path
@@ -89,6 +89,12 @@ def test_sequences_are_full_and_hold_every_id_once(spark):
     assert packed(spark, [], 7) == []
 
 
+def test_only_the_last_sequence_is_padded(spark):
+    pieces = pack_along_curve(documents(spark, [(1, "a b"), (2, "a b")]), tokenizer_path(WORD_BPE), 2, length=4)
+    ids = ids_of("a b", WORD_BPE, 2) * 2 + bytes([9, 0, 0, 0]) * 2
+    assert_rows(assemble_sequences(pieces, pad_id=9, length=4), [(0, ids[:16], [0, 3]), (1, ids[16:], [0])])
+
+
 def test_neighbours_on_the_curve_share_a_language(spark):
     names = list(SYLLABLES)
     pieces = packed(spark, [(seed, prose(seed, 200, names[seed % 3])) for seed in range(150)], 4)
