@@ -172,9 +172,9 @@ def retract(spark: SparkSession, settings: JobSettings, first_day: date, last_da
 
     The withdrawn rows go to the folder ``withdrawn`` under the rejects. Running it again changes nothing more.
     """
-    extract, keys = _extract(spark, settings), read_mapping(spark, settings.mapping_path).keys
+    extract = _extract(spark, settings)
     withdrawn = Retraction(settings.staging_path, f"{settings.rejects_path}/withdrawn", first_day, last_day).run(spark)
     # A column that only withdrawn files had is still one of staging.
-    remaining = read_staging(spark, settings.staging_path, keys).unionByName(withdrawn.limit(0), True)
+    remaining = read_staging(spark, settings.staging_path).unionByName(withdrawn.limit(0), allowMissingColumns=True)
     _release(settings, remaining, extract)
     return retraction_effects(remaining, withdrawn)
