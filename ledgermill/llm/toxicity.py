@@ -28,6 +28,7 @@ ORDERS = range(3, 7)
 _SLOT_BITS = 22
 _SLOTS = 1 << _SLOT_BITS
 _SLICE_BYTES = 1 << 16
+_BLOCK_CHARS = 1 << 20
 # The G statistic that is significant at one in a thousand.
 _LEAST_EVIDENCE = 10.83
 _ENTRY = np.dtype([("feature", "<u4"), ("value", "<f4")])
@@ -41,22 +42,31 @@ def _characters(texts: Ragged) -> Ragged:
     return Ragged(np.frombuffer("".join(cleaned).encode("utf-32-le"), "<u4"), offsets_of(list(map(len, cleaned))))
 
 
-def _ngrams(texts: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
-    """The distinct hash slots of each text's n-grams, or only the ``wanted`` ones, and their damped counts."""
-    characters = _characters(texts)
-    owners, rolling, found = characters.owners, np.zeros(len(characters.values) + 1, np.uint32), []
+def _count_block(characters: Ragged, start: int, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of text and hash slot among the n-grams that start in one block, and their counts."""
+    codes = characters.values[start : start + _BLOCK_CHARS + ORDERS[-1]]
+    owners = Ragged(codes, np.clip(characters.offsets - start, 0, len(codes))).owners
+    rolling, found = np.zeros(len(codes) + 1, np.uint32), []
     for order in range(1, ORDERS.stop):
         rolling = rolling[:-1]
-        rolling = (rolling ^ (rolling >> 15) ^ characters.values[order - 1 :]) * np.uint32(0x9E3779B1)
+        rolling = (rolling ^ (rolling >> 15) ^ codes[order - 1 :]) * np.uint32(0x9E3779B1)
         if order in ORDERS:
-            slots = rolling >> (32 - _SLOT_BITS)
-            keep = owners[: len(slots)] == owners[order - 1 :]
+            slots = rolling[:_BLOCK_CHARS] >> (32 - _SLOT_BITS)
+            keep = owners[: len(slots)] == owners[order - 1 :][: len(slots)]
             if wanted is not None:
                 keep &= wanted.take(slots)
             found.append(owners[: len(slots)][keep] << _SLOT_BITS | slots[keep])
-    keys = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(run_starts(keys))
-    counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
+    return np.unique(np.concatenate(found), return_counts=True)
+
+
+def _ngrams(texts: Ragged, wanted: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """The distinct hash slots of each text's n-grams, or only the ``wanted`` ones, and their damped counts."""
+    characters = _characters(texts)
+    keys, counts = _count_block(characters, 0, wanted)
+    for start in range(_BLOCK_CHARS, len(characters.values), _BLOCK_CHARS):
+        more_keys, more_counts = _count_block(characters, start, wanted)
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
     offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _SLOT_BITS)
     return Ragged(keys & (_SLOTS - 1), offsets), np.log2(1 + counts.astype("f4"))
 
@@ -132,7 +142,7 @@ def _train(features: NgramFeatures, vectors: Ragged, labels: np.ndarray, penalty
     for step in range(steps):
         errors = model.probabilities(vectors) - labels
         of_weights = np.bincount(entries["feature"], errors[owners] * entries["value"], len(model.weights))
-        optimiser.step([of_weights + penalty * model.weights, errors.sum()], 0.1 * (1 - step / steps))
+        optimiser.step([of_weights + penalty * model.weights, errors.sum(keepdims=True)], 0.1 * (1 - step / steps))
     return model
 
 

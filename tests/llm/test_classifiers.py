@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgermill.llm import language, queries, toxicity
@@ -91,6 +92,12 @@ def test_an_insult_counts_anywhere_and_in_any_case(spark, toxicity_model):
     assert {row.doc_id: row.predicted for row in found} == {1: 0, 2: 1, 3: 1}
 
 
+def test_n_grams_are_counted_once_wherever_a_giant_text_is_cut(toxicity_model):
+    texts = [f"{' ' * blanks}{INSULT} {INSULT}" for blanks in (9, *range(2**20 - 12, 2**20 + 2, 3))]
+    vectors = [toxicity_model.features.vectors(Ragged.from_binary(pa.array([text]))).values.tolist() for text in texts]
+    assert vectors[0] and all(vector == vectors[0] for vector in vectors)
+
+
 def test_odd_rows_are_not_toxic(spark, toxicity_model):
     rows = toxicity.score_toxicity(documents(spark, odd_rows(), "score predicted"), toxicity_model).collect()
     assert len(rows) == len(odd_rows())
