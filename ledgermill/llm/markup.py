@@ -69,7 +69,10 @@ class Element:
 
 
 class Page:
-    """``pieces`` holds decoded text, and None at the borders of blocks. ``elements`` are those that hold text."""
+    """``pieces`` holds decoded text, and None at the borders of blocks.
+
+    ``elements`` lists those that hold text, in the order in which they end.
+    """
 
     def __init__(self, source: str) -> None:
         self.pieces: list[str | None] = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Container
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,10 +24,10 @@ from ledgermill.workspace import checkpointed
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -54,8 +55,21 @@ def _is_clutter(element: Element, page: Page, in_content: bool) -> bool:
     return not in_content and is_menu or "header" in names and not (in_content and element.has_title)
 
 
+def _titled_container(page: Page, deleted: list[bool]) -> list[Element]:
+    """The innermost plain container that holds a title and most of the remaining text besides titles, if any."""
+    in_title = page.covered(element for element in page.elements if element.tag == "h1")
+    counted = (piece.strip() if piece and not any(out) else "" for piece, *out in zip(page.pieces, deleted, in_title))
+    before = list(accumulate(map(len, counted), initial=0))
+    return [
+        element
+        for element in page.elements
+        if element.tag in ("div", "td") and element.has_title
+        if 2 * (before[element.end] - before[element.start]) > before[-1]
+    ][:1]
+
+
 def main_text(page: Page, frequent: Container[int] = (), constant: Container[int] = ()) -> str:
-    """The text left without template and clutter, narrowed to the article where the markup names one.
+    """The text left without template and clutter, narrowed to the article where the markup shows one.
 
     Articles do share sentences. So prose, the bulk of a page, and all inside a named article are template only if
     they are ``constant``.
@@ -73,7 +87,8 @@ def main_text(page: Page, frequent: Container[int] = (), constant: Container[int
         for element in page.elements
         if is_template(element) or _is_clutter(element, page, in_content[element.start])
     )
-    for scope in ([article for article in articles if article.has_title], mains, articles):
+    unnamed = [] if articles or mains else _titled_container(page, deleted)
+    for scope in ([article for article in articles if article.has_title], mains, articles, unnamed):
         if scope := [element for element in scope if not deleted[element.start - 1]]:
             if not any(element.has_title for element in scope):
                 scope += [element for element in page.elements if element.tag == "h1"]

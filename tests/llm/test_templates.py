@@ -29,6 +29,8 @@ PAGES = "page_id long, url string, html string"
         ('<h1>T</h1><div class="cookie-notice">ok?</div><article><p>a<div class=ad>buy</div></article>', "T\na"),
         ('<form class="with-sidebar"><h1>Title</h1><p>a long story</form>', "Title\na long story"),
         ('<article class="tag-cookies"><h1>T</h1>a</article><aside><article><h1>U</h1></aside>more news', "T\na"),
+        ('<div><div class="c1"><h1>T</h1><p>a story</div><div class="c2"><p>first!</div></div>', "T\na story"),
+        ("<div><h1>A long title</h1>by me</div><div><p>a story</div>", "A long title\nby me\na story"),
         ("<div><a>one</a> | <a>two</a> | <a>three</a></div><p>see <a>this</a>", "see this"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", "a\nb\nc\nd\ne\nf"),
         ('<p hidden>a<p style="display: none">b<p title="well hidden">c</i></div>', "c"),
