@@ -56,7 +56,7 @@ class BatchTable:
     ) -> None:
         self.spark, self.path, self.keys, self.compact_above = spark, path.rstrip("/"), keys, compact_above
         self._known = _Commit(buckets)
-        self._written: set[str] = set()
+        self._own = storage.OwnFiles(spark, self.path)
 
     def _names(self, pattern: str) -> list[str]:
         """What matches a pattern inside the table's folder, relative to it and in order."""
@@ -117,7 +117,7 @@ class BatchTable:
         dealt = stamped.select("*", self._bucket(commit)).hint("rebalance", "bucket")
         dealt.write.partitionBy("bucket").parquet(f"{self.path}/{name}")
         written = self._names(f"{name}/bucket=*")
-        self._written.update([name, *written])
+        self._own.record(name, *written)
         folders = {bucket: commit.folders[bucket] for bucket in commit.folders.keys() - set(replacing)}
         for folder in written:
             bucket = folder.rpartition("=")[2]
@@ -128,7 +128,7 @@ class BatchTable:
     def _commit(self, commit: _Commit) -> None:
         storage.write_note(self.spark, f"{self.path}/{commit.name}", json.dumps(asdict(commit)))
         self._known = commit
-        self._written.add(commit.name)
+        self._own.record(commit.name)
 
     def store_snapshot(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole table."""
@@ -142,19 +142,17 @@ class BatchTable:
             commit = self._write(self._read(commit, crowded), commit, replacing=crowded)
         self._commit(commit)
 
-    def _unneeded(self, names: Iterable[str], versions: int) -> list[str]:
+    def _needed(self, versions: int) -> set[str]:
         if versions < 1:
             raise ValueError("The latest version is always needed")
         needed = set().union(*(self._load(name).needs for name in self._names("commit-*.json")[-versions:]))
-        return sorted(set(names) - needed - {name.partition("/")[0] for name in needed})
+        return needed | {name.partition("/")[0] for name in needed}
 
     def superseded(self, versions: int = 1) -> list[str]:
         """The paths that none of the last ``versions`` versions needs. They can go while no batch is being written."""
-        names = [*self._names("{rows,commit}-*"), *self._names("rows-*/bucket=*")]
-        return [f"{self.path}/{name}" for name in self._unneeded(names, versions)]
+        names = {*self._names("{rows,commit}-*"), *self._names("rows-*/bucket=*")}
+        return [f"{self.path}/{name}" for name in sorted(names - self._needed(versions))]
 
     def retire(self, versions: int = 1) -> None:
         """Remove those superseded paths that this very object wrote. What earlier runs wrote is never removed."""
-        for name in self._unneeded(self._written, versions):
-            storage.remove_own(self.spark, f"{self.path}/{name}")
-            self._written.remove(name)
+        self._own.remove_all_but(self._needed(versions))

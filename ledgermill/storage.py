@@ -47,10 +47,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for what the caller itself has written during this run."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+class OwnFiles:
+    """What this run has written inside a folder. Nothing else can be removed through it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder, self._names = spark, folder, set()
+
+    def record(self, *names: str) -> None:
+        """Note files or folders that were just made under new names."""
+        self._names.update(names)
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        """Remove the recorded ones that are not ``needed``."""
+        for name in sorted(self._names - needed):
+            file_system, location = _locate(self._spark, f"{self._folder}/{name}")
+            file_system.delete(location, True)
+            self._names.remove(name)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
