@@ -27,6 +27,7 @@ AXIS_BITS = 9
 _FEATURE_BITS = 9
 # Copies share a point. These further bits of the sort key spread them over ranges, and it still fits a double.
 _SPREAD_BITS = 16
+_TOKENS_PER_VOTE = 512
 _PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -63,8 +64,13 @@ def _encode(encoder: Callable[[], TextEncoder], end_id: int, texts: Ragged) -> p
 
 
 def _in_ranges(documents: DataFrame, ranges: int) -> DataFrame:
-    """Add each row's ``range``. The borders are fixed here, so that counting and cutting see the same ranges."""
-    quantiles = documents.approxQuantile("place", [step / ranges for step in range(ranges)], 0.1 / ranges)
+    """Add each row's ``range``. The borders are fixed here, so that counting and cutting see the same ranges.
+
+    Long documents gather on the curve, so the quantiles weigh each document by its tokens.
+    """
+    votes = F.ceil(F.col("doc_tokens") / _TOKENS_PER_VOTE).cast("int")
+    weighted = documents.select(F.explode(F.array_repeat("place", votes)).alias("place"))
+    quantiles = weighted.approxQuantile("place", [step / ranges for step in range(ranges)], 0.1 / ranges)
     borders = [-np.inf, *sorted(set(quantiles[1:]) or {0.0}), np.inf]
     ranged = Bucketizer(splits=borders, inputCol="place", outputCol="range").transform(documents)
     return ranged.withColumn("range", F.col("range").cast("int"))
