@@ -16,7 +16,7 @@ TILE_KEYS = ("bucket", "low_block", "high_block")
 def shared_buckets(
     members: DataFrame, member: str, block_rows: int, **summaries: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
-    """The rows that are not alone in their ``bucket``, with the given summaries of it.
+    """The rows that are not alone in their ``bucket``, with its number of ``members`` and the given summaries.
 
     Each bucket is dealt by ``member`` into ``blocks`` blocks of about ``block_rows`` rows, and each row is told its
     ``block``. No bucket ever meets in one task.
@@ -28,7 +28,6 @@ def shared_buckets(
         summarised.where("members > 1")
         .withColumn("blocks", F.ceil(F.col("members") / block_rows))
         .withColumn("block", F.pmod(F.hash(member), F.col("blocks")))
-        .drop("members")
     )
 
 

@@ -32,6 +32,8 @@ from ledgermill.workspace import checkpointed, stored
 
 BLOCK_ROWS = 1024
 
+_SPOKES_PER_BATCH = 32
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -111,14 +113,18 @@ def _bucket_members(sets: DataFrame, scheme: MinHash, block_rows: int) -> DataFr
 
 
 def _first_stars(members: DataFrame, scheme: MinHash) -> DataFrame:
-    """Stars as rows of ``batch``, ``doc_id``, ``component`` and ``centres``, which is null for a centre itself."""
+    """Stars as rows of ``batch``, ``doc_id``, ``component`` and ``centres``, which is null for a centre itself.
+
+    A large star is dealt into many batches, each with a copy of its centre.
+    """
     edges = (
         members.where(f"doc_id <> centre.doc_id AND 100 * centre.n_shingles >= {scheme.percent} * n_shingles")
         .groupBy(F.col("doc_id").alias("spoke"), F.col("centre.doc_id").alias("hub"))
-        .agg(F.max_by("block", "blocks").alias("block"))
+        .agg(F.ceil(F.max("members") / _SPOKES_PER_BATCH).alias("batches"))
     )
     ends = edges.selectExpr(
-        "xxhash64(hub, block) AS batch", "stack(2, hub, NULL, spoke, array(hub)) AS (doc_id, centres)"
+        "xxhash64(hub, pmod(hash(spoke), batches)) AS batch",
+        "stack(2, hub, NULL, spoke, array(hub)) AS (doc_id, centres)",
     )
     return ends.distinct().withColumn("component", F.col("doc_id"))
 
@@ -226,7 +232,7 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHash = MinHash(), blo
     members = checkpointed(_bucket_members(sets, scheme, block_rows))
     links = _confirmed(_first_stars(members, scheme), texts, scheme).union(copies.select("one", "other"))
     first = connected_components(links, "one", "other")
-    placed = _merged(members.drop("centre", "n_shingles").withColumn("component", F.col("doc_id")), first)
+    placed = _merged(members.drop("centre", "members", "n_shingles").withColumn("component", F.col("doc_id")), first)
     further = _confirmed(_further_stars(checkpointed(placed), sets, scheme), texts, scheme)
     components = connected_components(further.union(first), "one", "other")
 
