@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.learning import Adam, balanced_sample
-from ledgermill.llm.ragged import Ragged, offsets_of, run_starts
+from ledgermill.llm.ragged import Ragged, offsets_of
 from ledgermill.llm.tasks import sum_over_partitions, text_function
 from ledgermill.operators.joins import possibly_in
 from ledgermill.workspace import checkpointed
@@ -27,6 +27,7 @@ ORDERS = range(3, 7)
 
 _SLOT_BITS = 22
 _SLOTS = 1 << _SLOT_BITS
+_SLOTS_AT_ONCE = 1 << 16
 _SLICE_BYTES = 1 << 16
 _BLOCK_CHARS = 1 << 20
 # The G statistic that is significant at one in a thousand.
@@ -81,15 +82,19 @@ class NgramFeatures:
     @classmethod
     def from_counts(cls, counts: np.ndarray, most: int) -> NgramFeatures:
         """Choose by the G statistic, given the counts of each slot in clean and in toxic documents."""
-        slots = np.flatnonzero(counts.sum(axis=0) > 1)
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-        seen = counts[:, slots]
-        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-        best = np.argsort(-evidence, kind="stable")[:most]
-        best = np.sort(best[evidence[best] >= min(_LEAST_EVIDENCE, evidence.max(initial=0) / 2)])
+        best, evidence = np.empty(0, np.int64), np.empty(0)
+        for start in range(0, _SLOTS, _SLOTS_AT_ONCE):
+            slots = start + np.flatnonzero(counts[:, start : start + _SLOTS_AT_ONCE].sum(axis=0) > 1)
+            seen = counts[:, slots]
+            statistics = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
+            best, evidence = np.concatenate([best, slots]), np.concatenate([evidence, statistics])
+            leading = np.argsort(-evidence, kind="stable")[:most]
+            best, evidence = best[leading], evidence[leading]
+        best = np.sort(best[evidence >= min(_LEAST_EVIDENCE, evidence.max(initial=0) / 2)])
         # Smoothing in proportion to the classes keeps a rare n-gram from leaning to the rare class.
-        clean, toxic = np.log(seen[:, best] / shares + 2)
-        return cls(slots[best], toxic - clean)
+        clean, toxic = np.log(counts[:, best] / shares + 2)
+        return cls(best, toxic - clean)
 
     @cached_property
     def _wanted(self) -> np.ndarray:
@@ -163,8 +168,7 @@ def fit_toxicity_model(
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) AS label"))
     candidates = possibly_in(documents.select("doc_id", "text"), marks, ["doc_id"])
     labelled = checkpointed(candidates.join(marks.hint("merge"), "doc_id").select("text", "label"))
-    counts = sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, _SLOTS)
-    chosen = NgramFeatures.from_counts(counts, features)
+    chosen = NgramFeatures.from_counts(sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, -1), features)
     vector_of = text_function(lambda texts: chosen.vectors(texts).to_binary(), "binary", _SLICE_BYTES)
     sample = balanced_sample(labelled, vector_of("text"), sample_size)
     vectors = Ragged.from_rows([np.frombuffer(row.example, _ENTRY) for row in sample], _ENTRY)
