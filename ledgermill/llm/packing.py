@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.ragged import Ragged, mix, offsets_of
-from ledgermill.llm.tasks import struct_of, text_function, with_fields
-from ledgermill.llm.tokens import ENCODE_BYTES, TextEncoder, shared_encoder
+from ledgermill.llm.tokens import TextEncoder, shared_encoder
 from ledgermill.workspace import stored
 
 DIMENSIONS = 4
@@ -58,9 +57,12 @@ def _points(ids: Ragged) -> np.ndarray:
     return np.rint((np.tanh(np.reshape(projected, (-1, DIMENSIONS))) + 1) / 2 * ((1 << AXIS_BITS) - 1))
 
 
-def _encode(encoder: Callable[[], TextEncoder], end_id: int, texts: Ragged) -> pa.Array:
-    ids = encoder().encode(texts, end_id)
-    return struct_of(curve=hilbert_keys(_points(ids), AXIS_BITS), doc_tokens=ids.lengths, ids=ids.to_binary())
+def _encode(
+    encoder: Callable[[], TextEncoder], end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for doc_ids, ids in encoder().encode_documents(batches, end_id):
+        curve = hilbert_keys(_points(ids), AXIS_BITS)
+        yield pa.record_batch({"doc_id": doc_ids, "curve": curve, "doc_tokens": ids.lengths, "ids": ids.to_binary()})
 
 
 def _in_ranges(documents: DataFrame, ranges: int) -> DataFrame:
@@ -117,9 +119,8 @@ def pack_along_curve(
     """
     spark = documents.sparkSession
     encode = partial(_encode, shared_encoder(spark, tokenizer_file), end_id)
-    encoding = text_function(encode, "struct<curve: long, doc_tokens: long, ids: binary>", ENCODE_BYTES)("text")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    encoded = with_fields(texts, encoding, "curve", "doc_tokens", "ids")
+    encoded = texts.mapInArrow(encode, "doc_id long, curve long, doc_tokens long, ids binary")
     place = F.shiftleft("curve", _SPREAD_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _SPREAD_BITS))
     placed = stored(encoded.select(place.cast("double").alias("place"), "doc_id", "doc_tokens", "ids"), "encoded")
 

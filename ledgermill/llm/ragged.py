@@ -98,6 +98,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def astype(self, dtype: np.dtype | str) -> Ragged:
+        """The same rows with values of another type."""
+        return Ragged(self.values.astype(dtype), self.offsets)
+
     def take(self, rows: np.ndarray) -> Ragged:
         """The rows with these numbers."""
         starts = self.offsets[rows]

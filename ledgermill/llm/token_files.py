@@ -77,19 +77,11 @@ class Shard:
         )
 
 
-def _encoded(encoder: TextEncoder, end_id: int, batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, Ragged]]:
-    done = 0
-    for texts in Ragged.from_binary(batch["text"]).slices(size):
-        # Unlike a slice, a copy of the ids does not keep the batch's texts in memory until the shard is complete.
-        yield batch["doc_id"].take(done + np.arange(len(texts))), encoder.encode(texts, end_id)
-        done += len(texts)
-
-
 def _write_shards(
     encoder: Callable[[], TextEncoder], end_id: int, folder: str, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    size, partition = min(ENCODE_BYTES, shard_tokens), TaskContext.get().partitionId()
-    parts = (part for batch in filter(len, batches) for part in _encoded(encoder(), end_id, batch, size))
+    partition = TaskContext.get().partitionId()
+    parts = encoder().encode_documents(batches, end_id, min(ENCODE_BYTES, shard_tokens))
     for number, opening in enumerate(parts):
         name = f"shard-{partition:07d}-{number:05d}-{uuid.uuid4().hex[:12]}.tokens"
         file_system, path = locate(folder)

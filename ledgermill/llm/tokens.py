@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -45,7 +45,8 @@ class WordMemo:
         fresh = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(fresh))
         self._words = pa.concat_arrays([self._words, fresh])
-        self._ids = Ragged.stack([self._ids, *map(self._encode_words, Ragged.from_binary(fresh).slices(1 << 16))])
+        learnt = map(self._encode_words, Ragged.from_binary(fresh).slices(1 << 16))
+        self._ids = Ragged.stack([self._ids, *(ids.astype(self._ids.values.dtype) for ids in learnt)])
         ids = self._ids.take(rows)
         if self._words.nbytes > self._capacity:
             self._words, self._ids = words, ids
@@ -120,6 +121,17 @@ class TextEncoder:
         ids = self._memo.encode(texts, _word_cuts(texts.values)) if self.by_words else self._encode_each(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
+    def encode_documents(
+        self, batches: Iterable[pa.RecordBatch], end_id: int, slice_bytes: int = ENCODE_BYTES
+    ) -> Iterator[tuple[pa.Array, Ragged]]:
+        """The ``doc_id`` and the encoded ``text`` of documents, about ``slice_bytes`` of text at a time."""
+        for batch in filter(len, batches):
+            done = 0
+            for texts in Ragged.from_binary(batch["text"]).slices(slice_bytes):
+                # Unlike a slice, a copy of the ids does not keep the batch's texts in memory.
+                yield batch["doc_id"].take(done + np.arange(len(texts))), self.encode(texts, end_id)
+                done += len(texts)
+
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
     """A getter of the tokenizer for tasks. Its file is read here and broadcast, so executors need not have it."""
