@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -33,7 +34,10 @@ def balanced_sample(labelled: DataFrame, example: Column, size: int) -> list[Row
         .withColumn("place", F.col("draw") * F.col("texts"))
         .where(F.col("place") < quota)
     )
-    distinct = drawn.select("place", "label", example.alias("example")).distinct()
+    # A text with copies in every partition is thinned out in two steps, so that no task receives them all.
+    salt = F.spark_partition_id() % math.isqrt(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    examples = drawn.select("place", "label", salt.alias("salt"), example.alias("example"))
+    distinct = examples.dropDuplicates(["place", "label", "salt"]).dropDuplicates(["place", "label"])
     return distinct.orderBy("place", "label").limit(size).select("label", "example").collect()
 
 
