@@ -46,28 +46,37 @@ class Paths:
         return Ragged(pieces, offsets)
 
 
-class Lattice:
-    """Works on UTF-8 bytes, with plain spaces for the model's space mark. ``surfaces`` holds the bytes of each id."""
+class Pieces:
+    """A model's ids as UTF-8 ``surfaces``, with plain spaces for its space mark. Ordinary pieces have ``texts``."""
 
     def __init__(self, model: SentencePieceProcessor) -> None:
-        self._model, self._opening = model, model.encode(_NO_CHARACTER)
         self.byte_ids = np.array([model.piece_to_id(f"<0x{code:02X}>") for code in range(256)])
         if not model.is_byte(int(self.byte_ids[0])):
             raise ValueError("The model has no byte fallback")
+        self.unknown, self.adds_space = model.unk_id(), model.id_to_piece(model.encode("a")[0]).startswith("▁")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        self._texts = [
+        self.texts = [
             "" if any(test(piece) for test in special) else model.id_to_piece(piece).replace("▁", " ")
             for piece in range(model.get_piece_size())
         ]
-        surfaces = [text.encode() for text in self._texts]
-        self._build_trie(surfaces)
-        self.joins = np.zeros(1 << 16, bool)
-        self.joins[[one << 8 | other for surface in surfaces for one, other in zip(surface, surface[1:])]] = True
-        surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
+        surfaces = [text.encode() for text in self.texts]
+        surfaces[self.unknown] = model.decode([self.unknown]).encode()
         for code, piece in enumerate(self.byte_ids):
             surfaces[piece] = bytes([code])
         self.surfaces = Ragged(np.frombuffer(b"".join(surfaces), "u1"), offsets_of(list(map(len, surfaces))))
         self.sizes = self.surfaces.lengths
+
+
+class Lattice(Pieces):
+    """Finds the pieces in UTF-8 bytes, and the paths through them."""
+
+    def __init__(self, model: SentencePieceProcessor) -> None:
+        super().__init__(model)
+        self._model, self._opening = model, model.encode(_NO_CHARACTER)
+        surfaces = [text.encode() for text in self.texts]
+        self._build_trie(surfaces)
+        self.joins = np.zeros(1 << 16, bool)
+        self.joins[[one << 8 | other for surface in surfaces for one, other in zip(surface, surface[1:])]] = True
         self._verdicts = np.full(1 << _MEMO_BITS, -1)
 
     def _build_trie(self, surfaces: list[bytes]) -> None:
@@ -96,8 +105,8 @@ class Lattice:
         return Ragged(pieces[np.argsort(starts, kind="stable")], offsets_of(np.maximum(counts, 1)))
 
     def _are_neighbours(self, one: int, other: int) -> bool:
-        pieces = [piece for piece in (one, other) if self._texts[piece]]
-        return self._model.encode(_NO_CHARACTER + self._texts[one] + self._texts[other]) == self._opening + pieces
+        pieces = [piece for piece in (one, other) if self.texts[piece]]
+        return self._model.encode(_NO_CHARACTER + self.texts[one] + self.texts[other]) == self._opening + pieces
 
     def _may_follow(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each step is finite. The model is asked once per pair; a table of fixed size keeps its answers."""

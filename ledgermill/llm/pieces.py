@@ -14,16 +14,19 @@ once, word by word. A document of a single chunk is all core and needs no shuffl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from ledgermill.llm.lattice import GAP, Lattice
+from ledgermill.functions.text import quoted
+from ledgermill.llm.lattice import GAP, Lattice, Paths, Pieces
 from ledgermill.llm.ragged import Ragged, offsets_of
 from ledgermill.llm.tasks import SLICE_BYTES, per_worker, text_function
 from ledgermill.llm.tokens import ENCODE_BYTES, WordMemo
@@ -57,20 +60,19 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
-class PieceCodec:
+class PieceEncoder:
     """The steps that run inside tasks, for a BPE model with byte fallback that does not normalise its input."""
 
     def __init__(self, definition: bytes) -> None:
         model = SentencePieceProcessor(model_proto=definition)
-        self._lattice, self._unknown = Lattice(model), model.unk_id()
-        self._memo = WordMemo(self._lattice.encode, np.dtype("i4"))
+        self._lattice = Lattice(model)
+        self._memo = WordMemo(self._lattice.encode, np.min_scalar_type(model.get_piece_size()))
         self._reach = int(self._lattice.sizes.max())
-        self._adds_space = model.id_to_piece(model.encode("a")[0]).startswith("▁")
         if self.encode(Ragged.from_binary(pa.array([_PROBE]))).to_pylist() != [model.encode(_PROBE)]:
             raise ValueError("Only BPE models that leave their input as it is are supported")
 
     def _prefixed(self, texts: Ragged) -> Ragged:
-        added = (texts.lengths > 0) & self._adds_space
+        added = (texts.lengths > 0) & self._lattice.adds_space
         return Ragged(np.insert(texts.values, texts.offsets[:-1][added], 0x20), offsets_of(texts.lengths + added))
 
     def _breaks(self, data: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ class PieceCodec:
 
     def encode(self, texts: Ragged) -> pa.Array:
         """The ids of documents that are one chunk each."""
-        return self._encode_cores(self._prefixed(texts)).to_lists()
+        return self._encode_cores(self._prefixed(texts)).to_lists().cast(pa.list_(pa.int32()))
 
     def _chunk(self, text: np.ndarray, start: int, end: int) -> dict:
         low, high = max(start - self._reach, 0), min(end + self._reach, len(text))
@@ -109,8 +111,13 @@ class PieceCodec:
         overhangs = places[near.owners] + self._lattice.sizes[near.values] - cut
         return np.sort((overhangs * len(self._lattice.sizes) + near.values)[overhangs >= 0])
 
-    def _cross(self, rims: pa.Array, pick: Callable[[int, np.ndarray], np.ndarray]):
-        """Walk the rims from the entry states that ``pick`` keeps: those, the exit states, the paths and theirs."""
+    def _cross(
+        self, rims: pa.Array, pick: Callable[[int, np.ndarray], np.ndarray]
+    ) -> tuple[Ragged, list[np.ndarray], Paths, np.ndarray]:
+        """Walk each rim from the entry states that ``pick`` keeps for it.
+
+        Returns those states, all exit states of each rim, the paths, and the state in which each path ends.
+        """
         texts = Ragged.from_binary(rims.field("bytes"))
         edges, lows = self._lattice.lay_out(texts)
         starts, ends = lows + rims.field("before").to_numpy(), lows + texts.lengths - rims.field("after").to_numpy()
@@ -139,20 +146,30 @@ class PieceCodec:
             chunks.append(np.concatenate([rim[: gaps[0]], core, rim[gaps[0] + 1 :]]) if len(gaps) else rim)
         return Ragged.from_rows(chunks, "i4").to_lists()
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        """The UTF-8 bytes of each list of ids."""
-        values = lists.flatten().fill_null(self._unknown).to_numpy()
-        texts = []
-        for ids in Ragged(values, offsets_of(lists.value_lengths().fill_null(0).to_numpy())).slices(1 << 16):
-            known = np.where((ids.values >= 0) & (ids.values < len(self._lattice.sizes)), ids.values, self._unknown)
-            ids = Ragged(known.astype(np.intp), ids.offsets).where(self._lattice.sizes[known] > 0)
-            spelt = self._lattice.surfaces.take(ids.values)
-            firsts = ids.offsets[:-1][ids.lengths > 0]
-            starts = spelt.offsets[firsts[~np.isin(ids.values[firsts], [self._unknown, self._lattice.byte_ids[0x20]])]]
-            added = starts[(spelt.values[starts] == 0x20) & self._adds_space]
-            borders = spelt.offsets[ids.offsets]
-            texts.append(Ragged(np.delete(spelt.values, added), borders - np.searchsorted(added, borders)).to_binary())
-        return pa.concat_arrays(texts)
+
+def _encode_singles(encoder: Callable[[], PieceEncoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids take more room than their text, so they are handed on in small batches."""
+    for batch in filter(len, batches):
+        done = 0
+        for texts in Ragged.from_binary(batch["text"]).slices(ENCODE_BYTES):
+            yield pa.record_batch({"rest": batch["rest"].slice(done, len(texts)), "ids": encoder().encode(texts)})
+            done += len(texts)
+
+
+def _spell(pieces: Pieces, lists: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of each list of ids, without the space that encoding puts before a text."""
+    flat, texts = lists.flatten(), []
+    values = (flat.fill_null(pieces.unknown) if flat.null_count else flat).to_numpy()
+    for ids in Ragged(values, offsets_of(lists.value_lengths().fill_null(0).to_numpy())).slices(1 << 16):
+        known = np.where((ids.values >= 0) & (ids.values < len(pieces.sizes)), ids.values, pieces.unknown)
+        ids = Ragged(known.astype(np.intp), ids.offsets).where(pieces.sizes[known] > 0)
+        spelt = pieces.surfaces.take(ids.values)
+        firsts = ids.offsets[:-1][ids.lengths > 0]
+        starts = spelt.offsets[firsts[~np.isin(ids.values[firsts], [pieces.unknown, pieces.byte_ids[0x20]])]]
+        added = starts[(spelt.values[starts] == 0x20) & pieces.adds_space]
+        borders = spelt.offsets[ids.offsets]
+        texts.append(Ragged(np.delete(spelt.values, added), borders - np.searchsorted(added, borders)).to_binary())
+    return pa.concat_arrays(texts)
 
 
 def _scan(documents: pa.Array) -> pa.Array:
@@ -172,10 +189,6 @@ def _over_chunks(step: Callable[..., pa.Array], result_type: str, chunk_bytes: i
     return F.arrow_udf(in_portions, result_type)
 
 
-def _shared_codec(spark: SparkSession, model_file: str) -> Callable[[], PieceCodec]:
-    return per_worker(spark, PieceCodec, Path(model_file).read_bytes())
-
-
 def _in_chunk_order(column: str) -> Column:
     """The values of one document's chunks. The largest string that Spark can hold bounds their size."""
     return F.sort_array(F.collect_list(F.struct("chunk", column)))[column]
@@ -187,34 +200,33 @@ def encode_pieces(documents: DataFrame, model_file: str, chunk_bytes: int = CHUN
     A null or empty text has no ids. As in SentencePiece, "▁" counts as a space; invalid UTF-8 becomes U+FFFD.
     Repeated rows and all other columns stay, except that a column ``ids`` is replaced.
     """
-    codec = _shared_codec(documents.sparkSession, model_file)
+    encoder = per_worker(documents.sparkSession, PieceEncoder, Path(model_file).read_bytes())
     text = F.replace(F.make_valid_utf8(F.coalesce("text", F.lit(""))), F.lit("▁"), F.lit(" "))
-    others = documents.drop("text", "ids")
-    rest = F.struct(*(others[f"`{name.replace('`', '``')}`"] for name in others.columns))
+    # The other columns travel as one struct, in which a blank text stands in so that it is never empty.
+    rest = F.struct(*map(quoted, documents.drop("text", "ids").columns), F.lit("").alias("text"))
     rows = documents.select(rest.alias("rest"), text.alias("text"))
     is_giant = F.octet_length("text") > chunk_bytes
 
-    # The mark keeps Spark from inlining, and so repeating, the encoding in each later use of the ids.
-    encode = text_function(lambda texts: codec().encode(texts), "array<int>", ENCODE_BYTES).asNondeterministic()
-    single = rows.where(~is_giant).select("rest", encode("text").alias("ids"))
+    schema = StructType([rows.schema["rest"]]).add("ids", ArrayType(IntegerType()))
+    single = rows.where(~is_giant).mapInArrow(partial(_encode_singles, encoder), schema)
 
-    split = text_function(lambda texts: codec().split(texts, chunk_bytes), _CHUNKS_SCHEMA)
+    split = text_function(lambda texts: encoder().split(texts, chunk_bytes), _CHUNKS_SCHEMA)
     giants = rows.where(is_giant).withColumn("row", F.monotonically_increasing_id())
     exploded = giants.select("row", "rest", F.posexplode_outer(split("text")).alias("chunk", "parts"))
     chunks = stored(exploded.selectExpr("row", "chunk", "if(chunk = 0, rest, NULL) AS rest", "parts.*"), "chunks")
 
-    transfer = _over_chunks(lambda rims: codec().transfer(rims), "array<array<double>>", 0)
+    transfer = _over_chunks(lambda rims: encoder().transfer(rims), "array<array<double>>", 0)
     matrices = chunks.repartition("row", "chunk").select("row", "chunk", transfer("rim").alias("matrix"))
     scan = F.arrow_udf(_scan, "array<struct<entering: int, leaving: int>>")
     scanned = matrices.groupBy("row").agg(_in_chunk_order("matrix").alias("matrices"))
     states = scanned.select("row", F.posexplode_outer(scan("matrices")).alias("chunk", "states"))
 
-    backtrace = _over_chunks(lambda *columns: codec().backtrace(*columns), "array<int>", chunk_bytes)
+    backtrace = _over_chunks(lambda *columns: encoder().backtrace(*columns), "array<int>", chunk_bytes)
     traced = chunks.join(states.hint("merge"), ["row", "chunk"]).withColumn(
         "ids", backtrace("rim", "core", "states.entering", "states.leaving")
     )
     joined = traced.groupBy("row").agg(F.first("rest", ignorenulls=True), F.flatten(_in_chunk_order("ids")))
-    return single.union(joined.drop("row")).select("rest.*", "ids")
+    return single.union(joined.drop("row")).select("rest.*", "ids").drop("text")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -223,6 +235,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     A null list is an empty text, control ids spell nothing, an id that is null or outside the vocabulary is the
     unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    codec = _shared_codec(encoded.sparkSession, model_file)
-    decode = F.arrow_udf(lambda ids: codec().decode(ids), "binary")
+    definition = Path(model_file).read_bytes()
+    pieces = per_worker(encoded.sparkSession, lambda data: Pieces(SentencePieceProcessor(model_proto=data)), definition)
+    decode = F.arrow_udf(lambda ids: _spell(pieces(), ids), "binary")
     return encoded.withColumn("text", F.make_valid_utf8(decode("ids").cast("string")))

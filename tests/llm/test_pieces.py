@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from ledgermill.llm import queries
-from ledgermill.llm.pieces import PieceCodec, best_states, decode_pieces, encode_pieces
+from ledgermill.llm.pieces import PieceEncoder, best_states, decode_pieces, encode_pieces
 from ledgermill.llm.ragged import Ragged
 from ledgermill.llm.tokens import tokenizer_path
 from tests.comparing import assert_rows, table_rows
@@ -32,16 +32,17 @@ def library() -> SentencePieceProcessor:
 
 
 @cache
-def codec() -> PieceCodec:
-    return PieceCodec(Path(tokenizer_path(MODEL)).read_bytes())
+def encoder() -> PieceEncoder:
+    return PieceEncoder(Path(tokenizer_path(MODEL)).read_bytes())
 
 
 @given(TEXTS, st.sampled_from([1, 2, 7, 30, 70]))
 @settings(max_examples=200, deadline=None, database=None)
 def test_any_cut_gives_the_same_ids(text, size):
-    chunks = codec().split(Ragged.from_binary(pa.array([text])), size).flatten()
-    states = best_states([np.array(matrix) for matrix in codec().transfer(chunks.field("rim")).to_pylist()])
-    ids = codec().backtrace(chunks.field("rim"), chunks.field("core"), pa.array(states[:-1]), pa.array(states[1:]))
+    chunks = encoder().split(Ragged.from_binary(pa.array([text])), size).flatten()
+    rims, cores = chunks.flatten()
+    states = best_states([np.array(matrix) for matrix in encoder().transfer(rims).to_pylist()])
+    ids = encoder().backtrace(rims, cores, pa.array(states[:-1]), pa.array(states[1:]))
     assert ids.flatten().to_pylist() == library().encode(text)
 
 
@@ -72,7 +73,7 @@ def test_decoding_ids_that_no_text_gives(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert encode_pieces(documents(spark, []), tokenizer_path(MODEL)).collect() == []
+    assert encode_pieces(documents(spark, []).select("text"), tokenizer_path(MODEL)).collect() == []
 
 
 def test_sample_documents(spark, sample_dir):
