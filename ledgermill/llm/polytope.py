@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by cross-polytope hashing with multiprobe.
 
 After Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015). A hash is the signed axis nearest to a
-vector after a pseudo-random rotation: three rounds of sign flips and fast Hadamard transforms. In each table a
+vector after a pseudo-random rotation: sign flips and a fast Hadamard transform, three times. In each table a
 vector has a home bucket, named by several hashes, and visits the buckets that it missed most narrowly.
 
 Candidates are verified where they meet, in tiles of bounded size. A pair counts only in the first table that finds
@@ -76,14 +76,14 @@ class CrossPolytope:
     def keys(self, embeddings: pa.Array) -> pa.Array:
         """For each non-zero vector, table by table, the key of its home bucket and of those that it visits."""
         vectors = Ragged.from_lists(embeddings)
-        keys = np.zeros((len(vectors), self.tables * self.probes), np.uint64)
+        keys = np.zeros((len(vectors), self.tables * self.probes), np.uint32)
         for length in np.unique(vectors.lengths).tolist():
             width = max(1 << (length - 1).bit_length(), _LEAST_DIMENSIONS)
             rows = np.flatnonzero(vectors.lengths == length)
             for some in np.array_split(rows, min(len(rows), 1 + len(rows) * width // _VALUES_AT_ONCE)):
                 columns = np.ascontiguousarray(_unit(vectors.take(some).padded(width)).T, "f4")
                 keys[some] = np.hstack([self._table_keys(columns, table) for table in range(self.tables)])
-        return Ragged(keys.view("i8").ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_lists()
+        return Ragged(keys.view("i4").ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_lists()
 
 
 def _least_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -98,10 +98,13 @@ def _least_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndar
 
 
 def _verify_tiles(scheme: CrossPolytope, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
-    """A table finds a pair if the smaller id probes the home of the larger. Each tile is sorted by id."""
+    """A table finds a pair if the smaller id probes the home of the larger.
+
+    Each tile is sorted by id, and its rows have the ``keys`` of the earlier tables.
+    """
     column = {name: batch[name].to_numpy() for name in ("vec_id", "copies", "probe", "block", *TILE_KEYS)}
     vectors = Ragged.from_lists(batch["embedding"])
-    keys = Ragged.from_lists(batch["keys"]).values.reshape(len(batch), scheme.tables, scheme.probes)
+    keys = Ragged.from_lists(batch["keys"]).padded(scheme.tables * scheme.probes).reshape(len(batch), scheme.tables, -1)
     ids, blocks = column["vec_id"], column["block"]
     counts, roots = np.zeros(len(batch), np.int64), ids.copy()
     for tile in tiles:
@@ -138,15 +141,17 @@ def near_duplicate_vectors(
     usable = usable.withColumn("fingerprint", fingerprint)
     of_equals = {"original": (F.min, "vec_id"), "copies": (F.sum, F.lit(1))}
     classes = stored(with_group_summary(usable, ["fingerprint"], "vec_id", **of_equals).drop("fingerprint"), "vectors")
-    keys = F.arrow_udf(lambda embedding: scheme.keys(embedding), "array<long>")
+    keys = F.arrow_udf(lambda embedding: scheme.keys(embedding), "array<int>")
     hashed = stored(classes.where("vec_id = original").withColumn("keys", keys("embedding")), "hashed")
 
-    probes = hashed.select("vec_id", "label", F.size("embedding").alias("length"), F.posexplode("keys"))
-    members = probes.selectExpr("vec_id", "pos AS probe", "xxhash64(label, length, col) AS bucket")
+    probes = hashed.selectExpr("vec_id", "label", "size(embedding) AS length", "posexplode(keys) AS (probe, key)")
+    table = F.expr(f"probe div {scheme.probes}")
+    members = probes.select("vec_id", "probe", F.xxhash64("label", "length", table, "key").alias("bucket"))
     last_host = F.when(F.col("probe") % scheme.probes == 0, F.col("vec_id"))
     shared = shared_buckets(members, "vec_id", block_rows, least=(F.min, "vec_id"), last_host=(F.max, last_host))
-    meeting = shared.where("vec_id <= last_host AND least < last_host").drop("least", "last_host")
-    tiles = tiled(meeting.join(hashed.select("vec_id", "copies", "embedding", "keys").hint("merge"), "vec_id"))
+    meeting = shared.where("vec_id <= last_host AND least < last_host").drop("members", "least", "last_host")
+    loaded = meeting.join(hashed.select("vec_id", "copies", "embedding", "keys").hint("merge"), "vec_id")
+    tiles = tiled(loaded.withColumn("keys", F.slice("keys", 1, (table * scheme.probes).cast("int"))))
     verify = partial(_verify_tiles, scheme)
     found = checkpointed(map_groups(tiles, TILE_KEYS, verify, "original long, links long, root long", ["vec_id"]))
 
