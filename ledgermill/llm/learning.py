@@ -42,10 +42,11 @@ def balanced_sample(labelled: DataFrame, example: Column, size: int) -> list[Row
 
 
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:
-    """Probabilities along ``axis``."""
-    weights = np.exp(logits - logits.max(axis, keepdims=True))
-    weights /= weights.sum(axis, keepdims=True)
-    return weights
+    """Turn logits into probabilities along ``axis``, in place."""
+    logits -= logits.max(axis, keepdims=True)
+    np.exp(logits, out=logits)
+    logits *= 1 / logits.sum(axis, keepdims=True)
+    return logits
 
 
 class Adam:
@@ -58,9 +59,18 @@ class Adam:
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
         """Move each array against its gradient."""
         self._steps += 1
+        # The moments are kept as plain decaying sums: their usual factors, 0.1 and the root of 0.01, cancel.
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (values, mean, square), gradient in zip(self._states, gradients, strict=True):
-            # The tiny terms keep idle moments from decaying into subnormal numbers, which are very slow.
-            mean += 0.1 * (gradient - mean) + 1e-20
-            square += 0.01 * (gradient * gradient - square) + 1e-18
-            values -= rate * mean / np.sqrt(square)
+            # The tiny term keeps idle moments from decaying into subnormal numbers, which are very slow.
+            change = gradient + 1e-12
+            mean *= 0.9
+            mean += change
+            change *= change
+            square *= 0.99
+            square += change
+            np.sqrt(square, out=change)
+            change += 1e-7
+            np.divide(mean, change, out=change)
+            change *= rate
+            values -= change

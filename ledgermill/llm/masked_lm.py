@@ -13,10 +13,11 @@ of the turn's documents, and Spark averages the copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from ledgermill.workspace import stored
 RADIUS = 2
 BRANCHES = 32
 
+_AROUND = np.r_[-RADIUS:0, 1 : RADIUS + 1][:, None]
 _CLASSES = BRANCHES * BRANCHES
 _EMBEDDING, _HIDDEN = 16, 32
 # The most frequent tokens have an embedding each. The others share them by their last two bytes; 0 pads.
@@ -55,7 +57,7 @@ class Tokens:
 
     def contexts(self, rows: np.ndarray) -> np.ndarray:
         """The inputs on both sides of these tokens, without the tokens themselves."""
-        return self.inputs.take(self.places[rows, None] + np.r_[-RADIUS:0, 1 : RADIUS + 1])
+        return self.inputs.take(self.places.take(rows) + _AROUND).T
 
 
 class Vocabulary:
@@ -110,13 +112,13 @@ class WindowNetwork:
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights = weights
-        parts = np.split(weights, np.cumsum([np.prod(shape) for shape in self.SHAPES])[:-1])
+        parts = (weights[start:end] for start, end in pairwise(accumulate(map(math.prod, self.SHAPES), initial=0)))
         self.embeddings, self.mixer, self.to_branch, self.to_class = map(np.reshape, parts, self.SHAPES)
 
     @classmethod
     def untrained(cls, class_counts: np.ndarray) -> WindowNetwork:
         """A network that predicts each class by its frequency, whatever the context."""
-        network, random = cls(np.zeros(sum(map(np.prod, cls.SHAPES)), "f4")), np.random.default_rng(0)
+        network, random = cls(np.zeros(sum(map(math.prod, cls.SHAPES)), "f4")), np.random.default_rng(0)
         network.embeddings[:] = random.normal(0, 0.1, network.embeddings.shape)
         network.mixer[:] = random.normal(0, 0.1, network.mixer.shape)
         counts = class_counts.reshape(BRANCHES, BRANCHES) + 1e-6
@@ -127,9 +129,12 @@ class WindowNetwork:
     def _forward(self, contexts: np.ndarray, branches: Sequence[slice]) -> tuple[np.ndarray, ...]:
         """Tokens are columns, which makes each softmax a few passes over long rows."""
         embedded = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(self.mixer @ embedded.T)
+        hidden = self.mixer @ embedded.T
+        np.tanh(hidden, out=hidden)
         hidden[-1] = 1
-        within = np.hstack([weights @ hidden[:, tokens] for weights, tokens in zip(self.to_class, branches)])
+        within = np.empty((BRANCHES, len(contexts)), hidden.dtype)
+        for weights, some in zip(self.to_class, branches):
+            np.matmul(weights, hidden[:, some], out=within[:, some])
         return embedded, hidden, softmax(self.to_branch @ hidden, axis=0), softmax(within, axis=0)
 
     @staticmethod
@@ -148,17 +153,20 @@ class WindowNetwork:
         embedded, hidden, branch_errors, class_errors = self._forward(contexts, branches)
         branch_errors[classes // BRANCHES, tokens] -= 1
         class_errors[classes % BRANCHES, tokens] -= 1
-        gradient, blame = WindowNetwork(np.zeros_like(self.weights)), self.to_branch.T @ branch_errors
+        gradient, blame = WindowNetwork(np.zeros_like(self.weights)), np.empty_like(hidden)
         gradient.to_branch[:] = branch_errors @ hidden.T
-        for branch, some in enumerate(branches):
-            gradient.to_class[branch] = class_errors[:, some] @ hidden[:, some].T
-            blame[:, some] += self.to_class[branch].T @ class_errors[:, some]
-        blame *= 1 - hidden * hidden
+        for weights, of_weights, some in zip(self.to_class, gradient.to_class, branches):
+            np.matmul(class_errors[:, some], hidden[:, some].T, out=of_weights)
+            np.matmul(weights.T, class_errors[:, some], out=blame[:, some])
+        blame += self.to_branch.T @ branch_errors
+        hidden *= hidden
+        blame *= np.subtract(1, hidden, out=hidden)
         gradient.mixer[:] = blame @ embedded
-        by_dimension = self.mixer.reshape(_HIDDEN, -1, _EMBEDDING).T.reshape(-1, _HIDDEN) @ blame
-        inputs = contexts.T.astype(np.intp, order="C").ravel()
-        for dimension, shares in enumerate(by_dimension.reshape(_EMBEDDING, -1)):
-            gradient.embeddings[:, dimension] = np.bincount(inputs, shares, len(self.embeddings))
+        of_embedded = np.matmul(blame.T, self.mixer, out=embedded).reshape(-1, _EMBEDDING)
+        # Seen as complex numbers, two dimensions are scattered at a time.
+        inputs, pairs = contexts.astype(np.intp, order="C").ravel(), np.result_type(embedded, 1j)
+        for total, shares in zip(gradient.embeddings.view(pairs).T, of_embedded.view(pairs).T):
+            np.add.at(total, inputs, shares)
         return gradient.weights
 
 
