@@ -7,34 +7,50 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import possibly_in, with_group_summary
+from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
 from ledgermill.workspace import checkpointed
 
 TILE_KEYS = ("bucket", "low_block", "high_block")
 
 
 def shared_buckets(
-    members: DataFrame, member: str, block_rows: int, **summaries: tuple[Callable[..., Column], Column | str]
+    members: DataFrame, member: str, **summaries: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
     """The rows that are not alone in their ``bucket``, with its number of ``members`` and the given summaries.
 
-    Each bucket is dealt by ``member`` into ``blocks`` blocks of about ``block_rows`` rows, and each row is told its
-    ``block``. No bucket ever meets in one task.
+    A bucket is spread by ``member`` and never meets in one task.
     """
     shared = checkpointed(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     likely = possibly_in(members, shared, ["bucket"])
-    summarised = with_group_summary(likely, ["bucket"], member, members=(F.sum, F.lit(1)), **summaries)
-    return (
-        summarised.where("members > 1")
-        .withColumn("blocks", F.ceil(F.col("members") / block_rows))
-        .withColumn("block", F.pmod(F.hash(member), F.col("blocks")))
+    return with_group_summary(likely, ["bucket"], member, members=(F.sum, F.lit(1)), **summaries).where("members > 1")
+
+
+def in_blocks(members: DataFrame, member: str, group: str, block_rows: int) -> DataFrame:
+    """Deal each bucket by ``member`` into blocks of about ``block_rows`` rows, to compare rows of different groups.
+
+    A row is told its ``block``, and how many ``blocks``, counted from the first, it must meet. Rows of one ``group``
+    need not meet, so a bucket with a single group is left out. If its largest group overflows a block, that gets the
+    last blocks to itself and meets only the others: a crowd of copies and a few strays then cost linear work.
+    """
+    sizes = members.groupBy("bucket", group).count()
+    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("total"), F.max(F.struct("count", group)).alias("main"))
+    mixed = salted_join(members, buckets.where("main.count < total"), ["bucket"], member)
+    crowd = F.when(F.col("main.count") > block_rows, F.col("main.count")).otherwise(0)
+    of_crowd, of_others = F.ceil(crowd / block_rows), F.ceil((F.col("total") - crowd) / block_rows)
+    in_crowd = (crowd > 0) & (F.col(group) == F.col("main")[group])
+    place = F.pmod(F.hash(member), F.when(in_crowd, of_crowd).otherwise(of_others))
+    return mixed.select(
+        *members.columns,
+        (F.when(in_crowd, of_others).otherwise(0) + place).alias("block"),
+        (F.when(in_crowd, 0).otherwise(of_crowd) + of_others).alias("blocks"),
     )
 
 
 def tiled(members: DataFrame) -> DataFrame:
-    """Copy the rows of shared buckets into tiles, named by ``TILE_KEYS``, that hold one or two blocks each.
+    """Copy the rows of :func:`in_blocks` into tiles, named by ``TILE_KEYS``, that hold one or two blocks each.
 
-    A pair belongs to a tile if their blocks differ or the tile has only one, so each belongs to exactly one.
+    A pair belongs to a tile if their blocks differ or the tile has only one. So a pair from different groups belongs
+    to exactly one.
     """
     return (
         members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -6,7 +6,7 @@
    groups of near copies of any size.
 3. A star misses links between members that are both far from its centre. So in a bucket that still spans several
    components, each member outside the main one becomes a centre too, and its signature picks its spokes. This
-   step is quadratic in a bucket's unrelated members, but runs in bounded tiles and emits only likely edges.
+   step costs a bucket's members times those outsiders; it runs in bounded tiles and emits only likely edges.
 
 Every edge is confirmed on the full shingle sets, for which only the texts of candidates are shuffled.
 """
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.buckets import TILE_KEYS, shared_buckets, tiled
+from ledgermill.llm.buckets import TILE_KEYS, in_blocks, shared_buckets, tiled
 from ledgermill.llm.ragged import GOLDEN, Ragged, hash_spans, lower_ascii, mix, run_starts, word_bounds
 from ledgermill.llm.tasks import SLICE_BYTES, map_groups, struct_of, text_function, with_fields
 from ledgermill.operators.components import connected_components
@@ -103,24 +103,26 @@ def _sketch(scheme: MinHash, texts: Ragged) -> pa.Array:
     )
 
 
-def _bucket_members(sets: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
+def _bucket_members(sets: DataFrame, scheme: MinHash) -> DataFrame:
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * scheme.rows + 1, scheme.rows))
         for band in range(scheme.bands)
     ]
     members = sets.select("doc_id", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket"))
-    return shared_buckets(members, "doc_id", block_rows, centre=(F.min, F.struct("n_shingles", "doc_id")))
+    return shared_buckets(members, "doc_id", centre=(F.min, F.struct("n_shingles", "doc_id")))
 
 
 def _first_stars(members: DataFrame, scheme: MinHash) -> DataFrame:
     """Stars as rows of ``batch``, ``doc_id``, ``component`` and ``centres``, which is null for a centre itself.
 
-    A large star is dealt into many batches, each with a copy of its centre.
+    A large star is dealt into many batches, each with a copy of its centre. One task makes these copies, so for a
+    huge star their number grows only with the root of its size, as does the length of a batch.
     """
+    size = F.max("members")
     edges = (
         members.where(f"doc_id <> centre.doc_id AND 100 * centre.n_shingles >= {scheme.percent} * n_shingles")
         .groupBy(F.col("doc_id").alias("spoke"), F.col("centre.doc_id").alias("hub"))
-        .agg(F.ceil(F.max("members") / _SPOKES_PER_BATCH).alias("batches"))
+        .agg(F.ceil(F.least(size / _SPOKES_PER_BATCH, 4 * F.sqrt(size))).alias("batches"))
     )
     ends = edges.selectExpr(
         "xxhash64(hub, pmod(hash(spoke), batches)) AS batch",
@@ -157,9 +159,8 @@ def _stars_in_tiles(scheme: MinHash, batch: pa.RecordBatch, tiles: list[slice])
     return stars.append_column("centres", pa.array(centres, pa.list_(pa.int64())))
 
 
-def _further_stars(members: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
-    split = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS split")).where("split")
-    unsettled = salted_join(members, split.select("bucket"), ["bucket"], "doc_id")
+def _further_stars(members: DataFrame, sets: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
+    unsettled = in_blocks(members, "doc_id", "component", block_rows)
     tiles = tiled(unsettled.join(sets.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id"))
     schema = "bucket long, low_block long, high_block long, doc_id long, component long, centres array<long>"
     stars = map_groups(tiles, TILE_KEYS, partial(_stars_in_tiles, scheme), schema)
@@ -229,11 +230,11 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHash = MinHash(), blo
     originals = sets.where("copies > 1").selectExpr("fingerprint", "doc_id AS other")
     copies = salted_join(linkable.selectExpr("fingerprint", "doc_id AS one"), originals, ["fingerprint"], "one")
 
-    members = checkpointed(_bucket_members(sets, scheme, block_rows))
+    members = checkpointed(_bucket_members(sets, scheme))
     links = _confirmed(_first_stars(members, scheme), texts, scheme).union(copies.select("one", "other"))
     first = connected_components(links, "one", "other")
     placed = _merged(members.drop("centre", "members", "n_shingles").withColumn("component", F.col("doc_id")), first)
-    further = _confirmed(_further_stars(checkpointed(placed), sets, scheme), texts, scheme)
+    further = _confirmed(_further_stars(checkpointed(placed), sets, scheme, block_rows), texts, scheme)
     components = connected_components(further.union(first), "one", "other")
 
     rows = _merged(sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component"), components)

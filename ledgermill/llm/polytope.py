@@ -6,6 +6,9 @@ vector has a home bucket, named by several hashes, and visits the buckets that i
 
 Candidates are verified where they meet, in tiles of bounded size. A pair counts only in the first table that finds
 it, so tiles emit a count and one spanning link per vector, and pairs never become rows.
+
+A crowd of near copies is not compared with itself. The vectors within half the threshold's angle of a pivot are all
+linked with each other, by the triangle inequality, so the links inside such a clique are known from its size.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.buckets import TILE_KEYS, shared_buckets, tiled
+from ledgermill.llm.buckets import TILE_KEYS, in_blocks, shared_buckets, tiled
 from ledgermill.llm.ragged import GOLDEN, Ragged, mix
 from ledgermill.llm.tasks import map_groups
 from ledgermill.llm.vectors import usable_vectors
@@ -86,6 +89,34 @@ class CrossPolytope:
         return Ragged(keys.view("i4").ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_lists()
 
 
+def _cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    sides = [Ragged.from_lists(side) for side in (ones, others)]
+    width = max(side.lengths.max(initial=1) for side in sides)
+    return pa.array(np.einsum("vd,vd->v", *(_unit(side.padded(width)) for side in sides)))
+
+
+def _cliques(hashed: DataFrame, crowded: DataFrame, scheme: CrossPolytope) -> DataFrame:
+    """Each vector's ``clique``, named by the hash of its pivot's id, which is one-to-one.
+
+    A vector tries the least ``pivot`` of its ``crowded`` buckets, so that a crowd agrees on one. Where that is too
+    far, or no bucket is crowded, it is its own pivot.
+    """
+    own = F.xxhash64("vec_id")
+    tried = crowded.groupBy("vec_id").agg(F.min("pivot").alias("clique"))
+    trials = tried.join(hashed.select("vec_id", "embedding").hint("merge"), "vec_id")
+    pivots = hashed.select(own.alias("clique"), F.col("embedding").alias("of_pivot"))
+    # The cosine of half the angle, with room for rounding.
+    is_near = F.arrow_udf(_cosines, "double")("embedding", "of_pivot") >= ((1 + scheme.threshold) / 2) ** 0.5 + 1e-9
+    near = salted_join(trials, pivots, ["clique"], "vec_id").where(is_near).select("vec_id", "clique")
+    placed = hashed.select("vec_id", "copies").join(near.hint("merge"), "vec_id", "left")
+    return placed.withColumn("clique", F.coalesce("clique", own))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    summed = with_group_summary(cliques, ["clique"], "vec_id", size=(F.sum, "copies"), root=(F.min, "vec_id"))
+    return summed.selectExpr("vec_id AS original", "size - copies AS links", "root").where("links > 0")
+
+
 def _least_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     roots = np.arange(size)
     while len(ones):
@@ -98,17 +129,18 @@ def _least_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.ndar
 
 
 def _verify_tiles(scheme: CrossPolytope, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
-    """A table finds a pair if the smaller id probes the home of the larger.
+    """A table finds a pair from two cliques if the smaller id probes the home of the larger.
 
     Each tile is sorted by id, and its rows have the ``keys`` of the earlier tables.
     """
-    column = {name: batch[name].to_numpy() for name in ("vec_id", "copies", "probe", "block", *TILE_KEYS)}
+    column = {name: batch[name].to_numpy() for name in ("vec_id", "copies", "clique", "probe", "block", *TILE_KEYS)}
     vectors = Ragged.from_lists(batch["embedding"])
     keys = Ragged.from_lists(batch["keys"]).padded(scheme.tables * scheme.probes).reshape(len(batch), scheme.tables, -1)
-    ids, blocks = column["vec_id"], column["block"]
+    ids, blocks, cliques = column["vec_id"], column["block"], column["clique"]
     counts, roots = np.zeros(len(batch), np.int64), ids.copy()
     for tile in tiles:
         pairs = (ids[tile, None] < ids[tile]) & (column["probe"][tile] % scheme.probes == 0)
+        pairs &= cliques[tile, None] != cliques[tile]
         if column["low_block"][tile.start] != column["high_block"][tile.start]:
             pairs &= blocks[tile, None] != blocks[tile]
         guests, hosts = np.nonzero(pairs)
@@ -148,12 +180,18 @@ def near_duplicate_vectors(
     table = F.expr(f"probe div {scheme.probes}")
     members = probes.select("vec_id", "probe", F.xxhash64("label", "length", table, "key").alias("bucket"))
     last_host = F.when(F.col("probe") % scheme.probes == 0, F.col("vec_id"))
-    shared = shared_buckets(members, "vec_id", block_rows, least=(F.min, "vec_id"), last_host=(F.max, last_host))
-    meeting = shared.where("vec_id <= last_host AND least < last_host").drop("members", "least", "last_host")
-    loaded = meeting.join(hashed.select("vec_id", "copies", "embedding", "keys").hint("merge"), "vec_id")
+    summaries = {"least": (F.min, "vec_id"), "last_host": (F.max, last_host), "pivot": (F.min, F.xxhash64("vec_id"))}
+    shared = shared_buckets(members, "vec_id", **summaries)
+    meeting = checkpointed(shared.where("vec_id <= last_host AND least < last_host").drop("least", "last_host"))
+
+    cliques = checkpointed(_cliques(hashed, meeting.where(F.col("members") > block_rows), scheme))
+    placed = meeting.drop("members", "pivot").join(cliques.drop("copies").hint("merge"), "vec_id")
+    dealt = in_blocks(checkpointed(placed), "vec_id", "clique", block_rows)
+    loaded = dealt.join(hashed.select("vec_id", "copies", "embedding", "keys").hint("merge"), "vec_id")
     tiles = tiled(loaded.withColumn("keys", F.slice("keys", 1, (table * scheme.probes).cast("int"))))
     verify = partial(_verify_tiles, scheme)
-    found = checkpointed(map_groups(tiles, TILE_KEYS, verify, "original long, links long, root long", ["vec_id"]))
+    between = map_groups(tiles, TILE_KEYS, verify, "original long, links long, root long", ["vec_id"])
+    found = checkpointed(between.union(_links_within(cliques)))
 
     counts = found.groupBy("original").agg(F.sum("links").alias("links"))
     components = connected_components(found, "original", "root").withColumnRenamed("node", "original")

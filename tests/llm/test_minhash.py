@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import queries
+from ledgermill.llm import minhash, queries
 from ledgermill.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from ledgermill.llm.ragged import Ragged
 from tests.comparing import assert_rows, table_rows
@@ -53,6 +53,14 @@ def test_chains_borderline_crowds_and_odd_rows(spark, width):
     assert_rows(found, groups_by_all_pairs(rows, width))
 
 
+def test_a_huge_star_has_few_copies_of_its_centre_and_short_batches(spark):
+    centre = "named_struct('n_shingles', 9, 'doc_id', 0L) AS centre"
+    members = spark.range(250_000).selectExpr("id AS doc_id", "9 AS n_shingles", "250000 AS members", centre)
+    sizes = [row["count"] for row in minhash._first_stars(members, MinHash()).groupBy("batch").count().collect()]
+    assert sum(sizes) - len(sizes) == 249_999
+    assert len(sizes) == 2000 and max(sizes) < 200
+
+
 def test_sample_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     assert_rows(queries.near_duplicate_documents(spark, sample_dir), groups_by_all_pairs(rows, 2))

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import queries
+from ledgermill.llm import polytope, queries
+from ledgermill.llm.buckets import tiled
 from ledgermill.llm.polytope import CrossPolytope, hadamard, near_duplicate_vectors
 from ledgermill.llm.search import ColumnarIndex, quantised, top_inner_products
 from tests.comparing import assert_rows, table_rows
@@ -67,6 +68,8 @@ def test_near_duplicate_vectors_in_crowded_buckets_and_odd_rows(spark):
     vectors += [centre + random.normal(0, 0.1, 48) for centre in centres for _ in range(3)]
     vectors += [vectors[0]] * 20 + [vectors[95] * 1e-30, vectors[96][:47]] + [centres[1] * 3] * 2
     vectors += [np.array([math.cos(step / 6), math.sin(step / 6)]) for step in range(20)]
+    vectors += [centres[2] + random.normal(0, spread, 48) for spread in [0.01] * 60 + [0.1, 0.2] * 15]
+    vectors += [vectors[-40]] * 3
     usable = [(vec_id, vector.tolist(), int(vec_id % 7 == 0)) for vec_id, vector in enumerate(vectors, -3)]
     links = [
         (one, other)
@@ -81,6 +84,17 @@ def test_near_duplicate_vectors_in_crowded_buckets_and_odd_rows(spark):
     assert_rows(found, [(vec_id, degrees[vec_id], least.get(vec_id), least.get(vec_id) == vec_id) for vec_id in ids])
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    random, tiles = np.random.default_rng(2), []
+    monkeypatch.setattr(polytope, "tiled", lambda members: tiles.append(tiled(members)) or tiles[0])
+    vectors = random.normal(size=32) + random.normal(size=(1503, 32)) * np.c_[[0.16, 0.2, 0.3] + [0.02] * 1500]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(table(spark, rows, EMBEDDINGS), block_rows=64)
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(((units @ units.T >= 0.98).sum(0) - 1).tolist())))
+    assert tiles[0].count() < 1.1 * len(rows) * CrossPolytope.tables * CrossPolytope.probes
+
+
 def test_no_vectors_give_no_groups(spark):
     assert near_duplicate_vectors(table(spark, [], EMBEDDINGS)).collect() == []
 
