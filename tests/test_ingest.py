@@ -17,6 +17,7 @@ from ledgermill.plans import steps
 from ledgermill.plans.ingest import ingest, read_quarantine
 from ledgermill.plans.resume import ResumableIngest
 from ledgermill.quality import queries as quality
+from ledgermill.sources import archives as archives_module
 from ledgermill.sources import tables
 from ledgermill.sources.archives import unpack
 from ledgermill.sources.landing import find_archives, stream_landing
@@ -127,6 +128,16 @@ def test_an_inner_zip_too_large_to_hold_is_whole_or_rejected(spark):
     assert_rows(counts, [("sound.zip", 5, 5), ("damaged.zip", 1, 0)])
 
 
+def test_a_member_beyond_any_spark_value_is_rejected_alone(spark, mapping, monkeypatch):
+    monkeypatch.setattr(archives_module, "_BATCH_BYTES", 1 << 16)
+    monkeypatch.setattr(archives_module, "_LONGEST_SPARK_VALUE", 1 << 20)
+    sound = samples.accounts_xml("1", 1)
+    inner = samples.zip_of(("a.xml", sound), ("huge.xml", sound + " " * (1 << 20)), ("b.xml", sound))
+    examined = ingest_module.examine(one_archive(spark, samples.zip_of(("lot.zip", inner))), mapping)
+    expected = [("a.xml", "accepted"), ("huge.xml", "too_large"), ("b.xml", "accepted")]
+    assert_rows(examined.select("member_name", "status"), expected)
+
+
 def test_a_declared_size_costs_no_member_its_row(spark):
     # The directory entry is forged on purpose, to claim three billion bytes.
     inner = samples.zip_of(("a.xml", samples.xml()), ("b.xml", samples.xml()))

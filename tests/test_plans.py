@@ -13,6 +13,7 @@ from ledgermill.operators.accounts import accepted_filings, wide_accounts
 from ledgermill.operators.joins import broadcast_if_small
 from ledgermill.plans import queries as plans
 from ledgermill.plans import steps
+from ledgermill.plans.changes import changed_years
 from ledgermill.plans.financials import company_years, full_table
 from ledgermill.plans.ingest import examine
 from ledgermill.quality import queries as quality
@@ -73,6 +74,15 @@ def test_sector_leaders_are_picked_before_the_shuffle_and_nobody_else_is_ranked(
     assert nodes(leaders, "Window") == 0 and "rangepartitioning" not in "".join([*stages, plan_of(leaders)])
 
 
+def test_a_refresh_picks_out_the_delivered_companies_before_any_contest(spark, sample_dir):
+    staging = tables.staging(spark, sample_dir)
+    earlier, delivered = staging.where("delivery_year < '2024'"), staging.where("delivery_year = '2024'")
+    plan = plan_of(changed_years(earlier, staging, delivered, ["C_IS_Sales"]))
+    order = " ".join(re.findall(r"^\(\d+\) (BroadcastHashJoin|WindowGroupLimit)\b", plan, re.MULTILINE))
+    assert re.fullmatch(r"(BroadcastHashJoin( WindowGroupLimit)+ ?){2}", order)
+    assert set(re.findall(r"amt_(\w+):double", plan)) == {"fl"}
+
+
 def test_a_sql_load_narrows_to_its_connections_only_at_the_end(spark, sample_dir, monkeypatch):
     table, sent = full_table(tables.staging(spark, sample_dir)), []
     monkeypatch.setattr(SqlTable, "read", lambda *_: table.limit(0))
