@@ -14,18 +14,17 @@ of the turn's documents, and Spark averages the copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.learning import Adam, softmax
+from ledgermill.llm.learning import Adam
 from ledgermill.llm.ragged import NOT_SPACE, Ragged, hash_spans, lower_ascii, offsets_of, run_starts, spans, word_bounds
 from ledgermill.llm.tasks import SLICE_BYTES, struct_of, sum_over_partitions, text_function, with_fields
 from ledgermill.workspace import stored
@@ -33,38 +32,36 @@ from ledgermill.workspace import stored
 RADIUS = 2
 BRANCHES = 32
 
-_AROUND = np.r_[-RADIUS:0, 1 : RADIUS + 1][:, None]
+_AROUND = (*range(-RADIUS, 0), *range(1, RADIUS + 1))
 _CLASSES = BRANCHES * BRANCHES
 _EMBEDDING, _HIDDEN = 16, 32
 # The most frequent tokens have an embedding each. The others share them by their last two bytes; 0 pads.
 _OWN_INPUTS, _SUFFIX_INPUTS = 1026, 1021
 _BYTE_PAIRS = 1 << 16
 _BATCH_TOKENS = 2048
+_SCORED_AT_ONCE = 8192
 _READ_BYTES = 1 << 20
+# Odds whose sum lies between these are far from the limits of single precision.
+_LEAST_TOTAL, _GREATEST_TOTAL = 1e-7, 1e30
 _TOKEN_KINDS = bytes(NOT_SPACE[code] * (1 if code > 0x7F or chr(code).isalnum() else 2) for code in range(256))
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Those of some texts. ``inputs`` has padding between texts, and ``places`` tells where each token is in it."""
+    """Those of some texts. ``contexts`` has the inputs on both sides of each token, without the token itself."""
 
-    owners: np.ndarray
+    offsets: np.ndarray
     ranks: np.ndarray
-    inputs: np.ndarray
-    places: np.ndarray
+    contexts: np.ndarray
     rare: np.ndarray
     spellings: Ragged
 
-    def contexts(self, rows: np.ndarray) -> np.ndarray:
-        """The inputs on both sides of these tokens, without the tokens themselves."""
-        return self.inputs.take(self.places.take(rows) + _AROUND).T
-
 
 class Vocabulary:
     """The hashes of the frequent tokens, most frequent first. The rank after the last stands for all rare ones."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare_count: int) -> None:
-        self.hashes, self.classes = hashes, np.full(len(hashes) + 1, _CLASSES - 1)
+        self.hashes, self.classes = hashes, np.full(len(hashes) + 1, _CLASSES - 1, np.uint16)
         before, start = offsets_of(counts), 0
         for number in range(_CLASSES - 1):
             due = before[start] + (before[-1] - before[start]) / (_CLASSES - 1 - number)
@@ -74,19 +71,41 @@ class Vocabulary:
         self.class_counts = np.bincount(self.classes, counts, _CLASSES)
         self.log_within_class = np.log(counts / self.class_counts[self.classes])
 
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Ranks and hashes in chains by leading bits, frequent first; each chain's start; and the bits to drop."""
+        bits = len(self.hashes).bit_length() + 1
+        chains = (self.hashes >> (64 - bits)).view("i8")
+        ranks = np.argsort(chains, kind="stable").astype("i4")
+        return ranks, self.hashes[ranks], offsets_of(np.bincount(chains, minlength=1 << bits)).astype("i4"), 64 - bits
+
+    def ranks_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of each token. All walk their chains in step, and most are found at the first entry."""
+        ranks, known, starts, shift = self._index
+        chains = (hashes >> shift).view("i8")
+        found, rows = np.full(len(hashes), len(known)), np.arange(len(hashes))
+        places, ends = starts.take(chains).astype(np.intp), starts[1:].take(chains)
+        while len(rows) and len(known):
+            is_match = known.take(places, mode="clip") == hashes
+            found[rows] = np.where(is_match, ranks.take(places, mode="clip"), len(known))
+            places += 1
+            going = np.flatnonzero(~is_match & (places < ends))
+            rows, hashes, places, ends = rows[going], hashes[going], places[going], ends[going]
+        return found
+
     def read(self, texts: Ragged) -> Tokens:
         """Cut texts into tokens and look them up."""
         data, (starts, ends) = lower_ascii(texts).values, word_bounds(texts, _TOKEN_KINDS)
-        ranks = pc.index_in(hash_spans(data, starts, ends), value_set=pa.array(self.hashes))
-        ranks = ranks.fill_null(len(self.hashes)).to_numpy()
-        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, texts.offsets)))
-        places = np.arange(len(ranks)) + RADIUS * (owners + 1)
+        ranks, offsets = self.ranks_of(hash_spans(data, starts, ends)), np.searchsorted(starts, texts.offsets)
         suffixes = data[np.maximum(ends - 2, starts)].astype("i4") << 8 | data[ends - 1]
-        inputs = np.zeros(len(ranks) + RADIUS * (len(texts) + 1), np.int16)
         has_own = ranks < min(_OWN_INPUTS, len(self.hashes))
-        inputs[places] = 1 + np.where(has_own, ranks, _OWN_INPUTS + suffixes % _SUFFIX_INPUTS)
+        # Padding lies between the texts, so that no window reaches from one into the next.
+        places = np.arange(len(ranks)) + RADIUS * Ragged(ranks, offsets).owners
+        inputs = np.zeros(len(ranks) + RADIUS * (len(texts) + 1), np.int16)
+        inputs[RADIUS:][places] = 1 + np.where(has_own, ranks, _OWN_INPUTS + suffixes % _SUFFIX_INPUTS)
+        contexts = np.stack([inputs[RADIUS + step :].take(places) for step in _AROUND], axis=1)
         rare = np.flatnonzero(ranks == len(self.hashes))
-        return Tokens(owners, ranks, inputs, places, rare, _byte_pairs(data, starts[rare], ends[rare]))
+        return Tokens(offsets, ranks, contexts, rare, _byte_pairs(data, starts[rare], ends[rare]))
 
 
 def _byte_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
@@ -97,6 +116,47 @@ def _byte_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragge
     return Ragged(np.roll(spelt, 1) << 8 | spelt, offsets)
 
 
+def _branches(classes: np.ndarray) -> dict[int, slice]:
+    """Where each branch that occurs lies among ascending classes."""
+    borders = classes.searchsorted(np.arange(0, _CLASSES + 1, BRANCHES, dtype=classes.dtype)).tolist()
+    return {branch: slice(start, end) for branch, (start, end) in enumerate(pairwise(borders)) if start < end}
+
+
+def _targets(classes: np.ndarray) -> np.ndarray:
+    """The flat places of each token's branch, and of its class within it, among the odds."""
+    places = np.arange(0, 2 * BRANCHES * len(classes), BRANCHES)
+    branches = classes // BRANCHES
+    places[::2] += branches
+    places[1::2] += classes - BRANCHES * branches
+    return places
+
+
+def _odds(
+    hidden: np.ndarray, heads: np.ndarray, branches: dict[int, slice], shift: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two rows per token, the odds of the branches and of the classes in its own, and the sum of each row.
+
+    Logits are seldom large enough to need their maximum taken off, so that is done only in a second attempt.
+    """
+    logits = np.empty((len(hidden), 2 * BRANCHES), hidden.dtype)
+    for branch, some in branches.items():
+        hidden[some].dot(heads[branch].T, out=logits[some])
+    odds = logits.reshape(-1, BRANCHES)
+    if shift:
+        odds -= odds.max(axis=1, keepdims=True)
+    with np.errstate(over="ignore", invalid="ignore"):
+        totals = np.exp(odds, out=odds).dot(np.ones(BRANCHES, odds.dtype))
+    if shift or _LEAST_TOTAL < totals.min() and totals.max() < _GREATEST_TOTAL:
+        return odds, totals
+    return _odds(hidden, heads, branches, shift=True)
+
+
+def _activated(hidden: np.ndarray) -> np.ndarray:
+    np.tanh(hidden, out=hidden)
+    hidden[:, -1] = 1
+    return hidden
+
+
 class WindowNetwork:
     """Embeddings of the context, a tanh layer, a softmax over branches, and one over each branch's classes.
 
@@ -109,11 +169,12 @@ class WindowNetwork:
         (BRANCHES, _HIDDEN),
         (BRANCHES, BRANCHES, _HIDDEN),
     )
+    _SPANS = tuple(pairwise(accumulate(map(math.prod, SHAPES), initial=0)))
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights = weights
-        parts = (weights[start:end] for start, end in pairwise(accumulate(map(math.prod, self.SHAPES), initial=0)))
-        self.embeddings, self.mixer, self.to_branch, self.to_class = map(np.reshape, parts, self.SHAPES)
+        parts = (weights[start:end].reshape(shape) for (start, end), shape in zip(self._SPANS, self.SHAPES))
+        self.embeddings, self.mixer, self.to_branch, self.to_class = parts
 
     @classmethod
     def untrained(cls, class_counts: np.ndarray) -> WindowNetwork:
@@ -126,54 +187,60 @@ class WindowNetwork:
         network.to_class[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         return network
 
-    def _forward(self, contexts: np.ndarray, branches: Sequence[slice]) -> tuple[np.ndarray, ...]:
-        """Tokens are columns, which makes each softmax a few passes over long rows."""
-        embedded = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = self.mixer @ embedded.T
-        np.tanh(hidden, out=hidden)
-        hidden[-1] = 1
-        within = np.empty((BRANCHES, len(contexts)), hidden.dtype)
-        for weights, some in zip(self.to_class, branches):
-            np.matmul(weights, hidden[:, some], out=within[:, some])
-        return embedded, hidden, softmax(self.to_branch @ hidden, axis=0), softmax(within, axis=0)
-
-    @staticmethod
-    def _branches(classes: np.ndarray) -> list[slice]:
-        return [slice(*ends) for ends in pairwise(np.searchsorted(classes, range(0, _CLASSES + 1, BRANCHES)).tolist())]
+    def _heads(self) -> np.ndarray:
+        """Per branch, the weights of both softmaxes, so that one product gives all the logits of its tokens."""
+        heads = np.empty((BRANCHES, 2 * BRANCHES, _HIDDEN), self.weights.dtype)
+        heads[:, :BRANCHES], heads[:, BRANCHES:] = self.to_branch, self.to_class
+        return heads
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """That of each class in its context. The classes are in ascending order."""
-        _, _, of_branch, of_class = self._forward(contexts, self._branches(classes))
-        tokens = np.arange(len(classes))
-        return np.log(of_branch[classes // BRANCHES, tokens] * of_class[classes % BRANCHES, tokens] + 1e-30)
+        """That of each class in its context.
+
+        As the weights stand still, the embeddings are mixed beforehand and the first layer is a sum of lookups.
+        """
+        tables = [self.embeddings @ part.T for part in np.hsplit(self.mixer, len(_AROUND))]
+        heads, order, scores = self._heads(), np.argsort(classes, kind="stable"), np.empty(len(classes))
+        inputs, classes = contexts.take(order, axis=0).T.astype(np.intp, order="C"), classes.take(order)
+        chances = np.empty((len(order), 2), heads.dtype)
+        for first in range(0, len(order), _SCORED_AT_ONCE):
+            some = slice(first, first + _SCORED_AT_ONCE)
+            hidden = tables[0].take(inputs[0, some], axis=0)
+            for table, of_place in zip(tables[1:], inputs[1:]):
+                hidden += table.take(of_place[some], axis=0)
+            odds, totals = _odds(_activated(hidden), heads, _branches(classes[some]))
+            np.divide(odds.take(_targets(classes[some])), totals, out=chances[some].ravel())
+        scores[order] = np.log(chances[:, 0] * chances[:, 1] + 1e-30)
+        return scores
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """That of the summed negative log-probabilities, laid out like the weights."""
-        branches, tokens = self._branches(classes), np.arange(len(classes))
-        embedded, hidden, branch_errors, class_errors = self._forward(contexts, branches)
-        branch_errors[classes // BRANCHES, tokens] -= 1
-        class_errors[classes % BRANCHES, tokens] -= 1
-        gradient, blame = WindowNetwork(np.zeros_like(self.weights)), np.empty_like(hidden)
-        gradient.to_branch[:] = branch_errors @ hidden.T
-        for weights, of_weights, some in zip(self.to_class, gradient.to_class, branches):
-            np.matmul(class_errors[:, some], hidden[:, some].T, out=of_weights)
-            np.matmul(weights.T, class_errors[:, some], out=blame[:, some])
-        blame += self.to_branch.T @ branch_errors
+        """That of the summed negative log-probabilities, laid out like the weights. The classes are ascending."""
+        gradient, heads = WindowNetwork(np.zeros(len(self.weights), self.weights.dtype)), self._heads()
+        inputs, branches = contexts.astype(np.intp).ravel(), _branches(classes)
+        embedded = self.embeddings.take(inputs, axis=0).reshape(len(contexts), -1)
+        hidden = _activated(embedded @ self.mixer.T)
+        odds, totals = _odds(hidden, heads, branches)
+        odds *= (1 / totals)[:, None]
+        odds.ravel()[_targets(classes)] -= 1
+        errors, of_heads, blame = odds.reshape(len(hidden), -1), np.zeros_like(heads), np.empty_like(hidden)
+        for branch, some in branches.items():
+            errors[some].T.dot(hidden[some], out=of_heads[branch])
+            errors[some].dot(heads[branch], out=blame[some])
+        gradient.to_branch[:], gradient.to_class[:] = of_heads[:, :BRANCHES].sum(axis=0), of_heads[:, BRANCHES:]
         hidden *= hidden
         blame *= np.subtract(1, hidden, out=hidden)
-        gradient.mixer[:] = blame @ embedded
-        of_embedded = np.matmul(blame.T, self.mixer, out=embedded).reshape(-1, _EMBEDDING)
+        gradient.mixer[:] = blame.T @ embedded
+        of_embedded = np.matmul(blame, self.mixer, out=embedded).reshape(-1, _EMBEDDING)
         # Seen as complex numbers, two dimensions are scattered at a time.
-        inputs, pairs = contexts.astype(np.intp, order="C").ravel(), np.result_type(embedded, 1j)
+        pairs = np.result_type(embedded, 1j)
         for total, shares in zip(gradient.embeddings.view(pairs).T, of_embedded.view(pairs).T):
             np.add.at(total, inputs, shares)
         return gradient.weights
 
 
-def _batches(rows: np.ndarray, classes: np.ndarray) -> Iterator[np.ndarray]:
-    for first in range(0, len(rows), _BATCH_TOKENS):
-        some = rows[first : first + _BATCH_TOKENS]
-        yield some[np.argsort(classes[some].astype("u2"), kind="stable")]
+def _batches(classes: np.ndarray) -> list[np.ndarray]:
+    """All tokens, sorted by class and dealt like cards, so that each batch has its share of every class and text."""
+    order, count = np.argsort(classes, kind="stable"), math.ceil(len(classes) / _BATCH_TOKENS)
+    return [order[number::count].copy() for number in range(count)]
 
 
 @dataclass(frozen=True)
@@ -189,9 +256,7 @@ class MaskedModel:
         tokens, network = self.vocabulary.read(texts), WindowNetwork(self.weights)
         scores, classes = self.vocabulary.log_within_class[tokens.ranks], self.vocabulary.classes[tokens.ranks]
         scores[tokens.rare] += np.bincount(tokens.spellings.owners, self.log_spelling[tokens.spellings.values])
-        for rows in _batches(np.arange(len(scores)), classes):
-            scores[rows] += network.log_probabilities(tokens.contexts(rows), classes[rows])
-        return Ragged(scores, np.searchsorted(tokens.owners, np.arange(len(texts) + 1)))
+        return Ragged(scores + network.log_probabilities(tokens.contexts, classes), tokens.offsets)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,13 +285,13 @@ def _train_partition(
     vocabulary: Vocabulary, weights: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """One vector of the number of tokens, the counts of byte pairs, and the new weights times that number."""
-    network, random = WindowNetwork(weights.copy()), np.random.default_rng(0)
+    network = WindowNetwork(weights.copy())
     optimiser, seen, pairs = Adam([network.weights]), 0, np.zeros(_BYTE_PAIRS)
     for texts in (texts for batch in batches for texts in Ragged.from_binary(batch["text"]).slices(_READ_BYTES)):
         tokens = vocabulary.read(texts)
         classes = vocabulary.classes[tokens.ranks]
-        for rows in _batches(random.permutation(len(classes)), classes):
-            optimiser.step([network.gradient(tokens.contexts(rows), classes[rows])], rate)
+        for rows in _batches(classes):
+            optimiser.step([network.gradient(tokens.contexts.take(rows, axis=0), classes.take(rows))], rate)
         seen += len(classes)
         pairs += np.bincount(tokens.spellings.values, minlength=_BYTE_PAIRS)
     return np.concatenate([[seen], pairs, network.weights.astype(float) * seen])

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm.masked_lm import MaskedModel, WindowNetwork, fit_masked_model, score_pseudo_likelihood
+from ledgermill.llm import masked_lm
+from ledgermill.llm.masked_lm import MaskedModel, Vocabulary, WindowNetwork, fit_masked_model, score_pseudo_likelihood
 from ledgermill.llm.ragged import Ragged
 from ledgermill.sources import tables
 from tests.llm.corpus import documents, odd_rows
@@ -51,6 +52,39 @@ def test_the_gradient_is_that_of_the_loss():
     assert before - after == pytest.approx(WindowNetwork(weights).gradient(contexts, classes) @ step, rel=1e-3)
 
 
+@pytest.mark.parametrize(("spread", "bias"), [(0.3, 0), (0.3, 200), (0.3, -200), (2, 0)])
+def test_scores_are_those_of_the_plain_network_however_large_the_logits(spread, bias):
+    random = np.random.default_rng(1)
+    network = WindowNetwork(random.normal(0, spread, sum(map(np.prod, WindowNetwork.SHAPES))).astype("f4"))
+    network.to_branch[:, -1] += bias
+    contexts, classes = random.integers(2048, size=(9000, 4)), random.integers(1024, size=9000)
+    hidden = np.tanh(network.embeddings[contexts].reshape(9000, -1).astype(float) @ network.mixer.T)
+    hidden[:, -1] = 1
+    layers = hidden @ network.to_branch.T, np.einsum("tch,th->tc", network.to_class[classes // 32], hidden)
+    expected = sum(
+        logits[np.arange(9000), due] - np.logaddexp.reduce(logits, axis=1)
+        for logits, due in zip(layers, np.divmod(classes, 32))
+    )
+    assert network.log_probabilities(contexts, classes) == pytest.approx(np.log(np.exp(expected) + 1e-30), abs=1e-3)
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_each_token_finds_its_rank_or_is_rare(size):
+    hashes = np.random.default_rng(size).integers(2**64, size=size + 3000, dtype="u8")
+    # These share their leading bits.
+    hashes[::50] >>= 20
+    vocabulary = Vocabulary(hashes[:size], np.full(size, 2), 0)
+    assert vocabulary.ranks_of(hashes).tolist() == [*range(size), *[size] * 3000]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2048, 10_000])
+def test_each_token_is_in_one_training_batch(size):
+    classes = np.random.default_rng(size).integers(1024, size=size)
+    batches = masked_lm._batches(classes)
+    assert sorted(row for rows in batches for row in rows) == list(range(size))
+    assert all(0 < len(rows) <= 2048 and (np.diff(classes[rows]) >= 0).all() for rows in batches)
+
+
 def test_every_token_of_odd_rows_is_scored_as_if_alone(spark, model):
     rows = score_pseudo_likelihood(documents(spark, odd_rows(), "n_tokens log_likelihood"), model).collect()
     assert len(rows) == len(odd_rows()) and max(row.n_tokens for row in rows) == 60_000
