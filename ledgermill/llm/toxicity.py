@@ -1,16 +1,16 @@
 """A linear classifier on character n-grams, each scaled by its naive Bayes log-count ratio.
 
 After Wang and Manning, "Baselines and Bigrams" (2012). Within a document, an n-gram that occurs c times counts as
-log2(1 + c), and the ratios come from these counts over all labelled documents. The n-grams that tell the classes
-apart become the features of a logistic regression, in which the scaling lets weak evidence be shrunk harder than
-strong evidence. Scoring is a projection: nothing is shuffled.
+log2(1 + c), and the ratios come from these counts over all distinct labelled texts. All n-grams that tell the
+classes apart become the features of a logistic regression, in which the scaling lets weak evidence be shrunk harder
+than strong evidence. Scoring is a projection: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.learning import Adam, balanced_sample
+from ledgermill.llm.minhash import MinHash
 from ledgermill.llm.ragged import Ragged, offsets_of
 from ledgermill.llm.tasks import sum_over_partitions, text_function
-from ledgermill.operators.joins import possibly_in
-from ledgermill.workspace import checkpointed
+from ledgermill.operators.joins import look_up, possibly_in, salted_join
+from ledgermill.workspace import stored
 
 ORDERS = range(3, 7)
+COLLECT_BYTES = 128 << 20
 
 _SLOT_BITS = 22
 _SLOTS = 1 << _SLOT_BITS
 _SLOTS_AT_ONCE = 1 << 16
 _SLICE_BYTES = 1 << 16
 _BLOCK_CHARS = 1 << 20
+_ENTRIES_AT_ONCE = 1 << 15
 # The G statistic that is significant at one in a thousand.
 _LEAST_EVIDENCE = 10.83
+# Texts that share 90% of their shingles nearly always have a band in common, and those that share half seldom do.
+_NEAR_COPIES = MinHash(bands=16, rows=8)
 _ENTRY = np.dtype([("feature", "<u4"), ("value", "<f4")])
 _ASCII_SIGNS_TO_SPACE = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256))
 
@@ -80,17 +85,15 @@ class NgramFeatures:
     ratios: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, most: int) -> NgramFeatures:
-        """Choose by the G statistic, given the counts of each slot in clean and in toxic documents."""
+    def from_counts(cls, counts: np.ndarray) -> NgramFeatures:
+        """Every slot whose G statistic is evidence enough, given its counts in clean and in toxic texts."""
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         best, evidence = np.empty(0, np.int64), np.empty(0)
         for start in range(0, _SLOTS, _SLOTS_AT_ONCE):
             slots = start + np.flatnonzero(counts[:, start : start + _SLOTS_AT_ONCE].sum(axis=0) > 1)
             seen = counts[:, slots]
-            statistics = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
+            statistics = 2 * (seen * np.log(np.maximum(seen, 1e-9) / (shares * seen.sum(axis=0)))).sum(axis=0)
             best, evidence = np.concatenate([best, slots]), np.concatenate([evidence, statistics])
-            leading = np.argsort(-evidence, kind="stable")[:most]
-            best, evidence = best[leading], evidence[leading]
         best = np.sort(best[evidence >= min(_LEAST_EVIDENCE, evidence.max(initial=0) / 2)])
         # Smoothing in proportion to the classes keeps a rare n-gram from leaning to the rare class.
         clean, toxic = np.log(counts[:, best] / shares + 2)
@@ -129,25 +132,94 @@ class ToxicityModel:
         return _sigmoid(np.bincount(vectors.owners, effects, len(vectors)) + self.bias)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros((2, _SLOTS), "f4")
-    for batch in batches:
-        for label, of_label in enumerate(counts):
-            texts = Ragged.from_binary(batch["text"].filter(batch["label"].to_numpy() == label))
-            for part in texts.slices(_SLICE_BYTES):
-                slots, of_part = _ngrams(part)
-                np.add.at(of_label, slots.values, of_part)
-    return counts.ravel()
+def _signatures(texts: Ragged) -> pa.Array:
+    return pa.array(map(_NEAR_COPIES.signature, _NEAR_COPIES.shingle_sets(texts)), pa.binary())
+
 
+def _with_votes(labelled: DataFrame) -> DataFrame:
+    """Each distinct ``text`` and ``label``, with its ``family`` of near copies and its share of their one ``vote``.
+
+    A family is the largest MinHash bucket that a text shares with others of its label. With a vote each, a crowd of
+    near copies would turn all their n-grams into evidence for their label, and all other n-grams against it.
+    """
+    signature = text_function(_signatures, "binary")("text").alias("signature")
+    distinct = labelled.select("text", "label").distinct()
+    texts = stored(distinct.select("*", F.xxhash64("text", "label").alias("key"), signature), "labelled")
+    width = _NEAR_COPIES.rows
+    bands = [F.substring("signature", start + 1, width) for start in range(0, _NEAR_COPIES.bins, width)]
+    members = texts.select("key", "label", F.posexplode(F.array(*bands)))
+    members = members.selectExpr("key", "xxhash64(label, pos, col) AS bucket")
+    crowded = salted_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "key")
+    largest = stored(crowded.groupBy("key").agg(F.max(F.struct("count", "bucket")).alias("crowd")), "families")
+    return look_up(texts.drop("signature"), largest, ["key"], "key").selectExpr(
+        "text", "label", "coalesce(crowd.bucket, key) AS family", "1 / coalesce(crowd.count, 1) AS vote"
+    )
+
+
+def _portions(
+    batches: Iterable[pa.RecordBatch], column: str, dtype: np.dtype | str, size: int
+) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
+    """The rows of a binary column, about ``size`` values at a time, with their labels and votes."""
+    for batch in filter(len, batches):
+        labels, votes = batch["label"].to_numpy().copy(), batch["vote"].to_numpy().copy()
+        for rows in Ragged.from_binary(batch[column], dtype).slices(size):
+            yield rows, labels[: len(rows)], votes[: len(rows)]
+            labels, votes = labels[len(rows) :], votes[len(rows) :]
 
-def _train(features: NgramFeatures, vectors: Ragged, labels: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    counts = np.zeros(2 * _SLOTS)
+    for texts, labels, votes in _portions(batches, "text", "u1", _SLICE_BYTES):
+        slots, of_texts = _ngrams(texts)
+        places = slots.values + (labels * _SLOTS).repeat(slots.lengths)
+        np.add.at(counts, places, of_texts * votes.repeat(slots.lengths))
+    return counts
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The features, values, offsets, labels and votes of as many examples at a time as fit the processor's cache."""
+    for vectors, labels, votes in _portions(batches, "vector", _ENTRY, _ENTRIES_AT_ONCE):
+        yield vectors.values["feature"].copy(), vectors.values["value"].copy(), vectors.offsets, labels, votes
+
+
+def _gradient(weights: np.ndarray, bias: np.ndarray, blocks: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """That of the summed log-loss by each weight, and last by the bias."""
+    gradient = np.zeros(len(weights) + 1)
+    for features, values, offsets, labels, votes in blocks:
+        features, values, lengths = features.astype(np.intp), values.astype(float), offsets[1:] - offsets[:-1]
+        margins, filled = np.zeros(len(labels)), lengths > 0
+        margins[filled] = np.add.reduceat(weights.take(features) * values, offsets[:-1][filled])
+        errors = votes * (_sigmoid(margins + bias) - labels)
+        values *= errors.repeat(lengths)
+        np.add.at(gradient, features, values)
+        gradient[-1] += errors.sum()
+    return gradient
+
+
+def _gradient_over(examples: DataFrame, collect_bytes: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The gradient over all examples. They are collected once if they fit, and else Spark sums each step."""
+    if (examples.agg(F.sum(F.octet_length("vector"))).first()[0] or 0) <= collect_bytes:
+        return partial(_gradient, blocks=list(_blocks(examples.toArrow().to_batches())))
+
+    def summed(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        return sum_over_partitions(examples, lambda part: _gradient(weights, bias, _blocks(part)), len(weights) + 1)
+
+    return summed
+
+
+def _train(
+    features: NgramFeatures,
+    gradient_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    labels: np.ndarray,
+    penalty: float,
+    steps: int,
+) -> ToxicityModel:
     prior = (labels.sum() + 1) / (len(labels) + 3)
     model = ToxicityModel(features, np.zeros(len(features.slots)), np.log([prior / (1 - prior)]))
-    optimiser, owners, entries = Adam([model.weights, model.bias]), vectors.owners, vectors.values
+    optimiser = Adam([model.weights, model.bias])
     for step in range(steps):
-        errors = model.probabilities(vectors) - labels
-        of_weights = np.bincount(entries["feature"], errors[owners] * entries["value"], len(model.weights))
-        optimiser.step([of_weights + penalty * model.weights, errors.sum(keepdims=True)], 0.1 * (1 - step / steps))
+        gradient = gradient_of(model.weights, model.bias)
+        optimiser.step([gradient[:-1] + penalty * model.weights, gradient[-1:]], 0.1 * (1 - step / steps))
     return model
 
 
@@ -155,24 +227,30 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     sample_size: int = 20_000,
-    features: int = 4096,
     penalty: float = 3.0,
     steps: int = 200,
+    collect_bytes: int = COLLECT_BYTES,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
-    N-grams are counted over all of them. The regression, with at most ``features`` weights under an L2
-    ``penalty``, is fitted on at most ``sample_size`` whole texts. Null labels are skipped, and a document with both
-    labels is toxic. Without labels, the model finds nothing toxic.
+    N-grams are counted over all of them. Copies with the same label count once, and near copies share one vote.
+    The regression, with a weight for every telling n-gram under an L2 ``penalty``, is fitted on at most
+    ``sample_size`` whole texts and all their near copies. If their vectors exceed ``collect_bytes`` they stay on the
+    executors, which gives the same model. Null labels are skipped, and a document with both labels is toxic.
+    Without labels, the model finds nothing toxic.
     """
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) AS label"))
     candidates = possibly_in(documents.select("doc_id", "text"), marks, ["doc_id"])
-    labelled = checkpointed(candidates.join(marks.hint("merge"), "doc_id").select("text", "label"))
-    chosen = NgramFeatures.from_counts(sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, -1), features)
+    labelled = _with_votes(candidates.join(marks.hint("merge"), "doc_id"))
+    chosen = NgramFeatures.from_counts(sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, -1))
     vector_of = text_function(lambda texts: chosen.vectors(texts).to_binary(), "binary", _SLICE_BYTES)
-    sample = balanced_sample(labelled, vector_of("text"), sample_size)
-    vectors = Ragged.from_rows([np.frombuffer(row.example, _ENTRY) for row in sample], _ENTRY)
-    return _train(chosen, vectors, np.array([row.label for row in sample]), penalty, steps)
+    # Whole families are drawn, so that a large one takes a single place in the sample.
+    sample = balanced_sample(labelled.selectExpr("label", "family AS text"), F.col("text"), sample_size)
+    drawn = pa.table({"family": pa.array([row.example for row in sample], pa.int64())})
+    texts = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(drawn)), "family", "left_semi")
+    examples = stored(texts.select("label", "vote", vector_of("text").alias("vector")), "ngram-vectors")
+    gradient_of = _gradient_over(examples, collect_bytes)
+    return _train(chosen, gradient_of, np.array([row.label for row in sample]), penalty, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -85,6 +85,39 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
     assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
 
 
+def test_every_telling_n_gram_becomes_a_feature(spark):
+    rows = [(seed, prose(seed, 300, "bb" if seed % 2 else "cc")) for seed in range(40)]
+    rows += [(seed, " ".join(map(str, np.random.default_rng(seed).permutation(3000)))) for seed in range(40, 60)]
+    rows += [(seed, prose(seed, 3000)) for seed in range(60, 400)]
+    labels = table(spark, [(seed, int(seed < 60)) for seed, _ in rows], LABELS)
+    assert len(toxicity.fit_toxicity_model(documents(spark, rows), labels, steps=1).features.slots) > 10_000
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_third_of_the_labels_on_copies_of_one_toxic_text_does_no_harm(spark, data_root, edited):
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_root / "sf0.1", "documents")}
+    truth = {row["doc_id"]: row["toxic"] for row in table_rows(data_root / "sf0.1", "labels")}
+    held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0}
+    rows, words = [(doc_id, texts[doc_id], truth[doc_id]) for doc_id in truth.keys() - held_out], texts[262].split(" ")
+    # The copies, and the word that is replaced in each, are made up for the test.
+    for number in range(len(rows) // 2):
+        copy = [f"w{number}" if edited and place == number % len(words) else word for place, word in enumerate(words)]
+        rows.append((-1 - number, " ".join(copy), 1))
+    corpus = table(spark, rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(corpus, corpus)
+    found = toxicity.score_toxicity(documents(spark, [(doc_id, texts[doc_id]) for doc_id in held_out]), model).collect()
+    clean, toxic = ([row.predicted for row in found if truth[row.doc_id] == mark] for mark in (0, 1))
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
+
+
+def test_gradients_summed_on_the_executors_give_the_same_model(spark):
+    rows = [(seed, f"{prose(seed, 20)} {INSULT * (seed % 5 == 0)}", int(seed % 5 == 0)) for seed in range(100)]
+    corpus = table(spark, [*rows, (100, None, 0), (101, "", 1)], "doc_id long, text string, toxic int")
+    collected, summed = (toxicity.fit_toxicity_model(corpus, corpus, steps=3, collect_bytes=n) for n in (1 << 20, 0))
+    assert collected.weights.any() and summed.weights == pytest.approx(collected.weights)
+    assert summed.bias == pytest.approx(collected.bias)
+
+
 def test_an_insult_counts_anywhere_and_in_any_case(spark, toxicity_model):
     long = prose(900, 30_000)
     rows = [(1, long), (2, f"{long}\n{INSULT}"), (3, f"({INSULT.upper()}!)")]
