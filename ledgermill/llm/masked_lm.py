@@ -4,8 +4,9 @@ A window network predicts every token from the two tokens on either side of it,
 of those conditional log-probabilities. Tokens are lower-case words and runs of ASCII signs.
 
 Spark counts every token of the corpus. The vocabulary is dealt into 32 x 32 classes, of which the frequent tokens
-have one each. The network predicts the class by two small softmaxes, and the counts give the token within it. Rare
-tokens share a class and are spelt out by a byte bigram model, so that every token has a probability.
+have one each. The network predicts the class by two small softmaxes, and the counts give the token within it. All
+rarer tokens share the last class, and their counts stay in a table that scoring joins. Only tokens seen once or never
+are spelt out by a byte bigram model, so that every token has a probability.
 
 Training takes one pass over all tokens, in a few turns: each partition improves a copy of the network on its share
 of the turn's documents, and Spark averages the copies.
@@ -14,7 +15,7 @@ of the turn's documents, and Spark averages the copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
@@ -26,11 +27,12 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.learning import Adam
 from ledgermill.llm.ragged import NOT_SPACE, Ragged, hash_spans, lower_ascii, offsets_of, run_starts, spans, word_bounds
-from ledgermill.llm.tasks import SLICE_BYTES, struct_of, sum_over_partitions, text_function, with_fields
+from ledgermill.llm.tasks import SLICE_BYTES, struct_of, sum_over_partitions, text_function
 from ledgermill.workspace import stored
 
 RADIUS = 2
 BRANCHES = 32
+LEAST_USES = 2
 
 _AROUND = (*range(-RADIUS, 0), *range(1, RADIUS + 1))
 _CLASSES = BRANCHES * BRANCHES
@@ -43,6 +45,7 @@ _SCORED_AT_ONCE = 8192
 _READ_BYTES = 1 << 20
 # Odds whose sum lies between these are far from the limits of single precision.
 _LEAST_TOTAL, _GREATEST_TOTAL = 1e-7, 1e30
+_SUMS = "struct<n_tokens: long, spelt: double, rare: array<struct<token: long, times: long, spelt: double>>>"
 _TOKEN_KINDS = bytes(NOT_SPACE[code] * (1 if code > 0x7F or chr(code).isalnum() else 2) for code in range(256))
 
 
@@ -54,13 +57,25 @@ class Tokens:
     ranks: np.ndarray
     contexts: np.ndarray
     rare: np.ndarray
+    rare_hashes: np.ndarray
     spellings: Ragged
 
 
 class Vocabulary:
-    """The hashes of the frequent tokens, most frequent first. The rank after the last stands for all rare ones."""
+    """The hashes of the frequent tokens, most frequent first. The rank after the last stands for all rare ones.
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare_count: int) -> None:
+    ``tail`` has the ``token`` and ``uses`` of the repeated rare ones, which make up ``tail_count`` of the
+    ``rare_count`` uses. The rest of their class is left for tokens that are spelt out.
+    """
+
+    def __init__(
+        self,
+        hashes: np.ndarray,
+        counts: np.ndarray,
+        rare_count: int,
+        tail: DataFrame | None = None,
+        tail_count: int = 0,
+    ) -> None:
         self.hashes, self.classes = hashes, np.full(len(hashes) + 1, _CLASSES - 1, np.uint16)
         before, start = offsets_of(counts), 0
         for number in range(_CLASSES - 1):
@@ -69,7 +84,13 @@ class Vocabulary:
             self.classes[start:end], start = number, end
         counts = np.append(counts, rare_count + 1)
         self.class_counts = np.bincount(self.classes, counts, _CLASSES)
+        counts[-1] -= tail_count
         self.log_within_class = np.log(counts / self.class_counts[self.classes])
+        self.tail = tail.selectExpr("token", f"ln(uses / {rare_count + 1}) AS counted") if tail_count else None
+
+    def __getstate__(self) -> dict:
+        """Tasks get all but the tail, which only a join can read."""
+        return {name: value for name, value in vars(self).items() if name != "tail"}
 
     @cached_property
     def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -96,7 +117,8 @@ class Vocabulary:
     def read(self, texts: Ragged) -> Tokens:
         """Cut texts into tokens and look them up."""
         data, (starts, ends) = lower_ascii(texts).values, word_bounds(texts, _TOKEN_KINDS)
-        ranks, offsets = self.ranks_of(hash_spans(data, starts, ends)), np.searchsorted(starts, texts.offsets)
+        hashes = hash_spans(data, starts, ends)
+        ranks, offsets = self.ranks_of(hashes), np.searchsorted(starts, texts.offsets)
         suffixes = data[np.maximum(ends - 2, starts)].astype("i4") << 8 | data[ends - 1]
         has_own = ranks < min(_OWN_INPUTS, len(self.hashes))
         # Padding lies between the texts, so that no window reaches from one into the next.
@@ -105,7 +127,8 @@ class Vocabulary:
         inputs[RADIUS:][places] = 1 + np.where(has_own, ranks, _OWN_INPUTS + suffixes % _SUFFIX_INPUTS)
         contexts = np.stack([inputs[RADIUS + step :].take(places) for step in _AROUND], axis=1)
         rare = np.flatnonzero(ranks == len(self.hashes))
-        return Tokens(offsets, ranks, contexts, rare, _byte_pairs(data, starts[rare], ends[rare]))
+        spellings = _byte_pairs(data, starts[rare], ends[rare])
+        return Tokens(offsets, ranks, contexts, rare, hashes[rare].view("i8"), spellings)
 
 
 def _byte_pairs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
@@ -251,12 +274,26 @@ class MaskedModel:
     weights: np.ndarray
     log_spelling: np.ndarray
 
-    def token_scores(self, texts: Ragged) -> Ragged:
-        """The log-probability of every token of each text, given its neighbours."""
-        tokens, network = self.vocabulary.read(texts), WindowNetwork(self.weights)
+    def spelt_scores(self, tokens: Tokens) -> tuple[Ragged, np.ndarray]:
+        """Every token's log-probability if all rare ones are spelt out, and that of each rare one within its class."""
         scores, classes = self.vocabulary.log_within_class[tokens.ranks], self.vocabulary.classes[tokens.ranks]
         scores[tokens.rare] += np.bincount(tokens.spellings.owners, self.log_spelling[tokens.spellings.values])
-        return Ragged(scores + network.log_probabilities(tokens.contexts, classes), tokens.offsets)
+        of_classes = WindowNetwork(self.weights).log_probabilities(tokens.contexts, classes)
+        return Ragged(scores + of_classes, tokens.offsets), scores[tokens.rare]
+
+    def token_scores(self, texts: Ragged) -> Ragged:
+        """The log-probability of every token of each text, given its neighbours.
+
+        Rare tokens are looked up by a Spark job, so tasks cannot call this.
+        """
+        tokens, tail = self.vocabulary.read(texts), self.vocabulary.tail
+        scores, spelt = self.spelt_scores(tokens)
+        if tail is not None and len(spelt):
+            rare = pa.table({"place": tokens.rare, "token": tokens.rare_hashes, "spelt": spelt})
+            known = tail.join(F.broadcast(tail.sparkSession.createDataFrame(rare)), "token")
+            gains = known.selectExpr("place", "counted - spelt AS gain").toArrow()
+            scores.values[gains["place"].to_numpy()] += gains["gain"].to_numpy()
+        return scores
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,11 +311,13 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     # N tokens have fewer than sqrt(2 N) different counts.
     spectrum = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
     uses, tokens = spectrum["uses"].to_numpy(), spectrum["count"].to_numpy()
-    is_rare = (np.cumsum(tokens) > size) | (uses < 2)
-    frequent = counts.where(F.col("uses") > int(uses[is_rare].max(initial=0))).toArrow()
+    is_rare = (np.cumsum(tokens) > size) | (uses < LEAST_USES)
+    most_rare = int(uses[is_rare].max(initial=0))
+    frequent = counts.where(F.col("uses") > most_rare).toArrow()
     frequent = frequent.sort_by([("uses", "descending"), ("token", "ascending")])
-    rare_uses = (uses * tokens)[is_rare].sum()
-    return Vocabulary(frequent["token"].to_numpy().view("u8"), frequent["uses"].to_numpy(), rare_uses)
+    tail = counts.where(F.col("uses").between(LEAST_USES, most_rare))
+    rare_uses, tail_uses = (int((uses * tokens)[some].sum()) for some in (is_rare, is_rare & (uses >= LEAST_USES)))
+    return Vocabulary(frequent["token"].to_numpy().view("u8"), frequent["uses"].to_numpy(), rare_uses, tail, tail_uses)
 
 
 def _train_partition(
@@ -303,7 +342,8 @@ def fit_masked_model(
     """Train on every token of every ``text``. Without any, the model spells each token with equal chances.
 
     Each turn scans the corpus once and learns from its own part of it. Averaging makes the weights depend a little
-    on how the corpus is partitioned.
+    on how the corpus is partitioned. Tasks hold the counts of at most ``vocabulary_size`` tokens. Those of all other
+    repeated tokens stay in the shared folder, and the model needs them there to score.
     """
     texts = documents.select("text")
     vocabulary = _count_vocabulary(texts, vocabulary_size)
@@ -318,18 +358,39 @@ def fit_masked_model(
     return MaskedModel(vocabulary, weights, np.log(pairs / pairs.sum(axis=1, keepdims=True)).ravel())
 
 
-def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def _sums(model: MaskedModel, texts: Ragged) -> pa.Array:
+    """Per text, its score with all rare tokens spelt out, and each distinct rare token with its part in that."""
+    tokens = model.vocabulary.read(texts)
+    scores, spelt = model.spelt_scores(tokens)
+    owners = scores.owners
+    sums = np.bincount(owners, scores.values, len(scores)).astype(float)
+    distinct, codes = np.unique(tokens.rare_hashes, return_inverse=True)
+    keys = owners[tokens.rare] * len(distinct) + codes
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    rows = order[firsts]
+    rare = struct_of(token=tokens.rare_hashes[rows], times=np.diff(firsts, append=len(keys)), spelt=spelt[rows])
+    offsets = offsets_of(np.bincount(owners[tokens.rare[rows]], minlength=len(texts))).astype("i4")
+    return struct_of(n_tokens=scores.lengths, spelt=sums, rare=pa.ListArray.from_arrays(offsets, rare))
+
+
+def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``n_tokens``, the summed natural ``log_likelihood`` and the ``pseudo_perplexity`` of each whole ``text``.
 
     A null or blank text has no tokens, a sum of 0 and a null perplexity. Repeated rows stay, and columns of these
-    three names are replaced. Nothing is shuffled.
+    three names are replaced. If the vocabulary has a tail, the rows are stored and shuffled to meet its counts, so
+    it pays to ``keep`` only the columns that are needed. By default all are kept.
     """
-
-    def score(texts: Ragged) -> pa.Array:
-        scores = model.token_scores(texts)
-        sums = np.bincount(scores.owners, scores.values, len(scores)).astype(float)
-        return struct_of(n_tokens=scores.lengths, log_likelihood=sums)
-
-    totals = text_function(score, "struct<n_tokens: long, log_likelihood: double>", _READ_BYTES)("text")
-    scored = with_fields(documents, totals, "n_tokens", "log_likelihood")
+    sums, tail = text_function(partial(_sums, model), _SUMS, _READ_BYTES)("text"), model.vocabulary.tail
+    rows = documents.select(F.struct(*(keep or ["*"])).alias("document"), sums.alias("sums"))
+    total = F.col("sums.spelt")
+    if tail is not None:
+        # Storing fixes the row numbers, which tell apart rows with the same id or with none.
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "spelt-scores")
+        known = rows.select("row", F.inline("sums.rare")).join(tail.hint("merge"), "token")
+        gains = known.groupBy("row").agg(F.expr("sum(times * (counted - spelt)) AS gain"))
+        rows = rows.selectExpr("row", "document", "struct(sums.n_tokens, sums.spelt) AS sums")
+        rows, total = rows.join(gains.hint("merge"), "row", "left"), total + F.coalesce("gain", F.lit(0.0))
+    document = F.col("document").withField("n_tokens", F.col("sums.n_tokens")).withField("log_likelihood", total)
+    scored = rows.select(document.alias("document")).select("document.*")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

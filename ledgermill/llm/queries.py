@@ -62,7 +62,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well a masked language model of the whole corpus predicts each document."""
     documents = tables.read(spark, sf_dir, "documents")
-    scored = masked_lm.score_pseudo_likelihood(documents, masked_lm.fit_masked_model(documents))
+    scored = masked_lm.score_pseudo_likelihood(documents, masked_lm.fit_masked_model(documents), keep=["doc_id"])
     return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,32 @@ def test_every_token_of_odd_rows_is_scored_as_if_alone(spark, model):
             assert (row.n_tokens, row.log_likelihood, row.pseudo_perplexity) == (0, 0, None)
 
 
+@pytest.fixture(scope="module")
+def model_with_tail(spark):
+    """Only ``the`` is frequent. The other words have the same byte pairs, so their spelling cannot tell them apart."""
+    words = ["abacada"] * 12 + ["acabada"] * 2 + ["adabaca"]
+    return fit_masked_model(documents(spark, [(1, f"the the {word} the the") for word in words]), vocabulary_size=1)
+
+
+def test_repeated_tokens_beyond_the_frequent_ones_are_scored_by_their_counts(spark, model_with_tail):
+    texts = [f"the the {word} the the" for word in ("abacada", "acabada", "adabaca", "abadaca")]
+    rows = score_pseudo_likelihood(documents(spark, enumerate(texts)), model_with_tail).collect()
+    often, twice, once, never = (row.log_likelihood for row in sorted(rows))
+    assert often - twice == pytest.approx(math.log(12 / 2), abs=1e-4)
+    assert twice > once == pytest.approx(never, abs=1e-4)
+
+
+def test_odd_rows_meet_the_counts_of_rare_tokens_as_if_alone(spark, model_with_tail):
+    given = odd_rows() + [(None, "abacada ABACADA new acabada abacada")] * 2 + [(None, "acabada")]
+    scored = score_pseudo_likelihood(documents(spark, given, "n_tokens row sums gain"), model_with_tail)
+    assert scored.columns == "doc_id text n_tokens row sums gain log_likelihood pseudo_perplexity".split()
+    rows = scored.collect()
+    assert Counter(row[:2] for row in rows) == Counter(given)
+    for row, scores in zip(rows, scores_of(model_with_tail, *(row.text for row in rows)), strict=True):
+        assert (row.n_tokens, row.log_likelihood) == (len(scores), pytest.approx(scores.sum(), rel=1e-5))
+    assert score_pseudo_likelihood(documents(spark, []), model_with_tail).collect() == []
+
+
 def test_a_model_of_nothing_still_scores(spark):
     nothing = documents(spark, [])
     model = fit_masked_model(nothing)
