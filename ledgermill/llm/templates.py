@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Container
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from ledgermill.llm.markup import PROSE, Element, Page, digest
 from ledgermill.llm.ragged import Ragged
 from ledgermill.llm.tasks import struct_of, text_function, with_fields
 from ledgermill.operators.joins import BROADCAST_BYTES, look_up, salted_join
-from ledgermill.workspace import checkpointed
+from ledgermill.workspace import checkpointed, stored
 
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
@@ -68,19 +69,23 @@ def _titled_container(page: Page, deleted: list[bool]) -> list[Element]:
     ][:1]
 
 
-def main_text(page: Page, frequent: Container[int] = (), constant: Container[int] = ()) -> str:
-    """The text left without template and clutter, narrowed to the article where the markup shows one.
-
-    Articles do share sentences. So prose, the bulk of a page, and all inside a named article are template only if
-    they are ``constant``.
-    """
+def _read(
+    page: Page, frequent: Container[int], constant: Container[int], recurring: Container[int]
+) -> tuple[str, set[int]]:
+    """The main text, and the subtrees that could change it by being ``recurring`` too."""
     articles = [element for element in page.elements if element.tag == "article"]
     mains = [element for element in page.elements if element.tag == "main" or _MAIN.search(element.attributes)]
     in_article, in_content = page.covered(articles), page.covered(articles + mains)
 
+    def is_guarded(element: Element) -> bool:
+        return element.tag in PROSE or in_article[element.start] or _is_bulk(element, page)
+
+    def is_outside(element: Element) -> bool:
+        return element.is_block and not element.has_story and not is_guarded(element)
+
     def is_template(element: Element) -> bool:
-        guarded = element.tag in PROSE or in_article[element.start] or _is_bulk(element, page)
-        return element.is_block and element.subtree in (constant if guarded else frequent)
+        by_share = element.is_block and element.subtree in (constant if is_guarded(element) else frequent)
+        return by_share or element.subtree in recurring and is_outside(element)
 
     deleted = page.covered(
         element
@@ -88,12 +93,28 @@ def main_text(page: Page, frequent: Container[int] = (), constant: Container[int
         if is_template(element) or _is_clutter(element, page, in_content[element.start])
     )
     unnamed = [] if articles or mains else _titled_container(page, deleted)
+    kept = left = [not gone for gone in deleted]
     for scope in ([article for article in articles if article.has_title], mains, articles, unnamed):
         if scope := [element for element in scope if not deleted[element.start - 1]]:
             if not any(element.has_title for element in scope):
                 scope += [element for element in page.elements if element.tag == "h1"]
-            return page.text(inside and not gone for inside, gone in zip(page.covered(scope), deleted))
-    return page.text(not gone for gone in deleted)
+            kept = [inside and not gone for inside, gone in zip(page.covered(scope), deleted)]
+            break
+    # All the text that is left has a say in which unnamed container is the article.
+    matters = left if unnamed else kept
+    outside = filter(is_outside, page.elements)
+    return page.text(kept), {element.subtree for element in outside if any(matters[element.start : element.end])}
+
+
+def main_text(
+    page: Page, frequent: Container[int] = (), constant: Container[int] = (), recurring: Container[int] = ()
+) -> str:
+    """The text left without template and clutter, narrowed to the article where the markup shows one.
+
+    Articles do share sentences. So prose, the bulk of a page, and all inside a named article are template only if
+    they are ``constant``. For other blocks it is enough to be ``frequent`` or ``recurring``.
+    """
+    return _read(page, frequent, constant, recurring)[0]
 
 
 def _outline(sources: Ragged) -> pa.Array:
@@ -105,52 +126,83 @@ def _outline(sources: Ragged) -> pa.Array:
     return struct_of(story=pa.array(stories, pa.int64()), subtrees=pa.array(subtrees, pa.list_(pa.int64())))
 
 
-def _extract(sources: pa.Array, frequent: pa.Array, constant: pa.Array) -> pa.Array:
-    rows = zip(Ragged.from_binary(sources), Ragged.from_lists(frequent), Ragged.from_lists(constant))
-    texts = (
-        main_text(Page(source.tobytes().decode(errors="replace")), set(often.tolist()), set(always.tolist()))
-        for source, often, always in rows
-    )
-    return pa.array(texts, pa.string())
+def _extract(sources: pa.Array, frequent: pa.Array, constant: pa.Array, recurring: pa.Array) -> pa.Array:
+    texts, suspects = [], []
+    for source, *lists in zip(Ragged.from_binary(sources), *map(Ragged.from_lists, (frequent, constant, recurring))):
+        page = Page(source.tobytes().decode(errors="replace"))
+        text, subtrees = _read(page, *(set(hashes.tolist()) for hashes in lists))
+        texts.append(text)
+        suspects.append(sorted(subtrees))
+    return struct_of(text=pa.array(texts, pa.string()), suspects=pa.array(suspects, pa.list_(pa.int64())))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", F.regexp_extract(F.lower("url"), _HOST, 1).alias("host"))
 
 
-def site_templates(
-    pages: DataFrame, frequent: tuple[int, float] = (2, 0.4), constant: tuple[int, float] = (6, 0.9)
-) -> DataFrame:
-    """Per ``host``, the hashes of its ``frequent`` subtrees and of the ``constant`` ones among them.
+@dataclass(frozen=True)
+class Templates:
+    """Per ``host``, ``lists`` of its ``frequent`` and ``constant`` subtrees, and a row per recurring ``subtree``."""
+
+    lists: DataFrame
+    recurring: DataFrame
 
-    Each limit is a least number and a least share of the host's pages. Pages with the same article count once, so
-    copies never make it a template, and pages without a host are not counted. A list is bounded, as it has at most
-    the subtrees of an average page divided by the share.
+
+def site_templates(
+    pages: DataFrame,
+    frequent: tuple[int, float] = (2, 0.4),
+    constant: tuple[int, float] = (6, 0.9),
+    recurring: int = 50,
+) -> Templates:
+    """The hashes of each host's ``frequent`` subtrees, of the ``constant`` ones among them, and of ``recurring`` ones.
+
+    The first two limits are a least number and a least share of the host's pages. The third is a number alone, which
+    finds the blocks of a host with many layouts. Pages with the same article count once, so copies never make it a
+    template, and pages without a host are not counted. A list is bounded, as it has at most the subtrees of an
+    average page divided by the share. Recurring subtrees grow with their host, so they stay rows.
     """
     outline = text_function(_outline, "struct<story: long, subtrees: array<long>>")("html")
     outlines = with_fields(_with_host(pages).where("host <> ''"), outline, "story", "subtrees")
     stories = outlines.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees"))
     # The null that each page adds counts the pages of the host in the same pass.
     seen = stories.select("host", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
-    counts = checkpointed(seen.groupBy("host", "subtree").count().where(F.col("count") >= frequent[0]))
+    counts = checkpointed(seen.groupBy("host", "subtree").count().where(F.col("count") >= min(frequent[0], recurring)))
     totals = counts.where("subtree IS NULL").selectExpr("host", "count AS pages")
     shares = salted_join(counts.where("subtree IS NOT NULL"), totals, ["host"], "subtree")
     is_constant = (F.col("count") >= constant[0]) & (F.col("count") >= constant[1] * F.col("pages"))
-    return checkpointed(
-        shares.where(F.col("count") >= frequent[1] * F.col("pages"))
+    lists = checkpointed(
+        shares.where((F.col("count") >= frequent[0]) & (F.col("count") >= frequent[1] * F.col("pages")))
         .groupBy("host")
         .agg(
             F.collect_list("subtree").alias("frequent"),
             F.collect_list(F.when(is_constant, F.col("subtree"))).alias("constant"),
         )
     )
+    return Templates(lists, counts.where(F.col("subtree").isNotNull() & (F.col("count") >= recurring)).drop("count"))
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def extract_main_text(pages: DataFrame, templates: Templates, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of every row's whole ``html``, one line per block in page order.
 
     Null, empty or wholly cluttered HTML gives an empty text, and broken HTML what can be read. Repeated rows stay,
-    and other columns are ignored. The pages are shuffled only if the templates exceed ``broadcast_bytes``.
+    and other columns are ignored. All pages are shuffled only if the lists exceed ``broadcast_bytes``. A page is
+    read a second time only if a recurring block is among what the first reading left.
     """
-    known = look_up(_with_host(pages), templates, ["host"], "page_id", broadcast_bytes)
-    return known.select("page_id", "url", F.arrow_udf(_extract, "string")("html", "frequent", "constant").alias("text"))
+    extract = F.arrow_udf(_extract, "struct<text: string, suspects: array<long>>")
+    known = look_up(_with_host(pages), templates.lists, ["host"], "page_id", broadcast_bytes)
+    nothing = F.array().cast("array<long>")
+    first = with_fields(known, extract("html", "frequent", "constant", nothing), "text", "suspects")
+    if templates.recurring.isEmpty():
+        return first.select("page_id", "url", "text")
+    is_open = F.size("suspects") > 0
+    needed = {name: F.when(is_open, F.col(name)) for name in ("html", "frequent", "constant")}
+    # Storing fixes the row numbers, which tell apart rows with the same id or with none.
+    first = stored(first.withColumns({**needed, "row": F.monotonically_increasing_id()}), "first-reading")
+    suspects = first.select("row", "host", F.explode("suspects").alias("subtree"))
+    found = salted_join(suspects, templates.recurring, ["host", "subtree"], "row")
+    per_page = found.groupBy("row").agg(F.collect_list("subtree").alias("recurring"))
+    has_any = F.col("recurring").isNotNull()
+    again = extract(F.when(has_any, F.col("html")), "frequent", "constant", "recurring")["text"]
+    second = first.where(is_open).join(per_page.hint("merge"), "row", "left")
+    second = second.select("page_id", "url", F.when(has_any, again).otherwise(F.col("text")).alias("text"))
+    return first.where(~is_open).select("page_id", "url", "text").union(second)

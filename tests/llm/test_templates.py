@@ -71,6 +71,23 @@ def test_counting_finds_a_template_that_the_markup_does_not_name(spark, broadcas
     assert_rows(extract_main_text(pages, site_templates(pages), broadcast_bytes), expected)
 
 
+def test_blocks_of_a_host_with_many_layouts_are_deleted_by_their_number(spark):
+    def page(layout: int, story: str) -> str:
+        paragraphs = "<p>" + story.replace("\n", "<p>")
+        return f"<div>Section {layout}</div><div>{paragraphs}</div><div><p>Desk {layout}</div>"
+
+    stories = [prose(seed, 20) + "\nA line that many share." * (seed % 3 == 0) for seed in range(200)]
+    expected = [(number // 2, f"http://a.example/{number}", story) for number, story in enumerate(stories)]
+    rows = [(page_id, url, page(number % 4, story)) for number, (page_id, url, story) in enumerate(expected)]
+    for layout, url in ((9, "http://a.example/rare"), (0, "http://b.example/"), (0, None)):
+        rows.append((None, url, page(layout, prose(777, 20))))
+        expected.append((None, url, f"Section {layout}\n{prose(777, 20)}\nDesk {layout}"))
+    rows += [rows[0], (None, "http://a.example/", None)]
+    expected += [expected[0], (None, "http://a.example/", "")]
+    pages = table(spark, rows, PAGES, "row suspects recurring")
+    assert_rows(extract_main_text(pages, site_templates(pages)), expected)
+
+
 def test_no_pages_give_no_rows(spark):
     pages = table(spark, [], PAGES)
     assert extract_main_text(pages, site_templates(pages)).collect() == []
