@@ -80,36 +80,46 @@ _KINDS = bytes(map(_kind, range(256)))
 _WORD_ENDS = bytes(_ends_word(*divmod(pair, 16)) for pair in range(256))
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, names: Iterable[bytes]) -> np.ndarray:
     """Places where the usual BPE split patterns end a word whatever the rest of the text is.
 
     These are after an ASCII letter that other ASCII follows, and before a space that has a neighbour which is no
-    white space.
+    white space. The ``names`` of added tokens are not cut, and stay with the space before them, as the tokenizer
+    splits that text as if it ended there.
     """
     kinds = translate(data, _KINDS)
     cuts = translate(kinds[:-1] * np.uint8(16) + kinds[1:], _WORD_ENDS) > 0
     cuts[:-1] |= (kinds[1:-1] == _SPACE) & ((kinds[2:] <= _SIGN) | (kinds[2:] == _WIDE))
+    text = data.tobytes()
+    for name in names:
+        start = text.find(name)
+        while start >= 0:
+            cuts[max(start - 2, 0) : start + len(name)] = False
+            start = text.find(name, start + 1)
     return cuts
 
 
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library. No special tokens are added, and their names are ordinary text.
+    """A tokenizer of the ``tokenizers`` library. No special tokens are added, but one that a text names gets its id.
 
-    A tokenizer that joins across the borders of words, as a probe text shows, is given whole texts instead.
+    A tokenizer that joins across the borders of words, as a probe text shows, is given whole texts instead. So is
+    one whose added tokens match more than their exact names.
     """
 
     def __init__(self, definition: bytes) -> None:
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._memo = WordMemo(self._encode_each, self.dtype)
+        added, normalizes = self._tokenizer.get_added_tokens_decoder().values(), self._tokenizer.normalizer is not None
+        self._names = [token.content.encode() for token in added]
+        is_loose = any(token.lstrip or token.rstrip or token.normalized and normalizes for token in added)
         probe = Ragged.from_binary(pa.array([_PROBE]))
-        by_words = self._memo.encode(probe, _word_cuts(probe.values))
-        self.by_words = np.array_equal(by_words.values, self._encode_each(probe).values)
+        by_words = self._memo.encode(probe, _word_cuts(probe.values, self._names))
+        self.by_words = not is_loose and np.array_equal(by_words.values, self._encode_each(probe).values)
 
     def _encode_each(self, texts: Ragged) -> Ragged:
         strings = [text.decode(errors="replace") for text in texts.to_binary().to_numpy(zero_copy_only=False)]
@@ -118,7 +128,10 @@ class TextEncoder:
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        ids = self._memo.encode(texts, _word_cuts(texts.values)) if self.by_words else self._encode_each(texts)
+        if self.by_words:
+            ids = self._memo.encode(texts, _word_cuts(texts.values, self._names))
+        else:
+            ids = self._encode_each(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
     def encode_documents(

@@ -29,9 +29,7 @@ CHARACTERS = st.sampled_from("".join(ODD_TEXTS[1:]) + "   ''sдd") | st.characte
 
 @cache
 def library(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 @cache
@@ -52,6 +50,16 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert [ids.astype("<u4").tobytes() for ids in found] == [ids_of(text, name, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_a_special_token_in_a_text_gets_its_one_id(name):
+    specials = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof"]
+    around = ["", "a", " ", "  ", "\n", "\u00a0", "!", "'s", "é", "\u0338", "7", "text|>", specials[0]]
+    texts = list(map("".join, product(around, around, specials, around, around)))
+    found = encoder(name).encode(Ragged.from_binary(pa.array(texts)), 7)
+    assert encoder(name).by_words and found[0].tolist() == [library(name).token_to_id(specials[0]), 7]
+    assert [ids.astype("<u4").tobytes() for ids in found] == [ids_of(text, name, 7) for text in texts]
+
+
 def test_a_full_memo_forgets_without_harm():
     memo = WordMemo(lambda words: words, np.dtype("u1"), capacity=50)
     for seed in range(5):
