@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm import language, masked_lm, minhash, packing, pieces, polytope, search, templates, toxicity
 from ledgermill.llm.learning import is_held_out
+from ledgermill.llm.lexical import rank_documents
+from ledgermill.llm.lines import drop_common_lines
 from ledgermill.llm.token_files import read_token_files, write_token_files
 from ledgermill.llm.tokens import tokenizer_path
 from ledgermill.sources import tables
@@ -81,3 +83,14 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = pieces.decode_pieces(pieces.encode_pieces(documents, model_file), model_file)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, "ids", (text_hash == F.col("text_hash")).alias("round_trip"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by BM25."""
+    return rank_documents(tables.read(spark, sf_dir, "documents"), tables.read(spark, sf_dir, "benchmark"), k=20)
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document loses because others repeat them, with a digest in place of what is left."""
+    cleaned = drop_common_lines(tables.read(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")

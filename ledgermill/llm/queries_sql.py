@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the queries on pairs return, by comparing all pairs, as a cross-check on small data."""
+"""DuckDB SQL that states what the queries return, by brute force, as a cross-check on small data."""
 
 # Common table expression: the least node that each of ``nodes`` reaches by ``links``, which go both ways.
 _COMPONENTS = """
@@ -50,3 +50,37 @@ links AS (
 {_COMPONENTS}
 SELECT node AS vec_id, count(other) AS n_links, component_id, node = component_id AS kept
 FROM components LEFT JOIN links USING (node) GROUP BY ALL"""
+
+_A_TO_Z_LOWERED = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_TERM = rf"""unnest(regexp_extract_all(
+    translate(text, {_A_TO_Z_LOWERED}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+RANKED_DOCUMENTS = f"""
+WITH counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM} FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+corpus AS (SELECT count(*) AS documents, sum(n) AS total_length FROM lengths),
+norms AS (SELECT doc_id, 75 + 25 * n * documents // total_length AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, documents),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERM} FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
+
+DEDUPLICATED_LINES = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_A_TO_Z_LOWERED}) AS key
+    FROM lines),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
+judged AS (SELECT *, coalesce(doc_id = keeper, true) AS stays FROM keyed LEFT JOIN common USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (stays), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""

@@ -155,6 +155,15 @@ def word_bounds(texts: Ragged, kind_of_byte: bytes = NOT_SPACE) -> tuple[np.ndar
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
+def marked_runs(texts: Ragged, marks: np.ndarray, least_bytes: int = 1) -> tuple[pa.Array, np.ndarray]:
+    """The maximal runs of marked bytes as Arrow binaries, and where the runs of each text start among them."""
+    borders = np.append(run_starts(marks), True)
+    borders[texts.offsets] = True
+    runs = Ragged(texts.values, np.flatnonzero(borders))
+    wanted = np.flatnonzero(marks[runs.offsets[:-1]] & (runs.lengths >= least_bytes))
+    return runs.to_binary().take(wanted), np.searchsorted(runs.offsets[wanted], texts.offsets)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
     limbs = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

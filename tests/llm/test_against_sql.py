@@ -1,4 +1,4 @@
-"""The queries on pairs return what DuckDB gives, on the smallest sample with near copies and odd rows added."""
+"""The queries return what DuckDB gives, on a sample and on the smallest one with near copies and odd rows added."""
 
 from __future__ import annotations
 
@@ -19,8 +19,9 @@ def folder(data_root, tmp_path_factory) -> str:
     near = [(centre + random.normal(0, 0.14, 64)).tolist() for centre in random.normal(size=(20, 64)) for _ in range(8)]
     vectors = [*near, near[0], near[0], None, [0.0] * 64, [None] * 64, [np.nan] * 64]
     added = {
-        "documents": [{"doc_id": 5000 + at, "text": text} for at, text in enumerate(ODD_TEXTS * 2)],
+        "documents": [{"doc_id": 5000 + at, "text": text} for at, text in enumerate(ODD_TEXTS * 3)],
         "embeddings": [{"vec_id": 5000 + at, "embedding": v, "label": at % 2} for at, v in enumerate(vectors)],
+        "benchmark": [{"item_id": 5000 + at, "text": text} for at, text in enumerate(ODD_TEXTS)],
     }
     for name, rows in added.items():
         sample = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
@@ -29,10 +30,12 @@ def folder(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_documents", "nearest_vectors", "near_duplicate_embeddings"])
-def test_query_matches_its_sql(spark, folder, name):
+@pytest.mark.parametrize("tables", ["folder", "sample_dir"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper() and name[0] != "_"])
+def test_query_matches_its_sql(spark, name, tables, request):
+    folder = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = connection.sql(getattr(queries_sql, name.upper()))
         result = getattr(queries, name)(spark, folder)
