@@ -18,6 +18,7 @@ from ledgermill.sources.filings import CELLS
 from ledgermill.sources.mapping import CodeMapping
 
 ACCEPTED = "accepted"
+FILING_FAULTS = ("bad_xml", "bad_structure", "bad_amount", "no_statement", "zero_result")
 
 # The pages of equity and debts, and of the income statement. A filing needs one of them.
 STATEMENT_PAGES = ("02", "03")

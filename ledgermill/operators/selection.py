@@ -48,7 +48,7 @@ def lineage(rows: DataFrame) -> list[str]:
 
 def identity_of(staging: DataFrame) -> list[str]:
     """The identity columns of staging: all that are neither amounts nor about where and when a row came."""
-    others = {*LINEAGE_COLUMNS, *DELIVERY_COLUMNS, "delivered_at"}
+    others = {*LINEAGE_COLUMNS, *DELIVERY_COLUMNS, "delivered_at", "code_rank"}
     return [name for name in staging.columns if name not in others and not name.startswith(STAGED_PREFIX)]
 
 
@@ -57,13 +57,23 @@ def read_order(rows: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(name) for name in lineage(rows)]
 
 
+def first_read(rows: DataFrame) -> Column:
+    """:func:`read_order` as one value, for an aggregate."""
+    return F.struct(*(part for name in lineage(rows) for part in (F.isnull(name), F.col(name))))
+
+
 def has_key() -> Column:
     """Whether a staged row names a company and a real closing date."""
     return company_id("siren").isNotNull() & closing_date().isNotNull()
 
 
 def usable_filings(staging: DataFrame) -> DataFrame:
-    """The staged rows that have a key, with the padded ``SIREN`` in place of ``siren`` and a ``code_rank``."""
+    """The staged rows that have a key, with the padded ``SIREN`` in place of ``siren`` and a ``code_rank``.
+
+    Rows that are in this form already are passed as they are, so that they keep their buckets.
+    """
+    if "code_rank" in staging.columns:
+        return staging
     keyed = staging.where(has_key()).withColumns({"siren": company_id("siren"), "code_rank": code_rank()})
     return keyed.withColumnRenamed("siren", "SIREN")
 

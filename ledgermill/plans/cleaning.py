@@ -2,7 +2,7 @@
 
 Four passes each work on what those before them left: agents' filings, invalid ids, the units of filings, and the
 units of extract lines. A pass is a small table of findings that is joined to the sources as they are read, so the
-sources are neither changed nor copied, and each audit still reads only the columns that it needs.
+sources are not changed, and each audit still reads only the columns that it needs. The extract is parsed once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ledgermill.quality.company_ids import filing_agents, invalid_company_ids, r
 from ledgermill.quality.filings import unit_error_suspects
 from ledgermill.quality.reconciliation import extract_unit_errors
 from ledgermill.sinks.parquet import replace_table
-from ledgermill.workspace import checkpointed
+from ledgermill.workspace import checkpointed, stored
 
 _IS_REPAIR = "new_siren IS NOT NULL OR factor IS NOT NULL"
 
@@ -71,7 +71,7 @@ def _with_ids(staging: DataFrame, findings: DataFrame) -> DataFrame:
 
 def clean_sources(staging: DataFrame, extract: DataFrame) -> CleanedSources:
     """Run the four passes. Rows without a key are left for the publishing to reject."""
-    agents = filing_agents(staging)
+    agents, extract = filing_agents(staging), stored(extract, "extract")
     lodged = reassign_agent_filings(staging, extract, agents).withColumnRenamed("agent_siren", "SIREN")
     of_agents = _findings(lodged, FILING, "agent", new_siren="client_siren")
     lines = look_up(extract.where("status = 'ok'").select("line_id", "SIREN"), agents, ["SIREN"], "line_id")

@@ -1,4 +1,4 @@
-"""Rewriting staging without the true duplicates that reruns and redeliveries leave."""
+"""Ridding staging of the true duplicates that reruns and redeliveries leave, in a copy or in place."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from ledgermill import storage
 from ledgermill.functions.amounts import staged_keys, staged_name
 from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS
 from ledgermill.functions.text import quoted
-from ledgermill.operators.selection import identity_of, lineage, one_copy
+from ledgermill.operators.selection import first_read, identity_of, lineage, one_copy
 from ledgermill.sinks.parquet import append_staging
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sinks.versioned import POSITION, Snapshot
 from ledgermill.workspace import checkpointed
 
 
@@ -34,10 +36,9 @@ def compact(staging: DataFrame, new_staging_path: str) -> DataFrame:
         raise FileExistsError(f"Compacted staging needs a new folder, and {new_staging_path} exists")
     origin = lineage(staging)
     listed = [*origin, "siren", CLOSING, *DELIVERY_COLUMNS]
-    first_read = F.struct(*(part for name in origin for part in (F.isnull(name), F.col(name))))
     deliveries = staging.groupBy(content_digest(staging).alias("content"), *listed).count()
     filings = deliveries.groupBy("content").agg(
-        F.min_by(F.struct(*listed), first_read).alias("first"),
+        F.min_by(F.struct(*listed), first_read(staging)).alias("first"),
         F.sum("count").alias("copies"),
         F.count("*").alias("deliveries"),
     )
@@ -48,3 +49,17 @@ def compact(staging: DataFrame, new_staging_path: str) -> DataFrame:
     rows = one_copy(staging.select("*", key), "origin")
     append_staging(rows.join(kept.select(key).hint("merge"), "origin", "left_semi").drop("origin"), new_staging_path)
     return kept
+
+
+def _duplicates(snapshot: Snapshot) -> DataFrame:
+    rows = snapshot.read(positions=True)
+    content, claim = content_digest(rows.drop(*POSITION)), F.struct(first_read(rows), *POSITION)
+    digests = checkpointed(rows.select(content.alias("content"), claim.alias("claim")))
+    firsts = digests.groupBy("content").agg(F.min("claim").alias("claim"))
+    positions = [F.col("claim")[name].alias(name) for name in POSITION]
+    return digests.select(positions).join(firsts.select(positions).hint("merge"), list(POSITION), "left_anti")
+
+
+def compact_in_place(staging: StagingTable) -> Snapshot:
+    """Make a version of staging with only the rows that :func:`compact` keeps. Just digests are shuffled."""
+    return staging.delete(_duplicates, "compact")

@@ -48,7 +48,7 @@ from ledgermill.operators.selection import (
 
 
 def _details(staging: DataFrame) -> list[str]:
-    return [name for name in identity_of(staging) if name != "siren"]
+    return [name for name in identity_of(staging) if name not in ("siren", "SIREN")]
 
 
 def _known_codes() -> dict[str, Column]:

@@ -2,39 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import storage
-from ledgermill.functions.keys import DELIVERY_COLUMNS, ORIGIN_COLUMNS, delivery_period
-from ledgermill.operators.accounts import ACCEPTED, filing_status, wide_accounts
+from ledgermill.balance import PASSED, Total, expect_equal
+from ledgermill.functions.keys import ORIGIN_COLUMNS, delivery_period
+from ledgermill.operators.accounts import ACCEPTED, FILING_FAULTS, filing_status, wide_accounts
 from ledgermill.operators.identity_fields import with_further_fields
 from ledgermill.operators.joins import possibly_in
 from ledgermill.sinks.parquet import append_staging
-from ledgermill.sources.archives import BAD_ARCHIVE, unpack
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sources.archives import BAD_ARCHIVE, ENTRY_COLUMNS, read_entries, whole_zips
 from ledgermill.sources.filings import parse_filings
 from ledgermill.sources.mapping import CodeMapping
 from ledgermill.sources.staging import read_staging
-from ledgermill.workspace import checkpointed
+from ledgermill.workspace import measured
+
+ORIGIN_SCHEMA = ", ".join(f"{name} string" for name in ORIGIN_COLUMNS)
+
+# The three levels of a delivery: how their rows are told apart, and what can become of them.
+_LEVELS = {
+    "files": ("inner_name = ''", ("bad_path", BAD_ARCHIVE, PASSED)),
+    "inner_zips": ("inner_name <> '' AND member_name = ''", (BAD_ARCHIVE, PASSED)),
+    "members": ("member_name <> ''", ("too_large", "bad_encoding", *FILING_FAULTS, ACCEPTED)),
+}
+
 
-_ORIGIN_SCHEMA = ", ".join(f"{name} string" for name in ORIGIN_COLUMNS)
-_DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in DELIVERY_COLUMNS)
+class Examined(NamedTuple):
+    """A row per member and per ZIP that is refused whole, and the totals of the three levels of the deliveries."""
 
+    rows: DataFrame
+    totals: list[Total]
 
-def examine(archives: DataFrame, mapping: CodeMapping) -> DataFrame:
-    """Unpack and parse: one row per member, or per ZIP that is refused whole, with its origin and ``status``."""
+
+def examine(
+    archives: DataFrame,
+    mapping: CodeMapping,
+    shape: Callable[[DataFrame, Sequence[str]], DataFrame] = lambda parsed, keep: parsed.select(*keep),
+) -> Examined:
+    """Unpack, parse and judge, once. Rows have their origin, ``status`` and ``delivered_at``, when their file landed.
+
+    ``shape`` gets the parsed filings and the columns to keep, and adds what else is wanted of them. The totals are
+    taken as the rows are stored, and must match what the ZIPs' own directories list.
+    """
     misplaced = delivery_period()["delivery_year"].isNull()
-    members = unpack(archives, refused=misplaced)
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    refusal = (
+    verdict = (
         F.when(misplaced, "bad_path")
+        .when(F.col("holds").isNotNull(), PASSED)
         .when(F.col("member_name") == "", BAD_ARCHIVE)
         .when(F.col("content").isNull(), "too_large")
         .when(text.isNull(), "bad_encoding")
     )
-    texts = members.select(*ORIGIN_COLUMNS, refusal.alias("refusal"), text.alias("xml_text"))
-    parsed = parse_filings(texts, [*ORIGIN_COLUMNS, "refusal"])
-    return parsed.withColumn("status", F.coalesce("refusal", filing_status(mapping))).drop("refusal")
+    entries = read_entries(archives, refused=misplaced).withColumnRenamed("modified_at", "delivered_at")
+    keep = [*ENTRY_COLUMNS, "delivered_at", "status"]
+    parsed = parse_filings(entries.withColumns({"status": verdict, "xml_text": text}), keep)
+    judged = parsed.withColumn("status", F.coalesce("status", filing_status(mapping)))
+
+    measures = {level: F.expr(f"sum(if({test}, holds, 0))") for level, (test, _) in _LEVELS.items()}
+    for level, (test, statuses) in _LEVELS.items():
+        measures |= {f"{level}_{status}": F.expr(f"count_if({test} AND status = '{status}')") for status in statuses}
+    rows, found = whole_zips(shape(judged, keep), **measures)
+    totals = [
+        Total(level, PASSED if status == ACCEPTED else status, found[f"{level}_{status}"])
+        for level, (_, statuses) in _LEVELS.items()
+        for status in statuses
+    ]
+    for outer, inner in (("files", "inner_zips"), ("inner_zips", "members")):
+        expect_equal(inner, found[outer] or 0, sum(total.records for total in totals if total.stage == inner))
+    return Examined(rows.where("holds IS NULL").drop("holds"), [total for total in totals if total.records])
+
+
+def staged_form(mapping: CodeMapping, parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and those that :func:`stage` needs of a parsed filing."""
+    return wide_accounts(parsed, mapping, [*keep, *(["identity"] if mapping.all_identity else [])])
 
 
 def rejects_among(examined: DataFrame) -> DataFrame:
@@ -42,49 +88,62 @@ def rejects_among(examined: DataFrame) -> DataFrame:
     return examined.where(F.col("status") != ACCEPTED).selectExpr(*ORIGIN_COLUMNS, "status AS reason")
 
 
-def quarantine(rejects: DataFrame, rejects_path: str) -> None:
-    """Add rejects to the quarantine table."""
-    rejects.hint("rebalance").write.parquet(rejects_path, mode="append")
+def quarantine(rejects: DataFrame, rejects_path: str) -> int:
+    """Add rejects to the quarantine table, and return how many rows were written."""
+    written = Observation()
+    rejects.hint("rebalance").observe(written, F.count("*").alias("rows")).write.parquet(rejects_path, mode="append")
+    return written.get["rows"]
 
 
 def read_quarantine(spark: SparkSession, rejects_path: str) -> DataFrame:
-    """Everything that has been turned away so far."""
-    return storage.read_or_empty(spark, rejects_path, f"{_ORIGIN_SCHEMA}, reason string")
-
-
-def _not_yet_in(rows: DataFrame, path: str) -> DataFrame:
-    """The rows whose origin the table at ``path`` lacks. Of staging, only the batch's months are read."""
-    spark = rows.sparkSession
-    if not storage.exists(spark, path):
-        return rows
-    stored = spark.read.schema(f"{_ORIGIN_SCHEMA}, {_DELIVERY_SCHEMA}").parquet(path)
-    if "delivery_year" in rows.columns:
-        month = F.concat_ws("/", *DELIVERY_COLUMNS)
-        stored = stored.where(month.between(*rows.agg(F.min(month), F.max(month)).first()))
+    """Everything that ingests have turned away so far."""
+    return storage.read_or_empty(spark, rejects_path, f"{ORIGIN_SCHEMA}, reason string")
+
+
+def _unknown_to(stored: DataFrame, rows: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """Those of ``count`` rows whose origin a stored table lacks, and how many they are."""
     known = possibly_in(stored.select(*ORIGIN_COLUMNS), rows, ["file_path"])
-    return rows if known.isEmpty() else rows.join(known.hint("merge"), list(ORIGIN_COLUMNS), "left_anti")
+    if known.isEmpty():
+        return rows, count
+    rows, found = measured(rows.join(known.hint("merge"), list(ORIGIN_COLUMNS), "left_anti"), count=F.count("*"))
+    return rows, found["count"]
+
+
+def stage(filings: DataFrame, count: int, mapping: CodeMapping, staging_path: str, *, skip_known: bool = False) -> None:
+    """Append ``count`` filings in :func:`staged_form`, or with ``skip_known`` those whose origin staging lacks.
+
+    To tell that, only the files whose range of archives meets that of the filings are opened.
+    """
+    spark = filings.sparkSession
+    if count and skip_known:
+        first, last = filings.agg(F.min("file_path"), F.max("file_path")).first()
+        nearby = StagingTable(spark, staging_path).start().between("file_path", first, last).read()
+        if "file_path" in nearby.columns:
+            filings, count = _unknown_to(nearby, filings, count)
+    if count and mapping.all_identity:
+        filings = with_further_fields(filings, mapping.identity, read_staging(spark, staging_path).columns)
+    if count:
+        append_staging(filings, staging_path, count)
 
 
 def ingest(
     archives: DataFrame, mapping: CodeMapping, staging_path: str, rejects_path: str, *, skip_known: bool = False
-) -> dict[str, int]:
-    """Append accepted filings to staging and the rest to quarantine. Returns the count of each status.
+) -> list[Total]:
+    """Append accepted filings to staging and the rest to quarantine, and return how many had each outcome.
 
-    Every archive is unpacked and parsed once, and an output that gets no rows is not touched. An archive
-    that is delivered again is staged again, which changes no published figure. With ``skip_known``, members
-    that the outputs hold already are left out, so an ingest that stopped at any point can be repeated.
+    Every archive is unpacked and parsed once, and an output that gets no rows is not touched. Unless all that the
+    archives list ends up in one of the two, this raises ``Imbalance``. An archive that is delivered again is staged
+    again, which changes no published figure. With ``skip_known``, members that the outputs hold already are left
+    out, so an ingest that stopped at any point can be repeated.
     """
-    carried = [*ORIGIN_COLUMNS, "status", *(["identity"] if mapping.all_identity else [])]
-    outcome = wide_accounts(examine(archives, mapping), mapping, carried)
-    examined = checkpointed(outcome.withColumns(delivery_period()))
-    counts = dict(examined.groupBy("status").count().collect())
-    if ACCEPTED in counts:
-        filings = examined.where(F.col("status") == ACCEPTED).drop("status")
-        if mapping.all_identity:
-            staged_columns = read_staging(archives.sparkSession, staging_path).columns
-            filings = with_further_fields(filings, mapping.identity, staged_columns)
-        append_staging(_not_yet_in(filings, staging_path) if skip_known else filings, staging_path)
-    if counts.keys() - {ACCEPTED}:
-        rejects = rejects_among(examined)
-        quarantine(_not_yet_in(rejects, rejects_path) if skip_known else rejects, rejects_path)
-    return counts
+    examined, totals = examine(archives, mapping, partial(staged_form, mapping))
+    accepted = sum(total.records for total in totals if (total.stage, total.outcome) == ("members", PASSED))
+    filings = examined.where(F.col("status") == ACCEPTED).drop("status").withColumns(delivery_period())
+    stage(filings, accepted, mapping, staging_path, skip_known=skip_known)
+
+    rejects, rejected = rejects_among(examined), sum(total.records for total in totals if total.outcome != PASSED)
+    if rejected and skip_known:
+        rejects, rejected = _unknown_to(read_quarantine(archives.sparkSession, rejects_path), rejects, rejected)
+    if rejected:
+        expect_equal("rejects of the ingest", rejected, quarantine(rejects, rejects_path))
+    return totals

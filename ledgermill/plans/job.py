@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import PurePosixPath
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import storage
@@ -17,23 +16,31 @@ from ledgermill.functions.amounts import published_keys, staged_keys
 from ledgermill.functions.keys import CLOSING, YEAR_KEY
 from ledgermill.functions.metrics import Assumptions, missing_codes
 from ledgermill.operators.selection import EXTRACT, FILING, unusable_filings
-from ledgermill.plans.changes import changed_years
+from ledgermill.plans.by_company import StagingByCompany
+from ledgermill.plans.changes import changed_years, files_for, years_between
+from ledgermill.plans.controls import Audit, Written, checksum
 from ledgermill.plans.financials import full_table, year_winners
 from ledgermill.plans.ingest import ingest
+from ledgermill.plans.ranged_refresh import refresh_ranges
+from ledgermill.plans.replay import replay
 from ledgermill.plans.retraction import Retraction, retraction_effects
 from ledgermill.sinks.parquet import replace_table
+from ledgermill.sinks.ranged import RangedRelease
 from ledgermill.sinks.releases import ReleaseFolder
-from ledgermill.sources.extract import read_extract_file, unusable_lines
-from ledgermill.sources.landing import find_archives
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sources.extract import load_extract, unusable_lines
+from ledgermill.sources.files import data_files
+from ledgermill.sources.landing import find_files, is_archive
 from ledgermill.sources.mapping import read_mapping
 from ledgermill.sources.staging import read_staging
+from ledgermill.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Where a run reads and writes. Any path may be on a file system or an object store.
+    """Where a run reads and writes. Any path may be a URI on any file system that the session knows.
 
     The input is ``archive_folder``, or else the one ``archive_file``. If the landing area is kept as a
     packed table, ``landing_table`` names it and the two inputs are paths inside it. Rejects go to the
@@ -41,7 +48,12 @@ class JobSettings:
     of the filings to stage and publish besides the usual ones, and ``all_identity`` takes all that they have.
 
     The output is replaced by renaming, or with ``versioned_output`` is a ``ReleaseFolder``. Earlier releases stay
-    for a rollback; those beyond the last ``kept_releases`` of them are reported as expired.
+    for a rollback; those beyond the last ``kept_releases`` of them are reported as expired. With ``rows_per_range``
+    it is a ``RangedRelease``, of which a run rewrites only what its deliveries touch.
+
+    Two settings are for runs that rebuild the whole table. With ``totals_path``, a run stores its control totals
+    there and publishes only if they add up. With ``company_buckets``, it keeps a ``StagingByCompany`` beside staging
+    and publishes from that.
     """
 
     mapping_path: str
@@ -58,31 +70,71 @@ class JobSettings:
     versioned_output: bool = False
     kept_releases: int | None = None
     assumptions: Assumptions = Assumptions()
+    totals_path: str | None = None
+    company_buckets: int | None = None
+    rows_per_range: int | None = None
 
     def __post_init__(self) -> None:
         if self.merge and self.extract_file is None:
             raise ValueError("Merging needs an extract file")
         if self.archive_folder is None and self.archive_file is None:
             raise ValueError("Name an archive folder or one archive")
-        landing = self.landing_table or self.archive_folder or self.archive_file
-        for path in filter(None, (landing, self.mapping_path, self.extract_file, self.staging_path, self.rejects_path)):
+        if self.rows_per_range and (self.versioned_output or self.totals_path or self.company_buckets):
+            raise ValueError("An output in ranges is not rebuilt, so it takes no release folders, totals or buckets")
+        for path in filter(None, (*self.inputs, self.extract_file, *self.outputs[1:], self.totals_path)):
             if PurePosixPath(path).is_relative_to(self.output_path):
                 raise ValueError(f"The output is replaced on every run, so it cannot hold {path}")
 
+    @property
+    def inputs(self) -> list[str]:
+        """The landing area, the mapping and, if it is merged, the extract."""
+        landing = self.landing_table or self.archive_folder or self.archive_file
+        return [landing, self.mapping_path, *([self.extract_file] if self.merge else [])]
+
+    @property
+    def outputs(self) -> list[str]:
+        """The published table, staging and the rejects."""
+        return [self.output_path, self.staging_path, self.rejects_path]
+
 
 @dataclass(frozen=True)
 class Release:
-    """The table as stored, per source the account codes that had to count as 0, and the earlier releases' paths."""
+    """The table as stored, per source the account codes that had to count as 0, and the earlier releases' paths.
+
+    ``totals`` are the run's control totals, if it took any.
+    """
 
     table: DataFrame
     missing_codes: dict[str, list[str]]
     earlier: Sequence[str]
+    totals: DataFrame | None = None
 
     def expired(self, kept: int) -> Sequence[str]:
         """The earlier releases but the last ``kept``. Removing them is left to whoever owns the store."""
         return self.earlier[: max(len(self.earlier) - kept, 0)]
 
 
+def _set_aside(
+    staging: DataFrame | None, extract: DataFrame | None, rejects_path: str
+) -> tuple[dict[str, int], dict[str, list[str]]]:
+    """Write the unusable rows. Returns, per source, how many they are and which accounts it lacks."""
+    sources = {
+        FILING: (staging, "filings", unusable_filings, staged_keys),
+        EXTRACT: (extract, "extract", unusable_lines, published_keys),
+    }
+    rejected, missing = {}, {}
+    for source, (rows, folder, unusable, keys) in sources.items():
+        if rows is None:
+            continue
+        written = Observation()
+        rejects = unusable(rows).hint("rebalance").observe(written, F.count("*").alias("rows"))
+        replace_table(rejects, f"{rejects_path}/{folder}")
+        rejected[source], missing[source] = written.get["rows"], missing_codes(keys(rows))
+        if codes := ", ".join(missing[source]):
+            log.warning("Source '%s' has no column for the accounts %s; they count as 0", source, codes)
+    return rejected, missing
+
+
 def publish(
     staging: DataFrame | None,
     extract: DataFrame | None,
@@ -90,75 +142,144 @@ def publish(
     rejects_path: str,
     assumptions: Assumptions = Assumptions(),
     versioned: bool = False,
+    *,
+    table: DataFrame | None = None,
+    verify: Callable[[Written], None] | None = None,
 ) -> Release:
-    """Replace the output by the company-year table of one or both sources, and set unusable rows aside."""
-    missing = {}
-    if staging is not None:
-        missing[FILING] = missing_codes(staged_keys(staging))
-        replace_table(unusable_filings(staging).hint("rebalance"), f"{rejects_path}/filings")
-    if extract is not None:
-        missing[EXTRACT] = missing_codes(published_keys(extract))
-        replace_table(unusable_lines(extract).hint("rebalance"), f"{rejects_path}/extract")
-    for source, codes in missing.items():
-        if codes:
-            log.warning("Source '%s' has no column for the accounts %s; they count as 0", source, ", ".join(codes))
-    table = full_table(staging, extract, assumptions)
+    """Replace the output by the company-year table of one or both sources, and set unusable rows aside.
+
+    A caller that has a cheaper way to that ``table`` may pass it. ``verify`` is told what was written before it
+    becomes the release, and if it raises, the earlier release stays.
+    """
+    rejected, missing = _set_aside(staging, extract, rejects_path)
+    if table is None:
+        table = full_table(staging, extract, assumptions)
+    written = Observation()
+
+    def approve() -> None:
+        verify(Written(rejected, **written.get))
+
+    if verify is not None:
+        table = table.observe(written, F.count("*").alias("rows"), checksum("C_IS_Sales").alias("checksum"))
     if versioned:
         folder = ReleaseFolder(table.sparkSession, output_path)
-        return Release(folder.publish(table), missing, folder.releases()[:-1])
-    stored = replace_table(table, output_path)
+        return Release(folder.publish(table, verify and approve), missing, folder.releases()[:-1])
+    stored = replace_table(table, output_path, verify and approve)
     return Release(stored, missing, storage.replaced_versions(table.sparkSession, output_path))
 
 
+class _Run:
+    """The steps of the job. Making one checks every location, the mapping and the extract, and changes none."""
+
+    def __init__(self, spark: SparkSession, settings: JobSettings) -> None:
+        for path in filter(None, (*settings.inputs, *settings.outputs, settings.totals_path)):
+            storage.check_reachable(spark, path, must_exist=path in settings.inputs)
+        self.spark, self.settings = spark, settings
+        mapping = read_mapping(spark, settings.mapping_path)
+        self.mapping = mapping.with_identity(settings.extra_identity, settings.all_identity)
+        self.extract, self._records = load_extract(spark, settings.extract_file) if settings.merge else (None, 0)
+        self.staging = StagingTable(spark, settings.staging_path, mapping.keys)
+        self.stores = (settings.staging_path, f"{settings.rejects_path}/archives")
+        self._audit = Audit(spark, settings.totals_path) if settings.totals_path else None
+
+    def landed_files(self) -> DataFrame:
+        packed = self.spark.read.parquet(self.settings.landing_table) if self.settings.landing_table else None
+        return find_files(self.spark, self.settings.archive_folder, self.settings.archive_file, packed=packed)
+
+    def staged_rows(self) -> DataFrame:
+        return read_staging(self.spark, self.settings.staging_path, self.mapping.keys)
+
+    def ingest(self) -> None:
+        files = self.landed_files()
+        if self._audit is None:
+            totals = ingest(files.where(is_archive()), self.mapping, *self.stores)
+        else:
+            # A folder is listed once, so that a file which lands meanwhile is in neither count.
+            files = files if "file_bytes" in files.columns else checkpointed(files)
+            landed, ignored = files.agg(F.count("*"), F.count_if(~is_archive())).first()
+            staged_before = self.staging.start().count()
+            totals = ingest(files.where(is_archive()), self.mapping, *self.stores)
+            self._audit.enter_ingest(landed, ignored, totals, staged_before)
+        log.info("Examined deliveries: %s", {f"{total.stage} {total.outcome}": total.records for total in totals})
+
+    def _update_ranges(self) -> Release:
+        settings = self.settings
+        _, missing = _set_aside(self.staged_rows(), self.extract, settings.rejects_path)
+        release = RangedRelease(self.spark, settings.output_path, settings.rows_per_range)
+        stamp = repr(data_files(self.spark, settings.extract_file)) if settings.merge else ""
+        table = refresh_ranges(release, self.staging.start(), self.extract, stamp, settings.assumptions)
+        return Release(table, missing, earlier=())
+
+    def release(self) -> Release:
+        settings, audit, table = self.settings, self._audit, None
+        if settings.rows_per_range:
+            return self._update_ranges()
+        staging = self.staged_rows()
+        if audit is not None:
+            audit.enter_contests(staging, self.extract, self._records)
+        if settings.company_buckets:
+            by_company = StagingByCompany(f"{self.staging.path}.by-company", settings.company_buckets)
+            table = full_table(by_company.catch_up(self.staging.start()), self.extract, settings.assumptions)
+        arguments = (settings.output_path, settings.rejects_path, settings.assumptions, settings.versioned_output)
+        release = publish(staging, self.extract, *arguments, table=table, verify=audit and audit.close)
+        if settings.kept_releases is not None:
+            for path in release.expired(settings.kept_releases):
+                log.info("Expired release: %s", path)
+        return replace(release, totals=audit and audit.stored_totals())
+
+
 def ingest_deliveries(spark: SparkSession, settings: JobSettings) -> DataFrame:
     """Add the deliveries to staging, and return all of staging as it then is."""
-    mapping = read_mapping(spark, settings.mapping_path).with_identity(settings.extra_identity, settings.all_identity)
-    packed = spark.read.parquet(settings.landing_table) if settings.landing_table else None
-    archives = find_archives(spark, settings.archive_folder, settings.archive_file, packed=packed)
-    counts = ingest(archives, mapping, settings.staging_path, f"{settings.rejects_path}/archives")
-    log.info("Examined deliveries: %s", counts)
-    return read_staging(spark, settings.staging_path, mapping.keys)
+    work = _Run(spark, replace(settings, merge=False, totals_path=None))
+    work.ingest()
+    return work.staged_rows()
 
 
-def _extract(spark: SparkSession, settings: JobSettings) -> DataFrame | None:
-    """Reading checks the headers, so a job does it first, and a wrong file stops it before staging changes."""
-    return read_extract_file(spark, settings.extract_file) if settings.merge else None
+def replay_rejects(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """Add to staging the quarantined filings that can be repaired, and return the verdict on all that were retried."""
+    work = _Run(spark, replace(settings, merge=False, totals_path=None))
+    return replay(work.landed_files().where(is_archive()), work.mapping, *work.stores)
 
 
-def _release(settings: JobSettings, staging: DataFrame, extract: DataFrame | None) -> Release:
-    paths = (settings.output_path, settings.rejects_path)
-    release = publish(staging, extract, *paths, settings.assumptions, settings.versioned_output)
-    if settings.kept_releases is not None:
-        for path in release.expired(settings.kept_releases):
-            log.info("Expired release: %s", path)
-    return release
+def run(spark: SparkSession, settings: JobSettings) -> Release:
+    """Run the whole job. Running it again publishes the same rows.
+
+    A location that cannot be opened, a faulty mapping or a faulty header stops it before any output is written.
+    """
+    work = _Run(spark, settings)
+    work.ingest()
+    return work.release()
 
 
-def _ingest_and_publish(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, Release]:
-    extract, staging = _extract(spark, settings), ingest_deliveries(spark, settings)
-    return staging, _release(settings, staging, extract)
+def republish(spark: SparkSession, settings: JobSettings) -> Release:
+    """Publish staging as it is, such as after a replay or a restore, without looking for deliveries."""
+    return _Run(spark, settings).release()
 
 
-def run(spark: SparkSession, settings: JobSettings) -> Release:
-    """Run the whole job. Running it again publishes the same rows."""
-    return _ingest_and_publish(spark, settings)[1]
+def published_table(spark: SparkSession, settings: JobSettings) -> DataFrame:
+    """The latest release of a job with these settings."""
+    if settings.rows_per_range:
+        return RangedRelease(spark, settings.output_path).read()
+    if settings.versioned_output:
+        return ReleaseFolder(spark, settings.output_path).read()
+    return spark.read.parquet(settings.output_path)
 
 
-def refresh(spark: SparkSession, settings: JobSettings, earlier: DataFrame | None = None) -> DataFrame:
+def refresh(spark: SparkSession, settings: JobSettings, since: int | None = None) -> DataFrame:
     """Run the job and tell of each of the filings' company-years whether it is ``new``, ``replaced`` or ``kept``.
 
-    It is compared with the ``earlier`` view of staging, which is that just before this run unless given. A
-    DataFrame keeps the file listing that it was made with, so it goes on showing the old state while staging grows.
-    Old winners are worked out only for the companies in the files that were added.
+    It is compared with version ``since`` of staging, which is that just before this run unless given. Old winners are
+    worked out only for the company-years whose rows have changed since, from the files that can hold them.
     """
-    if earlier is None:
-        earlier = read_staging(spark, settings.staging_path)
-    staging, release = _ingest_and_publish(spark, settings)
-    added = map(unquote, set(staging.inputFiles()) - set(earlier.inputFiles()))
-    changes = changed_years(earlier, staging, spark.read.schema("siren string").parquet(*added), ["C_IS_Sales"])
+    work = _Run(spark, settings)
+    earlier = work.staging.start() if since is None else work.staging.snapshot(since)
+    work.ingest()
+    release, now = work.release(), work.staging.snapshot()
+    years = years_between(earlier, now)
+    changes = changed_years(files_for(earlier, years).read(), files_for(now, years).read(), years, ["C_IS_Sales"])
     shown = [CLOSING, "_DI", "C_IS_Sales", "C_IS_EBITDA"]
     # Where the extract wins, a merged release does not show the filing.
-    current = year_winners(staging, columns=shown) if settings.merge else release.table
+    current = year_winners(now.read(), columns=shown) if settings.merge else release.table
     return (
         current.select(*YEAR_KEY, *shown)
         .join(changes.hint("merge"), YEAR_KEY, "left")
@@ -167,14 +288,14 @@ def refresh(spark: SparkSession, settings: JobSettings, earlier: DataFrame | Non
     )
 
 
-def retract(spark: SparkSession, settings: JobSettings, first_day: date, last_day: date) -> DataFrame:
+def retract(
+    spark: SparkSession, settings: JobSettings, first_day: date, last_day: date, skip_undated: bool = False
+) -> DataFrame:
     """Withdraw the deliveries of these days, publish again, and tell what became of each company-year.
 
-    The withdrawn rows go to the folder ``withdrawn`` under the rejects. Running it again changes nothing more.
+    The withdrawn rows go to the folder ``withdrawn`` under the rejects. Running it again changes no more rows.
     """
-    extract = _extract(spark, settings)
-    withdrawn = Retraction(settings.staging_path, f"{settings.rejects_path}/withdrawn", first_day, last_day).run(spark)
-    # A column that only withdrawn files had is still one of staging.
-    remaining = read_staging(spark, settings.staging_path).unionByName(withdrawn.limit(0), allowMissingColumns=True)
-    _release(settings, remaining, extract)
-    return retraction_effects(remaining, withdrawn)
+    work, quarantine_path = _Run(spark, settings), f"{settings.rejects_path}/withdrawn"
+    withdrawn = Retraction(settings.staging_path, quarantine_path, first_day, last_day, skip_undated).run(spark)
+    work.release()
+    return retraction_effects(work.staging.snapshot(), withdrawn)

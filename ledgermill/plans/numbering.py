@@ -14,17 +14,18 @@ def with_filing_ids(staging: DataFrame, landing: DataFrame) -> DataFrame:
     """Give a ``filing_id`` and a ``delivered_at`` to the staged rows that are known only by their origin.
 
     The ids go on from the highest one in use, in the order in which origins settle ties, so the same filings
-    win as before. The time is when the archive landed or, if ``landing`` no longer has it, the start of its
-    delivery month. Store the result as staging to keep the ids from one delivery to the next.
+    win as before. A row without a time gets that at which its archive landed or, if ``landing`` no longer has it,
+    the start of its delivery month. Store the result as staging to keep the ids from one delivery to the next.
     """
     if "filing_id" not in staging.columns:
         staging = staging.withColumn("filing_id", F.lit(None).cast("bigint"))
     highest = staging.agg(F.max("filing_id")).first()[0] or 0
-    fresh = staging.where("filing_id IS NULL").drop("filing_id", "delivered_at")
+    fresh = staging.where("filing_id IS NULL").drop("filing_id")
     ids = in_order(fresh.select(*ORIGIN_COLUMNS).distinct(), [], ORIGIN_COLUMNS)
     ids = ids.select(*ORIGIN_COLUMNS, (F.col("position") + highest).alias("filing_id"))
     stamps = salted_join(ids, landing.select("file_path", "modified_at"), ["file_path"], "filing_id", "left")
     month_start = F.concat_ws("-", "delivery_year", "delivery_month", F.lit("01")).try_cast("timestamp_ntz")
     numbered = fresh.join(stamps.hint("merge"), list(ORIGIN_COLUMNS))
-    dated = numbered.withColumn("delivered_at", F.coalesce("modified_at", month_start)).drop("modified_at")
+    times = [name for name in ("delivered_at", "modified_at") if name in numbered.columns]
+    dated = numbered.withColumn("delivered_at", F.coalesce(*times, month_start)).drop("modified_at")
     return staging.where("filing_id IS NOT NULL").unionByName(dated, allowMissingColumns=True)

@@ -14,10 +14,11 @@ from ledgermill.functions import metrics
 from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS, ORIGIN_COLUMNS, YEAR_KEY
 from ledgermill.operators.accounts import accepted_filings, form_lines, wide_accounts
 from ledgermill.operators.identity_fields import published_identity
-from ledgermill.plans import cleaning, job
+from ledgermill.plans import cleaning, job, recovery
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.financials import best_filing_report, filing_metrics, full_table
 from ledgermill.plans.ingest import examine, quarantine, read_quarantine, rejects_among
+from ledgermill.plans.replay import replay_report
 from ledgermill.plans.trial import job_settings, published
 from ledgermill.sinks.bulk_csv import read_bulk_csv, write_bulk_csv
 from ledgermill.sinks.parquet import replace_table
@@ -25,6 +26,7 @@ from ledgermill.sinks.sql_table import SqlTable, embedded_database
 from ledgermill.sources import tables
 from ledgermill.sources.filings import parse_filings
 from ledgermill.sources.mapping import checked_mapping
+from ledgermill.sources.staging import read_staging
 from ledgermill.workspace import new_folder
 
 _KEY = (*YEAR_KEY, "source")
@@ -45,11 +47,30 @@ def ingest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archive and document that the ingest turns away, with the reason."""
+    examined = examine(tables.archives(spark, data_dir), tables.mapping(spark, data_dir))
     path = new_folder(spark, "quarantine")
-    quarantine(rejects_among(examine(tables.archives(spark, data_dir), tables.mapping(spark, data_dir))), path)
+    quarantine(rejects_among(examined.rows), path)
     return read_quarantine(spark, path)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the deliveries, then repair and retry their rejects, and show what became of each."""
+    settings = job_settings(spark, data_dir)
+    job.ingest_deliveries(spark, settings)
+    replays = job.replay_rejects(spark, settings)
+    return replay_report(replays, read_staging(spark, settings.staging_path, ("FL", "DI", "EE")))
+
+
+def recover_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the company-years that no source delivered but a later filing prints, as a table of their own."""
+    sources = (tables.documents(spark, data_dir), tables.archives(spark, data_dir))
+    witnesses = recovery.witnesses(*sources, tables.mapping(spark, data_dir))
+    delivered = recovery.delivered_years(*tables.both_sources(spark, data_dir))
+    stored = replace_table(recovery.recover_missing_years(witnesses, delivered), new_folder(spark, "recovered-years"))
+    figures = ("_DI", *_FIGURES[:3], "BS_Equity", "BS_Debt", "BS_Passif", "C_IS_EBITDA_Margin")
+    return stored.select(*YEAR_KEY, CLOSING, "witness_closing", "origin", *figures)
+
+
 def archives_to_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on one source: from the archives, through fresh staging, to the published table."""
     return job.run(spark, job_settings(spark, data_dir)).table.select(*FILING_HEADLINES)

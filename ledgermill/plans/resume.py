@@ -12,6 +12,7 @@ from ledgermill.operators.joins import possibly_in
 from ledgermill.operators.ordering import in_order
 from ledgermill.plans.ingest import ingest, read_quarantine
 from ledgermill.sources.mapping import CodeMapping
+from ledgermill.sources.staging import read_staging
 from ledgermill.workspace import checkpointed, new_folder
 
 
@@ -33,12 +34,14 @@ class ResumableIngest:
         """The finished archives, each with the number of the run that finished it."""
         return storage.read_or_empty(spark, self.ledger_path, "file_path string, run_number int")
 
+    def _staged_paths(self, spark: SparkSession) -> DataFrame:
+        staging = read_staging(spark, self.staging_path)
+        return staging.selectExpr("file_path" if "file_path" in staging.columns else "string(NULL) AS file_path")
+
     def _steps(self, pending: DataFrame) -> DataFrame:
         """Give each path its ``step``. Archives that a stopped run has ``begun`` to store come first."""
-        staged, rejected = (
-            storage.read_or_empty(pending.sparkSession, path, "file_path string").select("file_path")
-            for path in (self.staging_path, self.rejects_path)
-        )
+        spark = pending.sparkSession
+        staged, rejected = self._staged_paths(spark), read_quarantine(spark, self.rejects_path).select("file_path")
         traces = possibly_in(staged.union(rejected), pending, ["file_path"]).distinct().withColumn("begun", F.lit(True))
         marked = pending.join(traces.hint("merge"), "file_path", "left").fillna(False)
         ordered = in_order(marked, [], [F.desc("begun"), "file_path"])
@@ -68,7 +71,7 @@ class ResumableIngest:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Per finished archive: ``done`` or why it was refused whole, and its rows in staging and quarantine."""
-        staged = storage.read_or_empty(spark, self.staging_path, "file_path string").select("file_path")
+        staged = self._staged_paths(spark)
         traces = (
             self.ledger(spark)
             .unionByName(staged.withColumn("staged", F.lit(True)), allowMissingColumns=True)

@@ -2,90 +2,82 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import storage
 from ledgermill.functions.keys import CLOSING, YEAR_KEY
-from ledgermill.plans.changes import changed_years
+from ledgermill.plans.changes import changed_years, files_for, years_of
 from ledgermill.plans.financials import year_winners
-from ledgermill.sinks.parquet import append_staging
-from ledgermill.sources.staging import read_staging
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sinks.versioned import Snapshot
+from ledgermill.workspace import checkpointed
 
+WITHDRAW = "withdraw"
 
-def _in_month(file: str) -> str:
-    """A file's path from its year's folder on."""
-    return "/".join(file.split("/")[-3:])
+
+def _with_column(rows: DataFrame, name: str, kind: str) -> DataFrame:
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(None).cast(kind))
 
 
 @dataclass(frozen=True)
 class Retraction:
-    """Moves the staged rows whose ``delivered_at`` falls on ``first_day`` to ``last_day`` into a quarantine table.
+    """Takes the staged rows whose ``delivered_at`` falls on ``first_day`` to ``last_day`` out, into a quarantine table.
+
+    They leave staging in one version, by deletion vectors, and only files whose zone meets these days are opened.
+    The quarantine has a folder per such version, filled from what the version before had and this one lacks. So after
+    a stop at any point the next retraction completes it, and no row is lost or doubled.
 
-    Only files that hold such rows are rewritten. Their replacements are prepared beside staging, in
-    ``<staging>.retractions``, where the originals end up for a rollback. The moves are noted before the first is
-    made, so after a stop the next retraction completes them, and no row is lost or doubled.
+    A row without a time may be of these days too, so it stops the retraction unless ``skip_undated`` lets it stay.
     """
 
     staging_path: str
     quarantine_path: str
     first_day: date
     last_day: date
+    skip_undated: bool = False
+
+    def _of_these_days(self, rows: DataFrame) -> DataFrame:
+        dated = _with_column(rows, "delivered_at", "timestamp_ntz")
+        return dated.where(F.to_date("delivered_at").between(self.first_day, self.last_day))
+
+    def _meets_zone(self) -> Column:
+        return (F.to_date("delivered_at.high") >= self.first_day) & (F.to_date("delivered_at.low") <= self.last_day)
+
+    def _faulty(self, staging: Snapshot) -> DataFrame:
+        if not self.skip_undated and (undated := staging.files.agg(F.sum("delivered_at.nulls")).first()[0]):
+            raise ValueError(f"{undated} rows at {self.staging_path} have no delivered_at; skip_undated keeps them")
+        return self._of_these_days(staging.where_file(self._meets_zone()).read(positions=True))
 
-    @property
-    def _workshop(self) -> str:
-        return f"{self.staging_path.rstrip('/')}.retractions"
-
-    def _is_faulty(self) -> Column:
-        return F.to_date("delivered_at").between(self.first_day, self.last_day).eqNullSafe(True)
-
-    def _prepare(self, spark: SparkSession) -> None:
-        staging, attempt = read_staging(spark, self.staging_path), uuid.uuid4().hex
-        if "delivered_at" not in staging.columns:
-            return
-        # These are among the paths that Spark lists to plan any read of staging.
-        touched = staging.where(self._is_faulty()).select("_metadata.file_path").distinct().collect()
-        if not touched:
-            return
-        files, folder = [unquote(row.file_path) for row in touched], f"{self._workshop}/{attempt}"
-        rows = spark.read.schema(staging.schema).option("basePath", self.staging_path).parquet(*files)
-        rows.where(self._is_faulty()).write.parquet(f"{folder}/withdrawn")
-        append_staging(rows.where(~self._is_faulty()), f"{folder}/kept")
-        kept = storage.matching(spark, f"{folder}/kept/*/*/part-*")
-        moves = [(f"{folder}/withdrawn", f"{self.quarantine_path}/{attempt}")]
-        moves += [(file, f"{self.staging_path}/{_in_month(file)}") for file in kept]
-        moves += [(file, f"{folder}/before/{_in_month(file)}") for file in files]
-        storage.write_note(spark, f"{folder}/moves.json", json.dumps(moves))
-
-    def _complete(self, spark: SparkSession) -> None:
-        for note in storage.matching(spark, f"{self._workshop}/*/moves.json"):
-            for source, target in json.loads(storage.read_note(spark, note)):
-                if storage.exists(spark, source):
-                    storage.rename(spark, source, target)
-            storage.rename(spark, note, f"{note}.done")
+    def _fill_quarantine(self, table: StagingTable) -> None:
+        for (number,) in table.history().where(F.col("operation") == WITHDRAW).select("number").collect():
+            folder, draft = f"{self.quarantine_path}/version-{number}", f"{self.quarantine_path}/_{uuid.uuid4().hex}"
+            if not storage.exists(table.spark, folder):
+                table.snapshot(number - 1).without(table.snapshot(number)).write.parquet(draft)
+                storage.rename(table.spark, draft, folder)
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Withdraw the rows, and return all that the quarantine then holds of these days."""
-        self._complete(spark)
-        self._prepare(spark)
-        self._complete(spark)
-        if not storage.exists(spark, self.quarantine_path):
-            return spark.createDataFrame([], "filing_id bigint, siren string")
-        withdrawn = spark.read.parquet(self.quarantine_path, mergeSchema=True, recursiveFileLookup=True)
-        return withdrawn.where(self._is_faulty())
-
-
-def retraction_effects(remaining: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Every company-year from before a retraction, and whether its filing was ``kept``, ``replaced`` or ``removed``."""
-    shown = [CLOSING, "C_IS_Sales", "C_IS_EBITDA"]
-    before = remaining.unionByName(withdrawn, allowMissingColumns=True)
-    changes = changed_years(before, remaining, withdrawn, ["filing_id", "C_IS_Sales"])
+        table = StagingTable(spark, self.staging_path)
+        table.delete(self._faulty, WITHDRAW)
+        self._fill_quarantine(table)
+        return self._of_these_days(spark.read.parquet(self.quarantine_path, mergeSchema=True, recursiveFileLookup=True))
+
+
+def retraction_effects(staging: Snapshot, withdrawn: DataFrame) -> DataFrame:
+    """Every company-year from before a retraction, and whether its filing was ``kept``, ``replaced`` or ``removed``.
+
+    The filing ids are null for rows that are known only by their origin.
+    """
+    shown, years = [CLOSING, "C_IS_Sales", "C_IS_EBITDA"], checkpointed(years_of(withdrawn))
+    remaining = _with_column(staging.read(), "filing_id", "bigint")
+    rivals = _with_column(files_for(staging, years).read(), "filing_id", "bigint")
+    before = rivals.unionByName(withdrawn, allowMissingColumns=True)
+    changes = changed_years(before, rivals, years, ["filing_id", "C_IS_Sales"])
     paired = year_winners(remaining, columns=shown).join(changes, YEAR_KEY, "full")
     return paired.selectExpr(
         *YEAR_KEY,

@@ -18,7 +18,7 @@ from ledgermill.plans.compaction import content_digest
 from ledgermill.plans.trial import published
 from ledgermill.sinks.parquet import append_staging
 from ledgermill.sources import filings, tables
-from ledgermill.sources.archives import unpack
+from ledgermill.sources.archives import read_entries, whole_zips
 from ledgermill.sources.staging import read_staging
 from ledgermill.workspace import new_folder
 
@@ -44,9 +44,8 @@ def delivery_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of each readable inner ZIP pass the name tests and go on as XML members; 0 if none does."""
-    is_member = F.col("member_name") != ""
-    entries = unpack(tables.archives(spark, data_dir), mark_empty=True).where(is_member | F.col("content").isNotNull())
-    return entries.groupBy("file_path", "inner_name").agg(F.count_if(is_member).alias("members"))
+    entries, _ = whole_zips(read_entries(tables.archives(spark, data_dir)).where("member_name = ''"))
+    return entries.where("inner_name <> '' AND holds >= 0").selectExpr("file_path", "inner_name", "holds AS members")
 
 
 # From XML to accounts

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from ledgermill.functions.keys import DELIVERY_COLUMNS, ORIGIN_COLUMNS, PERIOD_K
 from ledgermill.operators.joins import with_group_summary
 from ledgermill.operators.ordering import in_order
 from ledgermill.operators.quantiles import histogram_quantiles
-from ledgermill.operators.selection import usable_filings
-from ledgermill.sources.archives import unpack
+from ledgermill.operators.selection import lineage, usable_filings
+from ledgermill.plans.financials import year_winners
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sources.archives import read_entries, whole_zips
 from ledgermill.sources.landing import is_archive
 from ledgermill.workspace import checkpointed
 
@@ -48,9 +51,9 @@ def delivery_inventory(landing: DataFrame) -> DataFrame:
 
 
 def member_inventory(archives: DataFrame) -> DataFrame:
-    """The size and SHA-256 of every XML member that can be unpacked, wherever its archive lies."""
-    members = unpack(archives).where(F.col("content").isNotNull())
-    return members.selectExpr(*ORIGIN_COLUMNS, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+    """The size and SHA-256 of every XML member that can be unpacked, however large, wherever its archive lies."""
+    entries, _ = whole_zips(read_entries(archives).drop("content"))
+    return entries.where("member_name <> ''").select(*ORIGIN_COLUMNS, "size_bytes", "sha256")
 
 
 def filled_by_month(staging: DataFrame, counts: Mapping[str, str]) -> DataFrame:
@@ -62,6 +65,35 @@ def filled_by_month(staging: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     return staging.groupBy(*DELIVERY_COLUMNS).agg(F.count("*").alias("staged_rows"), *filled)
 
 
+def yield_by_month(staging: DataFrame) -> DataFrame:
+    """Per delivery month, its ``staged_rows``, their different ``filings``, and how many of those are ``published``.
+
+    ``published_sales`` adds up the sales of the published ones, in thousands.
+    """
+    filing = F.struct(*lineage(staging)).alias("filing")
+    filings = staging.groupBy(filing, *DELIVERY_COLUMNS).count()
+    winners = year_winners(staging, columns=["C_IS_Sales"]).select(filing, "C_IS_Sales")
+    return (
+        filings.join(winners.hint("merge"), "filing", "left")
+        .groupBy(*DELIVERY_COLUMNS)
+        .agg(
+            F.sum("count").alias("staged_rows"),
+            F.count("*").alias("filings"),
+            F.count("C_IS_Sales").alias("published"),
+            F.coalesce(F.sum("C_IS_Sales"), F.lit(0.0)).alias("published_sales"),
+        )
+    )
+
+
+def version_report(staging: StagingTable, versions: Iterable[int]) -> DataFrame:
+    """:func:`yield_by_month` for each of these versions of staging, to show what every change did."""
+    reports = (
+        yield_by_month(staging.snapshot(number).read()).select(F.lit(number).alias("version"), "*")
+        for number in versions
+    )
+    return reduce(lambda one, other: one.union(other), reports)
+
+
 def _weekdays_before(day: Column) -> Column:
     """The Mondays to Fridays from a fixed Monday up to the day, without it."""
     days = F.datediff(day, F.lit("1970-01-05"))

@@ -1,24 +1,28 @@
-"""Parquet outputs: staging, which only grows, and tables that each run replaces."""
+"""Parquet outputs: staging, which every run adds to, and tables that each run replaces."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgermill import storage
-from ledgermill.functions.keys import DELIVERY_COLUMNS
+from ledgermill.sinks.staging import StagingTable
 
 
-def append_staging(filings: DataFrame, path: str) -> None:
-    """Add filings to staging, in a folder per delivery year and month, beside what is there already.
+def append_staging(filings: DataFrame, path: str, expected_rows: int | None = None) -> None:
+    """Add filings to staging as one version, in a folder per delivery year and month."""
+    StagingTable(filings.sparkSession, path).append(filings, expected_rows)
 
-    The rebalance gathers a small month into one file and splits a large one over many tasks.
-    """
-    filings.hint("rebalance", *DELIVERY_COLUMNS).write.partitionBy(*DELIVERY_COLUMNS).parquet(path, mode="append")
 
+def replace_table(table: DataFrame, path: str, approve: Callable[[], None] | None = None) -> DataFrame:
+    """Make ``table`` the unpartitioned output at ``path``, keeping its order, and return it as stored.
 
-def replace_table(table: DataFrame, path: str) -> DataFrame:
-    """Make ``table`` the unpartitioned output at ``path``, keeping its order, and return it as stored."""
+    ``approve`` is called once the rows are written. If it raises, what was at ``path`` stays there.
+    """
     spark = table.sparkSession
-    with storage.replacing(spark, path) as target:
+    with storage.replacing(spark, path, always_aside=approve is not None) as target:
         table.write.parquet(target)
+        if approve is not None:
+            approve()
     return spark.read.schema(table.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from ledgermill import storage
 
 @dataclass(frozen=True)
 class ReleaseFolder:
-    """Every release is a new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there."""
+    """Every release is a new numbered folder, which counts once it has a ``_SUCCESS`` marker."""
 
     spark: SparkSession
     path: str
@@ -22,11 +23,17 @@ class ReleaseFolder:
         markers = storage.matching(self.spark, f"{self.path}/release-*/_SUCCESS")
         return sorted(marker.removesuffix("/_SUCCESS") for marker in markers)
 
-    def publish(self, table: DataFrame) -> DataFrame:
-        """Make ``table`` the latest release, keeping its order, and return it as stored."""
+    def publish(self, table: DataFrame, approve: Callable[[], None] | None = None) -> DataFrame:
+        """Make ``table`` the latest release, keeping its order, and return it as stored.
+
+        ``approve`` is called once the rows are written. If it raises, they never become a release.
+        """
         number = max((int(release.rsplit("-", 2)[1]) for release in self.releases()), default=0) + 1
         folder = f"{self.path}/release-{number:08d}-{uuid.uuid4().hex[:8]}"
-        table.write.parquet(folder)
+        table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        if approve is not None:
+            approve()
+        storage.write_note(self.spark, f"{folder}/_SUCCESS", "")
         return self.spark.read.schema(table.schema).parquet(folder)
 
     def read(self) -> DataFrame:

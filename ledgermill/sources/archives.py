@@ -1,197 +1,272 @@
 """Unpacking deliveries, which are ZIPs of ZIPs of XML filings.
 
-One stock delivery may hold a large share of all filings. So only the directory of a landed archive is read in one
-place. Its entries are dealt out in ranges, and many tasks open the file to fetch them. Small inner ZIPs then travel
-still compressed and large ones member by member, so whatever follows is spread evenly over the cluster. Neither
-level is ever held in memory whole, unless the archive comes as a row of a packed table.
+One stock delivery, or one inner ZIP of it, may hold a large share of all filings. So only directories are read in one
+place. The entries of a landed archive are dealt out in ranges, and many tasks open the file to fetch them. A small
+inner ZIP then travels as it is. A large one is indexed and cut into chunks of members, still compressed, which are
+dealt out in turn:
+
+- If it lies uncompressed in a landed file, a chunk is just a range of that file.
+- Otherwise one task has to inflate it, as a deflated stream cannot be entered midway. The chunks carry their bytes,
+  unless there are too many to hold; then they are ranges of a copy in the shared folder.
+
+Nothing is inflated twice. In return, one task may find an inner ZIP damaged after others have handed on its members,
+so whatever is made of the members passes :func:`whole_zips` before it counts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
-import lzma
-import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import IO
+from itertools import chain, groupby
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgermill import storage
 from ledgermill.functions.keys import ORIGIN_COLUMNS
-from ledgermill.task_files import open_seekable
+from ledgermill.operators.joins import broadcast_if_small
+from ledgermill.sources.zip_index import UNREADABLE, Place, in_chunks, open_entry, read_index
+from ledgermill.task_files import open_seekable, write_pieces
 from ledgermill.workers import ship_with_tasks
+from ledgermill.workspace import measured, new_folder
 
 ship_with_tasks(__name__)
 
 BAD_ARCHIVE = "bad_archive"
 
-# Unpacked bytes that a task holds before handing them on.
+# What has to be carried from ``read_entries`` to ``whole_zips``.
+ENTRY_COLUMNS = (*ORIGIN_COLUMNS, "holds", "spoils")
+
+# The unpacked bytes that a task gathers before handing them on, and the most that it holds of one inner ZIP.
 _BATCH_BYTES = 8 << 20
+_HELD_BYTES = 64 << 20
 _LONGEST_SPARK_VALUE = 2**31 - 2**20
 
-_MEMBERS = pa.schema(dict.fromkeys(ORIGIN_COLUMNS, pa.string()) | {"content": pa.binary()})
-_DIRECTORY = pa.schema({"file_path": pa.string(), "inner_name": pa.string(), "place": pa.list_(pa.int64())})
-# What it takes to read an entry without the directory, and the fixed part of the header before its data.
-_PLACE = ("header_offset", "compress_type", "compress_size", "file_size", "CRC")
-_LOCAL_HEADER = "<4s22xHH"
-_EMPTY_ZIP = b"PK\x05\x06" + bytes(18)
-
-# What zipfile and its codecs raise for truncated, corrupt, encrypted or unsupported data.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
 
+class _Row(NamedTuple):
+    """An archive, inner ZIP or member, or else ``entries`` that are still to be read from ``content`` or ``span``."""
+
+    file_path: str
+    modified_at: datetime | None
+    inner_name: str = ""
+    member_name: str = ""
+    content: bytes | None = None
+    size_bytes: int | None = None
+    sha256: str | None = None
+    holds: int | None = None
+    spoils: bool = False
+    entries: list[tuple[str, Place]] | None = None
+    span: dict | None = None
+    turn: int = 0
+
+
+_ROWS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us"),
+        "inner_name": pa.string(),
+        "member_name": pa.string(),
+        "content": pa.binary(),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "holds": pa.int64(),
+        "spoils": pa.bool_(),
+        "entries": pa.map_(pa.string(), pa.list_(pa.int64())),
+        "span": pa.struct({"path": pa.string(), "start": pa.int64(), "size": pa.int64()}),
+        "turn": pa.int64(),
+    }
+)
 
-def _entries(archive: zipfile.ZipFile, suffix: str) -> list[zipfile.ZipInfo]:
-    """The last entry of each matching name, in the order in which they lie in the file."""
-    named = {entry.filename: entry for entry in archive.infolist() if entry.filename.endswith(suffix)}
-    return sorted(named.values(), key=lambda entry: entry.header_offset)
 
+def _pieces(stream: IO[bytes]) -> Iterator[bytes]:
+    return iter(partial(stream.read, _BATCH_BYTES), b"")
 
-def _true_size(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> int:
-    with archive.open(entry) as stream:
-        return sum(map(len, iter(partial(stream.read, _BATCH_BYTES), b"")))
 
+def _guarded(inner: _Row, rows: Iterable[_Row]) -> Iterator[_Row]:
+    """The rows that can be had of an inner ZIP, and if it turns out to be damaged, one that says so."""
+    try:
+        yield from rows
+    except UNREADABLE:
+        yield inner._replace(spoils=True)
 
-def _members(stream: IO[bytes]) -> Iterable[tuple[str, bytes | None]]:
-    """The names and contents in an inner ZIP. If it is damaged anywhere, this raises before giving any."""
-    inner = zipfile.ZipFile(stream)
-    entries = _entries(inner, ".xml")
-    if not entries:
-        return [("", _EMPTY_ZIP)]
-    if sum(entry.file_size for entry in entries) <= 8 * _BATCH_BYTES:
-        return [(entry.filename, inner.read(entry)) for entry in entries]
-    fits = [_true_size(inner, entry) <= _LONGEST_SPARK_VALUE for entry in entries]
-    return ((entry.filename, inner.read(entry) if fit else None) for entry, fit in zip(entries, fits))
 
+@dataclass(frozen=True)
+class _Dealer:
+    """Opens outer ZIPs and cuts what they hold into rows of bounded work."""
 
-def _inner_rows(origin: tuple[str, str], open_inner: Callable[[], IO[bytes]], split_above: int) -> Iterator[tuple]:
-    """An inner ZIP as one row, or if it is larger than ``split_above`` as a row per member."""
-    try:
-        stream = open_inner()
-        head = stream.read(max(split_above, _BATCH_BYTES) + 1)
-        if len(head) <= split_above:
-            found = [("", head)]
-        else:
-            found = _members(io.BytesIO(head) if len(head) <= _BATCH_BYTES else stream)
-    except _UNREADABLE:
-        found = [("", None)]
-    return ((*origin, *member) for member in found)
+    split_above: int
+    spill_folder: str
 
+    def _chunks(self, inner: _Row, index: list, content: bytes | None, span: dict | None) -> Iterator[_Row]:
+        yield inner._replace(holds=len(index))
+        for turn, (start, end, entries) in enumerate(in_chunks(index, self.split_above), inner.turn):
+            part = span and span | {"start": span["start"] + start, "size": end - start}
+            yield inner._replace(entries=entries, content=None if span else content[start:end], span=part, turn=turn)
 
-def _open_packed(split_above: int, archives: Iterable[tuple]) -> Iterator[tuple]:
-    for file_path, content in archives:
+    def _inner(self, archive: _Row, file: IO[bytes], name: str, place: Place, is_landed: bool) -> Iterable[_Row]:
+        inner = archive._replace(inner_name=name, turn=zlib.crc32(f"{archive.file_path}/{name}".encode()))
         try:
-            outer = zipfile.ZipFile(io.BytesIO(content))
-        except _UNREADABLE:
-            yield file_path, "", "", None
-            continue
-        for entry in _entries(outer, ".zip"):
-            yield from _inner_rows((file_path, entry.filename), partial(outer.open, entry), split_above)
-
-
-def _read_directories(archives: Iterable[tuple]) -> Iterator[tuple]:
-    for file_path, is_refused in archives:
-        with io.BytesIO() if is_refused else open_seekable(file_path) as file:
-            try:
-                entries = _entries(zipfile.ZipFile(file), ".zip")
-            except _UNREADABLE:
-                yield file_path, "", None
+            stream, content, span = open_entry(file, place), None, None
+            if is_landed and place.method == zipfile.ZIP_STORED and place.packed_size > self.split_above:
+                span = {"path": archive.file_path, "start": file.tell(), "size": place.packed_size}
+            elif len(content := stream.read(_HELD_BYTES + 1)) > _HELD_BYTES:
+                copy = f"{self.spill_folder}/{uuid.uuid4().hex}"
+                span = {"path": copy, "start": 0, "size": write_pieces(copy, chain([content], _pieces(stream)))}
+            elif len(content) <= self.split_above:
+                return [inner._replace(content=content)]
+            with open_seekable(**span) if span else io.BytesIO(content) as whole:
+                return _guarded(inner, self._chunks(inner, read_index(whole, ".xml"), content, span))
+        except UNREADABLE:
+            return [inner]
+
+    def open_outer(self, rows: Iterable[_Row]) -> Iterator[_Row]:
+        """A packed archive is cut up at once. A landed one, which has a ``span``, gives a row per entry to fetch."""
+        for row in rows:
+            archive = _Row(row.file_path, row.modified_at, turn=zlib.crc32(row.file_path.encode()))
+            with open_seekable(**row.span) if row.span else io.BytesIO(row.content) as file:
+                try:
+                    entries = read_index(file, ".zip")
+                except UNREADABLE:
+                    yield archive
+                    continue
+                yield archive._replace(holds=len(entries))
+                for entry in entries:
+                    if row.span:
+                        yield archive._replace(entries=[entry])
+                    else:
+                        yield from self._inner(archive, file, *entry, is_landed=False)
+
+    def fetch(self, rows: Iterable[_Row]) -> Iterator[_Row]:
+        """Cut up the entries of landed archives, opening each file once."""
+        for (path, is_due), alike in groupby(rows, lambda row: (row.file_path, bool(row.entries))):
+            if not is_due:
+                yield from alike
                 continue
-        for entry in entries:
-            place = [getattr(entry, name) for name in _PLACE]
-            yield file_path, entry.filename, place if max(map(abs, place)) < 2**63 else None
-
-
-def _open_at(file: IO[bytes], place: list[int] | None) -> IO[bytes]:
-    if place is None:
-        raise zipfile.BadZipFile("The directory is unreadable")
-    entry = zipfile.ZipInfo()
-    for name, value in zip(_PLACE, place):
-        setattr(entry, name, value)
-    file.seek(entry.header_offset)
-    magic, *skipped = struct.unpack(_LOCAL_HEADER, file.read(struct.calcsize(_LOCAL_HEADER)))
-    if magic != b"PK\x03\x04":
-        raise zipfile.BadZipFile("No entry starts here")
-    file.seek(sum(skipped), io.SEEK_CUR)
-    return zipfile.ZipExtFile(file, "r", entry)
-
-
-def _fetch(split_above: int, places: Iterable[tuple]) -> Iterator[tuple]:
-    for file_path, entries in groupby(places, itemgetter(0)):
-        with open_seekable(file_path) as file:
-            for _, inner_name, place in entries:
-                yield from _inner_rows((file_path, inner_name), partial(_open_at, file, place), split_above)
-
-
-def _open_small(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for file_path, inner_name, member_name, content in rows:
-        if member_name or content is None:
-            yield file_path, inner_name, member_name, content
+            with open_seekable(path) as file:
+                for row in alike:
+                    ((name, place),) = row.entries
+                    yield from self._inner(row._replace(entries=None), file, name, Place(*place), is_landed=True)
+
+
+def _member(inner: _Row, file: IO[bytes], name: str, place: Place) -> _Row:
+    """A member that claims to be too large to keep is only measured, and read again if the claim was false."""
+    digest, size, held = hashlib.sha256(), 0, []
+    for piece in _pieces(open_entry(file, place)):
+        digest.update(piece)
+        size += len(piece)
+        if place.size <= _LONGEST_SPARK_VALUE:
+            held.append(piece)
+    if size <= _LONGEST_SPARK_VALUE < place.size:
+        return _member(inner, file, name, place._replace(size=size))
+    content = b"".join(held) if size <= _LONGEST_SPARK_VALUE else None
+    return inner._replace(member_name=name, content=content, size_bytes=size, sha256=digest.hexdigest())
+
+
+def _open_small(inner: _Row, file: IO[bytes]) -> Iterable[_Row]:
+    """Members are held back until all have been read, unless they unpack to too much for that."""
+    try:
+        entries = read_index(file, ".xml")
+        rows = chain([inner._replace(holds=len(entries))], (_member(inner, file, *entry) for entry in entries))
+        return list(rows) if sum(place.size for _, place in entries) <= _HELD_BYTES else _guarded(inner, rows)
+    except UNREADABLE:
+        return [inner]
+
+
+def _inflate(rows: Iterable[_Row]) -> Iterator[_Row]:
+    for row in rows:
+        inner = _Row(row.file_path, row.modified_at, row.inner_name)
+        if row.entries:
+            with open_seekable(**row.span) if row.span else io.BytesIO(row.content) as file:
+                yield from _guarded(inner, (_member(inner, file, name, Place(*place)) for name, place in row.entries))
+        elif row.content is not None:
+            yield from _open_small(inner, io.BytesIO(row.content))
         else:
-            yield from _inner_rows((file_path, inner_name), partial(io.BytesIO, content), split_above=-1)
+            yield row
 
 
-def _expanded(table: DataFrame, expand: Callable[[Iterable[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+def _expanded(table: DataFrame, expand: Callable[[Iterable[_Row]], Iterator[_Row]]) -> DataFrame:
     """Turn the rows of each partition into others, which are handed on in batches of bounded size."""
 
+    def rows_of(batch: pa.RecordBatch) -> Iterator[_Row]:
+        names = batch.schema.names
+        return (_Row(**{name: value.as_py() for name, value in zip(names, row)}) for row in zip(*batch.columns))
+
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
-        for row in expand(tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns)):
-            size = sum(len(part) for part in row if part)
+        for row in expand(chain.from_iterable(map(rows_of, batches))):
+            size = len(row.content or b"") + 256 * (1 + len(row.entries or ()))
             if held and held_bytes + size > _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*held)), schema)
+                yield pa.record_batch(list(zip(*held)), _ROWS)
                 held, held_bytes = [], 0
             held.append(row)
             held_bytes += size
         if held:
-            yield pa.record_batch(list(zip(*held)), schema)
+            yield pa.record_batch(list(zip(*held)), _ROWS)
 
-    return table.mapInArrow(in_batches, from_arrow_schema(schema))
+    return table.mapInArrow(in_batches, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))
 
 
-def unpack(
-    archives: DataFrame,
-    *,
-    refused: Column | bool = False,
-    mark_empty: bool = False,
-    split_above: int = 256 << 10,
-    range_bytes: int = 8 << 20,
+def read_entries(
+    archives: DataFrame, *, refused: Column | bool = False, split_above: int = 1 << 20, range_bytes: int = 8 << 20
 ) -> DataFrame:
-    """One row per XML member: ``file_path``, ``inner_name``, ``member_name`` and its ``content``.
+    """A row for each archive, inner ZIP and XML member, by ``file_path``, ``inner_name`` and ``member_name``.
 
-    An unreadable outer or inner ZIP gives one row with null content and empty names below its level, and so does a
-    ``refused`` archive, which is not opened. A member that unpacks to more than any Spark value can hold, 2 GiB,
-    has its name but null content. With ``mark_empty``, a sound inner ZIP without members gives a row that has
-    content but no member name.
+    Names below a row's level are empty. A ZIP ``holds`` as many inner ZIPs or members as its directory lists; that is
+    null if it is unreadable, or ``refused`` and so not opened. A member has its ``content``, ``size_bytes`` and
+    ``sha256``, but no content if that is more than any Spark value can hold, 2 GiB. All have their file's
+    ``modified_at``. A row that ``spoils`` its inner ZIP voids the others of that ZIP; see :func:`whole_zips`.
 
-    An inner ZIP of more than ``split_above`` bytes is shuffled member by member, and a landed file is shared among
-    tasks in ranges of ``range_bytes``.
+    An inner ZIP of more than ``split_above`` bytes is shared among tasks in chunks of that size, and a landed file in
+    ranges of ``range_bytes``.
     """
+    spark, is_open = archives.sparkSession, ~F.lit(refused)
+    dealer = _Dealer(split_above, storage.qualified(spark, new_folder(spark, "inner-zips")))
+    # A row may be tiny and yet stand for much work, so the number of tasks is not left to the size of the rows.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    landed_at = F.col("modified_at") if "modified_at" in archives.columns else F.lit(None)
+    named = ("file_path", landed_at.cast("timestamp_ntz").alias("modified_at"))
     if "file_bytes" in archives.columns:
-        packed = archives.select("file_path", F.when(~F.lit(refused), F.col("file_bytes")).alias("file_bytes"))
-        inner = _expanded(packed, partial(_open_packed, split_above), _MEMBERS)
+        packed = archives.select(*named, F.when(is_open, F.col("file_bytes")).alias("content"))
+        work = _expanded(packed, dealer.open_outer)
     else:
-        # These rows are tiny but stand for much work, so the number of tasks is not left to their size.
-        tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        paths = archives.select("file_path", F.lit(refused).alias("refused")).repartition(tasks, "file_path")
-        places, offset = _expanded(paths, _read_directories, _DIRECTORY), F.get("place", 0)
-        ranges = places.repartition(tasks, "file_path", F.floor(offset / range_bytes))
-        inner = _expanded(ranges.sortWithinPartitions("file_path", offset), partial(_fetch, split_above), _MEMBERS)
-    members = _expanded(inner.repartition(*ORIGIN_COLUMNS), _open_small, _MEMBERS)
-    return members if mark_empty else members.where("member_name <> '' OR content IS NULL")
+        landed = archives.select(*named, F.when(is_open, F.struct(F.col("file_path").alias("path"))).alias("span"))
+        listed = _expanded(landed.repartition(tasks, "file_path"), dealer.open_outer)
+        offset = F.expr("map_values(entries)[0][0]")
+        ranges = listed.repartition(tasks, "file_path", F.floor(offset / range_bytes))
+        work = _expanded(ranges.sortWithinPartitions("file_path", offset), dealer.fetch)
+    dealt = work.repartitionById(tasks, (F.col("turn") % tasks).cast("int"))
+    return _expanded(dealt, _inflate).select(*ENTRY_COLUMNS, "modified_at", "content", "size_bytes", "sha256")
+
+
+def whole_zips(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Compute what was made of :func:`read_entries` once, and leave of each damaged inner ZIP only a row that says so.
+
+    ``rows`` must still have the ``ENTRY_COLUMNS``. The aggregates in ``measures`` are taken as the result is stored.
+    """
+    kept, found = measured(rows, spoilt=F.count_if("spoils"), **measures)
+    if found.pop("spoilt"):
+        inner = list(ORIGIN_COLUMNS[:2])
+        damaged = kept.where("spoils").dropDuplicates(inner)
+        sound = kept.join(broadcast_if_small(damaged.select(inner)), inner, "left_anti")
+        kept, found = measured(damaged.unionByName(sound), **measures)
+    return kept.drop("spoils"), found
+
+
+def unpack(archives: DataFrame, **options) -> DataFrame:
+    """One row per XML member, with its origin and ``content``, and one without content per unreadable ZIP.
+
+    The ``options`` are those of :func:`read_entries`. All contents are stored in the shared folder, so to make
+    something smaller of them, do that between :func:`read_entries` and :func:`whole_zips` instead.
+    """
+    entries, _ = whole_zips(read_entries(archives, **options).where("holds IS NULL"))
+    return entries.select(*ORIGIN_COLUMNS, "content")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import broadcast_if_small, with_group_summary
+from ledgermill.sources.files import data_files, scan_files
 from ledgermill.workspace import checkpointed
 
 # The text within quotes, where they are doubled; a quoted text; and a whole field with the comma after it.
@@ -47,9 +48,14 @@ def without_return(text: Column) -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` between line feeds, and its ``PLACE``, which sorts in file order however the files are split."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        *(f"_metadata.{name}" for name in _SPLIT), "monotonically_increasing_id() AS sequence", "value AS text"
+    """The ``text`` between line feeds, and its ``PLACE``, which sorts in file order however the files are split.
+
+    Every file at or under ``path`` is read, whatever its name, but for job markers and checksum files.
+    """
+    if not (files := data_files(spark, path)):
+        raise FileNotFoundError(f"There is no file to read at {path}")
+    return scan_files(spark, files, "text", lineSep="\n").selectExpr(
+        "file_uri AS file_path", "file_block_start", "monotonically_increasing_id() AS sequence", "value AS text"
     )
 
 

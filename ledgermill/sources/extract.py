@@ -6,16 +6,18 @@ import csv
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.balance import expect_equal
 from ledgermill.functions.amounts import decimal_number, published_name, unfused
 from ledgermill.functions.keys import company_id
 from ledgermill.functions.text import quoted
 from ledgermill.operators.joins import look_up
 from ledgermill.sources.csv_records import PLACE, ends_in_quotes, fields_of, read_lines, rejoin_records, without_return
-from ledgermill.workspace import checkpointed
+from ledgermill.workspace import checkpointed, stored
 
 # The extract's headings for the fields that are not amounts.
 ID_HEADING = "SIREN"
@@ -23,6 +25,9 @@ YEAR_HEADING = "Années de l'exercice"
 NAME_HEADING = "Raison sociale"
 POSTCODE_HEADING = "PC Code postal"
 
+# Each different header is laid out for all tasks, and a folder with more of them cannot be one extract.
+MOST_HEADERS = 1_000
+
 
 @dataclass(frozen=True)
 class ExtractLayout:
@@ -68,7 +73,7 @@ class ExtractLayout:
         return f"nullif(trim(record[{self.headings.index(heading)}]), '')"
 
 
-def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
+def _typed(records: DataFrame, layout: ExtractLayout, *carried: str) -> DataFrame:
     siren = company_id(F.expr(layout.text(ID_HEADING)))
     year = F.regexp_substr(F.expr(layout.text(YEAR_HEADING)), F.lit(r"^[0-9]{4}\z"))
     status = (
@@ -82,6 +87,7 @@ def _typed(records: DataFrame, layout: ExtractLayout) -> DataFrame:
         f"{layout.text(NAME_HEADING)} AS company_name",
         f"{layout.text(POSTCODE_HEADING)} AS postcode",
         *(f"{decimal_number(f'get(record, {at})')} AS {quoted(published_name(key))}" for key, at in layout.accounts),
+        *carried,
     )
 
 
@@ -105,15 +111,18 @@ def parse_extract(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its first line as ``header`` if it can be one, and whether a quoted field ``has_breaks``."""
+    """Per file, its first line as ``header`` if it can be one, its other ``lines``, and if a field ``has_breaks``."""
     text = F.col("text")
     # Grouping by the few lines that could be a header spares the sort that picking a text per file would take.
     kinds = lines.groupBy("file_path", F.when(text.contains(YEAR_HEADING), without_return(text)).alias("header")).agg(
         F.min(F.when(F.col("file_block_start") == 0, F.col("sequence"))).alias("first"),
         F.max(ends_in_quotes(text)).alias("has_breaks"),
+        F.count("*").alias("lines"),
     )
     return kinds.groupBy("file_path").agg(
-        F.min_by("header", "first").alias("header"), F.max("has_breaks").alias("has_breaks")
+        F.min_by("header", "first").alias("header"),
+        F.max("has_breaks").alias("has_breaks"),
+        (F.sum("lines") - F.min_by("lines", "first")).alias("lines"),
     )
 
 
@@ -142,29 +151,58 @@ def _read_uneven_files(lines: DataFrame, files: DataFrame, headers: Iterable[str
 
     text = without_return(F.col("text"))
     described = look_up(records, files, ["file_path"], "sequence").where(text != F.col("header"))
-    split = described.select(*PLACE, "places", "id_place", _record(text, F.col("width")))
+    spanned = F.size(F.filter(F.split("text", "\n"), lambda line: without_return(line) != F.col("header")))
+    split = described.select(*PLACE, "places", "id_place", spanned.alias("lines"), _record(text, F.col("width")))
     line_id = F.struct(*PLACE) if id_heading is None else F.get("record", "id_place").try_cast("bigint")
     aligned = F.when(F.col("record").isNotNull(), F.array(F.transform("places", lambda at: F.get("record", at))))
-    return _typed(split.select(line_id, F.explode_outer(aligned)).toDF("line_id", "record"), common)
+    records = split.select(line_id, "lines", F.explode_outer(aligned)).toDF("line_id", "lines", "record")
+    return _typed(records, common, "lines")
 
 
-def read_extract_file(spark: SparkSession, path: str, id_heading: str | None = None) -> DataFrame:
-    """Read a CSV file with a header row, or a folder of them, into the columns of ``parse_extract``.
-
-    Each file is read by its own header, and an account that it lacks is null. Records end in LF or CRLF, and quoted
-    fields may hold either; only the files in which they do are shuffled. ``line_id`` is the number under
-    ``id_heading``, or without one the record's place in the files.
-    """
+def _scan(spark: SparkSession, path: str, id_heading: str | None) -> tuple[DataFrame, int]:
+    """The typed records with the number of ``lines`` that each spans, and how many the files have besides headers."""
     lines = read_lines(spark, path)
     files = _file_headers(lines)
-    has_breaks = dict(files.groupBy("header").agg(F.max("has_breaks")).collect())
-    if not has_breaks or None in has_breaks:
+    kinds = files.groupBy("header").agg(F.max("has_breaks"), F.sum("lines")).take(MOST_HEADERS + 1)
+    headers, has_breaks, counts = zip(*kinds) if kinds else ([None], [], [])
+    if None in headers:
         raise ValueError(f"A file of the extract at {path} has no header row with the heading {YEAR_HEADING}")
-    if len(has_breaks) > 1 or any(has_breaks.values()) or id_heading is not None:
-        return _read_uneven_files(lines, files, has_breaks, id_heading)
-    (header,) = has_breaks
+    if len(headers) > MOST_HEADERS:
+        raise ValueError(f"The files of the extract at {path} have more than {MOST_HEADERS} different headers")
+    if len(headers) > 1 or any(has_breaks) or id_heading is not None:
+        return _read_uneven_files(lines, files, headers, id_heading), sum(counts)
     records = lines.select(F.struct(*PLACE).alias("line_id"), without_return(F.col("text")).alias("csv_line"))
-    return parse_extract(records.where(F.col("csv_line") != header), _layout_of(header))
+    typed = parse_extract(records.where(F.col("csv_line") != headers[0]), _layout_of(headers[0]))
+    return typed.withColumn("lines", F.lit(1)), sum(counts)
+
+
+def read_extract_file(spark: SparkSession, path: str, id_heading: str | None = None) -> DataFrame:
+    """Read a CSV file with a header row, or a folder of them, into the columns of ``parse_extract``.
+
+    Each file, of any name and at any depth, is read by its own header, and an account that it lacks is null. Records
+    end in LF or CRLF, and quoted fields may hold either; only the files in which they do are shuffled. ``line_id`` is
+    the number under ``id_heading``, or without one the record's place in the files.
+    """
+    return _scan(spark, path, id_heading)[0].drop("lines")
+
+
+class LoadedExtract(NamedTuple):
+    """The typed extract as stored in the shared folder, and its number of records."""
+
+    rows: DataFrame
+    records: int
+
+
+def load_extract(spark: SparkSession, path: str) -> LoadedExtract:
+    """:func:`read_extract_file` for a job that uses the rows several times: they are parsed once and stored.
+
+    This raises ``Imbalance`` unless the stored records span exactly the lines that the search for headers counted.
+    """
+    (records, lines), written = _scan(spark, path, None), Observation()
+    counted = records.observe(written, F.count("*").alias("records"), F.sum("lines").alias("lines"))
+    rows = stored(counted.drop("lines"), "extract")
+    expect_equal(f"lines of {path}", lines, written.get["lines"] or 0)
+    return LoadedExtract(rows, written.get["records"])
 
 
 def unusable_lines(extract: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ It is either a real folder tree, whose files tasks open by their path, or a *pac
 ``file_bytes``. Packing is the cheaper way to keep millions of small files, while a real file may have any size.
 
 Folders are listed by tasks and not by Spark's file sources, which pass over empty files and over every name that
-starts with ``_`` or ``.``.
+starts with ``_`` or ``.``. A folder on a store that only Spark's own connectors can open is read as a packed table.
 """
 
 from __future__ import annotations
@@ -19,23 +19,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import storage
-from ledgermill.task_files import locate, open_seekable
+from ledgermill.sources.files import scan_files
+from ledgermill.task_files import can_open, locate, open_seekable
 from ledgermill.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_LISTING_SCHEMA = "file_path string, modified_ns long, is_folder boolean"
+LISTING_SCHEMA = "file_path string, modified_ns long, is_folder boolean"
 
 # The first level of a tree with this many folders is dealt out over the cluster.
 _FAN_OUT = 16
 
+_PACKED_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
+
 
 def is_archive() -> Column:
     """Whether a landed file is a delivery archive. Case matters."""
     return F.col("file_path").endswith(".zip")
 
 
-def _children(path: str) -> pa.RecordBatch:
+def children(path: str) -> pa.RecordBatch:
     """What lies directly in a folder. A file lists itself."""
     file_system, within = locate(path)
     found = {path: file_system.get_file_info(within)}
@@ -62,30 +65,40 @@ def _descend(enough_folders: float, batches: Iterable[pa.RecordBatch]) -> Iterat
         if not 0 < len(paths) < enough_folders:
             yield from folders
             return
-        batches = map(_children, paths)
+        batches = map(children, paths)
 
 
-def _listed(occasions: DataFrame, path: str) -> DataFrame:
-    """All files under ``path``, once for each row of ``occasions``."""
-    spark = occasions.sparkSession
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"Nothing has landed at {path}")
-    root = storage.qualified(spark, path)
+def as_files(listing: DataFrame) -> DataFrame:
+    """The rows of :func:`children` in the columns of a landing area."""
+    modified_at = "CAST(timestamp_micros(modified_ns div 1000) AS TIMESTAMP_NTZ) AS modified_at"
+    return listing.selectExpr("file_path", modified_at)
 
-    def from_the_root(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _descend(_FAN_OUT, (_children(root) for batch in batches for _ in range(len(batch))))
 
-    return (
-        occasions.mapInArrow(from_the_root, _LISTING_SCHEMA)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(partial(_descend, float("inf")), _LISTING_SCHEMA)
-        .selectExpr("file_path", "CAST(timestamp_micros(modified_ns div 1000) AS TIMESTAMP_NTZ) AS modified_at")
+def _packed_by_spark(spark: SparkSession, path: str) -> DataFrame:
+    files, limit = storage.list_files(spark, path), int(spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+    if huge := [file.path for file in files if file.size > limit and file.path.endswith(".zip")]:
+        raise OSError(f"Cannot open {huge[0]}: a file of over {limit} bytes must lie where Arrow can reach it")
+    filled = scan_files(spark, [file for file in files if file.size], "binaryFile").selectExpr(
+        "url_decode(replace(file_uri, '+', '%2B'))", "modificationTime", "content"
     )
+    blank = [(file.path, file.modified_ms) for file in files if not file.size]
+    empty = spark.createDataFrame(blank, "path string, time long").selectExpr("path", "timestamp_millis(time)", "X''")
+    packed = filled.union(empty).toDF("file_path", "modified_at", "file_bytes")
+    return packed.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
 
 
 def list_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under a folder at any depth, or one named file."""
-    return _listed(spark.range(0, 1, numPartitions=1), path)
+    """Every file under a folder at any depth, or one named file, on any file system that the session knows."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"Nothing has landed at {path}")
+    if not can_open(root := storage.qualified(spark, path)):
+        return _packed_by_spark(spark, path)
+    return as_files(
+        spark.range(0, 1, numPartitions=1)
+        .mapInArrow(lambda batches: _descend(_FAN_OUT, [children(root) for _ in batches]), LISTING_SCHEMA)
+        .repartition(spark.sparkContext.defaultParallelism, "file_path")
+        .mapInArrow(partial(_descend, float("inf")), LISTING_SCHEMA)
+    )
 
 
 def _with_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,23 +110,14 @@ def _with_contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """A folder tree of small files as a packed table."""
-    schema = "file_path string, modified_at timestamp_ntz, file_bytes binary"
-    return list_landing(spark, path).mapInArrow(_with_contents, schema)
-
+    files = list_landing(spark, path)
+    return files if "file_bytes" in files.columns else files.mapInArrow(_with_contents, _PACKED_SCHEMA)
 
-def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder tree as they land, each once, however old its timestamp is.
 
-    Every trigger lists the tree, and the paths seen so far are Spark's state, spread over the executors.
-    """
-    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return _listed(triggers, folder).dropDuplicates(["file_path"])
-
-
-def find_archives(
+def find_files(
     spark: SparkSession, folder: str | None = None, archive: str | None = None, *, packed: DataFrame | None = None
 ) -> DataFrame:
-    """The archives under ``folder`` at any depth, or else the one named ``archive``.
+    """The files under ``folder`` at any depth, or else the one named ``archive``.
 
     With ``packed``, the paths are looked up in that table and not on a file system; ``/`` is all of it.
     """
@@ -127,4 +131,11 @@ def find_archives(
         files = packed.where(F.col("file_path").startswith(folder.rstrip("/") + "/"))
     else:
         files = packed
-    return files.where(is_archive())
+    return files
+
+
+def find_archives(
+    spark: SparkSession, folder: str | None = None, archive: str | None = None, *, packed: DataFrame | None = None
+) -> DataFrame:
+    """The delivery archives among :func:`find_files`."""
+    return find_files(spark, folder, archive, packed=packed).where(is_archive())

@@ -4,34 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from ledgermill import storage
-from ledgermill.functions.amounts import staged_name
-from ledgermill.functions.keys import DELIVERY_COLUMNS, IDENTITY_COLUMNS, ORIGIN_COLUMNS
+from ledgermill.sinks.staging import StagingTable
+from ledgermill.sinks.versioned import columns_in_files
 
 
-def _columns_in_files(spark: SparkSession, path: str) -> dict[str, DataType]:
-    if not storage.exists(spark, path):
-        return {}
-    try:
-        files = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return {}
-    return {field.name: field.dataType for field in files.schema}
-
-
-def read_staging(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
-    """All of staging, with every column that any run wrote; it is null in the rows of the other runs.
+def read_staging(spark: SparkSession, path: str, keys: Sequence[str] = (), version: int | None = None) -> DataFrame:
+    """The latest or a given version of staging, with every column that any run wrote; it is null in the others' rows.
 
     The accounts in ``keys`` get a column even if no file has one, so staging that is still empty reads as a
-    table without rows. The delivery folders stay text: inferred, month ``08`` would become the number 8.
+    table without rows. Plain Parquet that has no versions yet is read as well, with its columns from its footers.
     """
-    found = _columns_in_files(spark, path) or dict.fromkeys(ORIGIN_COLUMNS, StringType())
-    columns = dict.fromkeys(IDENTITY_COLUMNS, StringType()) | {staged_name(key): DoubleType() for key in keys}
-    columns |= found | dict.fromkeys(DELIVERY_COLUMNS, StringType())
-    return storage.read_or_empty(spark, path, StructType([StructField(*column) for column in columns.items()]))
+    table = StagingTable(spark, path, keys)
+    if version is not None or table.exists():
+        return table.snapshot(version).read()
+    return storage.read_or_empty(spark, path, table.schema(columns_in_files(spark, path)))

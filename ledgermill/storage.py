@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+class StoredFile(NamedTuple):
+    """A file by its qualified ``path`` and by the same as an escaped ``uri``."""
+
+    path: str
+    uri: str
+    size: int
+    modified_ms: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -28,6 +41,53 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def check_reachable(spark: SparkSession, path: str, must_exist: bool) -> None:
+    """Raise an ``OSError`` that names the path unless its store answers, and it is there or could be made."""
+    try:
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location) or must_exist and file_system.globStatus(location):
+            return
+        above = file_system.makeQualified(location).getParent()
+        while above is not None and not file_system.exists(above):
+            above = above.getParent()
+        is_blocked = above is not None and file_system.getFileStatus(above).isFile()
+    except (Py4JJavaError, PySparkException) as error:
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else error
+        raise OSError(f"Cannot open {path}: {cause}") from error
+    if must_exist:
+        raise FileNotFoundError(f"Cannot open {path}: nothing is there")
+    if is_blocked:
+        raise NotADirectoryError(f"Cannot open {path}: {above.toString()} is a file")
+
+
+def unglobbed(path: str) -> str:
+    """A glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, path: str, skip: Callable[[str], object] = lambda name: False) -> list[StoredFile]:
+    """The files that a path or a glob pattern names, and those under it. Names inside a folder can be skipped."""
+    (file_system, location), as_path, files = _locate(spark, path), spark._jvm.org.apache.hadoop.fs.Path, []
+    named = [file_system.getFileStatus(location)] if file_system.exists(location) else file_system.globStatus(location)
+    pending = list(named or [])
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            inside = file_system.listStatus(status.getPath())
+            pending += [entry for entry in inside if not skip(entry.getPath().getName())]
+        else:
+            name, size, modified = status.getPath().toString(), status.getLen(), status.getModificationTime()
+            files.append(StoredFile(name, as_path(name).toUri().toString(), size, modified))
+    return sorted(files)
+
+
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last of those that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -87,18 +147,19 @@ def replaced_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, always_aside: bool = False) -> Iterator[str]:
     """Yield the path to write a new version of ``path`` to, and put it in place once it is complete.
 
     Spark's overwrite mode empties the target before the job starts, so a failure would leave no output at
     all. Here the earlier version stays readable meanwhile, and is then kept beside the new one as
-    ``<path>.before-<time>`` for a rollback.
+    ``<path>.before-<time>`` for a rollback. A first version is written in place, unless ``always_aside``.
     """
     path = path.rstrip("/")
-    if not exists(spark, path):
+    if not exists(spark, path) and not always_aside:
         yield path
         return
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     yield f"{path}.next-{stamp}"
-    rename(spark, path, f"{path}.before-{stamp}")
+    if exists(spark, path):
+        rename(spark, path, f"{path}.before-{stamp}")
     rename(spark, f"{path}.next-{stamp}", path)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import io
 import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyarrow import fs
 
 from ledgermill.workers import ship_with_tasks
@@ -28,11 +31,31 @@ class StorageFailure(Exception):
     """The store did not deliver. Unlike an ``OSError``, no reader of a format takes this for damaged content."""
 
 
-class _RandomAccess(io.RawIOBase):
-    def __init__(self, path: str) -> None:
+@contextmanager
+def _blaming_the_store(path: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageFailure(f"Tasks cannot use {path}: {error}") from error
+
+
+def can_open(path: str) -> bool:
+    """Whether Arrow finds the path. It knows fewer stores than Spark does, and has none of Spark's credentials."""
+    try:
         file_system, within = locate(path)
-        self._file = file_system.open_input_file(within)
-        self._size, self._place = self._file.size(), 0
+        return file_system.get_file_info(within).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+class _RandomAccess(io.RawIOBase):
+    def __init__(self, path: str, start: int, size: int | None) -> None:
+        with _blaming_the_store(path):
+            file_system, within = locate(path)
+            self._file = file_system.open_input_file(within)
+            self._start = min(start, self._file.size())
+            rest = self._file.size() - self._start
+        self._path, self._size, self._place = path, rest if size is None else min(size, rest), 0
 
     def readable(self) -> bool:
         return True
@@ -48,11 +71,9 @@ class _RandomAccess(io.RawIOBase):
         return place
 
     def readinto(self, buffer: memoryview) -> int:
-        start = min(self._place, self._size)
-        try:
-            data = self._file.read_at(min(len(buffer), self._size - start), start)
-        except OSError as error:
-            raise StorageFailure(str(error)) from error
+        place = min(self._place, self._size)
+        with _blaming_the_store(self._path):
+            data = self._file.read_at(min(len(buffer), self._size - place), self._start + place)
         buffer[: len(data)] = data
         self._place += len(data)
         return len(data)
@@ -62,6 +83,22 @@ class _RandomAccess(io.RawIOBase):
         super().close()
 
 
-def open_seekable(path: str) -> io.BufferedReader:
-    """Open a file of any size for buffered reading at any place."""
-    return io.BufferedReader(_RandomAccess(path), 1 << 20)
+def open_seekable(path: str, start: int = 0, size: int | None = None) -> io.BufferedReader:
+    """Open a file of any size, or just ``size`` bytes of it from ``start`` on, for buffered reading at any place."""
+    return io.BufferedReader(_RandomAccess(path, start, size), 1 << 20)
+
+
+def write_pieces(path: str, pieces: Iterable[bytes]) -> int:
+    """Write a new file, and the folders above it, and return its size. What ``pieces`` raises is passed on as it is."""
+    with _blaming_the_store(path):
+        file_system, within = locate(path)
+        file_system.create_dir(within.rpartition("/")[0])
+        file, size = file_system.open_output_stream(within, compression=None), 0
+    try:
+        for piece in pieces:
+            with _blaming_the_store(path):
+                size += file.write(piece)
+    finally:
+        with _blaming_the_store(path):
+            file.close()
+    return size

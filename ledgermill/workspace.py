@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`checkpointed`, with the values of some aggregates, which are taken on the way and cost no scan.
+
+    They are taken in the stage that writes, where Spark counts a task once however often it has to be run.
+    """
+    if not measures:
+        return checkpointed(rows), {}
+    found = Observation()
+    return checkpointed(rows.observe(found, *(value.alias(name) for name, value in measures.items()))), dict(found.get)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, so that later steps read only the columns and rows they need."""
     folder = new_folder(rows.sparkSession, label)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from xml.dom import minidom
@@ -116,9 +117,9 @@ def member_counts(file: dict) -> list[tuple[str, str, int]]:
     return [(file["file_path"], name, len(found)) for name, found in members.items() if found is not None]
 
 
-def ingested(data_dir: str) -> tuple[list[dict], list[dict]]:
-    """The staged rows and the rejects of a data folder's landing area."""
-    mapping, staged, rejects = table_rows(data_dir, "code_mapping"), [], []
+def ingested(data_dir: str, mapping: list[dict] | None = None) -> tuple[list[dict], list[dict]]:
+    """The staged rows and the rejects of a data folder's landing area, under its own or another mapping."""
+    mapping, staged, rejects = mapping or table_rows(data_dir, "code_mapping"), [], []
     for file in table_rows(data_dir, "delivery_files"):
         year, month = delivery_folders(file["file_path"])
         if year is None and file["file_path"].endswith(".zip"):
@@ -134,6 +135,18 @@ def ingested(data_dir: str) -> tuple[list[dict], list[dict]]:
     return staged, rejects
 
 
+def delivery_totals(data_dir: str) -> Counter:
+    """How many archives, inner ZIPs and members have each outcome."""
+    staged, rejects = ingested(data_dir)
+    levels = ("members" if row["member_name"] else "inner_zips" if row["inner_name"] else "files" for row in rejects)
+    totals = Counter(zip(levels, (row["reason"] for row in rejects)))
+    refused = {row["file_path"] for row in rejects if not row["inner_name"]}
+    for file in table_rows(data_dir, "delivery_files"):
+        if file["file_path"].endswith(".zip") and file["file_path"] not in refused:
+            totals.update({("files", "passed"): 1, ("inner_zips", "passed"): len(member_counts(file))})
+    return totals + Counter({("members", "passed"): len(staged)})
+
+
 def numbered_after(earlier: list[dict], staged: list[dict]) -> list[dict]:
     """Earlier staging and then the new rows, which get the next filing ids in the order of their origin."""
     first = max((row["filing_id"] for row in earlier), default=0) + 1

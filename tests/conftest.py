@@ -1,4 +1,4 @@
-"""One Spark session and two data folders, shared by all tests."""
+"""One Spark session, two data folders and a small job, shared by all tests."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from ledgermill.plans import job
 from ledgermill.session import build_session
 from ledgermill.sources import tables
 from tests import samples
+from tests.samples import CUT_OFF, MONTH_FOLDER, accounts_xml, delivery
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +65,24 @@ def staging_of(spark, data_root):
         return spark.createDataFrame(samples.as_table(data_root / "sf0.001", "staged_filings", rows))
 
     return build
+
+
+@pytest.fixture
+def settings(tmp_path, sample_dir) -> job.JobSettings:
+    """A job with two landed archives, an extract file and empty outputs."""
+    samples.write_files(
+        tmp_path,
+        {
+            f"{MONTH_FOLDER}/a.zip": delivery(accounts_xml("1", 5000), accounts_xml("2", 6000), accounts_xml("", 1)),
+            f"{MONTH_FOLDER}/b.zip": delivery(accounts_xml("3", 7000), accounts_xml("2", 8000), CUT_OFF),
+            "extract.csv": "SIREN,Années de l'exercice,FL sales,YP staff\n3,2020,1,9\n4,2020,2,9\n,2020,3,9\n".encode(),
+        },
+    )
+    return job.JobSettings(
+        mapping_path=tables.path(sample_dir, "code_mapping"),
+        archive_folder=f"{tmp_path}/landing",
+        extract_file=f"{tmp_path}/extract.csv",
+        staging_path=f"{tmp_path}/staging",
+        output_path=f"{tmp_path}/financials",
+        rejects_path=f"{tmp_path}/rejects",
+    )

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 import re
 
 import pytest
 
+from ledgermill.balance import Imbalance
 from ledgermill.functions.amounts import published_keys
 from ledgermill.plans import steps
 from ledgermill.plans.financials import company_years
 from ledgermill.plans.queries_sql import EXTRACT_TABLES, FILING_TABLES, READ_EXTRACT
 from ledgermill.quality import queries as quality
-from ledgermill.sources.extract import ExtractLayout, parse_extract, read_extract_file
+from ledgermill.sources import extract as extract_module
+from ledgermill.sources.extract import ExtractLayout, load_extract, parse_extract, read_extract_file
 from tests.by_hand import edit_distance
 from tests.comparing import assert_rows, run_sql
+from tests.samples import write_files
 
 HEADER = "SIREN,Années de l'exercice,\"FL sales, net\",1A total,PC Code postal,DI result,Raison sociale"
 
@@ -67,14 +71,16 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_quoted_line_breaks_are_read_across_split_borders(spark, tmp_path, tiny_splits):
+@pytest.mark.parametrize("file_name", ["extract.csv", "_late.csv"])
+def test_quoted_line_breaks_are_read_across_split_borders(spark, tmp_path, tiny_splits, file_name):
     # Made-up names. One spans several splits and holds what look like records.
     chance, text = random.Random(7), io.StringIO()
     names = ["".join(chance.choices(['"', ",", "\n", "\r\n", "a"], k=chance.randint(1, 8))) for _ in range(600)]
     names[300] = "9,2020,,,,,inside\n" * 200
     csv.writer(text).writerows([number, 2020, name, "", "", number, name] for number, name in enumerate(names))
-    (tmp_path / "extract.csv").write_bytes(f"{HEADER}\n{text.getvalue()}".encode())
-    extract = read_extract_file(spark, f"{tmp_path}/extract.csv")
+    (tmp_path / file_name).write_bytes(f"{HEADER}\n{text.getvalue()}".encode())
+    extract, records = load_extract(spark, f"{tmp_path}/{file_name}")
+    assert records == 600 and extract.select("line_id.file_block_start").distinct().count() > 8
     assert_rows(extract.select("status", "_DI", "company_name"), [("ok", *entry) for entry in enumerate(names)])
 
 
@@ -97,6 +103,27 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         read_extract_file(spark, str(tmp_path))
 
 
+def test_files_of_any_name_are_read_in_the_order_of_their_names(spark, tmp_path):
+    names = [".b.csv", "_late.csv", "_old/c [1] {x} 100%.csv", "_z é.csv.gz", "a.csv"]
+    files = {name: f"{HEADER}\n{at},2020,,,,,\n9,2020,5,,,{at},\n".encode() for at, name in enumerate(names)}
+    files["_z é.csv.gz"] = gzip.compress(files["_z é.csv.gz"])
+    by_products = ["_SUCCESS", "_committed_17", "_temporary/0/a.csv", ".gone.csv.crc", "a.csv.md5", "d.csv._COPYING_"]
+    write_files(tmp_path, files | dict.fromkeys(by_products, b"no header"))
+    extract = read_extract_file(spark, str(tmp_path))
+    assert_rows(company_years(None, extract, columns=["_DI"]), [(f"{n:09d}", 2020, 0) for n in (0, 1, 2, 3, 4, 9)])
+    assert extract.where("SIREN = '000000001'").first().line_id.file_path == f"file:{tmp_path}/_late.csv"
+    with pytest.raises(FileNotFoundError, match="absent"):
+        read_extract_file(spark, f"{tmp_path}/absent")
+
+
+def test_a_line_that_goes_missing_while_loading_is_noticed(spark, tmp_path, monkeypatch):
+    (tmp_path / "extract.csv").write_text(f"{HEADER}\n1,2020,,,,,\n\n", "utf-8")
+    assert load_extract(spark, str(tmp_path)).records == 2
+    monkeypatch.setattr(extract_module, "parse_extract", lambda *given: parse_extract(*given).where("status = 'ok'"))
+    with pytest.raises(Imbalance, match="2 were due, and 1"):
+        load_extract(spark, str(tmp_path))
+
+
 def test_the_earlier_line_wins_a_tie_however_the_file_is_split(spark, tmp_path, tiny_splits):
     lines = [f"{number // 7},2020,5,,,{number}," for number in range(700)]
     (tmp_path / "extract.csv").write_text("\n".join([HEADER, *lines]), "utf-8")

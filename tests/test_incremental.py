@@ -18,7 +18,7 @@ from ledgermill.plans.ingest import read_quarantine
 from ledgermill.plans.upsert import CurrentFinancials
 from ledgermill.sources import tables
 from ledgermill.sources.extract import ExtractLayout, parse_extract
-from ledgermill.sources.landing import stream_landing
+from ledgermill.sources.landing_stream import stream_landing
 from ledgermill.sources.staging import read_staging
 from ledgermill.streaming.archives import start_ingest
 from ledgermill.streaming.documents import read_weekly_counts, start_delivery_monitor, start_new_documents

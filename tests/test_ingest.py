@@ -20,7 +20,8 @@ from ledgermill.quality import queries as quality
 from ledgermill.sources import archives as archives_module
 from ledgermill.sources import tables
 from ledgermill.sources.archives import unpack
-from ledgermill.sources.landing import find_archives, stream_landing
+from ledgermill.sources.landing import find_archives
+from ledgermill.sources.landing_stream import stream_landing
 from ledgermill.sources.mapping import CodeMapping, MappedAccount, read_mapping
 from ledgermill.sources.staging import read_staging
 from ledgermill.streaming.archives import start_ingest
@@ -78,20 +79,21 @@ def test_a_real_folder_gives_the_same_staging_in_every_column(spark, odd_dir, ma
     samples.write_files(
         tmp_path, {row["file_path"]: row["file_bytes"] for row in table_rows(odd_dir, "delivery_files")}
     )
-    counts = ingest(find_archives(spark, f"{tmp_path}/landing"), mapping, f"{tmp_path}/staging", f"{tmp_path}/rejects")
+    totals = ingest(find_archives(spark, f"{tmp_path}/landing"), mapping, f"{tmp_path}/staging", f"{tmp_path}/rejects")
 
     staged, rejects = by_hand.ingested(odd_dir)
     relative = F.regexp_replace("file_path", "^.*?/landing/", "landing/")
-    assert counts == Counter(row.get("reason", "accepted") for row in staged + rejects)
+    assert {total[:2]: total.records for total in totals} == by_hand.delivery_totals(odd_dir)
     staging = read_staging(spark, f"{tmp_path}/staging")
-    assert set(staging.columns) == set(staged[0])
-    assert_rows(staging.withColumn("file_path", relative), staged)
+    assert set(staging.columns) == {*staged[0], "delivered_at"}
+    assert_rows(staging.dropna(subset="delivered_at").drop("delivered_at").withColumn("file_path", relative), staged)
     assert_rows(read_quarantine(spark, f"{tmp_path}/rejects").withColumn("file_path", relative), rejects)
     assert (tmp_path / "staging/delivery_year=2024/delivery_month=08").is_dir()
 
 
 def test_an_empty_batch_writes_nothing(spark, mapping, tmp_path):
-    assert ingest(one_archive(spark, samples.zip_of()), mapping, f"{tmp_path}/staging", f"{tmp_path}/rejects") == {}
+    totals = ingest(one_archive(spark, samples.zip_of()), mapping, f"{tmp_path}/staging", f"{tmp_path}/rejects")
+    assert totals == [("files", "passed", 1, None)]
     assert not files_under(tmp_path)
     assert read_staging(spark, f"{tmp_path}/staging", mapping.keys).select("file_path", "amt_di").isEmpty()
 
@@ -135,7 +137,7 @@ def test_a_member_beyond_any_spark_value_is_rejected_alone(spark, mapping, monke
     inner = samples.zip_of(("a.xml", sound), ("huge.xml", sound + " " * (1 << 20)), ("b.xml", sound))
     examined = ingest_module.examine(one_archive(spark, samples.zip_of(("lot.zip", inner))), mapping)
     expected = [("a.xml", "accepted"), ("huge.xml", "too_large"), ("b.xml", "accepted")]
-    assert_rows(examined.select("member_name", "status"), expected)
+    assert_rows(examined.rows.select("member_name", "status"), expected)
 
 
 def test_a_declared_size_costs_no_member_its_row(spark):
@@ -231,8 +233,8 @@ def test_a_stopped_ingest_resumes_without_loss_or_doubles(spark, odd_dir, mappin
     work = ResumableIngest(mapping, f"{tmp_path}/staging", f"{tmp_path}/rejects", f"{tmp_path}/ledger", 4)
     append_staging, appends = ingest_module.append_staging, []
 
-    def stop_after_the_second_append(rows, path):
-        appends.append(append_staging(rows, path))
+    def stop_after_the_second_append(*arguments):
+        appends.append(append_staging(*arguments))
         if len(appends) == 2:
             raise InterruptedError
 

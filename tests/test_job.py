@@ -29,7 +29,7 @@ from ledgermill.sources.landing import read_landing
 from ledgermill.sources.staging import read_staging
 from tests import by_hand, samples
 from tests.comparing import assert_rows, run_sql, table_rows
-from tests.samples import CUT_OFF, MONTH_FOLDER, accounts_xml, delivery, filing
+from tests.samples import MONTH_FOLDER, accounts_xml, delivery, filing
 
 EARLIER_FILINGS = (filing(9, "1", FL=1000.0), filing(8, "2", FL=2000.0, code_motif="06"))
 
@@ -40,26 +40,6 @@ def sql_rows(table: str, columns: list[str], data_dir: str) -> list[dict]:
     )
 
 
-@pytest.fixture
-def settings(tmp_path, sample_dir) -> job.JobSettings:
-    samples.write_files(
-        tmp_path,
-        {
-            f"{MONTH_FOLDER}/a.zip": delivery(accounts_xml("1", 5000), accounts_xml("2", 6000), accounts_xml("", 1)),
-            f"{MONTH_FOLDER}/b.zip": delivery(accounts_xml("3", 7000), accounts_xml("2", 8000), CUT_OFF),
-            "extract.csv": "SIREN,Années de l'exercice,FL sales,YP staff\n3,2020,1,9\n4,2020,2,9\n,2020,3,9\n".encode(),
-        },
-    )
-    return job.JobSettings(
-        mapping_path=tables.path(sample_dir, "code_mapping"),
-        archive_folder=f"{tmp_path}/landing",
-        extract_file=f"{tmp_path}/extract.csv",
-        staging_path=f"{tmp_path}/staging",
-        output_path=f"{tmp_path}/financials",
-        rejects_path=f"{tmp_path}/rejects",
-    )
-
-
 def test_the_published_table_is_whole_and_sorted(spark, odd_dir, tmp_path):
     release = job.publish(tables.staging(spark, odd_dir), None, f"{tmp_path}/financials", f"{tmp_path}/rejects")
     assert len(release.table.columns) == 173
@@ -159,7 +139,7 @@ def test_earlier_releases_stay_and_expire_oldest_first(spark, staging_of, tmp_pa
     assert (release.expired(1), release.expired(5)) == (release.earlier[:1], [])
 
 
-@pytest.mark.parametrize("moves_made", [0, 2])
+@pytest.mark.parametrize("moves_made", [0, 1])
 def test_a_stopped_retraction_loses_and_doubles_nothing(spark, staging_of, tmp_path, monkeypatch, moves_made):
     days = [datetime(2021, 5, 3), datetime(2021, 6, 13, 23), datetime(2021, 6, 14), datetime(2021, 7, 9, 23)]
     staging, rename, moves = tmp_path / "staged rows", storage.rename, []
@@ -168,7 +148,7 @@ def test_a_stopped_retraction_loses_and_doubles_nothing(spark, staging_of, tmp_p
     retraction = Retraction(str(staging), f"{tmp_path}/withdrawn", date(2021, 6, 14), date(2021, 7, 9))
 
     def stop_midway(*arguments):
-        if len(moves) > moves_made:
+        if len(moves) == moves_made:
             raise InterruptedError
         moves.append(rename(*arguments))
 
@@ -184,7 +164,9 @@ def test_a_stopped_retraction_loses_and_doubles_nothing(spark, staging_of, tmp_p
 def test_numbered_filings_can_be_audited(spark, settings, staging_of):
     append_staging(staging_of(*EARLIER_FILINGS), settings.staging_path)
     still_landed = read_landing(spark, settings.archive_folder).where("file_path LIKE '%a.zip'")
-    staging = with_filing_ids(job.ingest_deliveries(spark, settings), still_landed)
+    ingested = job.ingest_deliveries(spark, settings)
+    assert with_filing_ids(ingested, still_landed).where("delivered_at = '2024-08-01'").isEmpty()
+    staging = with_filing_ids(ingested.withColumn("delivered_at", F.expr("nvl2(filing_id, now(), NULL)")), still_landed)
     fates = {"published": {9: None, 11: None, 13: None}, "outranked": {8: 11, 10: 9, 14: 11}, "bad_key": {12: None}}
     expected = [(filing_id, fate, winner) for fate, filings in fates.items() for filing_id, winner in filings.items()]
     assert_rows(filing_fates(staging).select("filing_id", "fate", "lost_to"), expected)

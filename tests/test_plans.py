@@ -7,13 +7,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgermill import workspace
 from ledgermill.analytics import sectors
 from ledgermill.analytics.companies import loss_streaks
 from ledgermill.operators.accounts import accepted_filings, wide_accounts
 from ledgermill.operators.joins import broadcast_if_small
 from ledgermill.plans import queries as plans
 from ledgermill.plans import steps
-from ledgermill.plans.changes import changed_years
+from ledgermill.plans.changes import changed_years, years_of
 from ledgermill.plans.financials import company_years, full_table
 from ledgermill.plans.ingest import examine
 from ledgermill.quality import queries as quality
@@ -52,9 +53,11 @@ def test_xml_is_parsed_once_and_mapped_without_a_shuffle(spark, sample_dir, mapp
     assert "GreaterThan(document_id,7)" in plan_of(accounts)
 
 
-def test_archives_are_read_once_and_shuffled_once(spark, sample_dir, mapping):
+def test_archives_are_read_once_and_shuffled_once(spark, sample_dir, mapping, monkeypatch):
+    computed = []
+    monkeypatch.setattr(workspace, "checkpointed", lambda rows: computed.append(rows.select("*")) or checkpointed(rows))
     examined = examine(tables.archives(spark, sample_dir), mapping)
-    assert (nodes(examined, "Scan"), nodes(examined, "Exchange")) == (1, 1)
+    assert [(nodes(rows, "Scan"), nodes(rows, "Exchange")) for rows in (*computed, examined.rows)] == [(1, 1), (1, 0)]
 
 
 @pytest.mark.parametrize("query", [quality.validate_filings, plans.list_form_lines, steps.join_mapping])
@@ -77,7 +80,7 @@ def test_sector_leaders_are_picked_before_the_shuffle_and_nobody_else_is_ranked(
 def test_a_refresh_picks_out_the_delivered_companies_before_any_contest(spark, sample_dir):
     staging = tables.staging(spark, sample_dir)
     earlier, delivered = staging.where("delivery_year < '2024'"), staging.where("delivery_year = '2024'")
-    plan = plan_of(changed_years(earlier, staging, delivered, ["C_IS_Sales"]))
+    plan = plan_of(changed_years(earlier, staging, years_of(delivered), ["C_IS_Sales"]))
     order = " ".join(re.findall(r"^\(\d+\) (BroadcastHashJoin|WindowGroupLimit)\b", plan, re.MULTILINE))
     assert re.fullmatch(r"(BroadcastHashJoin( WindowGroupLimit)+ ?){2}", order)
     assert set(re.findall(r"amt_(\w+):double", plan)) == {"fl"}
