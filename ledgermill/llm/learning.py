@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import broadcast_if_small
@@ -20,25 +19,16 @@ def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds == 0
 
 
-def balanced_sample(labelled: DataFrame, example: Column, size: int) -> list[Row]:
-    """At most ``size`` distinct texts, shared evenly among the labels, as rows of ``label`` and ``example``.
+def balanced_sample(examples: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows of ``label`` and ``key``, shared evenly among the labels, which are not null.
 
-    ``labelled`` has ``text`` and a non-null ``label``; ``example`` reduces a text to a value of bounded size.
-    Texts are drawn by their hash, so the sample does not depend on partitioning, and copies count once.
+    They are drawn by the hash of their key, so the sample does not depend on partitioning, and copies count once.
     """
-    counts = checkpointed(labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("texts")))
-    quota = size / max(counts.count(), 1)
-    drawn = (
-        labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
-        .join(broadcast_if_small(counts), "label")
-        .withColumn("place", F.col("draw") * F.col("texts"))
-        .where(F.col("place") < quota)
-    )
-    # A text with copies in every partition is thinned out in two steps, so that no task receives them all.
-    salt = F.spark_partition_id() % math.isqrt(int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    examples = drawn.select("place", "label", salt.alias("salt"), example.alias("example"))
-    distinct = examples.dropDuplicates(["place", "label", "salt"]).dropDuplicates(["place", "label"])
-    return distinct.orderBy("place", "label").limit(size).select("label", "example").collect()
+    distinct = checkpointed(examples.select("label", "key").distinct())
+    counts = checkpointed(distinct.groupBy("label").count())
+    place = F.pmod(F.xxhash64("key"), F.lit(_DRAWS)) / _DRAWS * F.col("count")
+    drawn = distinct.join(broadcast_if_small(counts), "label").where(place < size / max(counts.count(), 1))
+    return checkpointed(drawn.orderBy(place, "label", "key").limit(size).select("label", "key"))
 
 
 def softmax(logits: np.ndarray, axis: int = -1) -> np.ndarray:

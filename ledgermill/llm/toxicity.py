@@ -8,7 +8,7 @@ than strong evidence. Scoring is a projection: nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -25,7 +25,6 @@ from ledgermill.operators.joins import look_up, possibly_in, salted_join
 from ledgermill.workspace import stored
 
 ORDERS = range(3, 7)
-COLLECT_BYTES = 128 << 20
 
 _SLOT_BITS = 22
 _SLOTS = 1 << _SLOT_BITS
@@ -137,7 +136,7 @@ def _signatures(texts: Ragged) -> pa.Array:
 
 
 def _with_votes(labelled: DataFrame) -> DataFrame:
-    """Each distinct ``text`` and ``label``, with its ``family`` of near copies and its share of their one ``vote``.
+    """Each distinct ``text`` and ``label``, with a ``key``, a ``family`` of near copies and a share of its ``vote``.
 
     A family is the largest MinHash bucket that a text shares with others of its label. With a vote each, a crowd of
     near copies would turn all their n-grams into evidence for their label, and all other n-grams against it.
@@ -152,75 +151,66 @@ def _with_votes(labelled: DataFrame) -> DataFrame:
     crowded = salted_join(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "key")
     largest = stored(crowded.groupBy("key").agg(F.max(F.struct("count", "bucket")).alias("crowd")), "families")
     return look_up(texts.drop("signature"), largest, ["key"], "key").selectExpr(
-        "text", "label", "coalesce(crowd.bucket, key) AS family", "1 / coalesce(crowd.count, 1) AS vote"
+        "text", "label", "key", "coalesce(crowd.bucket, key) AS family", "1 / coalesce(crowd.count, 1) AS vote"
     )
 
 
 def _portions(
     batches: Iterable[pa.RecordBatch], column: str, dtype: np.dtype | str, size: int
-) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
-    """The rows of a binary column, about ``size`` values at a time, with their labels and votes."""
+) -> Iterator[tuple[Ragged, pa.RecordBatch]]:
+    """The rows of a binary column, about ``size`` values at a time, with their other columns."""
     for batch in filter(len, batches):
-        labels, votes = batch["label"].to_numpy().copy(), batch["vote"].to_numpy().copy()
         for rows in Ragged.from_binary(batch[column], dtype).slices(size):
-            yield rows, labels[: len(rows)], votes[: len(rows)]
-            labels, votes = labels[len(rows) :], votes[len(rows) :]
+            yield rows, batch[: len(rows)]
+            batch = batch[len(rows) :]
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     counts = np.zeros(2 * _SLOTS)
-    for texts, labels, votes in _portions(batches, "text", "u1", _SLICE_BYTES):
+    for texts, rows in _portions(batches, "text", "u1", _SLICE_BYTES):
         slots, of_texts = _ngrams(texts)
-        places = slots.values + (labels * _SLOTS).repeat(slots.lengths)
-        np.add.at(counts, places, of_texts * votes.repeat(slots.lengths))
+        places = slots.values + (rows["label"].to_numpy() * _SLOTS).repeat(slots.lengths)
+        np.add.at(counts, places, of_texts * rows["vote"].to_numpy().repeat(slots.lengths))
     return counts
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The features, values, offsets, labels and votes of as many examples at a time as fit the processor's cache."""
-    for vectors, labels, votes in _portions(batches, "vector", _ENTRY, _ENTRIES_AT_ONCE):
-        yield vectors.values["feature"].copy(), vectors.values["value"].copy(), vectors.offsets, labels, votes
-
-
-def _gradient(weights: np.ndarray, bias: np.ndarray, blocks: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """That of the summed log-loss by each weight, and last by the bias."""
-    gradient = np.zeros(len(weights) + 1)
-    for features, values, offsets, labels, votes in blocks:
-        features, values, lengths = features.astype(np.intp), values.astype(float), offsets[1:] - offsets[:-1]
-        margins, filled = np.zeros(len(labels)), lengths > 0
-        margins[filled] = np.add.reduceat(weights.take(features) * values, offsets[:-1][filled])
-        errors = votes * (_sigmoid(margins + bias) - labels)
+def _gradient(weights: np.ndarray, blocks: Iterable[tuple[Ragged, np.ndarray]]) -> np.ndarray:
+    """That of the summed log-loss of blocks of vectors and labels. The last weight is the bias."""
+    gradient = np.zeros(len(weights))
+    for vectors, labels in blocks:
+        features, values = vectors.values["feature"].astype(np.intp), vectors.values["value"].astype(float)
+        lengths, margins = vectors.lengths, np.zeros(len(labels))
+        margins[lengths > 0] = np.add.reduceat(weights.take(features) * values, vectors.offsets[:-1][lengths > 0])
+        errors = _sigmoid(margins + weights[-1]) - labels
         values *= errors.repeat(lengths)
         np.add.at(gradient, features, values)
         gradient[-1] += errors.sum()
     return gradient
 
 
-def _gradient_over(examples: DataFrame, collect_bytes: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """The gradient over all examples. They are collected once if they fit, and else Spark sums each step."""
-    if (examples.agg(F.sum(F.octet_length("vector"))).first()[0] or 0) <= collect_bytes:
-        return partial(_gradient, blocks=list(_blocks(examples.toArrow().to_batches())))
-
-    def summed(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        return sum_over_partitions(examples, lambda part: _gradient(weights, bias, _blocks(part)), len(weights) + 1)
-
-    return summed
+def _fit_shard(
+    start: np.ndarray, examples: int, penalty: float, steps: int, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
+    """How a shard's own regression moves the weights from their ``start``, times its share of all ``examples``."""
+    portions = _portions(batches, "vector", _ENTRY, _ENTRIES_AT_ONCE)
+    blocks = [(vectors, rows["label"].to_numpy()) for vectors, rows in portions]
+    share, weights = sum(len(labels) for _, labels in blocks) / max(examples, 1), start.copy()
+    optimiser = Adam([weights])
+    for step in range(steps):
+        gradient = _gradient(weights, blocks)
+        gradient[:-1] += share * penalty * weights[:-1]
+        optimiser.step([gradient], 0.1 * (1 - step / steps))
+    return share * (weights - start)
 
 
-def _train(
-    features: NgramFeatures,
-    gradient_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    labels: np.ndarray,
-    penalty: float,
-    steps: int,
-) -> ToxicityModel:
-    prior = (labels.sum() + 1) / (len(labels) + 3)
-    model = ToxicityModel(features, np.zeros(len(features.slots)), np.log([prior / (1 - prior)]))
-    optimiser = Adam([model.weights, model.bias])
-    for step in range(steps):
-        gradient = gradient_of(model.weights, model.bias)
-        optimiser.step([gradient[:-1] + penalty * model.weights, gradient[-1:]], 0.1 * (1 - step / steps))
-    return model
+def _train(features: NgramFeatures, examples: DataFrame, penalty: float, steps: int, shard_bytes: int) -> ToxicityModel:
+    """Parameter mixing (Mann et al., 2009): each shard, dealt by hash, is fitted in a task, and Spark averages them."""
+    count, toxic, size = examples.selectExpr("count(*)", "count_if(label = 1)", "sum(length(vector))").first()
+    prior, shards = (toxic + 1) / (count + 3), 1 + (size or 0) // shard_bytes
+    start = np.append(np.zeros(len(features.slots)), np.log(prior / (1 - prior)))
+    dealt = examples.repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int")).sortWithinPartitions("key")
+    weights = start + sum_over_partitions(dealt, partial(_fit_shard, start, count, penalty, steps), len(start))
+    return ToxicityModel(features, weights[:-1], weights[-1:])
 
 
 def fit_toxicity_model(
@@ -229,28 +219,25 @@ def fit_toxicity_model(
     sample_size: int = 20_000,
     penalty: float = 3.0,
     steps: int = 200,
-    collect_bytes: int = COLLECT_BYTES,
+    shard_bytes: int = 16 << 20,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     N-grams are counted over all of them. Copies with the same label count once, and near copies share one vote.
     The regression, with a weight for every telling n-gram under an L2 ``penalty``, is fitted on at most
-    ``sample_size`` whole texts and all their near copies. If their vectors exceed ``collect_bytes`` they stay on the
-    executors, which gives the same model. Null labels are skipped, and a document with both labels is toxic.
-    Without labels, the model finds nothing toxic.
+    ``sample_size`` whole texts, one for each family of near copies. Their vectors stay on the executors, in shards of
+    about ``shard_bytes``. Null labels are skipped, and a document with both labels is toxic. Without labels, the
+    model finds nothing toxic.
     """
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(int(toxic)) > 0) AS label"))
     candidates = possibly_in(documents.select("doc_id", "text"), marks, ["doc_id"])
     labelled = _with_votes(candidates.join(marks.hint("merge"), "doc_id"))
     chosen = NgramFeatures.from_counts(sum_over_partitions(labelled, _count_slots, 2 * _SLOTS).reshape(2, -1))
     vector_of = text_function(lambda texts: chosen.vectors(texts).to_binary(), "binary", _SLICE_BYTES)
-    # Whole families are drawn, so that a large one takes a single place in the sample.
-    sample = balanced_sample(labelled.selectExpr("label", "family AS text"), F.col("text"), sample_size)
-    drawn = pa.table({"family": pa.array([row.example for row in sample], pa.int64())})
-    texts = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(drawn)), "family", "left_semi")
-    examples = stored(texts.select("label", "vote", vector_of("text").alias("vector")), "ngram-vectors")
-    gradient_of = _gradient_over(examples, collect_bytes)
-    return _train(chosen, gradient_of, np.array([row.label for row in sample]), penalty, steps)
+    sample = balanced_sample(labelled.groupBy("label", "family").agg(F.min("key").alias("key")), sample_size)
+    texts = labelled.join(F.broadcast(sample), ["label", "key"], "left_semi")
+    examples = stored(texts.select("label", "key", vector_of("text").alias("vector")), "ngram-vectors")
+    return _train(chosen, examples, penalty, steps, shard_bytes)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
