@@ -7,12 +7,13 @@ Prediction is a projection: nothing is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.learning import Adam, balanced_sample, softmax
@@ -25,7 +26,6 @@ WIDTHS = (2, 3, 5)
 
 _STRIDE = WINDOW - max(WIDTHS) + 1
 _LETTER = r"\p{L}"
-_EXCERPT_CHARS = 1024
 _BATCH_WINDOWS = 128
 
 
@@ -89,7 +89,7 @@ class LanguageModel:
         return softmax(logits)
 
 
-def _train(excerpts: Ragged, names: Sequence[str], filters: int, steps: int) -> LanguageModel:
+def _train(drawn: Ragged, names: Sequence[str], filters: int, steps: int) -> LanguageModel:
     random = np.random.default_rng(0)
     languages, labels = np.unique(np.array(names, object), return_inverse=True)
     features = filters * len(WIDTHS)
@@ -100,13 +100,13 @@ def _train(excerpts: Ragged, names: Sequence[str], filters: int, steps: int) ->
         random.normal(0, 0.1, (features, len(languages))).astype("f4"),
         np.zeros(len(languages), "f4"),
     )
-    data, sizes = lower_ascii(excerpts).values, excerpts.lengths
+    data, sizes = lower_ascii(drawn).values, drawn.lengths
     optimiser = Adam([*model.kernels, model.thresholds, model.output, model.bias])
     for step in range(steps if len(languages) > 1 else 0):
-        rows = random.integers(len(excerpts), size=_BATCH_WINDOWS)
+        rows = random.integers(len(drawn), size=_BATCH_WINDOWS)
         # Half of the windows are cut short, as those of short texts will be.
-        lengths = np.minimum(random.integers(4, 2 * WINDOW, len(rows)), np.minimum(sizes[rows], WINDOW))
-        starts = excerpts.offsets[rows] + random.integers(sizes[rows] - lengths + 1)
+        lengths = np.minimum(random.integers(4, 2 * WINDOW, len(rows)), sizes[rows])
+        starts = drawn.offsets[rows] + random.integers(sizes[rows] - lengths + 1)
         optimiser.step(model.gradients(_windows(data, starts, lengths), labels[rows]), 0.02 * (1 - step / steps))
     return model
 
@@ -116,14 +116,28 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train ``filters`` filters per width on ``text`` and ``lang``; rows that lack a language or a letter are skipped.
 
-    At most ``sample_size`` texts are used, each by 1,024 characters from a place chosen by its hash.
+    At most ``sample_size`` texts are used. Each of the ``steps`` learns from 128 windows, and the tasks draw these
+    from anywhere in the whole of each text, so that only windows and no texts are collected.
     """
-    labelled = documents.where(F.col("text").rlike(_LETTER)).selectExpr("text", "lang AS label").dropna()
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substring("text", F.pmod(F.hash("text"), room) + 1, _EXCERPT_CHARS).cast("binary")
-    sample = balanced_sample(labelled, excerpt, sample_size)
-    excerpts = Ragged.from_rows([np.frombuffer(row.example, "u1") for row in sample], "u1")
-    return _train(excerpts, [row.label for row in sample], filters, steps)
+    lettered = documents.where(F.col("text").rlike(_LETTER))
+    labelled = lettered.selectExpr("binary(text) AS text", "lang AS label", "xxhash64(text) AS key").dropna()
+    sample, size = balanced_sample(labelled, sample_size), F.length("text")
+    draws = F.least(F.lit(math.ceil(steps * _BATCH_WINDOWS / max(sample.count(), 1))), size)
+    room = F.greatest(size - WINDOW + 1, F.lit(1))
+
+    def window(draw: Column) -> Column:
+        return F.substring("text", (F.pmod(F.xxhash64("key", draw), room) + 1).cast("int"), WINDOW)
+
+    # A text with copies in every partition is thinned out in two steps, so that no task receives them all.
+    salt = F.spark_partition_id() % math.isqrt(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    drawn = labelled.join(F.broadcast(sample), ["label", "key"]).select(
+        "label", "key", salt.alias("salt"), F.transform(F.sequence(F.lit(1), draws), window).alias("windows")
+    )
+    distinct = drawn.dropDuplicates(["label", "key", "salt"]).dropDuplicates(["label", "key"])
+    texts = distinct.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
+    windows = texts["windows"].combine_chunks()
+    names = texts["label"].take(windows.value_parent_indices()).to_pylist()
+    return _train(Ragged.from_binary(windows.flatten()), names, filters, steps)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

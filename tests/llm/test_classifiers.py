@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
+from dataclasses import replace
+from functools import partial
+from operator import getitem
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ledgermill.llm import language, queries, toxicity
+from ledgermill.llm.learning import is_held_out
 from ledgermill.llm.ragged import Ragged
+from ledgermill.sources import tables
 from tests.comparing import table_rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose, table
 
@@ -48,6 +55,34 @@ def test_the_whole_text_decides_the_language(spark, language_model):
     assert {row.doc_id: row.lang_pred for row in found} == {1: "bb", 2: "cc"}
 
 
+def test_training_reaches_every_part_of_a_long_text(spark):
+    # Each language has one text, in which every stretch repeats a letter of its own.
+    letters = {"aa": "abcdefghij", "bb": "klmnopqrst"}
+    rows = [(0, " ".join(letter * 5000 for letter in own), name) for name, own in letters.items()]
+    model = language.fit_language_model(table(spark, rows, LABELLED), steps=100)
+    probes = Ragged.from_binary(pa.array([letter * 30 for letter in "".join(letters.values())]))
+    assert (model.probabilities(probes)[range(20), [0] * 10 + [1] * 10] > 0.95).all()
+
+
+def test_languages_are_those_of_plain_loops_and_a_tie_goes_to_the_first(spark, language_model):
+    def logits(window: bytes) -> np.ndarray:
+        peaks = [
+            np.max([sum(map(getitem, kernel, window[start:])) for start in range(65 - len(kernel))], axis=0)
+            for kernel in language_model.kernels
+        ]
+        return np.maximum(np.hstack(peaks) + language_model.thresholds, 0) @ language_model.output + language_model.bias
+
+    texts = documents(spark, enumerate(["x", "KA sch", prose(1, 9, "aa") + prose(2, 6, "bb") + prose(3, 5, "cc")]))
+    for row in language.identify_language(texts, language_model).collect():
+        data = row.text.encode().lower()
+        parts = (len(data[at : at + 60]) * logits(data[at : at + 64].ljust(64)) for at in range(0, len(data), 60))
+        odds = np.exp(sum(parts) / len(data))
+        assert row.lang_pred == language_model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+    undecided = replace(language_model, output=0 * language_model.output, bias=0 * language_model.bias)
+    assert {row.lang_pred for row in language.identify_language(texts, undecided).collect()} == {"aa"}
+
+
 def test_odd_rows_get_a_language_or_none(spark, language_model):
     assert language_model.languages == tuple(SYLLABLES)
     rows = language.identify_language(documents(spark, odd_rows(), "score lang_pred"), language_model).collect()
@@ -110,12 +145,49 @@ def test_a_third_of_the_labels_on_copies_of_one_toxic_text_does_no_harm(spark, d
     assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
 
 
-def test_gradients_summed_on_the_executors_give_the_same_model(spark):
-    rows = [(seed, f"{prose(seed, 20)} {INSULT * (seed % 5 == 0)}", int(seed % 5 == 0)) for seed in range(100)]
-    corpus = table(spark, [*rows, (100, None, 0), (101, "", 1)], "doc_id long, text string, toxic int")
-    collected, summed = (toxicity.fit_toxicity_model(corpus, corpus, steps=3, collect_bytes=n) for n in (1 << 20, 0))
-    assert collected.weights.any() and summed.weights == pytest.approx(collected.weights)
-    assert summed.bias == pytest.approx(collected.bias)
+def test_shards_give_one_model_however_the_corpus_is_partitioned(spark, data_root):
+    corpus, labels = (tables.read(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    fit = partial(toxicity.fit_toxicity_model, labels=labels.where(~is_held_out()), shard_bytes=1 << 18)
+    model, again = fit(corpus), fit(corpus.repartition(7))
+    assert model.weights == pytest.approx(again.weights, abs=1e-6)
+    found = toxicity.score_toxicity(corpus.join(labels.where(is_held_out()), "doc_id"), model).collect()
+    clean, toxic = ([row.predicted for row in found if row.toxic == mark] for mark in (0, 1))
+    assert np.mean(toxic) >= 0.9 and np.mean(clean) <= 0.01
+
+
+def test_the_sample_bounds_the_rows_whatever_near_copies_there_are(spark, monkeypatch):
+    rows = [(seed, f"{prose(seed % 20, 200)} w{seed}", seed % 2) for seed in range(400)]
+    corpus = table(spark, rows, "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "_train", lambda features, examples, *_: examples.count())
+    assert 0 < toxicity.fit_toxicity_model(corpus, corpus, sample_size=12) <= 12
+
+
+def slots_by_hand(text: str | None) -> Counter:
+    spaced = "".join(" " if sign.isascii() and not sign.isalnum() else sign for sign in text or "")
+    codes, found = list(map(ord, f" {spaced.lower()} ")), Counter()
+    for start in range(len(codes)):
+        state = 0
+        for order, code in enumerate(codes[start : start + 6], 1):
+            state = (state ^ state >> 15 ^ code) * 0x9E3779B1 % 2**32
+            found.update([state >> 10] * (order >= 3))
+    return found
+
+
+def test_ratios_and_scores_are_those_of_plain_loops(spark):
+    rows = [(seed, f"{prose(seed, 9)} {INSULT * (seed % 4 == 0)}!", int(seed % 4 == 0)) for seed in range(60)]
+    corpus = table(spark, rows, "doc_id long, text string, toxic int")
+    model, counts = toxicity.fit_toxicity_model(corpus, corpus), [Counter(), Counter()]
+    for _, text, label in rows:
+        counts[label].update({slot: math.log2(1 + times) for slot, times in slots_by_hand(text).items()})
+    shares = [(seen.total() + 1) / (counts[0].total() + counts[1].total() + 2) for seen in counts]
+    slots = model.features.slots.tolist()
+    ratios = [math.log(counts[1][slot] / shares[1] + 2) - math.log(counts[0][slot] / shares[0] + 2) for slot in slots]
+    assert len(slots) > 10 and model.features.ratios == pytest.approx(ratios, rel=1e-5)
+    texts = documents(spark, enumerate([rows[0][1], rows[1][1], *ODD_TEXTS]))
+    for row in toxicity.score_toxicity(texts, model).collect():
+        times = slots_by_hand(row.text)
+        effects = (math.log2(1 + times[slot]) * ratios[at] * model.weights[at] for at, slot in enumerate(slots))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-sum(effects) - model.bias[0])), rel=1e-4)
 
 
 def test_an_insult_counts_anywhere_and_in_any_case(spark, toxicity_model):
