@@ -9,11 +9,12 @@ so pairs that can no longer reach a query's k-th best score are compacted away.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.ragged import Ragged
@@ -32,11 +33,15 @@ _CELL_KEYS = ("query_block", "candidate_block")
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each usable vector.
 
-    A vector so large that its scores could overflow a 64-bit integer is left out as well.
+    A component that does not fit a 64-bit integer once it is scaled raises an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fitting = usable_vectors(embeddings).where(F.aggregate(scaled, F.lit(0.0), lambda mass, x: mass + x * x) < 9.2e18)
-    return fitting.select("vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    too_large = F.raise_error(F.format_string("A component of vector %d does not fit 64 bits", "vec_id"))
+
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(too_large)
+
+    return usable_vectors(embeddings).select("vec_id", F.transform("embedding", whole).alias("vector"))
 
 
 def _vertical(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +61,7 @@ class ColumnarIndex:
         self._blocks, self._remaining = _vertical(vectors[:, self._order])
 
     def survivors(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, candidate and exact score of the pairs never ruled out. They hold each query's best ``k``."""
+        """Query, candidate and score of the pairs never ruled out. They hold each query's best ``k``."""
         queries, remaining = _vertical(vectors[:, self._order])
         k = min(k, self._blocks.shape[1])
         scores, floors = 0, np.full(len(vectors), -np.inf)
@@ -76,7 +81,7 @@ class ColumnarIndex:
             scores += np.einsum("pd,pd->p", queries[later, asking], self._blocks[later, found])
             alive = scores + remaining[later, asking] * self._remaining[later, found] >= floors[asking]
             asking, found, scores = asking[alive], found[alive], scores[alive]
-        return asking, found, scores.astype(np.int64)
+        return asking, found, scores
 
 
 def _search_cells(k: int, batch: pa.RecordBatch, cells: list[slice]) -> pa.RecordBatch:
@@ -88,15 +93,22 @@ def _search_cells(k: int, batch: pa.RecordBatch, cells: list[slice]) -> pa.Recor
             continue
         lists = Ragged.from_lists(rows["vector"])
         vectors = lists.padded(-(-lists.lengths.max(initial=1) // DIMENSION_BLOCKS) * DIMENSION_BLOCKS)
-        # Doubles multiply much faster, and are exact for integers of this size.
-        if np.square(vectors, dtype=float).sum(axis=1).max() < 2**52:
-            vectors = vectors.astype(float)
-        index, candidate_ids, queries = ColumnarIndex(vectors[~is_query]), ids[~is_query], np.flatnonzero(is_query)
+        rough, candidates, queries = vectors.astype(float), np.flatnonzero(~is_query), np.flatnonzero(is_query)
+        index, norms = ColumnarIndex(rough[candidates]), np.linalg.norm(rough, axis=1)
         for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
             # One more than k, as the query's own row may be among them.
-            asking, found, scores = index.survivors(vectors[some], k + 1)
-            hits = np.stack([ids[some][asking], candidate_ids[found], scores])
-            hits = hits[:, hits[0] != hits[1]]
+            asking, found, scores = index.survivors(rough[some], k + 1)
+            is_other = ids[some[asking]] != ids[candidates[found]]
+            asking, found = some[asking[is_other]], candidates[found[is_other]]
+            # Doubles are exact for sums of this size. The rare larger ones are worked out again in Python's integers.
+            is_exact = norms[asking] * norms[found] < 2**52
+            scores = np.where(is_exact, scores[is_other], 0).astype(np.int64)
+            for pair in np.flatnonzero(~is_exact):
+                score = math.sumprod(vectors[asking[pair]].tolist(), vectors[found[pair]].tolist())
+                if abs(score) >= 2**63:
+                    raise OverflowError(f"The score of {ids[asking[pair]]} and {ids[found[pair]]} does not fit 64 bits")
+                scores[pair] = score
+            hits = np.stack([ids[asking], ids[found], scores])
             hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
             best.append(hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k])
     return pa.record_batch(list(np.hstack(best)), names=["query_id", "vec_id", "score"])
@@ -107,7 +119,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
 
     Both inputs come from :func:`quantised`. A candidate with the query's own id is skipped, ties go to the smaller
     id, and a shorter vector counts as filled up with zeros. With fewer candidates than ``k`` all are returned, and
-    with none nothing. A block holds about ``block_values`` components.
+    with none nothing. A leading score beyond 64 bits raises an error. A block holds about ``block_values`` components.
     """
     sides = [checkpointed(side.select("vec_id", "vector")) for side in (queries, candidates)]
     counts = [1 + (side.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_values for side in sides]

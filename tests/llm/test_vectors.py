@@ -39,11 +39,20 @@ def search(spark, rows, **options):
 def test_search_is_exact_across_blocks_with_ties_and_odd_rows(spark, scale):
     vectors = dict(enumerate((np.random.default_rng(0).normal(size=(400, 19)) * scale).tolist(), -20))
     vectors |= dict.fromkeys(range(500, 530), vectors[0]) | {600: [], 605: [0.0] * 19, 610: [3.0], 611: [0.5] * 40}
+    vectors |= {615: [1.0, 0.0], 801: [2e7, 0.0]}
     rows = [(vec_id, vector, None) for vec_id, vector in [*vectors.items(), *enumerate(UNUSABLE, 700)]]
-    rows += [rows[20], (None, vectors[0], 1), (800, [1e300], 1)]
+    rows += [rows[20], (None, vectors[0], 1)]
     assert_rows(search(spark, rows, block_values=1500), best_by_all_pairs(vectors, 5))
 
 
+def test_large_vectors_are_ranked_until_a_value_really_overflows(spark):
+    vectors = {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [2.0**46, 1 - 2.0**46], 3: [1e9 + 0.3, 7.0], 5: [1e5, 1e5]}
+    assert_rows(search(spark, [(*entry, 0) for entry in vectors.items()]), best_by_all_pairs(vectors, 5))
+    for too_large in (1e300, 1e15):
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            search(spark, [(0, [1.0], 0), (1, [too_large], 0)]).collect()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_search_with_few_candidates(spark, count):
     vectors = {vec_id: [1.0 - vec_id, -0.3] for vec_id in range(count)}
