@@ -22,13 +22,23 @@ from ledgermill.llm.tasks import struct_of, text_function, with_fields
 from ledgermill.operators.joins import BROADCAST_BYTES, look_up, salted_join
 from ledgermill.workspace import checkpointed, stored
 
-# Tags, and words in a class, id or role, by which authors mark what surrounds an article.
+# Tags by which authors mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words of a class, id or role for what an article is interrupted or followed by. It differs from page to page.
+_INSERT_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts breadcrumb breadcrumbs comment comments complementary contentinfo "
+    "footer menu nav navbar navigation newsletter notice pagination promo related replies reply share sidebar "
+    "sponsored subscribe".split()
+)
+# Words that name the frame of a page, but inside an article may as well be its subject.
+_FRAME_WORDS = frozenset(
+    "alert aside banner consent cookie cookies copyright disclaimer foot gdpr header masthead modal popup sharing side "
+    "social sponsor toolbar topbar widget".split()
+)
+# Words that say only where or what shape such a block is.
+_FILLER_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container inline item js left links list main page panel posts "
+    "reader right section site slot stories top unit user wrap wrapper".split()
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -42,25 +52,34 @@ def _is_bulk(element: Element, page: Page) -> bool:
     return 2 * (element.chars - element.link_chars) > page.root.chars - page.root.link_chars
 
 
+def _is_named_as_clutter(element: Element, in_content: bool) -> bool:
+    """Whether one of its names says so in all its words. ``ad-slot`` does; ``has-ads`` and ``related-work`` do not."""
+    for name in " ".join(_NAMES.findall(element.attributes)).split():
+        words = {word.lower() for word in _WORD.findall(name)} - _FILLER_WORDS
+        if words and not words - _INSERT_WORDS - _FRAME_WORDS and (not in_content or words & _INSERT_WORDS):
+            return True
+    return False
+
+
 def _is_clutter(element: Element, page: Page, in_content: bool) -> bool:
     if element.tag in ("html", "body") or element.has_title and _is_bulk(element, page):
         return False
     if element.has_story:
         return element.tag in _CLUTTER_TAGS - {"form"}
-    names = {element.tag}
-    if element.attributes and (element.is_block or not in_content):
-        names.update(word.lower() for word in _WORD.findall(" ".join(_NAMES.findall(element.attributes))))
-    if element.tag in _CLUTTER_TAGS or names & _CLUTTER_WORDS or _HIDDEN.search(element.attributes):
+    if element.tag in _CLUTTER_TAGS or _HIDDEN.search(element.attributes):
+        return True
+    if element.attributes and (element.is_block or not in_content) and _is_named_as_clutter(element, in_content):
         return True
     is_menu = element.is_block and element.links > 2 and element.link_chars > 0.8 * element.chars
-    return not in_content and is_menu or "header" in names and not (in_content and element.has_title)
+    return not in_content and (is_menu or element.tag == "header")
 
 
 def _titled_container(page: Page, deleted: list[bool]) -> list[Element]:
-    """The innermost plain container that holds a title and most of the remaining text besides titles, if any."""
-    in_title = page.covered(element for element in page.elements if element.tag == "h1")
-    counted = (piece.strip() if piece and not any(out) else "" for piece, *out in zip(page.pieces, deleted, in_title))
-    before = list(accumulate(map(len, counted), initial=0))
+    """The innermost plain container with a title and most of the remaining paragraphs, or else of all other text."""
+    in_title, in_paragraph = (page.covered(each for each in page.elements if each.tag == tag) for tag in ("h1", "p"))
+    sizes = [len(piece.strip()) if piece and not any(out) else 0 for piece, *out in zip(page.pieces, deleted, in_title)]
+    of_paragraphs = [size * inside for size, inside in zip(sizes, in_paragraph)]
+    before = list(accumulate(of_paragraphs if any(of_paragraphs) else sizes, initial=0))
     return [
         element
         for element in page.elements

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgermill.llm import queries
 from ledgermill.llm.markup import Page
 from ledgermill.llm.templates import extract_main_text, main_text, site_templates
+from ledgermill.sources import tables
 from tests.comparing import assert_rows, table_rows
 from tests.llm.corpus import prose, table
 
@@ -34,6 +38,10 @@ PAGES = "page_id long, url string, html string"
         ("<div><a>one</a> | <a>two</a> | <a>three</a></div><p>see <a>this</a>", "see this"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", "a\nb\nc\nd\ne\nf"),
         ('<p hidden>a<p style="display: none">b<p title="well hidden">c</i></div>', "c"),
+        ('<article><p id="side-effects">a<p id="related-work">b<p id="social-history">c<p id=cookies>d', "a\nb\nc\nd"),
+        ('<article class="post category-social"><h2>T</h2><p>a<p class="share-buttons">tell</article>', "T\na"),
+        ('<div class="content has-sidebar"><h2>T</h2><p>a</div><div class="x left_sidebar">more</div>', "T\na"),
+        ("<article><header><h2>Title</h2><p>Lead.</p></header><p>Body.</p></article>", "Title\nLead.\nBody."),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>a<script>never closed<p>b", "a"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
@@ -93,11 +101,38 @@ def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages, site_templates(pages)).collect() == []
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_sample_pages_give_exactly_their_articles(spark, data_root, scale):
+def test_subtrees_are_counted_as_plain_loops_do(spark, sample_dir):
+    stories, counts = defaultdict(list), defaultdict(Counter)
+    for row in table_rows(sample_dir, "pages"):
+        page, host = Page(row["html"]), urlsplit(row["url"]).hostname.removeprefix("www.")
+        stories[host, main_text(page)].append(sorted({each.subtree for each in page.elements if each.is_block}))
+    for (host, _), copies in stories.items():
+        counts[host].update(min(copies))
+    pages = Counter(host for host, _ in stories)
+    seen = [(host, subtree, count) for host in counts for subtree, count in counts[host].items()]
+    templates = site_templates(tables.read(spark, sample_dir, "pages"), frequent=(2, 0.2), recurring=3)
+    assert_rows(templates.recurring, [(host, subtree) for host, subtree, count in seen if count >= 3])
+    frequent = [(host, subtree) for host, subtree, count in seen if count >= max(2, 0.2 * pages[host])]
+    assert frequent
+    assert_rows(templates.lists.selectExpr("host", "explode(frequent)"), frequent)
+
+
+def articles(data_dir) -> list[tuple]:
     expected = []
-    for row in table_rows(data_root / scale, "pages"):
+    for row in table_rows(data_dir, "pages"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((row["page_id"], row["url"], text, len(text)))
-    assert_rows(queries.page_texts(spark, str(data_root / scale)), expected)
+    return expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_sample_pages_give_exactly_their_articles(spark, data_root, scale):
+    assert_rows(queries.page_texts(spark, str(data_root / scale)), articles(data_root / scale))
+
+
+def test_sample_pages_need_neither_telling_tags_nor_class_names(spark, sample_dir):
+    unnamed = F.regexp_replace("html", ' (class|id)="[^"]*"', "")
+    plain = F.regexp_replace(unnamed, r"<(/?)(article|aside|footer|header|main|nav)\b", "<$1div")
+    pages = tables.read(spark, sample_dir, "pages").withColumn("html", plain)
+    assert_rows(extract_main_text(pages, site_templates(pages)), [row[:3] for row in articles(sample_dir)])
