@@ -26,24 +26,41 @@ def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: Column
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` finds toxic. Without labels everything stays."""
+    """Drop what a classifier trained on ``labels`` finds toxic. Without labels everything stays.
+
+    A text of any length is judged whole, and repeated rows fare alike. A null or empty text gets the score of one
+    without any telling n-gram.
+    """
     model = toxicity.fit_toxicity_model(docs, tables.read(spark, sf_dir, "labels").where(~is_held_out()))
     return _kept(docs, lambda texts: toxicity.score_toxicity(texts, model), F.col("predicted") == 0)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not likely enough in any one language of the corpus."""
+    """Drop texts that are null, have no letter, or are not likely enough in any one language of the corpus.
+
+    A text of any length is judged whole, and repeated rows fare alike. If there is no ``lang`` to learn from, nothing
+    can be judged and everything stays.
+    """
     model = language.fit_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs
     return _kept(docs, lambda texts: language.identify_language(texts, model), F.col("score") >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep the least id of each group that is linked by sharing 80% of five-word shingles.
+
+    A text of any length is compared whole. A null or blank one links with nothing and stays, and of a repeated row
+    one copy stays.
+    """
     return minhash.drop_near_duplicates(docs, minhash.MinHash(words=5, percent=80))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, with its token ids and their checksum, per piece of a document in a sequence of 4,096 tokens."""
+    """One row, with its token ids and their checksum, per piece of a document in a sequence of 4,096 tokens.
+
+    A long text is cut into several pieces, a null or empty one is just the end id, and a repeated row is packed again.
+    """
     pieces = packing.pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

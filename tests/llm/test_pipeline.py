@@ -5,8 +5,8 @@ from __future__ import annotations
 import corpus_pipeline
 from ledgermill.sources import tables
 from ledgermill.workspace import stored
-from tests.comparing import table_rows
-from tests.llm.corpus import table
+from tests.comparing import assert_rows, table_rows
+from tests.llm.corpus import odd_rows, table
 from tests.llm.test_minhash import groups_by_all_pairs
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,3 +36,14 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(tables.path(str(tmp_path), "documents"))
     table(spark, [], "doc_id long, toxic int").write.parquet(tables.path(str(tmp_path), "labels"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_odd_rows_without_any_label_or_language_reach_the_packing(spark, tmp_path):
+    table(spark, [], "doc_id long, toxic int").write.parquet(tables.path(str(tmp_path), "labels"))
+    rows = [(*row, None, None, None) for row in odd_rows()]
+    docs = table(spark, rows, DOCUMENTS)
+    for (name, stage), expected in zip(corpus_pipeline.STAGES, [rows, rows, set(rows)]):
+        docs = stored(stage(spark, docs, str(tmp_path)), name)
+        assert_rows(docs, expected)
+    pieces = [piece.doc_id for piece in corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()]
+    assert set(pieces) == {row[0] for row in rows} and len(pieces) > len(rows) + 10
