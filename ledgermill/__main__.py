@@ -1,4 +1,4 @@
-"""Command line: ``run`` the batch job, or write one ``query`` over a data folder to Parquet."""
+"""Command line: ``run`` the batch job or one of its repairs, or write one ``query`` over a data folder to Parquet."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 
 from ledgermill.analytics import queries as analytics
 from ledgermill.models import queries as models
@@ -14,6 +16,9 @@ from ledgermill.plans import queries as plans
 from ledgermill.quality import queries as quality
 from ledgermill.session import build_session
 from ledgermill.sinks.parquet import replace_table
+from ledgermill.sinks.staging import StagingTable
+
+_JOBS = {"run": job.run, "republish": job.republish, "replay": job.replay_rejects, "retract": job.retract}
 
 
 def _queries() -> dict[str, Callable]:
@@ -25,16 +30,8 @@ def _queries() -> dict[str, Callable]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="ledgermill",
-        description=__doc__,
-        epilog="@FILE stands for the arguments in that file, one per line, which makes it a run profile.",
-        fromfile_prefix_chars="@",
-    )
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    run = commands.add_parser("run", help="ingest deliveries and publish the company-year table")
+def _job_options() -> argparse.ArgumentParser:
+    run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--archive-folder", help="folder of deliveries, searched at any depth")
     run.add_argument("--archive-file", help="one delivery; used if no folder is given")
     run.add_argument("--landing-table", help="Parquet table that holds the landing area, one row per file")
@@ -48,6 +45,33 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--extract-file", help="the CSV extract: a file with a header row, or a folder of them")
     run.add_argument("--versioned-output", action="store_true", help="publish to a new folder inside the output path")
     run.add_argument("--kept-releases", type=int, metavar="N", help="report all earlier releases but N as expired")
+    run.add_argument("--totals-path", help="store control totals here, and publish only if they add up")
+    run.add_argument("--company-buckets", type=int, metavar="N", help="publish from a copy of staging in N buckets")
+    run.add_argument("--rows-per-range", type=int, metavar="N", help="rewrite only the touched ranges of N output rows")
+    return run
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="ledgermill",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, one per line, which makes it a run profile.",
+        fromfile_prefix_chars="@",
+    )
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    settings = [_job_options()]
+    commands.add_parser("run", parents=settings, help="ingest deliveries and publish the company-year table")
+    commands.add_parser("republish", parents=settings, help="publish staging as it is")
+    commands.add_parser("replay", parents=settings, help="repair quarantined filings and add them to staging")
+    retract = commands.add_parser("retract", parents=settings, help="withdraw some days' deliveries and publish again")
+    retract.add_argument("--first-day", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    retract.add_argument("--last-day", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
+    retract.add_argument("--skip-undated", action="store_true", help="keep rows that have no time of delivery")
+
+    restore = commands.add_parser("restore", help="make an earlier version of staging the latest again")
+    restore.add_argument("--staging-path", required=True, help="staging folder")
+    restore.add_argument("--version", type=int, required=True, help="number of the version to go back to")
 
     query = commands.add_parser("query", help="write a report, an analysis or a step of the job to Parquet")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="one of: %(choices)s")
@@ -62,14 +86,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("ledgermill").setLevel(logging.INFO)
-    if options.pop("command") == "query":
+    command = options.pop("command")
+    if command == "query":
         replace_table(_queries()[options["name"]](build_session(), options["data_dir"]), options["output_path"])
-        return
-    try:
-        settings = job.JobSettings(**options)
-    except ValueError as error:
-        parser.error(str(error))
-    job.run(build_session(), settings)
+    elif command == "restore":
+        StagingTable(build_session(), options["staging_path"]).restore(options["version"])
+    else:
+        names = {setting.name for setting in fields(job.JobSettings)} & options.keys()
+        try:
+            settings = job.JobSettings(**{name: options.pop(name) for name in names})
+        except ValueError as error:
+            parser.error(str(error))
+        _JOBS[command](build_session(), settings, **options)
 
 
 if __name__ == "__main__":

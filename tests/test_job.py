@@ -192,6 +192,10 @@ def test_the_command_line_takes_a_profile(spark, settings, sample_dir, tmp_path)
     )
     main(["run", f"@{tmp_path}/profile"])
     assert spark.read.parquet(settings.output_path).count() == 3
+    main(["retract", f"@{tmp_path}/profile", "--first-day=1900-01-01", "--last-day=2999-12-31"])
+    assert spark.read.parquet(settings.output_path).isEmpty()
+    main(["restore", "--staging-path", settings.staging_path, "--version=1"])
+    assert read_staging(spark, settings.staging_path).count() == 5
     main(["query", "filing_delays", "--data-dir", sample_dir, "--output-path", f"{tmp_path}/delays"])
     assert "median_days" in spark.read.parquet(f"{tmp_path}/delays").columns
 
