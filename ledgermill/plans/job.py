@@ -253,6 +253,7 @@ def run(spark: SparkSession, settings: JobSettings) -> Release:
 
 def republish(spark: SparkSession, settings: JobSettings) -> Release:
     """Publish staging as it is, such as after a replay or a restore, without looking for deliveries."""
+    storage.check_reachable(spark, settings.staging_path, must_exist=True)
     return _Run(spark, settings).release()
 
 

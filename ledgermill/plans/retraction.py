@@ -46,7 +46,9 @@ class Retraction:
         return dated.where(F.to_date("delivered_at").between(self.first_day, self.last_day))
 
     def _meets_zone(self) -> Column:
-        return (F.to_date("delivered_at.high") >= self.first_day) & (F.to_date("delivered_at.low") <= self.last_day)
+        """A day is allowed on either side, as the zone of a column with a time zone is kept in UTC."""
+        earliest, latest = F.date_sub("delivered_at.low", 1), F.date_add("delivered_at.high", 1)
+        return (latest >= self.first_day) & (earliest <= self.last_day)
 
     def _faulty(self, staging: Snapshot) -> DataFrame:
         if not self.skip_undated and (undated := staging.files.agg(F.sum("delivered_at.nulls")).first()[0]):
@@ -62,6 +64,7 @@ class Retraction:
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Withdraw the rows, and return all that the quarantine then holds of these days."""
+        storage.check_reachable(spark, self.staging_path, must_exist=True)
         table = StagingTable(spark, self.staging_path)
         table.delete(self._faulty, WITHDRAW)
         self._fill_quarantine(table)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,10 @@ def test_a_location_that_cannot_be_opened_is_named_before_anything_is_written(sp
     with pytest.raises(OSError, match=f"Cannot open {re.escape(path)}"):
         job.run(spark, replace(settings, merge=True, **{name: path}))
     assert set(tmp_path.rglob("*")) == before
+
+
+def test_a_mistyped_staging_path_does_not_publish_an_empty_table(spark, settings, tmp_path):
+    for repair in (job.republish, partial(job.retract, first_day=date.min, last_day=date.max)):
+        with pytest.raises(FileNotFoundError, match=settings.staging_path):
+            repair(spark, settings)
+    assert not (tmp_path / "financials").exists()
