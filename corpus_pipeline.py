@@ -61,7 +61,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A long text is cut into several pieces, a null or empty one is just the end id, and a repeated row is packed again.
     """
-    pieces = packing.pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    # The stages before have filled the executors' heaps, which leaves the tokenizer little room beside them.
+    pieces = packing.pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"), end_id=2, frugal=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

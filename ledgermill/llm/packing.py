@@ -8,6 +8,7 @@ of the ranges are collected, so that each range knows where it starts. Texts are
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.ragged import Ragged, mix, offsets_of
+from ledgermill.llm.tasks import batches_of, release_memory
 from ledgermill.llm.tokens import TextEncoder, shared_encoder
 from ledgermill.workspace import stored
 
@@ -27,6 +29,7 @@ _FEATURE_BITS = 9
 # Copies share a point. These further bits of the sort key spread them over ranges, and it still fits a double.
 _SPREAD_BITS = 16
 _TOKENS_PER_VOTE = 512
+_FRUGAL_BYTES = 2 << 20
 _PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -58,9 +61,11 @@ def _points(ids: Ragged) -> np.ndarray:
 
 
 def _encode(
-    encoder: Callable[[], TextEncoder], end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], TextEncoder], end_id: int, frugal: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for doc_ids, ids in encoder().encode_documents(batches, end_id):
+        if frugal:
+            release_memory()
         curve = hilbert_keys(_points(ids), AXIS_BITS)
         yield pa.record_batch({"doc_id": doc_ids, "curve": curve, "doc_tokens": ids.lengths, "ids": ids.to_binary()})
 
@@ -107,7 +112,12 @@ def _cut_range(starts: np.ndarray, length: int, batches: Iterator[pa.RecordBatch
 
 
 def pack_along_curve(
-    documents: DataFrame, tokenizer_file: str, end_id: int, length: int = 4096, ranges: int | None = None
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    length: int = 4096,
+    ranges: int | None = None,
+    frugal: bool = False,
 ) -> DataFrame:
     """One row per piece of a document in a sequence. All sequences but the last are full.
 
@@ -115,14 +125,16 @@ def pack_along_curve(
     as little-endian 32-bit integers, and its ``offset`` in the sequence ``sequence_id``, which counts from 0. Every
     document ends in ``end_id``, so a null or empty text is one id. Each repeated row is packed, null ids too; ties
     on the curve go by a hash of the id; other columns are ignored. The result is the same for any number of
-    ``ranges``, which defaults to the number of shuffle partitions.
+    ``ranges``, which defaults to the number of shuffle partitions. A ``frugal`` run encodes in small batches and
+    frees memory after each, which takes somewhat more time.
     """
     spark = documents.sparkSession
-    encode = partial(_encode, shared_encoder(spark, tokenizer_file), end_id)
+    encode = partial(_encode, shared_encoder(spark, tokenizer_file), end_id, frugal)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     encoded = texts.mapInArrow(encode, "doc_id long, curve long, doc_tokens long, ids binary")
     place = F.shiftleft("curve", _SPREAD_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << _SPREAD_BITS))
-    placed = stored(encoded.select(place.cast("double").alias("place"), "doc_id", "doc_tokens", "ids"), "encoded")
+    with batches_of(spark, _FRUGAL_BYTES) if frugal else nullcontext():
+        placed = stored(encoded.select(place.cast("double").alias("place"), "doc_id", "doc_tokens", "ids"), "encoded")
 
     ranged = _in_ranges(placed, ranges or int(spark.conf.get("spark.sql.shuffle.partitions")))
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())

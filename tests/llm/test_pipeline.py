@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
+from ledgermill.llm.packing import pack_along_curve
+from ledgermill.llm.tasks import batches_of
+from ledgermill.llm.tokens import tokenizer_path
 from ledgermill.sources import tables
 from ledgermill.workspace import stored
 from tests.comparing import assert_rows, table_rows
-from tests.llm.corpus import odd_rows, table
+from tests.llm.corpus import documents, odd_rows, table
 from tests.llm.test_minhash import groups_by_all_pairs
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,3 +52,19 @@ def test_odd_rows_without_any_label_or_language_reach_the_packing(spark, tmp_pat
         assert_rows(docs, expected)
     pieces = [piece.doc_id for piece in corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()]
     assert set(pieces) == {row[0] for row in rows} and len(pieces) > len(rows) + 10
+
+
+def test_frugal_packing_takes_small_batches_and_changes_no_piece_or_setting(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        texts = spark.range(0, 1000, numPartitions=1).selectExpr("repeat('x', 1000) AS text")
+        return max(row.size for row in texts.mapInArrow(sizes, "size long").collect())
+
+    with batches_of(spark, 50_000):
+        assert largest_batch() < 100_000
+    docs = documents(spark, odd_rows())
+    plain = pack_along_curve(docs, tokenizer_path("word_bpe_49k.json"), end_id=2).collect()
+    assert_rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).drop("ids_crc32"), plain)
+    assert largest_batch() > 1_000_000
