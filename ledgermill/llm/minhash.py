@@ -7,6 +7,8 @@
 3. A star misses links between members that are both far from its centre. So in a bucket that still spans several
    components, each member outside the main one becomes a centre too, and its signature picks its spokes. This
    step costs a bucket's members times those outsiders; it runs in bounded tiles and emits only likely edges.
+4. Pages of one template crowd a bucket without being linked, so that nearly all are outsiders. The members of such
+   buckets are dealt anew by their rarest shingles, which loses no link, and step 3 runs on those small buckets.
 
 Every edge is confirmed on the full shingle sets, for which only the texts of candidates are shuffled.
 """
@@ -14,9 +16,9 @@ Every edge is confirmed on the full shingle sets, for which only the texts of ca
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.buckets import TILE_KEYS, in_blocks, shared_buckets, tiled
+from ledgermill.llm.prefixes import WITNESSES, may_link, prefix_buckets
 from ledgermill.llm.ragged import GOLDEN, Ragged, hash_spans, lower_ascii, mix, run_starts, word_bounds
 from ledgermill.llm.tasks import SLICE_BYTES, map_groups, struct_of, text_function, with_fields
 from ledgermill.operators.components import connected_components
-from ledgermill.operators.joins import possibly_in, salted_join
+from ledgermill.operators.joins import look_up, possibly_in, salted_join
 from ledgermill.workspace import checkpointed, stored
 
 BLOCK_ROWS = 1024
+CROWD_ROWS = 256
 
 _SPOKES_PER_BATCH = 32
 
@@ -131,42 +135,80 @@ def _first_stars(members: DataFrame, scheme: MinHash) -> DataFrame:
     return ends.distinct().withColumn("component", F.col("doc_id"))
 
 
-def _stars_in_tiles(scheme: MinHash, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
-    column = {name: batch[name].to_numpy() for name in batch.schema.names if name != "signature"}
+def _spoke_picker(scheme: MinHash, batch: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Picks the rows that are likely to link with a hub. A pair that shares several buckets is left to the first."""
     signatures = Ragged.from_binary(batch["signature"]).values.reshape(-1, scheme.bins)
-    components, sizes, blocks = column["component"], column["n_shingles"], column["block"]
+
+    def likely(hub: int, spokes: np.ndarray) -> np.ndarray:
+        return spokes[(signatures[spokes] == signatures[hub]).sum(axis=1, dtype="u2") >= scheme.least_agreement]
+
+    if "place" in batch.schema.names:
+        rarer = batch["rarer"].flatten().to_numpy().reshape(-1, WITNESSES)
+        is_due = partial(may_link, scheme.percent, batch["n_shingles"].to_numpy(), batch["place"].to_numpy(), rarer)
+        return lambda hub, spokes: likely(hub, spokes[is_due(hub, spokes)])
+    bands = batch["band"].to_numpy()
+
+    def in_first_band(hub: int, spokes: np.ndarray) -> np.ndarray:
+        spokes = likely(hub, spokes)
+        equal = (signatures[spokes] == signatures[hub]).reshape(-1, scheme.bands, scheme.rows)
+        return spokes[equal.all(axis=2).argmax(axis=1) == bands[hub]]
+
+    return in_first_band
+
+
+def _stars_in_tiles(scheme: MinHash, party: str, batch: pa.RecordBatch, tiles: list[slice]) -> pa.RecordBatch:
+    ids, parties, sizes, blocks = (batch[name].to_numpy() for name in ("doc_id", party, "n_shingles", "block"))
+    alone, pick = batch["low_block"].to_numpy() == batch["high_block"].to_numpy(), _spoke_picker(scheme, batch)
     rows, centres = [], []
     for tile in tiles:
         members = np.arange(tile.start, tile.stop)
-        names, counts = np.unique(components[tile], return_counts=True)
-        settled = components[tile] == names[counts.argmax()]
-        alone = column["low_block"][tile.start] == column["high_block"][tile.start]
+        names, counts = np.unique(parties[tile], return_counts=True)
+        settled = parties[tile] == names[counts.argmax()]
         hubs = members[~settled]
         edges = np.zeros((len(hubs), len(members)), bool)
         for hub, of_hub in zip(hubs, edges):
             fitting = 100 * np.minimum(sizes[tile], sizes[hub]) >= scheme.percent * np.maximum(sizes[tile], sizes[hub])
-            due = (settled | (members > hub)) & (alone | (blocks[tile] != blocks[hub]))
-            spokes = members[fitting & due & (components[tile] != components[hub])]
-            equal = signatures[spokes] == signatures[hub]
-            likely = equal.sum(axis=1, dtype="u2") >= scheme.least_agreement
-            # A pair that shares several buckets is left to the first of them.
-            first_bands = equal[likely].reshape(-1, scheme.bands, scheme.rows).all(axis=2).argmax(axis=1)
-            of_hub[spokes[likely][first_bands == column["band"][hub]] - tile.start] = True
+            due = (settled | (members > hub)) & (alone[hub] | (blocks[tile] != blocks[hub]))
+            of_hub[pick(hub, members[fitting & due & (parties[tile] != parties[hub])]) - tile.start] = True
         used, reached = hubs[edges.any(axis=1)], np.flatnonzero(edges.any(axis=0))
         rows += [*used, *members[reached]]
-        centres += [None] * len(used) + [column["doc_id"][hubs[edges[:, spoke]]] for spoke in reached]
+        centres += [None] * len(used) + [ids[hubs[edges[:, spoke]]] for spoke in reached]
     stars = batch.select([*TILE_KEYS, "doc_id", "component"]).take(pa.array(rows, pa.int64()))
     return stars.append_column("centres", pa.array(centres, pa.list_(pa.int64())))
 
 
-def _further_stars(members: DataFrame, sets: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
-    unsettled = in_blocks(members, "doc_id", "component", block_rows)
+def _further_stars(members: DataFrame, party: str, sets: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
+    """Stars between the members of a bucket that differ in the column ``party``."""
+    unsettled = in_blocks(members, "doc_id", party, block_rows)
     tiles = tiled(unsettled.join(sets.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id"))
     schema = "bucket long, low_block long, high_block long, doc_id long, component long, centres array<long>"
-    stars = map_groups(tiles, TILE_KEYS, partial(_stars_in_tiles, scheme), schema)
+    stars = map_groups(tiles, TILE_KEYS, partial(_stars_in_tiles, scheme, party), schema)
     return stars.select(F.xxhash64(*TILE_KEYS).alias("batch"), "doc_id", "centres", "component")
 
 
+def _shingle_lists(scheme: MinHash, texts: Ragged) -> pa.Array:
+    return Ragged.from_rows([shingles.view("i8") for shingles in scheme.shingle_sets(texts)], "i8").to_lists()
+
+
+def _without_crowds(members: DataFrame, texts: DataFrame, scheme: MinHash, crowd_rows: int) -> dict[str, DataFrame]:
+    """The buckets to search, by the column that tells which of their members need not meet.
+
+    Those with more than ``crowd_rows`` members outside their main component are replaced by buckets of rare shingles.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    outsiders = sizes.groupBy("bucket").agg((F.sum("count") - F.max("count")).alias("outsiders"))
+    crowded = checkpointed(outsiders.where(F.col("outsiders") > crowd_rows))
+    if crowded.isEmpty():
+        return {"component": members}
+    marked = checkpointed(look_up(members, crowded, ["bucket"], "doc_id"))
+    crowd = checkpointed(marked.where("outsiders IS NOT NULL").select("doc_id", "component").distinct())
+    shingles = text_function(partial(_shingle_lists, scheme), "array<long>")("text").alias("elements")
+    of_crowd = possibly_in(texts, crowd, ["doc_id"]).join(crowd.hint("merge"), "doc_id").distinct()
+    sets = of_crowd.select(F.xxhash64("doc_id", "text").alias("set_id"), "doc_id", "component", shingles)
+    sparse = marked.where("outsiders IS NULL").drop("outsiders")
+    return {"component": sparse, "party": prefix_buckets(sets, scheme.percent)}
+
+
 def _root(parents: dict[int, int], node: int) -> int:
     while node in parents:
         parents[node] = parents.get(parents[node], parents[node])
@@ -213,12 +255,15 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged_into", "component")).drop("merged_into")
 
 
-def near_duplicate_groups(documents: DataFrame, scheme: MinHash = MinHash(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, scheme: MinHash = MinHash(), block_rows: int = BLOCK_ROWS, crowd_rows: int = CROWD_ROWS
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``kept``.
 
     Words are the runs between ASCII white space in the whole ``text``, with A to Z in lower case. A text with fewer
     words than a shingle is one shingle. A null or blank text, or a row without an id, links with nothing and is
-    kept. Rows that share an id are one document that has all their links. Other columns are ignored.
+    kept. Rows that share an id are one document that has all their links. Other columns are ignored. ``block_rows``
+    and ``crowd_rows`` only decide how the work is split.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = text_function(partial(_sketch, scheme), "struct<n_shingles: long, fingerprint: binary, signature: binary>")
@@ -234,7 +279,9 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHash = MinHash(), blo
     links = _confirmed(_first_stars(members, scheme), texts, scheme).union(copies.select("one", "other"))
     first = connected_components(links, "one", "other")
     placed = _merged(members.drop("centre", "members", "n_shingles").withColumn("component", F.col("doc_id")), first)
-    further = _confirmed(_further_stars(checkpointed(placed), sets, scheme, block_rows), texts, scheme)
+    buckets = _without_crowds(checkpointed(placed), texts, scheme, crowd_rows)
+    stars = (_further_stars(rows, party, sets, scheme, block_rows) for party, rows in buckets.items())
+    further = _confirmed(reduce(lambda one, other: one.union(other), stars), texts, scheme)
     components = connected_components(further.union(first), "one", "other")
 
     rows = _merged(sketches.selectExpr("doc_id", "n_shingles", "doc_id AS component"), components)

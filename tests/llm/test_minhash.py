@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,8 @@ def numbered(start: int, count: int) -> list[str]:
     return [f"w{number}" for number in range(start, start + count)]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_chains_borderline_crowds_and_odd_rows(spark, width):
+@pytest.mark.parametrize(("width", "crowd_rows"), [(2, 1000), (5, 1000), (2, 8), (5, 0)])
+def test_chains_borderline_crowds_and_odd_rows(spark, width, crowd_rows):
     draw = random.Random(width)
     texts = [numbered(8 * step, 100) for step in range(25)]
     texts += [numbered(1000, 80) + numbered(10_000 + 100 * own, draw.randint(8, 30)) for own in range(60)]
@@ -49,10 +49,23 @@ def test_chains_borderline_crowds_and_odd_rows(spark, width):
     draw.shuffle(texts)
     rows = [*enumerate(map(" ".join, texts), -5), *odd_rows(), *odd_rows(9100)]
     rows += [(9000, "same text"), (9500, "É"), (9501, "é")]
-    found = near_duplicate_groups(documents(spark, rows, "bucket component kept salt"), MinHash(width), block_rows=16)
+    given = documents(spark, rows, "bucket component kept salt party place")
+    found = near_duplicate_groups(given, MinHash(width), block_rows=16, crowd_rows=crowd_rows)
     assert_rows(found, groups_by_all_pairs(rows, width))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    """All share a bucket and three quarters of their words. Each of the last ten is a near copy of a page."""
+    pages = [numbered(0, 75) + numbered(100 * page, 25) for page in range(1, 2001)]
+    texts = documents(spark, enumerate(map(" ".join, pages + [[*page, "more"] for page in pages[:10]])))
+    members = texts.selectExpr("doc_id", "0 AS band", "0L AS bucket", "doc_id AS component")
+    meeting = set()
+    for party, rows in minhash._without_crowds(members, texts, MinHash(2), minhash.CROWD_ROWS).items():
+        for _, bucket in groupby(sorted(rows.select("bucket", "doc_id", party).collect()), lambda row: row.bucket):
+            meeting |= {(a.doc_id, b.doc_id) for a, b in combinations(bucket, 2) if a[party] != b[party]}
+    assert meeting == {(page, 2000 + page) for page in range(10)}
+
+
 def test_a_huge_star_has_few_copies_of_its_centre_and_short_batches(spark):
     centre = "named_struct('n_shingles', 9, 'doc_id', 0L) AS centre"
     members = spark.range(250_000).selectExpr("id AS doc_id", "9 AS n_shingles", "250000 AS members", centre)
