@@ -8,8 +8,8 @@ have one each. The network predicts the class by two small softmaxes, and the co
 rarer tokens share the last class, and their counts stay in a table that scoring joins. Only tokens seen once or never
 are spelt out by a byte bigram model, so that every token has a probability.
 
-Training takes one pass over all tokens, in a few turns: each partition improves a copy of the network on its share
-of the turn's documents, and Spark averages the copies.
+Training takes one pass over all tokens, in a few turns. A hash deals the documents to the turns, and within a turn to
+shards of a fixed size and order. Each shard improves a copy of the network, and Spark averages the copies.
 """
 
 from __future__ import annotations
@@ -281,20 +281,6 @@ class MaskedModel:
         of_classes = WindowNetwork(self.weights).log_probabilities(tokens.contexts, classes)
         return Ragged(scores + of_classes, tokens.offsets), scores[tokens.rare]
 
-    def token_scores(self, texts: Ragged) -> Ragged:
-        """The log-probability of every token of each text, given its neighbours.
-
-        Rare tokens are looked up by a Spark job, so tasks cannot call this.
-        """
-        tokens, tail = self.vocabulary.read(texts), self.vocabulary.tail
-        scores, spelt = self.spelt_scores(tokens)
-        if tail is not None and len(spelt):
-            rare = pa.table({"place": tokens.rare, "token": tokens.rare_hashes, "spelt": spelt})
-            known = tail.join(F.broadcast(tail.sparkSession.createDataFrame(rare)), "token")
-            gains = known.selectExpr("place", "counted - spelt AS gain").toArrow()
-            scores.values[gains["place"].to_numpy()] += gains["gain"].to_numpy()
-        return scores
-
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in (portion for batch in batches for portion in Ragged.from_binary(batch["text"]).slices(1 << 24)):
@@ -320,13 +306,34 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(frequent["token"].to_numpy().view("u8"), frequent["uses"].to_numpy(), rare_uses, tail, tail_uses)
 
 
-def _train_partition(
+def _shards(texts: DataFrame, turn: int, turns: int, shards: int) -> DataFrame:
+    """The texts of one turn, a partition per shard. The id is hashed too, so that copies of a text are spread."""
+    drawn = texts.where("octet_length(text) > 0").select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    due = drawn.where(F.pmod(F.shiftright("draw", 32), F.lit(turns)) == turn)
+    dealt = due.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+    return dealt.sortWithinPartitions("draw").select("text")
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Ragged]:
+    """Runs of whole texts, cut at the same places however they were batched."""
+    held, size = [], 0
+    for text in (text for batch in batches for text in Ragged.from_binary(batch["text"])):
+        held.append(text)
+        size += len(text)
+        if size >= _READ_BYTES:
+            yield Ragged.from_rows(held, "u1")
+            held, size = [], 0
+    if held:
+        yield Ragged.from_rows(held, "u1")
+
+
+def _train_shard(
     vocabulary: Vocabulary, weights: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
     """One vector of the number of tokens, the counts of byte pairs, and the new weights times that number."""
     network = WindowNetwork(weights.copy())
     optimiser, seen, pairs = Adam([network.weights]), 0, np.zeros(_BYTE_PAIRS)
-    for texts in (texts for batch in batches for texts in Ragged.from_binary(batch["text"]).slices(_READ_BYTES)):
+    for texts in _portions(batches):
         tokens = vocabulary.read(texts)
         classes = vocabulary.classes[tokens.ranks]
         for rows in _batches(classes):
@@ -337,21 +344,25 @@ def _train_partition(
 
 
 def fit_masked_model(
-    documents: DataFrame, vocabulary_size: int = 100_000, turns: int = 3, rate: float = 0.01
+    documents: DataFrame,
+    vocabulary_size: int = 100_000,
+    turns: int = 5,
+    rate: float = 0.01,
+    shard_tokens: int = 1 << 20,
 ) -> MaskedModel:
     """Train on every token of every ``text``. Without any, the model spells each token with equal chances.
 
-    Each turn scans the corpus once and learns from its own part of it. Averaging makes the weights depend a little
-    on how the corpus is partitioned. Tasks hold the counts of at most ``vocabulary_size`` tokens. Those of all other
-    repeated tokens stay in the shared folder, and the model needs them there to score.
+    Each turn scans the corpus once and learns from its own part of it, in shards of about ``shard_tokens``. These
+    follow from ``doc_id`` and ``text`` alone, so the order and partitioning of the rows change a score only by the
+    rounding of sums. Tasks hold the counts of at most ``vocabulary_size`` tokens. Those of all other repeated tokens
+    stay in the shared folder, and the model needs them there to score.
     """
-    texts = documents.select("text")
-    vocabulary = _count_vocabulary(texts, vocabulary_size)
+    vocabulary = _count_vocabulary(documents.select("text"), vocabulary_size)
+    shards = math.ceil(vocabulary.class_counts.sum() / (turns * shard_tokens))
     weights, pairs = WindowNetwork.untrained(vocabulary.class_counts).weights, np.full(_BYTE_PAIRS, 0.1)
     for turn in range(turns):
-        due = texts.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn)
-        train = partial(_train_partition, vocabulary, weights, rate * (1 - turn / turns))
-        sums = sum_over_partitions(due, train, 1 + _BYTE_PAIRS + len(weights))
+        train = partial(_train_shard, vocabulary, weights, rate * (1 - turn / turns))
+        sums = sum_over_partitions(_shards(documents, turn, turns, shards), train, 1 + _BYTE_PAIRS + len(weights))
         (seen,), new_pairs, weighted = np.split(sums, [1, 1 + _BYTE_PAIRS])
         weights, pairs = (weighted / seen).astype("f4") if seen else weights, pairs + new_pairs
     pairs = pairs.reshape(256, 256)
@@ -387,6 +398,7 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, keep: Sequ
     if tail is not None:
         # Storing fixes the row numbers, which tell apart rows with the same id or with none.
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "spelt-scores")
+        # No key is hot here: in the corpus that was counted, a rare token has fewer uses than each frequent one.
         known = rows.select("row", F.inline("sums.rare")).join(tail.hint("merge"), "token")
         gains = known.groupBy("row").agg(F.expr("sum(times * (counted - spelt)) AS gain"))
         rows = rows.selectExpr("row", "document", "struct(sums.n_tokens, sums.spelt) AS sums")

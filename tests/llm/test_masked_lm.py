@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgermill.llm import masked_lm
+from ledgermill.llm import masked_lm, queries
 from ledgermill.llm.masked_lm import MaskedModel, Vocabulary, WindowNetwork, fit_masked_model, score_pseudo_likelihood
 from ledgermill.llm.ragged import Ragged
+from ledgermill.llm.tasks import batches_of
 from ledgermill.sources import tables
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def couples(seed: int, count: int) -> str:
@@ -24,7 +27,40 @@ def couples(seed: int, count: int) -> str:
 
 
 def scores_of(model: MaskedModel, *texts: str) -> Ragged:
-    return model.token_scores(Ragged.from_binary(pa.array(texts)))
+    """The log-probability of every token of each text, given its neighbours."""
+    tokens, tail = model.vocabulary.read(Ragged.from_binary(pa.array(texts))), model.vocabulary.tail
+    scores, spelt = model.spelt_scores(tokens)
+    counted = {} if tail is None else dict(tail.collect())
+    for place, token, by_spelling in zip(tokens.rare, tokens.rare_hashes.tolist(), spelt):
+        scores.values[place] += counted.get(token, by_spelling) - by_spelling
+    return scores
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", (text or "").encode().lower())
+
+
+def score_by_loops(model: MaskedModel, uses: Counter, ranks: dict[bytes, int], words: list[bytes]) -> float:
+    """One token at a time, from the weights and from the given counts of words."""
+    network, classes = WindowNetwork(model.weights.astype(float)), model.vocabulary.classes.tolist()
+    class_uses = Counter({classes[-1]: 1})
+    for word, count in uses.items():
+        class_uses[classes[ranks.get(word, -1)]] += count
+    inputs = [0, 0]
+    for word in words:
+        suffix = (256 * word[-2:][0] + word[-1]) % 1021
+        inputs.append(1 + (ranks[word] if ranks.get(word, 1026) < 1026 else 1026 + suffix))
+    inputs, total = [*inputs, 0, 0], 0.0
+    for at, word in enumerate(words):
+        hidden = np.tanh(network.mixer @ network.embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel())
+        hidden[-1], own_class = 1, classes[ranks.get(word, -1)]
+        for layer, due in zip((network.to_branch, network.to_class[own_class // 32]), divmod(own_class, 32)):
+            total += (layer @ hidden)[due] - np.logaddexp.reduce(layer @ hidden)
+        if word in ranks:
+            total += math.log(uses[word] / class_uses[own_class])
+        else:
+            total += sum(model.log_spelling[256 * one + other] for one, other in pairwise(b" " + word + b" "))
+    return total
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +159,36 @@ def test_odd_rows_meet_the_counts_of_rare_tokens_as_if_alone(spark, model_with_t
     assert score_pseudo_likelihood(documents(spark, []), model_with_tail).collect() == []
 
 
+def test_the_query_gives_the_scores_of_plain_loops(spark, tmp_path):
+    rows = [(seed, f"{couples(seed, 20)} {prose(seed, 40, 'bb')}!") for seed in range(60)] + odd_rows()
+    documents(spark, rows).write.parquet(tables.path(str(tmp_path), "documents"))
+    trained, uses = fit_masked_model(documents(spark, rows)), Counter(w for _, text in rows for w in words_of(text))
+    repeated = [word for word, count in uses.items() if count > 1]
+    ranks = dict(zip(repeated, trained.vocabulary.read(Ragged.from_binary(pa.array(repeated))).ranks.tolist()))
+    found, texts = queries.pseudo_likelihoods(spark, str(tmp_path)).collect(), dict(rows)
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    for row in found:
+        words = words_of(texts[row.doc_id])
+        assert row.n_tokens == len(words)
+        assert row.log_likelihood == pytest.approx(score_by_loops(trained, uses, ranks, words), rel=1e-5)
+
+
+def test_the_model_does_not_depend_on_partitions_order_or_batches(spark):
+    rows = [(seed, couples(seed % 400, 200)) for seed in range(1200)]
+    whole = fit_masked_model(documents(spark, rows).coalesce(1), turns=2, shard_tokens=200_000)
+    with batches_of(spark, 50_000):
+        scattered = fit_masked_model(documents(spark, rows[::-1]).repartition(32), turns=2, shard_tokens=200_000)
+    assert scattered.weights == pytest.approx(whole.weights, abs=1e-6)
+    assert scattered.log_spelling == pytest.approx(whole.log_spelling)
+
+
+def test_copies_of_one_text_are_spread_over_all_turns_and_shards(spark):
+    copies = spark.range(6000).selectExpr("id AS doc_id", "'the same text' AS text")
+    shards = (masked_lm._shards(copies, turn, 2, 3).selectExpr("spark_partition_id()") for turn in range(2))
+    sizes = [size for of_turn in shards for size in Counter(of_turn.collect()).values()]
+    assert sum(sizes) == 6000 and sizes == pytest.approx([1000] * 6, rel=0.15)
+
+
 def test_a_model_of_nothing_still_scores(spark):
     nothing = documents(spark, [])
     model = fit_masked_model(nothing)
