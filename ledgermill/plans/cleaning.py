@@ -20,7 +20,7 @@ from ledgermill.functions.metrics import Assumptions
 from ledgermill.functions.text import quoted
 from ledgermill.operators.joins import broadcast_if_small, look_up
 from ledgermill.operators.selection import EXTRACT, FILING, usable_filings
-from ledgermill.plans.financials import year_winners
+from ledgermill.plans.financials import as_published, published_columns, sorted_winners
 from ledgermill.plans.job import publish
 from ledgermill.quality.company_ids import filing_agents, invalid_company_ids, reassign_agent_filings
 from ledgermill.quality.filings import unit_error_suspects
@@ -97,23 +97,42 @@ def clean_sources(staging: DataFrame, extract: DataFrame) -> CleanedSources:
     return CleanedSources(staging, extract, findings)
 
 
+@dataclass(frozen=True)
+class CleanedRelease:
+    """The published ``table`` and its ``lineage``, both as stored.
+
+    The lineage gives each company-year its ``source`` and ``source_id``, and tells whether that row had its id
+    (``id_repaired``) or its unit (``unit_repaired``) changed.
+    """
+
+    table: DataFrame
+    lineage: DataFrame
+
+    def traced(self, columns: Sequence[str]) -> DataFrame:
+        """The lineage of each published row, followed by its ``columns``."""
+        return self.lineage.join(self.table.select(*YEAR_KEY, *columns).hint("merge"), YEAR_KEY)
+
+
+def _lineage(winners: DataFrame, findings: DataFrame) -> DataFrame:
+    origins = winners.selectExpr(*YEAR_KEY, "source", "coalesce(filing_id, line_id) AS source_id")
+    marks = {"id_repaired": F.count("new_siren") > 0, "unit_repaired": F.count("factor") > 0}
+    repaired = findings.groupBy("source", "source_id").agg(*(mark.alias(name) for name, mark in marks.items()))
+    traced = origins.join(repaired.hint("merge"), ["source", "source_id"], "left").fillna(False, list(marks))
+    return traced.select(*origins.columns, *marks)
+
+
 def publish_cleaned(
     cleaned: CleanedSources, output_path: str, records_path: str, assumptions: Assumptions = Assumptions()
-) -> DataFrame:
-    """Publish the merged table and return it. ``repairs``, ``set_aside`` and the rejects go under ``records_path``."""
+) -> CleanedRelease:
+    """Publish the merged table. ``repairs``, ``set_aside``, ``lineage`` and the rejects go under ``records_path``.
+
+    The contest is held once, and both the table and its lineage are made from the stored winners.
+    """
     replace_table(cleaned.findings.where(_IS_REPAIR).hint("rebalance"), f"{records_path}/repairs")
     set_aside = cleaned.findings.where(f"NOT ({_IS_REPAIR})").drop("new_siren", "factor")
     replace_table(set_aside.hint("rebalance"), f"{records_path}/set_aside")
-    return publish(cleaned.staging, cleaned.extract, output_path, records_path, assumptions).table
-
-
-def with_repair_marks(table: DataFrame, cleaned: CleanedSources, columns: Sequence[str]) -> DataFrame:
-    """Each published row's ``source_id``, whether its id or its unit was repaired, and its ``columns``."""
-    winners = year_winners(cleaned.staging, cleaned.extract, columns=[]).selectExpr(
-        *YEAR_KEY, "source", "coalesce(filing_id, line_id) AS source_id"
-    )
-    marks = {"id_repaired": F.count("new_siren") > 0, "unit_repaired": F.count("factor") > 0}
-    repaired = cleaned.findings.groupBy("source", "source_id").agg(*(mark.alias(name) for name, mark in marks.items()))
-    traced = winners.join(repaired.hint("merge"), ["source", "source_id"], "left").fillna(False, list(marks))
-    shown = table.select(*YEAR_KEY, *columns).join(traced.hint("merge"), YEAR_KEY)
-    return shown.select(*YEAR_KEY, "source", "source_id", *marks, *columns)
+    sources = cleaned.staging, cleaned.extract
+    winners = checkpointed(sorted_winners(*sources))
+    table = as_published(winners, published_columns(*sources), assumptions)
+    release = publish(*sources, output_path, records_path, table=table)
+    return CleanedRelease(release.table, replace_table(_lineage(winners, cleaned.findings), f"{records_path}/lineage"))

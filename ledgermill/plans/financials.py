@@ -185,17 +185,26 @@ def both_versions(staging: DataFrame, extract: DataFrame, assumptions: Assumptio
     """The company-years of each source by itself, in no order, with the columns that the two share."""
     filed = best_per_year(_finalists(staging, None, None, assumptions))
     winners = union_contenders(filed, _finalists(None, extract, None, assumptions))
-    return with_metrics(winners, assumptions=assumptions).selectExpr(*map(quoted, published_columns(staging, extract)))
+    return as_published(winners, published_columns(staging, extract), assumptions)
 
 
-def full_table(
-    staging: DataFrame | None, extract: DataFrame | None = None, assumptions: Assumptions = Assumptions()
-) -> DataFrame:
-    """The table to publish, with every column, ascending by ``SIREN`` and ``year``.
+def sorted_winners(staging: DataFrame | None, extract: DataFrame | None = None) -> DataFrame:
+    """The winner of each company-year with its accounts and its lineage, ascending by ``SIREN`` and ``year``.
 
     A year has no more finalists than days, so they can be spread by key range. That one shuffle serves
     both the contest for the year and the order of the output.
     """
-    finalists = _finalists(staging, extract, None, assumptions).repartitionByRange(*YEAR_KEY)
-    winners = with_metrics(best_per_year(finalists).sortWithinPartitions(*YEAR_KEY), assumptions=assumptions)
-    return winners.selectExpr(*map(quoted, published_columns(staging, extract)))
+    finalists = _finalists(staging, extract, None, Assumptions()).repartitionByRange(*YEAR_KEY)
+    return best_per_year(finalists).sortWithinPartitions(*YEAR_KEY)
+
+
+def as_published(winners: DataFrame, columns: Sequence[str], assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """The winners, in their order, with the metrics added and only the published ``columns``."""
+    return with_metrics(winners, assumptions=assumptions).selectExpr(*map(quoted, columns))
+
+
+def full_table(
+    staging: DataFrame | None, extract: DataFrame | None = None, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
+    """The table to publish, with every column, ascending by ``SIREN`` and ``year``."""
+    return as_published(sorted_winners(staging, extract), published_columns(staging, extract), assumptions)

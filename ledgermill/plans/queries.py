@@ -90,9 +90,9 @@ def publish_all_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame
 def cleaned_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the merged table with wrong ids and units repaired, and mark the rows that a repair touched."""
     cleaned, folder = cleaning.clean_sources(*tables.both_sources(spark, data_dir)), new_folder(spark, "cleaned")
-    table = cleaning.publish_cleaned(cleaned, f"{folder}/financials", f"{folder}/records")
+    release = cleaning.publish_cleaned(cleaned, f"{folder}/financials", f"{folder}/records")
     figures = ("_DI", "C_IS_Sales", "C_IS_EBITDA", "BS_Passif", "C_BS_Net_Debt", "C_IS_EBITDA_Margin", "C_BS_Adj_ROCE")
-    return cleaning.with_repair_marks(table, cleaned, figures)
+    return release.traced(figures)
 
 
 def load_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

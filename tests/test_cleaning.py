@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
+
 from ledgermill.analytics.sectors import sector_benchmarks
 from ledgermill.functions.metrics import Assumptions
-from ledgermill.plans.cleaning import clean_sources, publish_cleaned, with_repair_marks
+from ledgermill.plans import financials
+from ledgermill.plans.cleaning import clean_sources, publish_cleaned
 from ledgermill.quality import queries as quality
 from ledgermill.quality.company_ids import invalid_company_ids
 from ledgermill.quality.keying import locate_keying_errors
@@ -68,9 +73,17 @@ def test_each_pass_works_on_what_the_earlier_ones_left(spark, staging_of, tmp_pa
     )
     lines = [(1, "1,2017,2500,6000"), (2, "9,2017,1,1"), (3, "2,2017,7,7")]
     layout = ExtractLayout(("SIREN", "Années de l'exercice", "FL sales", "EE total"))
-    extract = parse_extract(spark.createDataFrame(lines, "line_id bigint, csv_line string"), layout)
-    cleaned = clean_sources(staging, extract)
-    table = publish_cleaned(cleaned, f"{tmp_path}/financials", f"{tmp_path}/records")
+    raw, lines_read = spark.createDataFrame(lines, "line_id bigint, csv_line string"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    cleaned = clean_sources(staging, parse_extract(raw.mapInArrow(counted, raw.schema), layout))
+    with patch.object(financials, "best_per_closing", wraps=financials.best_per_closing) as contest:
+        release = publish_cleaned(cleaned, f"{tmp_path}/financials", f"{tmp_path}/records")
+        traced = release.traced(["C_IS_Sales"])
     expected = [
         ("000000001", "2016", "filing", 1, False, False, 1),
         ("000000001", "2017", "extract", 1, False, True, 2),
@@ -78,7 +91,11 @@ def test_each_pass_works_on_what_the_earlier_ones_left(spark, staging_of, tmp_pa
         ("000000001", "2019", "filing", 4, True, False, 4),
         ("000000002", "2017", "extract", 3, False, False, 7),
     ]
-    assert_rows(with_repair_marks(table, cleaned, ["C_IS_Sales"]), expected)
+    assert_rows(traced, expected)
+    assert (lines_read.value, contest.call_count) == (len(lines), 1)
+    assert_rows(spark.read.parquet(f"{tmp_path}/records/lineage"), [row[:-1] for row in expected])
+    parts = map(pq.read_table, sorted(tmp_path.glob("financials/*.parquet")))
+    assert [(row["SIREN"], row["year"]) for part in parts for row in part.to_pylist()] == [row[:2] for row in expected]
     repairs = [
         ("filing", 3, "agent", "000000009", "000000001", None),
         ("filing", 4, "invalid_id", "00000000100017", "000000001", None),
