@@ -1,33 +1,43 @@
 """Exact top-k inner-product search by branch and bound over a vertical layout.
 
-After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (2002). Queries and candidates are
-dealt into blocks of bounded size, and each block of queries meets each block of candidates in one task; neither
-side is broadcast. There the candidates lie dimension by dimension and scores are accumulated one block of
-dimensions at a time. What the other dimensions can still add is at most the product of the two remaining norms,
-so pairs that can no longer reach a query's k-th best score are compacted away.
+After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data" (2002). A block of candidates lies
+dimension by dimension, and scores are accumulated one block of dimensions at a time. What the other dimensions can
+still add is at most the product of the two remaining norms, so pairs that can no longer reach a query's k-th best
+score are compacted away.
+
+The candidates are stored once, longest first, and blocks of queries of a bounded size stream past them. They are met
+in waves, each a random share sixteen times the one before. A query carries its k-th best hit from wave to wave, and
+tasks hand on only what beats it: about fifteen times k hits a wave, however many candidates and tasks there are.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermill import storage
 from ledgermill.llm.ragged import Ragged
-from ledgermill.llm.tasks import map_groups
 from ledgermill.llm.vectors import usable_vectors
-from ledgermill.workspace import checkpointed
+from ledgermill.operators.ordering import in_order
+from ledgermill.workspace import checkpointed, new_folder, stored
 
 DIMENSION_BLOCKS = 8
 
 _QUERIES_AT_ONCE = 32
 # Above this share of surviving pairs, a dense product is cheaper than gathering them.
 _DENSE_SHARE = 0.1
-_CELL_KEYS = ("query_block", "candidate_block")
+# Bounds are compared in floating point, so they get this much room for its rounding.
+_ROUNDING = 1e-12
+_WAVE_BITS = 4
+_NO_SCORE = np.iinfo(np.int64).min
+_HITS = "query_id long, vec_id long, score long"
+_RANKED = "query_id long, rank int, vec_id long, score long"
 
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -60,19 +70,24 @@ class ColumnarIndex:
         self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
         self._blocks, self._remaining = _vertical(vectors[:, self._order])
 
-    def survivors(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, candidate and score of the pairs never ruled out. They hold each query's best ``k``."""
+    def survivors(
+        self, vectors: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, candidate and score of the pairs never ruled out. They hold the best ``k`` that reach each floor.
+
+        Without a floor, the candidates that lead after each block of dimensions are finished early to give one.
+        """
         queries, remaining = _vertical(vectors[:, self._order])
         k = min(k, self._blocks.shape[1])
-        scores, floors = 0, np.full(len(vectors), -np.inf)
-        # Bounds are compared in floating point, so they get room for its rounding.
         largest = np.hypot(self._remaining[0], np.linalg.norm(self._blocks[0], axis=1)).max()
-        slack = 1e-12 * largest * np.linalg.norm(vectors, axis=1)
+        slack = _ROUNDING * largest * np.linalg.norm(vectors, axis=1)
+        scores, floors, lacks_floor = 0, floors - slack, np.isinf(floors).any()
         for done, block in enumerate(self._blocks):
             scores = scores + queries[done] @ block.T
-            leaders = np.argpartition(scores, -k, axis=1)[:, -k:]
-            finished = np.einsum("bqd,bqkd->qk", queries, self._blocks[:, leaders])
-            floors = np.maximum(floors, finished.min(axis=1) - slack)
+            if lacks_floor or done == DIMENSION_BLOCKS - 1:
+                leaders = np.argpartition(scores, -k, axis=1)[:, -k:]
+                finished = np.einsum("bqd,bqkd->qk", queries, self._blocks[:, leaders])
+                floors = np.maximum(floors, finished.min(axis=1) - slack)
             alive = scores + np.outer(remaining[done], self._remaining[done]) >= floors[:, None]
             if alive.mean() < _DENSE_SHARE:
                 break
@@ -84,34 +99,133 @@ class ColumnarIndex:
         return asking, found, scores
 
 
-def _search_cells(k: int, batch: pa.RecordBatch, cells: list[slice]) -> pa.RecordBatch:
-    best = [np.empty((3, 0), np.int64)]
-    for cell in cells:
-        rows = batch[cell]
-        ids, is_query = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy(zero_copy_only=False)
-        if is_query.all() or not is_query.any():
-            continue
-        lists = Ragged.from_lists(rows["vector"])
-        vectors = lists.padded(-(-lists.lengths.max(initial=1) // DIMENSION_BLOCKS) * DIMENSION_BLOCKS)
-        rough, candidates, queries = vectors.astype(float), np.flatnonzero(~is_query), np.flatnonzero(is_query)
-        index, norms = ColumnarIndex(rough[candidates]), np.linalg.norm(rough, axis=1)
-        for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+def _norms(vectors: Ragged) -> np.ndarray:
+    return np.sqrt(np.bincount(vectors.owners, np.square(vectors.values, dtype=float), len(vectors)))
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some vectors with their ids."""
+
+    ids: np.ndarray
+    vectors: Ragged
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Block:
+        return cls(batch["vec_id"].to_numpy(), Ragged.from_lists(batch["vector"]))
+
+    def slices(self, values: int) -> Iterator[_Block]:
+        first = 0
+        for part in self.vectors.slices(values):
+            yield _Block(self.ids[first : first + len(part)], part)
+            first += len(part)
+
+
+class _Leaders:
+    """Each query's best ``k`` hits so far. All its places start out held by the hit that it has to beat."""
+
+    def __init__(self, to_beat: np.ndarray, k: int) -> None:
+        self._to_beat = to_beat[:, :, None]
+        self._hits = np.repeat(self._to_beat, k, axis=2)
+
+    def floors(self) -> np.ndarray:
+        last = self._hits[1, :, -1]
+        return np.where(last == _NO_SCORE, -np.inf, last)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        offered, k = np.unique(queries), self._hits.shape[2]
+        owners = np.append(offered.repeat(k), queries)
+        hits = np.hstack([self._hits[:, offered].reshape(2, -1), [ids, scores]])
+        order = np.lexsort((hits[0], ~hits[1], owners))
+        self._hits[:, offered] = hits[:, order[np.searchsorted(owners[order], offered)[:, None] + np.arange(k)]]
+
+    def gains(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, id and score of the hits that have won a place."""
+        is_new = (self._hits != self._to_beat).any(axis=0)
+        return np.nonzero(is_new)[0], *self._hits[:, is_new]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A block of queries in order of their ids, and the id and score that a hit has ``to_beat`` for each."""
+
+    queries: _Block
+    to_beat: np.ndarray
+    k: int
+    block_values: int
+
+    def beyond(self, last_places: pa.Table) -> _Search:
+        """The same search for hits that beat these."""
+        to_beat, rows = self.to_beat.copy(), np.searchsorted(self.queries.ids, last_places["query_id"].to_numpy())
+        to_beat[:, rows] = last_places["vec_id"].to_numpy(), last_places["score"].to_numpy()
+        return replace(self, to_beat=to_beat)
+
+    def _exact(self, query: int, candidates: _Block, found: int) -> int:
+        score = sum(map(math.prod, zip(self.queries.vectors[query].tolist(), candidates.vectors[found].tolist())))
+        if abs(score) >= 2**63:
+            pair = f"{self.queries.ids[query]} and {candidates.ids[found]}"
+            raise OverflowError(f"The score of {pair} does not fit 64 bits")
+        return score
+
+    def _meet(self, candidates: _Block, query_norms: np.ndarray, leaders: _Leaders) -> None:
+        """A query skips the whole block if even its longest vector is too short to reach the floor."""
+        norms, floors = _norms(candidates.vectors), leaders.floors()
+        hopeful = np.flatnonzero(query_norms * norms.max() * (1 + _ROUNDING) >= floors)
+        if not len(hopeful):
+            return
+        longest = max(side.vectors.lengths.max(initial=1) for side in (self.queries, candidates))
+        width = -(-longest // DIMENSION_BLOCKS) * DIMENSION_BLOCKS
+        index = ColumnarIndex(candidates.vectors.astype(float).padded(width))
+        for some in np.split(hopeful, range(_QUERIES_AT_ONCE, len(hopeful), _QUERIES_AT_ONCE)):
+            asked = self.queries.vectors.take(some).astype(float).padded(width)
             # One more than k, as the query's own row may be among them.
-            asking, found, scores = index.survivors(rough[some], k + 1)
-            is_other = ids[some[asking]] != ids[candidates[found]]
-            asking, found = some[asking[is_other]], candidates[found[is_other]]
+            asking, found, scores = index.survivors(asked, self.k + 1, floors[some])
+            is_other = self.queries.ids[some[asking]] != candidates.ids[found]
+            asking, found = some[asking[is_other]], found[is_other]
             # Doubles are exact for sums of this size. The rare larger ones are worked out again in Python's integers.
-            is_exact = norms[asking] * norms[found] < 2**52
+            is_exact = query_norms[asking] * norms[found] < 2**52
             scores = np.where(is_exact, scores[is_other], 0).astype(np.int64)
             for pair in np.flatnonzero(~is_exact):
-                score = math.sumprod(vectors[asking[pair]].tolist(), vectors[found[pair]].tolist())
-                if abs(score) >= 2**63:
-                    raise OverflowError(f"The score of {ids[asking[pair]]} and {ids[found[pair]]} does not fit 64 bits")
-                scores[pair] = score
-            hits = np.stack([ids[asking], ids[found], scores])
-            hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
-            best.append(hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k])
-    return pa.record_batch(list(np.hstack(best)), names=["query_id", "vec_id", "score"])
+                scores[pair] = self._exact(asking[pair], candidates, found[pair])
+            leaders.offer(asking, candidates.ids[found], scores)
+
+    def hits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """At most ``k`` hits per query from all candidates of one task."""
+        leaders, query_norms = _Leaders(self.to_beat, self.k), _norms(self.queries.vectors)
+        for batch in filter(len, batches):
+            for candidates in _Block.of(batch).slices(self.block_values):
+                self._meet(candidates, query_norms, leaders)
+        queries, ids, scores = leaders.gains()
+        yield pa.record_batch({"query_id": self.queries.ids[queries], "vec_id": ids, "score": scores})
+
+
+def _waves(candidates: DataFrame, block_values: int) -> list[DataFrame]:
+    """The candidates in random shares that grow from about one block, by the zeros that end a hash of their id."""
+    draw = F.hash("vec_id").cast("long")
+    rarity = F.floor(F.bit_count(F.bitwise_not(draw).bitwiseAND(draw - 1)) / _WAVE_BITS).alias("rarity")
+    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x).alias("mass")
+    rows = candidates.select("vec_id", "vector", (F.size("vector") + 1).alias("size"), rarity, mass)
+    rows = stored(rows.sortWithinPartitions("rarity", F.desc("mass")).drop("mass"), "candidates")
+    blocks = (rows.agg(F.sum("size")).first()[0] or 0) // block_values
+    rarest = -(-blocks.bit_length() // _WAVE_BITS)
+    shares = [F.col("rarity") >= rarest, *(F.col("rarity") == level for level in reversed(range(rarest)))]
+    first, *later = (rows.where(share).select("vec_id", "vector") for share in shares)
+    # While there is no floor every task answers every query, so the scattered rows of the first wave are gathered.
+    return [checkpointed(first.hint("rebalance")), *later]
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _through_waves(search: _Search, waves: list[DataFrame]) -> DataFrame:
+    best = _ranked(waves[0].mapInArrow(search.hits, _HITS), search.k)
+    for wave in waves[1:]:
+        best = checkpointed(best)
+        search = search.beyond(best.where(F.col("rank") == search.k).toArrow())
+        best = _ranked(best.drop("rank").union(wave.mapInArrow(search.hits, _HITS)), search.k)
+    return best
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, block_values: int = 1 << 19) -> DataFrame:
@@ -119,20 +233,19 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, bl
 
     Both inputs come from :func:`quantised`. A candidate with the query's own id is skipped, ties go to the smaller
     id, and a shorter vector counts as filled up with zeros. With fewer candidates than ``k`` all are returned, and
-    with none nothing. A leading score beyond 64 bits raises an error. A block holds about ``block_values`` components.
+    with none nothing. A leading score beyond 64 bits raises an error. A block of either side holds at most
+    ``block_values`` numbers and one more vector, and each block of queries takes one scan of the candidates.
     """
-    sides = [checkpointed(side.select("vec_id", "vector")) for side in (queries, candidates)]
-    counts = [1 + (side.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_values for side in sides]
-
-    def dealt(own: int, other: int) -> DataFrame:
-        return sides[own].select(
-            "*",
-            F.lit(own == 0).alias("is_query"),
-            F.pmod(F.hash("vec_id"), F.lit(counts[own])).alias(_CELL_KEYS[own]),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(_CELL_KEYS[other]),
-        )
-
-    cells = dealt(0, 1).unionByName(dealt(1, 0))
-    hits = map_groups(cells, _CELL_KEYS, partial(_search_cells, k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if k < 1:
+        raise ValueError("At least one candidate must be asked for")
+    sized = queries.select("vec_id", "vector", (F.size("vector").cast("long") + 2 * k).alias("size"))
+    placed, place = in_order(sized, [], ["vec_id"], cumulate=["size"]), f"(running_size - size) div {block_values}"
+    blocks = stored(placed.selectExpr("vec_id", "vector", f"{place} AS block"), "queries")
+    waves, folder = _waves(candidates, block_values), new_folder(queries.sparkSession, "nearest")
+    for number in range((blocks.agg(F.max("block")).first()[0] or 0) + 1):
+        block = blocks.where(F.col("block") == number).toArrow().sort_by("vec_id")
+        if len(block):
+            asked = _Block.of(block.combine_chunks().to_batches()[0])
+            search = _Search(asked, np.full((2, len(block)), _NO_SCORE), k, block_values)
+            _through_waves(search, waves).write.parquet(folder, mode="append")
+    return storage.read_or_empty(queries.sparkSession, folder, _RANKED)

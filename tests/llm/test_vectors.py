@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from ledgermill.llm import polytope, queries
+from ledgermill.llm import search as search_module
 from ledgermill.llm.buckets import tiled
 from ledgermill.llm.polytope import CrossPolytope, hadamard, near_duplicate_vectors
 from ledgermill.llm.search import ColumnarIndex, quantised, top_inner_products
@@ -64,6 +65,29 @@ def test_search_on_the_sample(spark, data_root):
     assert_rows(queries.nearest_vectors(spark, str(data_root / "sf0.1")), best_by_all_pairs(vectors, 50))
 
 
+def test_hits_handed_on_hardly_grow_with_the_candidates_or_their_tasks(spark, monkeypatch):
+    handed_on, ranked = [], search_module._ranked
+    monkeypatch.setattr(search_module, "_ranked", lambda hits, k: handed_on.append(hits.count()) or ranked(hits, k))
+    vectors = np.random.default_rng(3).integers(-99, 99, (30_000, 8))
+    vectors[::3] = 99
+    rows = table(spark, enumerate(vectors.tolist()), "vec_id long, vector array<long>").repartition(60)
+    found = top_inner_products(rows.where("vec_id < 40"), rows, block_values=1500)
+    scores = np.where(np.eye(40, len(vectors)), -(2**40), vectors[:40] @ vectors.T)
+    best = np.argsort(-scores, kind="stable")[:, :5].tolist()
+    expected = [(own, rank, other, scores[own, other]) for own in range(40) for rank, other in enumerate(best[own], 1)]
+    assert_rows(found, [tuple(map(int, row)) for row in expected])
+    assert len(handed_on) == 3 and max(handed_on) < 40 * 5 * 25
+
+
+def test_blocks_of_short_vectors_are_skipped_whole(monkeypatch):
+    built = []
+    monkeypatch.setattr(search_module, "ColumnarIndex", lambda block: built.append(block) or ColumnarIndex(block))
+    batch = pa.record_batch({"vec_id": range(1000), "vector": [[1000 - number, 1] for number in range(1000)]})
+    nothing_yet = np.full((2, 1), search_module._NO_SCORE)
+    (hits,) = search_module._Search(search_module._Block.of(batch[:1]), nothing_yet, 2, 100).hits([batch])
+    assert (hits["vec_id"].to_pylist(), len(built)) == ([1, 2], 1)
+
+
 def test_bounds_rule_out_most_candidates():
     vectors = np.floor(np.random.default_rng(0).normal(0, 32, (5000, 64)))
     asking, _, _ = ColumnarIndex(vectors).survivors(vectors[:20], 5)
