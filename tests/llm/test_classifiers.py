@@ -64,7 +64,7 @@ def test_training_reaches_every_part_of_a_long_text(spark):
     assert (model.probabilities(probes)[range(20), [0] * 10 + [1] * 10] > 0.95).all()
 
 
-def test_languages_are_those_of_plain_loops_and_a_tie_goes_to_the_first(spark, language_model):
+def test_languages_are_those_of_plain_loops_and_a_tie_goes_to_the_first(spark, language_model, tmp_path, monkeypatch):
     def logits(window: bytes) -> np.ndarray:
         peaks = [
             np.max([sum(map(getitem, kernel, window[start:])) for start in range(65 - len(kernel))], axis=0)
@@ -73,7 +73,11 @@ def test_languages_are_those_of_plain_loops_and_a_tie_goes_to_the_first(spark, l
         return np.maximum(np.hstack(peaks) + language_model.thresholds, 0) @ language_model.output + language_model.bias
 
     texts = documents(spark, enumerate(["x", "KA sch", prose(1, 9, "aa") + prose(2, 6, "bb") + prose(3, 5, "cc")]))
-    for row in language.identify_language(texts, language_model).collect():
+    texts.write.parquet(tables.path(str(tmp_path), "documents"))
+    monkeypatch.setattr(language, "fit_language_model", lambda _: language_model)
+    found = queries.document_languages(spark, str(tmp_path)).join(texts, "doc_id").collect()
+    assert len(found) == 3
+    for row in found:
         data = row.text.encode().lower()
         parts = (len(data[at : at + 60]) * logits(data[at : at + 64].ljust(64)) for at in range(0, len(data), 60))
         odds = np.exp(sum(parts) / len(data))
@@ -173,7 +177,7 @@ def slots_by_hand(text: str | None) -> Counter:
     return found
 
 
-def test_ratios_and_scores_are_those_of_plain_loops(spark):
+def test_ratios_and_scores_are_those_of_plain_loops(spark, tmp_path, monkeypatch):
     rows = [(seed, f"{prose(seed, 9)} {INSULT * (seed % 4 == 0)}!", int(seed % 4 == 0)) for seed in range(60)]
     corpus = table(spark, rows, "doc_id long, text string, toxic int")
     model, counts = toxicity.fit_toxicity_model(corpus, corpus), [Counter(), Counter()]
@@ -184,7 +188,12 @@ def test_ratios_and_scores_are_those_of_plain_loops(spark):
     ratios = [math.log(counts[1][slot] / shares[1] + 2) - math.log(counts[0][slot] / shares[0] + 2) for slot in slots]
     assert len(slots) > 10 and model.features.ratios == pytest.approx(ratios, rel=1e-5)
     texts = documents(spark, enumerate([rows[0][1], rows[1][1], *ODD_TEXTS]))
-    for row in toxicity.score_toxicity(texts, model).collect():
+    texts.write.parquet(tables.path(str(tmp_path), "documents"))
+    corpus.write.parquet(tables.path(str(tmp_path), "labels"))
+    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda *_: model)
+    found = queries.toxicity_scores(spark, str(tmp_path)).join(texts, "doc_id").collect()
+    assert len(found) == 2 + len(ODD_TEXTS)
+    for row in found:
         times = slots_by_hand(row.text)
         effects = (math.log2(1 + times[slot]) * ratios[at] * model.weights[at] for at, slot in enumerate(slots))
         assert row.score == pytest.approx(1 / (1 + math.exp(-sum(effects) - model.bias[0])), rel=1e-4)
