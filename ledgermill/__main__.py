@@ -13,10 +13,12 @@ from ledgermill.analytics import queries as analytics
 from ledgermill.models import queries as models
 from ledgermill.plans import job, steps
 from ledgermill.plans import queries as plans
+from ledgermill.plans.changes import net_changes
+from ledgermill.plans.compaction import MOST_DELETED, tidy
 from ledgermill.quality import queries as quality
 from ledgermill.session import build_session
 from ledgermill.sinks.parquet import replace_table
-from ledgermill.sinks.staging import StagingTable
+from ledgermill.sinks.staging import MOST_OVERLAP, StagingTable
 
 _JOBS = {"run": job.run, "republish": job.republish, "replay": job.replay_rejects, "retract": job.retract}
 
@@ -73,6 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("--staging-path", required=True, help="staging folder")
     restore.add_argument("--version", type=int, required=True, help="number of the version to go back to")
 
+    upkeep = commands.add_parser("tidy", help="rewrite scattered and thinned files of staging; no row changes")
+    upkeep.add_argument("--staging-path", required=True, help="staging folder")
+    upkeep.add_argument("--most-overlap", type=int, default=MOST_OVERLAP, help="files of a month per company lookup")
+    upkeep.add_argument("--most-deleted", type=float, default=MOST_DELETED, help="share of deleted rows in a file")
+
+    changes = commands.add_parser("changes", help="list the filings that staging has gained or lost since a version")
+    changes.add_argument("--staging-path", required=True, help="staging folder")
+    changes.add_argument("--since", type=int, required=True, help="number of the version to compare with")
+    changes.add_argument("--output-path", required=True, help="result table, which is replaced")
+
     query = commands.add_parser("query", help="write a report, an analysis or a step of the job to Parquet")
     query.add_argument("name", choices=sorted(_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder with the input tables")
@@ -91,6 +103,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         replace_table(_queries()[options["name"]](build_session(), options["data_dir"]), options["output_path"])
     elif command == "restore":
         StagingTable(build_session(), options["staging_path"]).restore(options["version"])
+    elif command == "tidy":
+        tidy(StagingTable(build_session(), options.pop("staging_path")), **options)
+    elif command == "changes":
+        staging = StagingTable(build_session(), options["staging_path"])
+        changes = staging.snapshot().changes_since(staging.snapshot(options["since"]))
+        replace_table(net_changes(changes), options["output_path"])
     else:
         names = {setting.name for setting in fields(job.JobSettings)} & options.keys()
         try:

@@ -1,4 +1,4 @@
-"""Ridding staging of the true duplicates that reruns and redeliveries leave, in a copy or in place."""
+"""Upkeep of staging: ridding it of the duplicates that reruns and redeliveries leave, and tidying its files."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from ledgermill.functions.keys import CLOSING, DELIVERY_COLUMNS
 from ledgermill.functions.text import quoted
 from ledgermill.operators.selection import first_read, identity_of, lineage, one_copy
 from ledgermill.sinks.parquet import append_staging
-from ledgermill.sinks.staging import StagingTable
+from ledgermill.sinks.staging import MOST_OVERLAP, StagingTable
 from ledgermill.sinks.versioned import POSITION, Snapshot
 from ledgermill.workspace import checkpointed
 
+MOST_DELETED = 0.2
+
 
 def content_digest(staging: DataFrame) -> Column:
     """SHA-256 of a staged row's identity and amounts, which stands in for them as one short key.
@@ -63,3 +65,13 @@ def _duplicates(snapshot: Snapshot) -> DataFrame:
 def compact_in_place(staging: StagingTable) -> Snapshot:
     """Make a version of staging with only the rows that :func:`compact` keeps. Just digests are shuffled."""
     return staging.delete(_duplicates, "compact")
+
+
+def tidy(staging: StagingTable, most_overlap: int = MOST_OVERLAP, most_deleted: float = MOST_DELETED) -> Snapshot:
+    """Sort scattered months by company, and rewrite the files that have lost more than a share of their rows.
+
+    No row changes, so the next refresh has nothing more to do for it, and deliveries may be appended meanwhile.
+    """
+    storage.check_reachable(staging.spark, staging.path, must_exist=True)
+    staging.cluster(most_overlap)
+    return staging.purge(most_deleted)

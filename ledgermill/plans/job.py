@@ -17,11 +17,11 @@ from ledgermill.functions.keys import CLOSING, YEAR_KEY
 from ledgermill.functions.metrics import Assumptions, missing_codes
 from ledgermill.operators.selection import EXTRACT, FILING, unusable_filings
 from ledgermill.plans.by_company import StagingByCompany
-from ledgermill.plans.changes import changed_years, files_for, years_between
+from ledgermill.plans.changes import changed_years, files_for, years_touched
 from ledgermill.plans.controls import Audit, Written, checksum
 from ledgermill.plans.financials import full_table, year_winners
 from ledgermill.plans.ingest import ingest
-from ledgermill.plans.ranged_refresh import refresh_ranges
+from ledgermill.plans.ranged_refresh import refresh_ranges, refresh_unusable
 from ledgermill.plans.replay import replay
 from ledgermill.plans.retraction import Retraction, retraction_effects
 from ledgermill.sinks.parquet import replace_table
@@ -114,25 +114,28 @@ class Release:
         return self.earlier[: max(len(self.earlier) - kept, 0)]
 
 
-def _set_aside(
-    staging: DataFrame | None, extract: DataFrame | None, rejects_path: str
-) -> tuple[dict[str, int], dict[str, list[str]]]:
-    """Write the unusable rows. Returns, per source, how many they are and which accounts it lacks."""
-    sources = {
-        FILING: (staging, "filings", unusable_filings, staged_keys),
-        EXTRACT: (extract, "extract", unusable_lines, published_keys),
-    }
-    rejected, missing = {}, {}
-    for source, (rows, folder, unusable, keys) in sources.items():
+def _set_aside(staging: DataFrame | None, extract: DataFrame | None, rejects_path: str) -> dict[str, int]:
+    """Write the unusable rows, and return how many each source has."""
+    sources = {FILING: (staging, "filings", unusable_filings), EXTRACT: (extract, "extract", unusable_lines)}
+    rejected = {}
+    for source, (rows, folder, unusable) in sources.items():
         if rows is None:
             continue
         written = Observation()
         rejects = unusable(rows).hint("rebalance").observe(written, F.count("*").alias("rows"))
         replace_table(rejects, f"{rejects_path}/{folder}")
-        rejected[source], missing[source] = written.get["rows"], missing_codes(keys(rows))
-        if codes := ", ".join(missing[source]):
-            log.warning("Source '%s' has no column for the accounts %s; they count as 0", source, codes)
-    return rejected, missing
+        rejected[source] = written.get["rows"]
+    return rejected
+
+
+def _accounts_lacking(staging: DataFrame | None, extract: DataFrame | None) -> dict[str, list[str]]:
+    """Per source, the accounts that it has no column for. They are logged as well."""
+    sources = {FILING: (staging, staged_keys), EXTRACT: (extract, published_keys)}
+    missing = {source: missing_codes(keys(rows)) for source, (rows, keys) in sources.items() if rows is not None}
+    for source, codes in missing.items():
+        if codes:
+            log.warning("Source '%s' has no column for the accounts %s; they count as 0", source, ", ".join(codes))
+    return missing
 
 
 def publish(
@@ -151,7 +154,7 @@ def publish(
     A caller that has a cheaper way to that ``table`` may pass it. ``verify`` is told what was written before it
     becomes the release, and if it raises, the earlier release stays.
     """
-    rejected, missing = _set_aside(staging, extract, rejects_path)
+    rejected, missing = _set_aside(staging, extract, rejects_path), _accounts_lacking(staging, extract)
     if table is None:
         table = full_table(staging, extract, assumptions)
     written = Observation()
@@ -203,12 +206,13 @@ class _Run:
         log.info("Examined deliveries: %s", {f"{total.stage} {total.outcome}": total.records for total in totals})
 
     def _update_ranges(self) -> Release:
-        settings = self.settings
-        _, missing = _set_aside(self.staged_rows(), self.extract, settings.rejects_path)
+        settings, staging = self.settings, self.staging.start()
+        refresh_unusable(f"{settings.rejects_path}/filings", staging)
+        _set_aside(None, self.extract, settings.rejects_path)
         release = RangedRelease(self.spark, settings.output_path, settings.rows_per_range)
         stamp = repr(data_files(self.spark, settings.extract_file)) if settings.merge else ""
-        table = refresh_ranges(release, self.staging.start(), self.extract, stamp, settings.assumptions)
-        return Release(table, missing, earlier=())
+        table = refresh_ranges(release, staging, self.extract, stamp, settings.assumptions)
+        return Release(table, _accounts_lacking(staging.without_rows(), self.extract), earlier=())
 
     def release(self) -> Release:
         settings, audit, table = self.settings, self._audit, None
@@ -276,7 +280,7 @@ def refresh(spark: SparkSession, settings: JobSettings, since: int | None = None
     earlier = work.staging.start() if since is None else work.staging.snapshot(since)
     work.ingest()
     release, now = work.release(), work.staging.snapshot()
-    years = years_between(earlier, now)
+    years = years_touched(now.changes_since(earlier))
     changes = changed_years(files_for(earlier, years).read(), files_for(now, years).read(), years, ["C_IS_Sales"])
     shown = [CLOSING, "_DI", "C_IS_Sales", "C_IS_EBITDA"]
     # Where the extract wins, a merged release does not show the filing.

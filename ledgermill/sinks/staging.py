@@ -14,6 +14,7 @@ from ledgermill.operators.selection import lineage
 from ledgermill.sinks.versioned import Snapshot, VersionedTable
 
 ROWS_PER_FILE = 1_000_000
+MOST_OVERLAP = 4
 
 
 class StagingTable(VersionedTable):
@@ -59,7 +60,24 @@ class StagingTable(VersionedTable):
             filings = filings.withColumn("delivered_at", F.col("delivered_at").cast(kind))
         return self._store(filings, "append", expected_rows=expected_rows)
 
+    def _move(self, part: Snapshot, operation: str) -> Snapshot:
+        if part.files.isEmpty():
+            return self.snapshot()
+        return self._store(part.read(), operation, replacing=part, expected_rows=part.count(), only_moves=True)
+
     def purge(self, least_share: float = 0.0) -> Snapshot:
         """Rewrite the files that have lost more than this share of their rows, so that reading them takes no join."""
-        thinned = self.start().where_file(F.col("deleted") > least_share * F.col("rows"))
-        return self._store(thinned.read(), "purge", replacing=thinned)
+        return self._move(self.start().where_file(F.col("deleted") > least_share * F.col("rows")), "purge")
+
+    def cluster(self, most_overlap: int = MOST_OVERLAP) -> Snapshot:
+        """Sort anew the months in which looking up one company may open more than ``most_overlap`` files.
+
+        A daily delivery has companies from the whole range of ids, so its zone map rules out nothing. Here the files
+        of such a month become disjoint ranges of companies, whose zones of days and archives in turn span the month.
+        No row changes, and if no month is due, no version is made.
+        """
+        if most_overlap < 1:
+            raise ValueError("A lookup must be allowed one file per month")
+        latest = self.start()
+        scattered = latest.overlaps("company").where(F.col("overlap") > most_overlap)
+        return self._move(latest.in_folders(scattered), "cluster")

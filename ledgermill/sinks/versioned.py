@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -41,7 +43,10 @@ _VECTORS = "file string, word bigint, bits bigint, marked_in int"
 
 @dataclass(frozen=True)
 class Version:
-    """What a version's note says. ``notes`` is free for the writer's own use."""
+    """What a version's note says. ``notes`` is free for the writer's own use.
+
+    A version that ``only_moves`` has the very rows of the one before it, in other files.
+    """
 
     number: int
     operation: str
@@ -49,6 +54,7 @@ class Version:
     manifests: list[str]
     deletions: str | None = None
     notes: dict = field(default_factory=dict)
+    only_moves: bool = False
 
     @property
     def types(self) -> dict[str, DataType]:
@@ -56,6 +62,17 @@ class Version:
         return {column.name: column.dataType for column in map(StructField.fromJson, self.columns)}
 
 
+class Changes(NamedTuple):
+    """The rows that came and went between two versions. One that did both may be on both sides."""
+
+    added: DataFrame
+    removed: DataFrame
+
+
+class Overtaken(OSError):
+    """Another writer made a version first, and this change cannot simply follow it."""
+
+
 def columns_in_files(spark: SparkSession, path: str) -> dict[str, DataType]:
     """The columns of plain Parquet, from the footers of all its files."""
     if not storage.exists(spark, path):
@@ -73,6 +90,24 @@ def _as_json(types: dict[str, DataType]) -> list[dict]:
     return [StructField(*column).jsonValue() for column in types.items()]
 
 
+def _apart_from_other_writers(name: str) -> dict:
+    """Jobs that write to one path otherwise share a working folder, which the first to finish empties."""
+    return {
+        "mapreduce.output.basename": name,
+        "mapreduce.job.application.attempt.id": zlib.crc32(name.encode()) >> 1,
+        "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+
+
+def _folder() -> Column:
+    return F.regexp_replace("file", "/[^/]*$", "")
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def _word_and_bit() -> tuple[Column, Column]:
     return F.shiftright(ROW, 6), F.expr(f"shiftleft(1L, int(`{ROW}` & 63))")
 
@@ -108,6 +143,21 @@ class Snapshot:
         counted = in_order(marks, [], ["value", "side", "file"], cumulate=["sought"]).where("side <> 0")
         return self.among(counted.groupBy("file").agg(F.expr("sum(side * running_sought) > 0 AS due")).where("due"))
 
+    def overlaps(self, zone: str) -> DataFrame:
+        """Per partition ``folder``, its ``overlap``: the most files whose zones reach across one value.
+
+        That is what a lookup there may have to open in vain. Zones that only touch, or hold one value, do not count.
+        """
+        wide = self.files.where(f"{zone}.low < {zone}.high").withColumn("folder", _folder())
+        ends = wide.selectExpr("folder", "file", f"stack(2, {zone}.low, 1, {zone}.high, -1) AS (value, opens)")
+        swept = in_order(ends, [], ["folder", "value", "opens", "file"], cumulate=["opens"])
+        return swept.groupBy("folder").agg(F.max("running_opens").alias("overlap"))
+
+    def in_folders(self, folders: DataFrame) -> Snapshot:
+        """The files of the partitions that are named in a column ``folder``."""
+        filed = self.files.select("file", _folder().alias("folder"))
+        return self.among(filed.join(folders.hint("merge"), "folder", "left_semi"))
+
     def count(self) -> int:
         """The number of rows, from the manifests alone."""
         return self.files.agg(F.expr("sum(rows - deleted)")).first()[0] or 0
@@ -148,9 +198,36 @@ class Snapshot:
         kept = shared.read(positions=True).select(*POSITION).hint("merge")
         return own.read(positions=True).join(kept, list(POSITION), "left_anti").drop(*POSITION)
 
+    def _stretches_since(self, earlier: Snapshot) -> list[tuple[Snapshot, Snapshot]]:
+        """The way from ``earlier`` to here as pairs of before and after, without the versions that only move rows."""
+        stretches, start = [], earlier
+        for number in range(earlier.version.number + 1, self.version.number + 1):
+            if (step := self.table.snapshot(number)).version.only_moves:
+                if start.version.number < number - 1:
+                    stretches.append((start, self.table.snapshot(number - 1)))
+                start = step
+        return [*stretches, (start, self)]
+
+    def has_only_grown_since(self, earlier: Snapshot) -> bool:
+        """Whether no row has been taken out since an earlier version, by the manifests alone."""
+        return all(before.differing_from(after).files.isEmpty() for before, after in self._stretches_since(earlier))
+
+    def added_since(self, earlier: Snapshot) -> DataFrame:
+        """The ``added`` side of :meth:`changes_since`."""
+        return _united([after.without(before) for before, after in reversed(self._stretches_since(earlier))])
+
+    def changes_since(self, earlier: Snapshot) -> Changes:
+        """What turns a whole earlier version into this one. Rows that were only moved are neither read nor named."""
+        removed = [before.without(after) for before, after in reversed(self._stretches_since(earlier))]
+        return Changes(self.added_since(earlier), _united(removed))
+
 
 class VersionedTable(ABC):
-    """The table at ``path``. It takes one writer at a time; a second one from the same version fails at its commit.
+    """The table at ``path``.
+
+    If another writer commits first, an append follows it, and so does a move whose files it left alone; neither
+    writes its rows again. Any other change raises :class:`Overtaken`. Two commits in the very same moment are told
+    apart only by a store that refuses to rename onto an existing file, as HDFS does.
 
     A kind of table says by which text columns it is partitioned, and which zones it keeps of which columns.
     """
@@ -211,7 +288,12 @@ class VersionedTable(ABC):
         return Snapshot(self, version, self.read_log(version.manifests, self._manifest_schema))
 
     def _commit(self, version: Version) -> Snapshot:
-        storage.write_note(self.spark, self._note(version.number), json.dumps(asdict(version)))
+        try:
+            storage.write_note(self.spark, self._note(version.number), json.dumps(asdict(version)))
+        except OSError as error:
+            if storage.exists(self.spark, self._note(version.number)):
+                raise Overtaken(f"Another writer has made {self._note(version.number)}") from error
+            raise
         return self._opened(version)
 
     def exists(self) -> bool:
@@ -260,29 +342,40 @@ class VersionedTable(ABC):
         expected_rows: int | None = None,
         rows_per_file: int = 0,
         notes: dict | None = None,
+        only_moves: bool = False,
     ) -> Snapshot:
         """Add ``rows``, dealt and sorted as they are, in place of the files of ``replacing``, a part of the latest.
 
         New columns widen the table, and a column of another type is refused. If the new files turn out not to hold
-        the ``expected_rows``, no version is made.
+        the ``expected_rows``, no version is made. With ``only_moves``, the rows must be those of ``replacing``.
         """
         base = self.start() if replacing is None else self._opened(replacing.version)
         columns, name = self._widened(base.version, rows), f"part-{uuid.uuid4().hex}"
-        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **{"mapreduce.output.basename": name})
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_apart_from_other_writers(name))
         writer.parquet(self.path, mode="append", partitionBy=self.partition_by)
         found = Observation()
         added = self._write_log(self._manifest_of(f"{name}-*").observe(found, F.sum("rows").alias("rows")), "manifest")
         if expected_rows is not None:
             expect_equal(f"rows written to {self.path}", expected_rows, found.get["rows"] or 0)
 
-        earlier = base.version.manifests
+        while True:
+            number, manifests = base.version.number + 1, [*self._manifests_kept(base, replacing), added]
+            version = Version(number, operation, columns, manifests, base.version.deletions, notes or {}, only_moves)
+            try:
+                return self._commit(version)
+            except Overtaken:
+                base = self.snapshot()
+                if replacing is not None and not (only_moves and replacing.differing_from(base).files.isEmpty()):
+                    raise
+                columns = self._widened(base.version, rows)
+
+    def _manifests_kept(self, base: Snapshot, replacing: Snapshot | None) -> list[str]:
         if replacing is not None:
             others = base.files.join(replacing.files.select("file").hint("merge"), "file", "left_anti")
-            earlier = [self._write_log(others, "manifest")]
-        elif len(earlier) >= _MOST_MANIFESTS:
-            earlier = [self._write_log(base.files.hint("rebalance"), "manifest")]
-        number, deletions = base.version.number + 1, base.version.deletions
-        return self._commit(Version(number, operation, columns, [*earlier, added], deletions, notes or {}))
+            return [self._write_log(others, "manifest")]
+        if len(base.version.manifests) >= _MOST_MANIFESTS:
+            return [self._write_log(base.files.hint("rebalance"), "manifest")]
+        return base.version.manifests
 
     def delete(self, choose: Callable[[Snapshot], DataFrame], operation: str) -> Snapshot:
         """Mark as deleted the rows whose positions ``choose`` picks from the latest version. No data file changes."""
