@@ -10,15 +10,29 @@ differ, which are within two edits whenever the texts are. So it falls apart and
 
 from __future__ import annotations
 
+from math import ceil, comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import possibly_in, salted_join, with_group_summary
-from ledgermill.workspace import checkpointed
+from ledgermill.workspace import checkpointed, measured
 
 MAX_EDITS = 2
 CROWD = 16
 _SEGMENTS = 8
+_SIGNATURES_PER_TASK = 1 << 18
+
+
+def _dealt_out(texts: DataFrame, max_shift: int) -> DataFrame:
+    """The texts in as many partitions as their signatures need.
+
+    Spark sizes tasks by the bytes that they read, and would leave one task to make hundreds of rows of every text.
+    """
+    texts, found = measured(texts, count=F.count("*"))
+    shifts = 2 * max_shift * (max_shift + 1) + 1
+    tasks = ceil(found["count"] * comb(_SEGMENTS, 2) * shifts / _SIGNATURES_PER_TASK)
+    return texts.repartition(max(tasks, texts.sparkSession.sparkContext.defaultParallelism), "block", "text")
 
 
 def _signatures(texts: DataFrame, max_shift: int) -> DataFrame:
@@ -28,7 +42,8 @@ def _signatures(texts: DataFrame, max_shift: int) -> DataFrame:
     """
     spare = f"({max_shift} - abs(first_shift))"
     cuts = (
-        texts.selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS first_cut")
+        _dealt_out(texts, max_shift)
+        .selectExpr("*", f"explode(sequence(0, {_SEGMENTS - 2})) AS first_cut")
         .selectExpr("*", f"explode(sequence(first_cut + 1, {_SEGMENTS - 1})) AS second_cut")
         .selectExpr("*", f"explode(sequence(-{max_shift}, {max_shift})) AS first_shift")
         .selectExpr("*", f"explode(sequence(-{spare}, {spare})) AS second_shift")

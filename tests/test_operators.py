@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.analytics import queries as analytics
 from ledgermill.analytics.sectors import trading_years
+from ledgermill.operators import fuzzy
 from ledgermill.operators.clipping import sigma_clip
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.fuzzy import candidate_pairs, near_matches
@@ -23,6 +24,7 @@ from ledgermill.operators.neighbours import nearest_neighbours
 from ledgermill.operators.ordering import in_order
 from ledgermill.operators.quantiles import exact_quantiles
 from ledgermill.sources import tables
+from ledgermill.workspace import checkpointed
 from tests.by_hand import edit_distance
 from tests.comparing import assert_rows
 
@@ -132,6 +134,18 @@ def test_names_with_a_long_common_prefix_make_few_candidates(spark):
     assert len(pairs) < 100 * len(misspelt)
 
 
+def test_signatures_are_spread_over_tasks_however_few_bytes_their_texts_take(spark, monkeypatch):
+    chance, steps = random.Random(5), []
+    names = ["".join(chance.choices(ascii_lowercase, k=24)) for _ in range(1000)]
+    texts = spark.createDataFrame([("75001", name) for name in names], "block string, text string").coalesce(1)
+    monkeypatch.setattr(fuzzy, "_SIGNATURES_PER_TASK", 10_000)
+    monkeypatch.setattr(fuzzy, "checkpointed", lambda rows: steps.append(checkpointed(rows)) or steps[-1])
+    assert_rows(candidate_pairs(texts, texts).distinct(), [("75001", name, name) for name in names])
+    for step in steps:
+        assert step.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20_000
+    assert candidate_pairs(texts.limit(0), texts).isEmpty()
+
+
 def test_neighbours_across_many_blocks_with_a_third_of_the_points_equal(spark):
     chance, axes = np.random.default_rng(3), list("abcde")
     clusters = chance.uniform(-0.8, 0.8, (10, 5))[chance.integers(10, size=8000)]
