@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.ragged import Ragged, mix, offsets_of
-from ledgermill.llm.tasks import batches_of, release_memory
+from ledgermill.llm.tasks import release_memory
 from ledgermill.llm.tokens import TextEncoder, shared_encoder
+from ledgermill.workers import batches_of
 from ledgermill.workspace import stored
 
 DIMENSIONS = 4

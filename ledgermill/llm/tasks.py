@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -17,7 +16,6 @@ from ledgermill.llm.ragged import Ragged, run_starts
 
 SLICE_BYTES = 1 << 18
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STRIPE = 1 << 12
 _STRIPE_SCHEMA = "stripe long, places binary, amounts binary"
 
@@ -60,17 +58,6 @@ def per_worker[T](spark: SparkSession, build: Callable[[bytes], T], source: byte
     return built
 
 
-@contextmanager
-def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
-    """Have the jobs that run meanwhile hand Python about ``size`` bytes at a time. Both sides hold copies of them."""
-    before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_SETTING, before)
-
-
 def release_memory() -> None:
     """Give back what Arrow's and the system's allocators hoard. A worker lives on from stage to stage with it."""
     pa.default_memory_pool().release_unused()

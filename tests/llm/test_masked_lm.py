@@ -15,8 +15,8 @@ import pytest
 from ledgermill.llm import masked_lm, queries
 from ledgermill.llm.masked_lm import MaskedModel, Vocabulary, WindowNetwork, fit_masked_model, score_pseudo_likelihood
 from ledgermill.llm.ragged import Ragged
-from ledgermill.llm.tasks import batches_of
 from ledgermill.sources import tables
+from ledgermill.workers import batches_of
 from tests.llm.corpus import documents, odd_rows, prose
 
 

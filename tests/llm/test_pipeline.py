@@ -6,9 +6,9 @@ import pyarrow as pa
 
 import corpus_pipeline
 from ledgermill.llm.packing import pack_along_curve
-from ledgermill.llm.tasks import batches_of
 from ledgermill.llm.tokens import tokenizer_path
 from ledgermill.sources import tables
+from ledgermill.workers import batches_of
 from ledgermill.workspace import stored
 from tests.comparing import assert_rows, table_rows
 from tests.llm.corpus import documents, odd_rows, table

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import zipfile
+from collections.abc import Iterator
+from dataclasses import replace
+
+import pyarrow as pa
 import pytest
 from pyspark.accumulators import AccumulatorParam
 
-from ledgermill.plans import steps
+from ledgermill.plans import job, steps
+from ledgermill.plans.backfill import backfill
+from ledgermill.plans.trial import job_settings
 from ledgermill.sources import filings, tables
 from tests.comparing import assert_rows
-from tests.samples import accounts_xml
+from tests.samples import MONTH_FOLDER, accounts_xml, zip_of
+
+COMPANIES = range(1, 61)
+SMALL_BATCH = 3 << 20
 
 
 def padded_xml(number: int, size: int = 20_000) -> str:
@@ -59,3 +69,45 @@ def test_few_trees_are_held_at_once_and_each_stays_with_its_document(spark, tmp_
     kept = steps.filter_statement_pages(spark, write_documents(spark, tmp_path, texts))
     assert_rows(kept.select("document_id"), [(number,) for number in range(300) if number % 7])
     assert 0 < most_trees.value < 30
+
+
+@pytest.fixture
+def largest_batch(spark, peak, monkeypatch):
+    """The bytes of the largest batch that is handed to a worker that unpacks or parses."""
+    frame = type(spark.range(0))
+    map_in_arrow, lay_out_batches = frame.mapInArrow, filings._lay_out_batches
+
+    def weighed(batch):
+        peak.add(batch.nbytes)
+        return batch
+
+    def unpack(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return lay_out_batches(map(weighed, batches))
+
+    monkeypatch.setattr(frame, "mapInArrow", unpack)
+    monkeypatch.setattr(filings, "_lay_out_batches", parse)
+    return peak
+
+
+@pytest.fixture
+def bulky(spark, tmp_path, sample_dir) -> job.JobSettings:
+    """A job on 36 MB of archives in a single small Parquet file."""
+
+    def archive(number: int) -> bytes:
+        inner = zip_of(("0.xml", padded_xml(number, 600_000)), method=zipfile.ZIP_STORED)
+        return zip_of(("lot.zip", inner), method=zipfile.ZIP_STORED)
+
+    files, path = [(f"{MONTH_FOLDER}/{number}.zip", archive(number)) for number in COMPANIES], f"{tmp_path}/landing"
+    spark.createDataFrame(files, "file_path string, file_bytes binary").coalesce(1).write.parquet(path)
+    return replace(job_settings(spark, sample_dir), landing_table=path)
+
+
+def test_a_backfill_hands_workers_small_batches(spark, sample_dir, bulky, largest_batch):
+    job.run(spark, replace(bulky, archive_folder=None, archive_file=f"{MONTH_FOLDER}/1.zip"))
+    changes = backfill(spark, bulky, replace(job_settings(spark, sample_dir), landing_table=bulky.landing_table))
+    expected = [(f"{number:09}", "kept" if number == 1 else "new") for number in COMPANIES]
+    assert_rows(changes.select("SIREN", "change"), expected)
+    assert 0 < largest_batch.value < SMALL_BATCH
