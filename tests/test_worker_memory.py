@@ -12,6 +12,7 @@ from pyspark.accumulators import AccumulatorParam
 
 from ledgermill.plans import job, steps
 from ledgermill.plans.backfill import backfill
+from ledgermill.plans.resume import ResumableIngest
 from ledgermill.plans.trial import job_settings
 from ledgermill.sources import filings, tables
 from tests.comparing import assert_rows
@@ -111,3 +112,10 @@ def test_a_backfill_hands_workers_small_batches(spark, sample_dir, bulky, larges
     expected = [(f"{number:09}", "kept" if number == 1 else "new") for number in COMPANIES]
     assert_rows(changes.select("SIREN", "change"), expected)
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_a_resumable_ingest_hands_workers_small_batches(spark, tmp_path, mapping, bulky, largest_batch):
+    work = ResumableIngest(mapping, bulky.staging_path, bulky.rejects_path, f"{tmp_path}/ledger")
+    work.run(spark.read.parquet(bulky.landing_table))
+    assert_rows(work.report(spark), [(f"{MONTH_FOLDER}/{number}.zip", "done", 1, 0, 1) for number in COMPANIES])
+    assert 0 < largest_batch.value < SMALL_BATCH
