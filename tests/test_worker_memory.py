@@ -119,3 +119,9 @@ def test_a_resumable_ingest_hands_workers_small_batches(spark, tmp_path, mapping
     work.run(spark.read.parquet(bulky.landing_table))
     assert_rows(work.report(spark), [(f"{MONTH_FOLDER}/{number}.zip", "done", 1, 0, 1) for number in COMPANIES])
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_a_refresh_hands_workers_small_batches(spark, bulky, largest_batch):
+    changes = job.refresh(spark, bulky)
+    assert_rows(changes.select("SIREN", "change"), [(f"{number:09}", "new") for number in COMPANIES])
+    assert 0 < largest_batch.value < SMALL_BATCH
