@@ -125,3 +125,11 @@ def test_a_refresh_hands_workers_small_batches(spark, bulky, largest_batch):
     changes = job.refresh(spark, bulky)
     assert_rows(changes.select("SIREN", "change"), [(f"{number:09}", "new") for number in COMPANIES])
     assert 0 < largest_batch.value < SMALL_BATCH
+
+
+def test_identity_is_attached_with_few_trees_held_at_once(spark, tmp_path, sample_dir, most_trees):
+    folder = write_documents(spark, tmp_path, map(padded_xml, range(100)))
+    tables.read(spark, sample_dir, "code_mapping").write.parquet(tables.path(folder, "code_mapping"))
+    accounts = steps.attach_identity(spark, folder).select("document_id", "siren", "amt_fl")
+    assert_rows(accounts, [(number, str(number), float(number)) for number in range(100)])
+    assert 0 < most_trees.value < 30
