@@ -133,3 +133,11 @@ def test_identity_is_attached_with_few_trees_held_at_once(spark, tmp_path, sampl
     accounts = steps.attach_identity(spark, folder).select("document_id", "siren", "amt_fl")
     assert_rows(accounts, [(number, str(number), float(number)) for number in range(100)])
     assert 0 < most_trees.value < 30
+
+
+def test_an_ingest_hands_workers_small_batches_and_leaves_the_session_as_it_was(spark, bulky, largest_batch):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    staged = job.ingest_deliveries(spark, bulky)
+    assert_rows(staged.select("siren", "amt_fl"), [(str(number), float(number)) for number in COMPANIES])
+    assert 0 < largest_batch.value < SMALL_BATCH
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
