@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zipfile
 from collections.abc import Iterator
 from dataclasses import replace
@@ -141,3 +142,36 @@ def test_an_ingest_hands_workers_small_batches_and_leaves_the_session_as_it_was(
     assert_rows(staged.select("siren", "amt_fl"), [(str(number), float(number)) for number in COMPANIES])
     assert 0 < largest_batch.value < SMALL_BATCH
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+@pytest.fixture
+def most_bytes(spark, peak, monkeypatch):
+    """The most bytes of Python objects that a worker has held to unpack, beside the batches that it was handed."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def traced(function, batches):
+        # The second pass is the one that counts, as the first also imports modules.
+        yield from function(batches)
+        tracemalloc.start()
+        try:
+            for _ in function(batches):
+                peak.add(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    def unpack(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: traced(function, list(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", unpack)
+    return peak
+
+
+def test_a_restarted_ingest_gathers_little_before_handing_it_on(spark, tmp_path, mapping, bulky, most_bytes):
+    work = ResumableIngest(mapping, bulky.staging_path, bulky.rejects_path, f"{tmp_path}/ledger")
+    archives = spark.read.parquet(bulky.landing_table)
+    work.run(archives.where(archives.file_path.endswith("/1.zip")))
+    work.run(archives)
+    expected = [(f"{MONTH_FOLDER}/{number}.zip", "done", 1, 0, min(number, 2)) for number in COMPANIES]
+    assert_rows(work.report(spark), expected)
+    assert 0 < most_bytes.value < SMALL_BATCH
