@@ -13,6 +13,7 @@ from pyspark.accumulators import AccumulatorParam
 
 from ledgermill.plans import job, steps
 from ledgermill.plans.backfill import backfill
+from ledgermill.plans.ingest import read_quarantine
 from ledgermill.plans.resume import ResumableIngest
 from ledgermill.plans.trial import job_settings
 from ledgermill.sources import filings, tables
@@ -175,3 +176,21 @@ def test_a_restarted_ingest_gathers_little_before_handing_it_on(spark, tmp_path,
     expected = [(f"{MONTH_FOLDER}/{number}.zip", "done", 1, 0, min(number, 2)) for number in COMPANIES]
     assert_rows(work.report(spark), expected)
     assert 0 < most_bytes.value < SMALL_BATCH
+
+
+def test_a_refresh_reads_a_large_archive_without_copying_it(spark, tmp_path, sample_dir, most_bytes):
+    def stored(*entries) -> bytes:
+        return zip_of(*entries, method=zipfile.ZIP_STORED)
+
+    stock = stored(*((f"{number}.zip", stored(("0.xml", padded_xml(number, 200_000)))) for number in COMPANIES))
+    contents = {"blank": b"", "short": b"PK", "stock": stock, "absent": None, "empty": stored(), "cut": stock[:900]}
+    files, path = [(f"{MONTH_FOLDER}/{name}.zip", content) for name, content in contents.items()], f"{tmp_path}/landing"
+    spark.createDataFrame(files, "file_path string, file_bytes binary").coalesce(1).write.parquet(path)
+    settings = replace(job_settings(spark, sample_dir), landing_table=path)
+
+    changes = job.refresh(spark, settings)
+    assert_rows(changes.select("SIREN", "change"), [(f"{number:09}", "new") for number in COMPANIES])
+    rejects = read_quarantine(spark, f"{settings.rejects_path}/archives").select("file_path", "reason")
+    unreadable = ("blank", "short", "absent", "cut")
+    assert_rows(rejects, [(f"{MONTH_FOLDER}/{name}.zip", "bad_archive") for name in unreadable])
+    assert 0 < most_bytes.value < len(stock) / 4
