@@ -194,3 +194,19 @@ def test_a_refresh_reads_a_large_archive_without_copying_it(spark, tmp_path, sam
     unreadable = ("blank", "short", "absent", "cut")
     assert_rows(rejects, [(f"{MONTH_FOLDER}/{name}.zip", "bad_archive") for name in unreadable])
     assert 0 < most_bytes.value < len(stock) / 4
+
+
+def test_an_ingest_holds_little_of_a_small_zip_that_unpacks_to_much(spark, tmp_path, sample_dir, most_bytes):
+    members = [(f"{number}.xml", padded_xml(number, 400_000)) for number in COMPANIES]
+    sound = zip_of(*members, method=zipfile.ZIP_DEFLATED)
+    # Damaged on purpose: the last member no longer has the name that the directory gives it.
+    damaged = sound.replace(b"60.xml", b"61.xml", 1)
+    files, path = [(f"{MONTH_FOLDER}/a.zip", zip_of(("sound.zip", sound), ("damaged.zip", damaged)))], f"{tmp_path}/in"
+    spark.createDataFrame(files, "file_path string, file_bytes binary").write.parquet(path)
+    settings = replace(job_settings(spark, sample_dir), landing_table=path)
+
+    staged = job.ingest_deliveries(spark, settings)
+    assert_rows(staged.select("inner_name", "siren"), [("sound.zip", str(number)) for number in COMPANIES])
+    rejects = read_quarantine(spark, f"{settings.rejects_path}/archives").select("inner_name", "member_name", "reason")
+    assert_rows(rejects, [("damaged.zip", "", "bad_archive")])
+    assert 0 < most_bytes.value < SMALL_BATCH
